@@ -1,0 +1,17 @@
+"""Runs on generated data, for demos and capacity trials."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwork.quality import checks
+from tillwork.sources.commits import TableSet, publish
+from tillwork.sources.folder import DataFolder
+from tillwork.sources.generator import generate_batch
+
+
+def generate(
+    spark: SparkSession, data_dir: str, *, users: int = 100, orders: int = 800, seed: int = 42
+) -> DataFrame:
+    """Publish a synthetic batch as the folder's raw tables, ready to load, and give its verdict."""
+    batch = generate_batch(spark, users, orders, seed)
+    publish(TableSet(spark, data_dir), **{entity.raw_table: rows for entity, rows in batch.items()})
+    return checks.verdicts(DataFolder(spark, data_dir).raw)
