@@ -1,0 +1,90 @@
+"""Generated batches are repeatable and sound, and load into both kinds of store."""
+
+from datetime import date, datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.shops import bag
+from tillwork.loading.batches import ConstraintError, load_batch
+from tillwork.loading.stores import DatabaseStore, ParquetStore
+from tillwork.quality import checks
+from tillwork.sources.commits import TableSet
+from tillwork.sources.database import Database
+from tillwork.sources.generator import generate_batch
+
+
+@pytest.fixture(params=["parquet", "database"])
+def store(request, spark, tmp_path):
+    if request.param == "parquet":
+        return ParquetStore(TableSet(spark, tmp_path))
+    return DatabaseStore(Database.embedded(spark))
+
+
+def contents(tables):
+    return [bag(rows) for rows in tables]
+
+
+def test_a_seed_gives_the_same_batch_however_the_work_is_divided(spark):
+    divided = spark.newSession()
+    divided.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+    assert contents(generate_batch(spark, 10, 20, 7)) == contents(generate_batch(divided, 10, 20, 7))
+
+
+def test_a_batch_passes_the_gate_and_keeps_to_its_ranges(spark):
+    products, users, orders = checks.admit(generate_batch(spark, 3000, 6000, seed=1))
+    signups = {row.source_user_id: row.reg_date for row in users.collect()}
+    assert min(signups) == "user-1-00001"
+    assert (min(signups.values()), max(signups.values())) == (date(2025, 1, 1), date(2026, 5, 16))
+    assert users.select("email").distinct().count() == 3000
+    assert (products.count(), products.select("category").distinct().count()) == (10, 5)
+
+    rows = orders.collect()
+    delays = [
+        row.order_date - datetime.combine(signups[row.source_user_id], datetime.min.time())
+        for row in rows
+    ]
+    assert {delay.days for delay in delays} == set(range(61))
+    assert {delay % timedelta(days=1) for delay in delays} == {timedelta(hours=h) for h in range(24)}
+    assert {row.quantity for row in rows} == {1, 2, 3, 4}
+    assert min(row.source_order_id for row in rows) == "order-1-000001"
+
+
+def test_orders_need_users(spark):
+    with pytest.raises(ValueError):
+        generate_batch(spark, users=0, orders=1)
+
+
+def test_a_seed_loads_idempotently_and_another_appends(spark, store):
+    first = generate_batch(spark, 10, 25, seed=11)
+    load_batch(store, first)
+    loaded = contents(store.state().tables)
+    assert [rows.total() for rows in loaded] == [10, 10, 25]
+
+    load_batch(store, first)
+    load_batch(store, first._make(rows.withColumn("batch_id", F.lit(99)) for rows in first))
+    assert contents(store.state().tables) == loaded
+
+    load_batch(store, generate_batch(spark, 10, 25, seed=12))
+    grown = contents(store.state().tables)
+    assert [rows.total() for rows in grown] == [10, 20, 50]
+    assert all(before <= after for before, after in zip(loaded, grown, strict=True))
+
+    load_batch(store, first, reset=True)
+    assert contents(store.state().tables) == loaded
+
+
+def test_a_bad_batch_raises_before_any_write_or_reset(spark, store):
+    without_orders = generate_batch(spark, 5, 0, seed=2)
+    with pytest.raises(checks.QualityError):
+        load_batch(store, without_orders)
+    assert not store.exists()
+
+    load_batch(store, generate_batch(spark, 5, 5, seed=1))
+    loaded = contents(store.state().tables)
+    with pytest.raises(checks.QualityError):
+        load_batch(store, without_orders, reset=True)
+    clashing = generate_batch(spark, 5, 5, seed=3)
+    with pytest.raises(ConstraintError):
+        load_batch(store, clashing._replace(users=clashing.users.withColumn("email", F.lit("x"))))
+    assert contents(store.state().tables) == loaded

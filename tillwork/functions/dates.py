@@ -23,7 +23,7 @@ def month_of(column: str) -> Column:
 
 def month_label(column: str) -> Column:
     """Spell the month of a date or timestamp as ``YYYY-MM``."""
-    return F.date_format(month_of(column), "yyyy-MM")
+    return F.substring_index(day_of(column).cast("string"), "-", 2)
 
 
 def months_since(start: str, end: str) -> Column:

@@ -44,6 +44,7 @@ def _as_of(day: date, horizon_days: int, priced: bool) -> Column:
         "future": age.between(1 - horizon_days, 0),
     }
     measures = [
+        F.max(F.when(periods["past"], F.col("order_date"))).alias("last_order_date"),
         F.min(F.when(periods["past"], age)).alias("days_since_last"),
         F.max(F.when(periods["past"], age)).alias("days_since_first"),
         *(F.count_if(within).alias(f"{name}_orders") for name, within in periods.items()),

@@ -1,10 +1,12 @@
 """The chance that a buyer orders again: logistic regression on recency, tenure and frequency."""
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.dates import moment
 from tillwork.models import evaluation
 from tillwork.models.linear import LinearModel
 
@@ -40,7 +42,6 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     calibration = evaluation.side_by_side(
         predictions, "mean_squared_error", squared_error, F.var_pop(outcome)
     )
-    ranking = evaluation.areas_under_roc(
-        predictions, "ordered_again", F.col("probability"), -F.col("days_since_last")
-    )
+    recency = F.timestamp_diff("microsecond", moment(date(2000, 1, 1)), "last_order_date")
+    ranking = evaluation.areas_under_roc(predictions, "ordered_again", F.col("probability"), recency)
     return calibration.unionByName(ranking)

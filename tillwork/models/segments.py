@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwork.models.linear import steady
 from tillwork.operators.frames import literal_rows
+from tillwork.sources.scratch import materialize
 
 MEASURES = ("recency_days", "total_orders", "ltv")
 
@@ -34,14 +35,15 @@ class Segmentation:
             *(F.array(F.avg(_logged(m)), F.stddev_pop(_logged(m))).alias(m) for m in MEASURES)
         ).first()
         scaling = {name: tuple(steady(x or 0.0) for x in moments[name]) for name in MEASURES}
-        if moments[0][0] is None:
-            return cls(scaling, [[0.0] * len(MEASURES)])
 
         cell = F.array(*(F.rint(x / CELL_WIDTH) * CELL_WIDTH for x in _point(scaling)))
+        counts = materialize(profiles.groupBy(cell.alias("cell")).agg(F.count("*").alias("buyers")))
+        some_cells = [row.cell for row in counts.take(segments + 1)]
+        if len(some_cells) <= segments:
+            return cls(scaling, sorted(some_cells) or [[0.0] * len(MEASURES)])
+
         cells = (
-            profiles.groupBy(cell.alias("cell"))
-            .agg(F.count("*").alias("buyers"))
-            .repartition(CELL_PARTITIONS, "cell")
+            counts.repartition(CELL_PARTITIONS, "cell")
             .sortWithinPartitions("cell")
             .withColumn("features", array_to_vector("cell"))
         )

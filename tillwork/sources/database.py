@@ -32,8 +32,8 @@ class _Dialect:
 
 
 # Derby passes timestamps through the JVM's time zone, which changes those near a clock change,
-# so they are kept as ISO text there. It also ignores trailing spaces when comparing text, so
-# Spark keeps its filters to itself.
+# so they are kept there as their shortest ISO text, which sorts like the times themselves. It
+# also ignores trailing spaces when comparing text, so Spark keeps its filters to itself.
 _DIALECTS = {
     "postgresql": _Dialect("TEXT", False, "ALTER TABLE {} RENAME TO {}", True),
     "derby": _Dialect("VARCHAR(32672)", True, "RENAME TABLE {} TO {}", False),
@@ -49,8 +49,11 @@ def sql_literal(value: Any) -> str:
             return str(value).upper()
         case int() | float() | Decimal() if Decimal(value).is_finite():
             return f"({value})" if value < 0 else str(value)
+        case datetime() if value.tzinfo:
+            raise ValueError("Stored times have no zone, so a parameter cannot have one.")
         case datetime():
-            return sql_literal(value.isoformat(" ", "microseconds"))
+            text = value.isoformat(" ", "microseconds").rstrip("0").removesuffix(".")
+            return sql_literal(text.removesuffix(" 00:00:00"))
         case date():
             return sql_literal(value.isoformat())
         case str():
@@ -176,8 +179,9 @@ class Database:
     def _insert(self, table: str, rows: DataFrame) -> None:
         if self._dialect.times_as_text:
             times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
-            pattern = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-            rows = rows.withColumns({name: F.date_format(name, pattern) for name in times})
+            rows = rows.withColumns(
+                {n: F.regexp_replace(F.col(n).cast("string"), " 00:00:00$", "") for n in times}
+            )
         writer = rows.write.format("jdbc").mode("append")
         writer.options(**self._options(), dbtable=table, batchsize=10_000).save()
 
@@ -196,7 +200,7 @@ class Database:
 
     def _sql_type(self, spark_type: str) -> str:
         if spark_type == "timestamp_ntz":
-            return "CHAR(26)" if self._dialect.times_as_text else "TIMESTAMP"
+            return "VARCHAR(32)" if self._dialect.times_as_text else "TIMESTAMP"
         return self._dialect.text_type if spark_type == "string" else spark_type.upper()
 
     def _options(self) -> dict[str, Any]:
