@@ -1,6 +1,7 @@
 """Build, write and read data folders without Spark. All people and addresses are made up."""
 
 import json
+import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -26,7 +27,7 @@ ARROW_TYPES = {
 CATEGORIES = ["Garden", "garden", "Toys", "Toys ", "Lighting", "Caf\u00e9", "Cafe\u0301", "", "🌿"]
 FLAWS = ["null", "repeat", "price", "quantity", "typo", "stray", "length", "email", "no table"]
 GOOD_PRICES = [0.0, -0.0, 0.004, 0.005, 1.005, 2.675, 19.99, 19.99, 250.0, 9999999999.99]
-BAD_PRICES = [None, float("nan"), float("inf"), -float("inf"), -0.004, -0.005, -1e12, 9999999999.995]
+BAD_PRICES = [None, math.nan, math.inf, -math.inf, -0.004, -0.005, -1e12, 9999999999.995]
 
 # Deliberately damaged lines, made up for the tests. FIELDS stands for four sound fields.
 ODD_LINES = [
@@ -59,7 +60,7 @@ ODD_LINES = [
         for quantity in "0 -4 2.0 1e2 01 +1 true null [1] \"2\" 2147483647 2147483648".split()
     ),
 ]
-ODD_IDS = ["17", "-17", "9" * 25, "9" * 45, "9" * 25 + ".0", "1.5", "1e3", "true", "{}", '""', '"é"']
+ODD_IDS = ["9" * 25, "9" * 45, "9" * 25 + ".0", *'17 -17 1.5 1e3 true {} "" "é"'.split()]
 ODD_DATES = [
     "2026-02-30 09:00:00",
     "2024-02-29 23:59:59",
@@ -158,7 +159,8 @@ def _awkward_store(chance):
     for user in range(28, 36):
         for copy in range(user % 3 + 1):
             ids = (f"tie{user}-{copy}", f"u{user}", "p0", 2 * user + 1, 1)
-            orders.append((9000 + 3 * user + copy, *ids, datetime(2025, 9, 30), 6 // (user % 3 + 1)))
+            quantity = 6 // (user % 3 + 1)
+            orders.append((9000 + 3 * user + copy, *ids, datetime(2025, 9, 30), quantity))
     return {"store_products": products, "store_users": users, "store_orders": orders}
 
 
@@ -174,7 +176,7 @@ def _awkward_batches(chance, stored_emails):
         for rows, table in zip(batch, tables.values(), strict=True):
             table += [(next(positions), batch_id, *row) for row in rows]
     hot = {
-        "raw_products": lambda: ("p0", "Hot", chance.choice("ab"), chance.choice([1.0, 1.001, 2.0])),
+        "raw_products": lambda: ("p0", "Hot", chance.choice("ab"), chance.choice([1, 1.001, 2])),
         "raw_users": lambda: (f"crowd{chance.randrange(25)}", "Hot", " U0@shop.example", None),
         "raw_orders": lambda: ("o1", chance.choice(["u0", "who", None]), "p0", _moment(chance), 1),
     }

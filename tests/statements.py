@@ -8,7 +8,8 @@ import tillwork
 from tillwork.schemas import TABLE_COLUMNS
 
 STATEMENTS = {
-    path.stem: path.read_text() for path in sorted(Path(tillwork.__file__).parent.glob("*/sql/*.sql"))
+    path.stem: path.read_text()
+    for path in sorted(Path(tillwork.__file__).parent.glob("*/sql/*.sql"))
 }
 
 

@@ -27,7 +27,7 @@ def email_shop(folder, stored, *batches):
     users = [(b, user, email) for b, batch in enumerate(batches) for user, email in batch.items()]
     return write_shop(
         folder,
-        store_users=[(n, user, "N", email, SIGNUP) for n, (user, email) in enumerate(stored.items())],
+        store_users=[(n, user, "N", stored[user], SIGNUP) for n, user in enumerate(stored)],
         raw_users=[(n, b, user, "N", email, SIGNUP) for n, (b, user, email) in enumerate(users)],
         raw_products=[(b, b, "p", "Pen", "Office", 1.0 + b) for b in range(len(batches))],
         raw_orders=[
@@ -45,7 +45,8 @@ def test_incremental_run_logs_and_stores_what_single_loads_would(any_shop, tmp_p
 
     published = TableSet(session, tmp_path)
     assert published.read("quality_report").count() == 11 * len(expected.log)
-    assert published.read("sales").first().total_revenue == expected.revenue(expected.rows("orders"))
+    revenue = expected.revenue(expected.rows("orders"))
+    assert published.read("sales").first().total_revenue == revenue
     assert bag(published.read("ltv")) == bag(reports.customer_ltv(session, tmp_path))
     assert "category" in published and "cohort" in published
 

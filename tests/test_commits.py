@@ -74,7 +74,8 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_step_frees_its_own(spark, t
     session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))
     lasting = scratch.materialize(session.range(3))
     with scratch.scratch_step(session):
-        passing = Path(scratch.materialize(session.range(3)).inputFiles()[0].removeprefix("file://"))
+        files = scratch.materialize(session.range(3)).inputFiles()
+        passing = Path(files[0].removeprefix("file://"))
         assert passing.is_relative_to(tmp_path) and passing.exists()
     assert not passing.exists()
     assert lasting.count() == 3

@@ -29,7 +29,8 @@ def test_daily_summaries_answer_any_filter(spark, large_shop, tmp_path):
     first, last, categories = date(2024, 3, 7), date(2025, 11, 20), ["Toys", "Garden"]
     estimate = estimates.customers_between(summaries, first, last, categories).first()
     end = datetime.combine(last, datetime.max.time())
-    exact = jobs.filtered_kpis(spark, large_shop, start=first, end=end, categories=categories).first()
+    view = {"start": first, "end": end, "categories": categories}
+    exact = jobs.filtered_kpis(spark, large_shop, **view).first()
     assert estimate == (exact.total_orders, close_to(exact.active_customers))
     assert estimates.customers_between(summaries, first, last, ["None"]).first() == (0, 0)
 
@@ -51,7 +52,7 @@ def test_large_cells_are_estimated_alike_however_often_users_order(spark):
         orders = spark.range(order_count, numPartitions=partitions).select(
             F.col("id").alias("order_id"),
             (F.col("id") * 7 % size).alias("user_id"),
-            F.add_months(F.lit(date(2025, 1, 1)), (F.col("id") % 3).cast("int")).alias("order_date"),
+            F.expr("add_months(DATE '2025-01-01', int(id % 3))").alias("order_date"),
         )
         return estimates.retention(orders, users).collect()
 

@@ -28,7 +28,8 @@ def contents(tables):
 def test_a_seed_gives_the_same_batch_however_the_work_is_divided(spark):
     divided = spark.newSession()
     divided.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
-    assert contents(generate_batch(spark, 10, 20, 7)) == contents(generate_batch(divided, 10, 20, 7))
+    first, second = (contents(generate_batch(session, 10, 20, 7)) for session in (spark, divided))
+    assert first == second
 
 
 def test_a_batch_passes_the_gate_and_keeps_to_its_ranges(spark):
@@ -45,7 +46,7 @@ def test_a_batch_passes_the_gate_and_keeps_to_its_ranges(spark):
         for row in rows
     ]
     assert {delay.days for delay in delays} == set(range(61))
-    assert {delay % timedelta(days=1) for delay in delays} == {timedelta(hours=h) for h in range(24)}
+    assert {delay % timedelta(days=1) / timedelta(hours=1) for delay in delays} == set(range(24))
     assert {row.quantity for row in rows} == {1, 2, 3, 4}
     assert min(row.source_order_id for row in rows) == "order-1-000001"
 

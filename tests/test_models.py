@@ -19,6 +19,7 @@ from tillwork.sources.commits import TableSet
 CUTOFF = datetime(2025, 10, 1)
 LINES = "store_orders JOIN store_products USING (product_id)"
 BEFORE = "order_date < '2025-10-01'"
+QUARTER_BEFORE = f"{BEFORE} AND order_date >= '2025-07-01'"
 HORIZON = "order_date >= '2025-10-01' AND order_date < '2026-01-01'"
 
 PREDICTIONS = {
@@ -41,7 +42,8 @@ def area_under_roc(scores, outcomes):
 def test_segments_are_tight_and_repeatable(spark, strained, sample_shop, tmp_path):
     result = jobs.customer_segments(spark, sample_shop, output=tmp_path)
     buyers = result.collect()
-    assert bag(b[:4] for b in buyers) == bag(r[:4] for r in expected_rows(sample_shop, "rfm_scores"))
+    profiles = expected_rows(sample_shop, "rfm_scores")
+    assert bag(buyer[:4] for buyer in buyers) == bag(profile[:4] for profile in profiles)
 
     points = np.log1p(np.array([buyer[1:4] for buyer in buyers], dtype=float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -87,7 +89,7 @@ def test_predicted_revenue_is_closer_than_last_quarters(spark, sample_shop, tmp_
         sample_shop,
         f"""SELECT user_id, sum(quantity * price) FILTER ({BEFORE}) AS past,
                    coalesce(sum(quantity * price) FILTER ({HORIZON}), 0),
-                   coalesce(sum(quantity * price) FILTER ({BEFORE} AND order_date >= '2025-07-01'), 0)
+                   coalesce(sum(quantity * price) FILTER ({QUARTER_BEFORE}), 0)
             FROM {LINES} JOIN store_users USING (user_id)
             GROUP BY user_id HAVING past IS NOT NULL ORDER BY user_id""",
     )
@@ -145,7 +147,8 @@ def test_recommendations_equal_scoring_every_product(any_shop, tmp_path):
         assert [scores[row.product_id] for row in rows] == best
         assert [row.score * (len(products) + prior) for row in rows] == best
         hits += sum((user, row.product_id) in later for row in rows)
-        baseline_hits += sum((user, p) in later for p in [b for b in best_sellers if b in scores][:10])
+        baseline = [product for product in best_sellers if product in scores][:10]
+        baseline_hits += sum((user, product) in later for product in baseline)
     assert not advice
     assert evaluation(session, tmp_path) == {"hits": (hits, baseline_hits)}
     assert hits > baseline_hits or baseline_hits < 200

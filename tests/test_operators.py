@@ -49,7 +49,8 @@ def test_a_lookup_refuses_what_it_cannot_do_right(strained):
 
 def test_rows_are_numbered_without_gaps_across_slices(strained):
     rows = strained.range(5000).withColumn("position", F.xxhash64("id"))
-    numbered, last = number_rows(rows, ["position"], "number", after=2**40, only=F.col("id") % 4 > 0)
+    counted = F.col("id") % 4 > 0
+    numbered, last = number_rows(rows, ["position"], "number", after=2**40, only=counted)
     ordered = numbered.orderBy("position").collect()
     assert [row.number for row in ordered if row.id % 4] == list(range(2**40 + 1, last + 1))
     assert all(row.number is None for row in ordered if row.id % 4 == 0)

@@ -100,6 +100,7 @@ def test_the_dashboard_filters_all_panels_but_retention(spark, shop, tmp_path):
     panels = TableSet(spark, tmp_path)
     assert rows_of(panels.read("trend")) == [(date(2025, 2, 1), 25.5, 1)]
     assert panels.read("cohort").count() == 4
-    assert panels.read("date_bounds").first() == (datetime(2025, 1, 31, 9), datetime(2025, 4, 1, 10))
+    bounds = panels.read("date_bounds").first()
+    assert bounds == (datetime(2025, 1, 31, 9), datetime(2025, 4, 1, 10))
     choices = [row.category for row in panels.read("category_choices").collect()]
     assert choices == ["Garden", "Home", "Office", "Promo"]

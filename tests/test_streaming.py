@@ -86,7 +86,8 @@ def test_only_new_keys_depend_on_how_the_upsert_stream_is_cut(run_roughly):
 
 
 def test_an_order_waits_across_restarts_and_is_released_once(spark, tmp_path):
-    folder = write_shop(tmp_path / "in", raw_orders=[(1, 5, "o", "u", "p", datetime(2026, 1, 1), 1)])
+    in_batch_five = (1, 5, "o", "u", "p", datetime(2026, 1, 1), 1)
+    folder = write_shop(tmp_path / "in", raw_orders=[in_batch_five])
 
     def run():
         (order,) = stream_order_user_match(spark, folder, output=tmp_path / "out").collect()

@@ -50,7 +50,8 @@ def test_the_key_of_a_deleted_user_is_never_given_out_again(spark, tmp_path):
         raw_users=[(1, 1, "c", "N", "z", SIGNUP)],
     )
     for _ in range(2):
-        assert bag(loading.delete_cascade(spark, folder, output=folder)) == bag([("users", 1, "a", 1)])
+        remaining = loading.delete_cascade(spark, folder, output=folder)
+        assert bag(remaining) == bag([("users", 1, "a", 1)])
     assert bag(loading.upsert_users(spark, folder).select("user_id")) == bag([(1,), (8,)])
     loading.surrogate_keys(spark, folder, output=tmp_path / "keys")
     assert DataFolder(spark, tmp_path / "keys").last_key(USERS) == 8
@@ -101,7 +102,8 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
         return TableSet(spark, output).read("monthly_sales")
 
     built = set(refresh().inputFiles())
-    resent, moved = ("o1", "u", "p", datetime(2025, 1, 9), 1), ("o2", "u", "p", datetime(2025, 3, 9), 2)
+    resent = ("o1", "u", "p", datetime(2025, 1, 9), 1)
+    moved = ("o2", "u", "p", datetime(2025, 3, 9), 2)
     add_file(folder, "raw_orders", [(1, 1, *resent), (2, 1, *moved)])
     sales = refresh()
     assert bag(sales) == bag(

@@ -12,9 +12,11 @@ from tillwork.quality import jobs as quality
 from tillwork.reports import jobs as reports
 from tillwork.streaming import metrics, orders
 
+_MODULES = (loads, publications, synthetic, quality, loading, reports, orders, metrics, models)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (loads, publications, synthetic, quality, loading, reports, orders, metrics, models)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.money import or_zero
 from tillwork.operators.lookup import lookup
 from tillwork.schemas import PRODUCTS, USERS, Entity
+from tillwork.sources.scratch import materialize
 
 
 def requested_ids(requests: DataFrame, entity: Entity) -> DataFrame:
@@ -22,10 +23,13 @@ def not_requested(stored: DataFrame, requests: DataFrame, entity: Entity) -> Dat
     return kept.select(*stored.columns)
 
 
-def cascade(users: DataFrame, orders: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cascade(
+    users: DataFrame, orders: DataFrame, requests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Give the users and orders that remain. An order whose user was already missing stays."""
     gone = users.join(requested_ids(requests, USERS), USERS.source_id, "left_semi")
-    kept = lookup(orders, {"user_id": gone.select("user_id")}, spread_by="order_id", how="left_anti")
+    keys = {"user_id": materialize(gone.select("user_id"))}
+    kept = lookup(orders, keys, spread_by="order_id", how="left_anti")
     return not_requested(users, requests, USERS), kept.select(*orders.columns)
 
 

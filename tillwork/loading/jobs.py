@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.faults import usable_price
 from tillwork.loading import audits, deletes, upserts
 from tillwork.loading.quarantine import prepare_row_load
-from tillwork.loading.stores import key_notes, keys_after
+from tillwork.loading.stores import StoreState, key_notes, keys_after
 from tillwork.operators.frames import in_parallel, union_all
 from tillwork.operators.upsert import latest_per_key, overlay
 from tillwork.operators.versions import number_versions
@@ -108,10 +108,10 @@ def idempotent_reload(
     This is the drill for a replayed delivery: the second load must insert and change nothing.
     """
     data = DataFolder(spark, data_dir)
-    store, raw = data.store, data.raw
+    store, raw, last_keys = data.store, data.raw, StoreState.found_in(data).last_keys
     target = open_output(spark, output, "store")
 
-    first, _ = upserts.unchecked_changes(store, raw, _last_keys(data), compare=True)
+    first, _ = upserts.unchecked_changes(store, raw, last_keys, compare=True)
     target.commit(_merged_tables(store, first), key_notes(keys_after(first)))
 
     written = Tables.build(lambda entity: target.read(entity.store_table))
@@ -141,7 +141,7 @@ def load_with_quarantine(
     """
     data = DataFolder(spark, data_dir)
     store = data.store
-    load = prepare_row_load(store, data.raw, _last_keys(data))
+    load = prepare_row_load(store, data.raw, StoreState.found_in(data).last_keys)
     rejected = {f"quarantined_{entity.name}": Replace(load.rejected(entity)) for entity in ENTITIES}
     open_output(spark, output, "store").commit(
         _merged_tables(store, load.changes) | rejected, key_notes(keys_after(load.changes))

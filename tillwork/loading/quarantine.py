@@ -16,7 +16,7 @@ from tillwork.loading.upserts import (
     with_parent_keys,
 )
 from tillwork.operators.frames import in_parallel, union_all
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, prefilter
 from tillwork.operators.upsert import Keyed
 from tillwork.schemas import ENTITIES, ORDERS, PRODUCTS, USERS, Entity, Tables
 from tillwork.sources.scratch import materialize
@@ -59,7 +59,8 @@ def prepare_row_load(store: Tables, raw: Tables, last_keys: LastKeys) -> RowLoad
     def settle(entity: Entity, rows: DataFrame) -> tuple[DataFrame, Keyed]:
         saved = materialize(rows)
         sound = saved.where(F.col("reason").isNull())
-        return saved, key_rows(sound, store.of(entity), entity, last_keys[entity])
+        stored = prefilter(store.of(entity), sound, entity.source_id)
+        return saved, key_rows(sound, stored, entity, last_keys[entity])
 
     faulted = Tables.build(lambda entity: raw.of(entity).withColumn("reason", row_fault(entity)))
     (products, product_changes), (users, user_changes) = in_parallel(

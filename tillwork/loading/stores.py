@@ -4,6 +4,7 @@ Both hold the three store tables and a log of the batches they have seen, and bo
 four in one atomic step.
 """
 
+from collections.abc import Collection
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,14 +14,22 @@ from pyspark.sql import functions as F
 
 from tillwork.loading.upserts import Changes, LastKeys
 from tillwork.operators.frames import no_rows, union_all
-from tillwork.schemas import ENTITIES, ORDERS, Columns, Entity, Tables
-from tillwork.sources.commits import Replace, TableSet, Upsert, Write
+from tillwork.schemas import ENTITIES, MONEY, ORDERS, Columns, Entity, Tables
+from tillwork.sources.commits import Replace, TableSet, Upsert
 from tillwork.sources.database import Database, merge_statement
 from tillwork.sources.folder import DataFolder, last_key_note
 
 LOG_TABLE = "load_log"
 LOG_COLUMNS: Columns = {"batch_id": "bigint", "fingerprint": "bigint", "status": "string"}
 
+# The Parquet store's log can also say what the store held after each batch.
+TOTALS_COLUMNS: Columns = {
+    "users": "bigint",
+    "products": "bigint",
+    "orders": "bigint",
+    "total_revenue": MONEY,
+}
+
 
 @dataclass(frozen=True)
 class StoreState:
@@ -72,6 +81,12 @@ def stored_rows(changes: Changes, entity: Entity) -> DataFrame:
     return changes[entity].rows.select(*entity.stored_columns)
 
 
+def as_upsert(keyed_rows: DataFrame, key: str, columns: Collection[str]) -> Upsert:
+    """Split keyed rows into those that replace stored ones and those that are new."""
+    known, new = (keyed_rows.where(test).select(*columns) for test in ("NOT is_new", "is_new"))
+    return Upsert(known, key, new)
+
+
 def key_notes(last_keys: LastKeys) -> dict[str, int]:
     """Spell the highest keys as commit notes, where the next load looks for them."""
     return {last_key_note(entity): key for entity, key in last_keys.items()}
@@ -93,7 +108,8 @@ class ParquetStore:
         return all(name in self.published for name in names)
 
     def create(self, initial: StoreState) -> None:
-        tables = {LOG_TABLE: initial.log} | {e.store_table: r for e, r in initial.tables.items()}
+        tables = {entity.store_table: rows for entity, rows in initial.tables.items()}
+        tables[LOG_TABLE] = self._with_totals(initial.log)
         missing = {name: Replace(tables[name]) for name in tables if name not in self.published}
         self.published.commit(missing, key_notes(initial.last_keys) | self.published.notes)
 
@@ -102,21 +118,23 @@ class ParquetStore:
         return StoreState(
             Tables.build(lambda entity: read(entity.store_table).select(*entity.stored_columns)),
             {entity: notes[last_key_note(entity)] for entity in ENTITIES},
-            read(LOG_TABLE),
+            read(LOG_TABLE).select(*LOG_COLUMNS),
         )
 
-    def commit(
-        self, changes: Changes, log: DataFrame, *, reset: bool = False, **per_batch: DataFrame
-    ) -> None:
-        """Commit a load, along with any further tables that have one row per batch."""
+    def commit(self, changes: Changes, log: DataFrame, *, reset: bool = False) -> None:
+        entries = self._with_totals(log)
+        writes = {LOG_TABLE: Replace(entries) if reset else Upsert(entries, "batch_id")}
+        for entity, keyed in changes.items():
+            upsert = as_upsert(keyed.rows, entity.key, entity.stored_columns)
+            writes[entity.store_table] = Replace(stored_rows(changes, entity)) if reset else upsert
+        self.published.commit(writes, key_notes(keys_after(changes)))
 
-        def write(rows: DataFrame, key: str) -> Write:
-            return Replace(rows) if reset else Upsert(rows, key)
+    def history(self) -> DataFrame:
+        """Give each batch's status, and the totals after it if its load worked them out."""
+        return self.published.read(LOG_TABLE).drop("fingerprint")
 
-        writes = {e.store_table: write(stored_rows(changes, e), e.key) for e in changes}
-        for name, rows in {LOG_TABLE: log, **per_batch}.items():
-            writes[name] = write(rows, "batch_id")
-        self.published.commit(writes, key_notes(keys_after(changes)))
+    def _with_totals(self, log: DataFrame) -> DataFrame:
+        return union_all([no_rows(log.sparkSession, {**LOG_COLUMNS, **TOTALS_COLUMNS}), log])
 
 
 class DatabaseStore:

@@ -9,26 +9,18 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import or_zero
 from tillwork.loading.batches import Load
+from tillwork.loading.stores import LOG_COLUMNS, TOTALS_COLUMNS
 from tillwork.loading.upserts import conform, with_parent_keys
 from tillwork.operators.frames import union_all
-from tillwork.schemas import ENTITIES, MONEY, ORDERS, PRODUCTS, Columns
-
-TOTALS_COLUMNS: Columns = {
-    "batch_id": "bigint",
-    "status": "string",
-    "users": "bigint",
-    "products": "bigint",
-    "orders": "bigint",
-    "total_revenue": MONEY,
-}
+from tillwork.schemas import ENTITIES, MONEY, ORDERS, PRODUCTS
 
 
 def totals_after_each_batch(load: Load) -> DataFrame:
-    """Give each batch's status, and the row counts and total revenue of the store after it.
+    """Give the load's log, with the store's row counts and total revenue after each batch.
 
     In the steps that are added up, a null ``batch_id`` stands for the store before the load.
     """
-    steps = [load.log.select("batch_id", "status"), _revenue_steps(load)]
+    steps = [load.log, _revenue_steps(load)]
     for entity, rows in load.before.tables.items():
         steps.append(rows.select(F.lit(1).alias(entity.name)))
     for entity, keyed in load.changes.items():
@@ -38,7 +30,7 @@ def totals_after_each_batch(load: Load) -> DataFrame:
     measures = ["revenue", "priced_orders", *(entity.name for entity in ENTITIES)]
     per_batch = (
         union_all(steps)
-        .groupBy("batch_id", "status")
+        .groupBy(*LOG_COLUMNS)
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
     so_far = {name: or_zero(F.sum(name).over(Window.orderBy("batch_id"))) for name in measures}
@@ -47,7 +39,7 @@ def totals_after_each_batch(load: Load) -> DataFrame:
         per_batch.withColumns(so_far)
         .where(F.col("status").isNotNull())
         .withColumn("total_revenue", revenue)
-        .select(*TOTALS_COLUMNS)
+        .select(*LOG_COLUMNS, *TOTALS_COLUMNS)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.faults import any_of
 from tillwork.functions.money import to_price
 from tillwork.operators.frames import in_parallel
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, prefilter
 from tillwork.operators.upsert import Keyed, assign_keys, overlay
 from tillwork.schemas import ORDERS, PARENTS, PRODUCTS, Entity, Tables
 
@@ -82,7 +82,8 @@ def unchecked_changes(
 
     def keyed(entity: Entity, rows: DataFrame) -> Keyed:
         remember = sent_columns(entity) if compare else ()
-        return key_rows(rows, store.of(entity), entity, last_keys[entity], remember=remember)
+        stored = prefilter(store.of(entity), raw.of(entity), entity.source_id)
+        return key_rows(rows, stored, entity, last_keys[entity], remember=remember)
 
     keyed_parents = in_parallel(*(partial(keyed, parent, raw.of(parent)) for parent in PARENTS))
     changes = dict(zip(PARENTS, keyed_parents, strict=True))

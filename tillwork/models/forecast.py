@@ -66,7 +66,8 @@ def predict(model: DataFrame, cutoff: date, days: int) -> DataFrame:
     growth = F.col("slope") * (1 - F.pow(TREND_DAMPING, ahead)) / (1 - TREND_DAMPING)
     trend = F.greatest(F.col("level") + growth, F.lit(0.0))
     forecast = trend * F.col("weekday_factors")[F.weekday("day")]
-    return _days(model, cutoff, cutoff + timedelta(days=days)).withColumn("forecast_revenue", forecast)
+    horizon = _days(model, cutoff, cutoff + timedelta(days=days))
+    return horizon.withColumn("forecast_revenue", forecast)
 
 
 def _days(rows: DataFrame, first: date, before: date) -> DataFrame:

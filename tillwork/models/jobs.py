@@ -15,7 +15,6 @@ from tillwork.functions.money import or_zero
 from tillwork.models import evaluation, forecast, recommendations, retention, spending
 from tillwork.models.history import training_and_holdout
 from tillwork.models.segments import Segmentation
-from tillwork.operators.frames import union_all
 from tillwork.reports.customers import recency_frequency_value
 from tillwork.reports.lines import priced_orders
 from tillwork.sources.commits import open_output, publish
@@ -50,7 +49,8 @@ def retention_prediction(
     data = DataFolder(spark, data_dir)
     training, holdout = training_and_holdout(data.orders, data.users, cutoff, horizon_days)
     model = retention.fit(training)
-    buyers = retention.predict(model, holdout).withColumn("ordered_again", F.expr("future_orders > 0"))
+    outcomes = holdout.withColumn("ordered_again", F.col("future_orders") > 0)
+    buyers = retention.predict(model, outcomes)
     publish(
         open_output(spark, output, "retention"),
         model=model.to_table(spark),
@@ -130,13 +130,9 @@ def product_recommendations(
     bought = recommendations.distinct_purchases(priced_orders(orders.where(earlier), data.products))
     model = recommendations.fit(bought)
     advice = materialize(recommendations.recommend(model, bought, count))
-
-    rivals = {"model": advice, "baseline": recommendations.best_sellers(model, bought, count)}
-    offers = union_all(rows.withColumn(name, F.lit(1)) for name, rows in rivals.items())
-    hits = offers.join(orders.where(~earlier).select("user_id", "product_id").distinct(), ["user_id", "product_id"])
     publish(
         open_output(spark, output, "recommendations"),
         **model.to_tables(),
-        evaluation=evaluation.side_by_side(hits, "hits", F.count("model"), F.count("baseline")),
+        evaluation=recommendations.evaluate(model, bought, advice, orders.where(~earlier), count),
     )
     return advice

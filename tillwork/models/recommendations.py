@@ -11,12 +11,13 @@ Within a category the score follows popularity. So a buyer's best ``k`` products
 whole. Scoring only those gives the exact top ``k`` without pairing buyers with all products.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.operators.frames import literal_rows
+from tillwork.models.evaluation import side_by_side
+from tillwork.operators.frames import literal_rows, union_all
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ordering import number_rows
 from tillwork.sources.scratch import materialize
@@ -27,23 +28,28 @@ MIN_PRIOR, MAX_PRIOR = 0.5, 1000.0
 # A buyer who owns much of the catalogue has many candidates; they are listed in runs this long.
 SLOTS_PER_RUN = 1024
 
+# The popularity of this many products per shelf is kept at hand to rule candidates out early.
+LEADERS = 32
+
 
 @dataclass(frozen=True)
 class TasteModel:
     """The fitted model.
 
     A shelf is a category, or the whole shop where its ``category`` is null. ``shelves`` lists each
-    shelf's products by popularity in consecutive ``slot`` numbers, and ``tastes`` counts each
-    buyer's purchases per shelf.
+    shelf's products by popularity in consecutive ``slot`` numbers, ``extents`` sums each shelf up,
+    and ``tastes`` counts each buyer's purchases per shelf.
     """
 
     shelves: DataFrame
+    extents: DataFrame
     tastes: DataFrame
     prior: float
 
     def to_tables(self) -> dict[str, DataFrame]:
         prior = literal_rows(self.tastes.sparkSession, [{"prior": self.prior}], {"prior": "double"})
-        return {"shelves": self.shelves, "tastes": self.tastes, "taste_prior": prior}
+        frames = {"shelves": self.shelves, "shelf_extents": self.extents, "tastes": self.tastes}
+        return frames | {"taste_prior": prior}
 
 
 def distinct_purchases(lines: DataFrame) -> DataFrame:
@@ -61,11 +67,11 @@ def fit(purchases: DataFrame) -> TasteModel:
             F.count("*").alias("owned")
         )
     )
-    return TasteModel(shelves, tastes, _estimate_prior(tastes))
+    return TasteModel(shelves, _shelf_extents(shelves), tastes, _estimate_prior(tastes))
 
 
 def _estimate_prior(tastes: DataFrame) -> float:
-    """Match the Dirichlet prior to how much more often than by chance purchases share a category."""
+    """Fit the prior to how much more often than by chance a buyer returns to a category."""
     owned = F.col("owned").cast("decimal(18,0)")
     per_shelf = tastes.groupBy("category").agg(
         F.sum(owned * (owned - 1)).alias("pairs"), F.sum(owned).alias("purchases")
@@ -98,33 +104,69 @@ def recommend(model: TasteModel, purchases: DataFrame, count: int) -> DataFrame:
     )
 
 
-def best_sellers(model: TasteModel, purchases: DataFrame, count: int) -> DataFrame:
-    """The baseline: give each buyer the most popular products that they have not bought."""
-    no_tastes = TasteModel(model.shelves, model.tastes.where("category IS NULL"), model.prior)
-    return recommend(no_tastes, purchases, count)
+def evaluate(
+    model: TasteModel, purchases: DataFrame, advice: DataFrame, later_orders: DataFrame, count: int
+) -> DataFrame:
+    """Count the advice that was followed, beside that of offering everyone the best sellers."""
+    followed = later_orders.select("user_id", "product_id").distinct()
+    # Only buyers who came back can make a hit, so only their baseline lists are needed.
+    returned = later_orders.select("user_id").distinct()
+    no_tastes = model.tastes.where("category IS NULL").join(returned, "user_id", "left_semi")
+    best_sellers = recommend(replace(model, tastes=materialize(no_tastes)), purchases, count)
+    offers = union_all(
+        rows.select("user_id", "product_id", F.lit(1).alias(name))
+        for name, rows in (("model", advice), ("baseline", best_sellers))
+    )
+    hits = offers.join(followed, ["user_id", "product_id"])
+    return side_by_side(hits, "hits", F.count("model"), F.count("baseline"))
+
+
+def _shelf_extents(shelves: DataFrame) -> DataFrame:
+    along_shelf = Window.partitionBy("category").orderBy("slot")
+    leaders = (
+        shelves.withColumn("place", F.row_number().over(along_shelf))
+        .where(F.col("place") <= LEADERS)
+        .select("category", F.col("buyers").alias("leader"))
+    )
+    return materialize(
+        union_all([shelves, leaders])
+        .groupBy("category")
+        .agg(
+            F.min("slot").alias("first_slot"),
+            F.count("slot").alias("slots"),
+            F.sum("buyers").alias("purchases"),
+            F.sort_array(F.collect_list("leader"), asc=False).alias("leaders"),
+        )
+    )
 
 
 def _candidate_slots(model: TasteModel, count: int) -> DataFrame:
-    """List the slots that each buyer must consider, with the score per buyer of their product."""
+    """List the slots that each buyer must consider, with the score per buyer of their product.
+
+    The first ``count`` plus ``owned`` slots of a shelf hold ``count`` products that the buyer
+    lacks. So the score of the last of them is a bar, and slots below the highest bar are left out.
+    """
     # Inside a struct, the null category of the whole shop equals itself.
     shelf = F.struct("category").alias("shelf")
-    extents = model.shelves.groupBy(shelf).agg(
-        F.min("slot").alias("first_slot"),
-        F.max("slot").alias("last_slot"),
-        F.sum("buyers").alias("purchases"),
-    )
+    extents = model.extents.select("*", shelf).drop("category")
     tastes = lookup(model.tastes.select("*", shelf), {"shelf": extents}, spread_by="user_id")
 
     buyer = Window.partitionBy("user_id")
     own_share = F.when(F.col("category").isNull(), 0.0).otherwise(F.expr("owned / purchases"))
     shop_share = model.prior / F.max("purchases").over(buyer)
-    reaches = tastes.select(
-        "user_id",
-        "first_slot",
-        F.least("last_slot", F.col("first_slot") + F.col("owned") + count - 1).alias("last_slot"),
-        ((own_share + shop_share) / (F.max("owned").over(buyer) + model.prior)).alias("weight"),
+    depth = (F.col("owned") + count).cast("int")
+    bar = F.coalesce(F.get("leaders", depth - 1), F.lit(0)) * F.col("weight")
+    above_bar = F.size(F.filter("leaders", lambda n: n * F.col("weight") >= F.col("bar")))
+    reach = F.least(depth, "slots", F.when(above_bar < F.size("leaders"), above_bar))
+    starts = F.sequence("first_slot", "last_slot", F.lit(SLOTS_PER_RUN))
+    runs = (
+        tastes.withColumn("leaders", F.slice("leaders", 1, depth))
+        .withColumn("weight", (own_share + shop_share) / (F.max("owned").over(buyer) + model.prior))
+        .withColumn("bar", F.max(bar).over(buyer))
+        .withColumn("last_slot", F.col("first_slot") + reach - 1)
+        .where(F.col("last_slot") >= F.col("first_slot"))
+        .select("user_id", "weight", "last_slot", F.explode(starts).alias("start"))
+        .repartition("user_id", "start")
     )
-    starts = F.explode(F.sequence("first_slot", "last_slot", F.lit(SLOTS_PER_RUN)))
-    runs = reaches.withColumn("start", starts).repartition("user_id", "start")
     slots = F.sequence("start", F.least("last_slot", F.col("start") + SLOTS_PER_RUN - 1))
     return runs.select("user_id", "weight", F.explode(slots).alias("slot"))

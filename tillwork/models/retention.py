@@ -43,5 +43,6 @@ def evaluate(predictions: DataFrame) -> DataFrame:
         predictions, "mean_squared_error", squared_error, F.var_pop(outcome)
     )
     recency = F.timestamp_diff("microsecond", moment(date(2000, 1, 1)), "last_order_date")
-    ranking = evaluation.areas_under_roc(predictions, "ordered_again", F.col("probability"), recency)
+    chance = F.col("probability")
+    ranking = evaluation.areas_under_roc(predictions, "ordered_again", chance, recency)
     return calibration.unionByName(ranking)

@@ -15,6 +15,8 @@ MIN_PIECES = 128
 
 _SALT = "_salt"
 
+Keys = tuple[str, ...]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Check Spark's size estimate of a frame against the session's broadcast threshold."""
@@ -24,7 +26,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def lookup(
     facts: DataFrame,
-    dimensions: Mapping[str | tuple[str, ...], DataFrame],
+    dimensions: Mapping[str | Keys, DataFrame],
     *,
     spread_by: str,
     how: str = "inner",
@@ -38,43 +40,65 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops facts; it cannot be a {how!r} join.")
+    by_keys = {(on,) if isinstance(on, str) else on: rows for on, rows in dimensions.items()}
+    shuffled = [keys for keys, dimension in by_keys.items() if not fits_broadcast(dimension)]
+    ways = _ways_per_key(facts, shuffled) if shuffled else {}
     joined = facts
-    for on, dimension in dimensions.items():
-        keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), keys, how)
-        elif (ways := _ways_per_key(facts, keys)) is None:
-            joined = joined.join(dimension, keys, how)
+    for keys, dimension in by_keys.items():
+        if keys in ways:
+            joined = _salted_join(joined, dimension, keys, how, ways[keys], spread_by)
+        elif keys in shuffled:
+            joined = joined.join(dimension, list(keys), how)
         else:
-            joined = _salted_join(joined, dimension, keys, how, ways, spread_by)
+            joined = joined.join(F.broadcast(dimension), list(keys), how)
     return joined
 
 
-def _ways_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Say into how many pieces a row's key is cut, or return None if no key needs cutting.
+def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not in ``wanted`` if that takes no shuffle; otherwise keep them all.
+
+    Spark cannot broadcast the preserved side of an outer join. Without this, finding a few
+    incoming rows in a large table would shuffle the whole table.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(keys) and not fits_broadcast(table):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table
+
+
+def _ways_per_key(facts: DataFrame, joins: Sequence[Keys]) -> dict[Keys, Column]:
+    """For each join that has hot keys, say into how many pieces a row's key is cut.
 
-    No piece should hold more than ``1 / pieces`` of the facts. Fewer than ``pieces`` keys can be
-    above that share, which bounds what is collected.
+    No piece should hold more than ``1 / pieces`` of the facts. Fewer than ``pieces`` keys per join
+    can be above that share, which bounds what is collected. The first row is the grand total.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = max(2 * partitions, MIN_PIECES)
-    key_hash = F.xxhash64(*keys)
-    probe = facts.select(key_hash.alias("key_hash")).sample(PROBE_SHARE, seed=0)
-    counts = probe.rollup("key_hash").agg(F.count("*").alias("sightings"))
-    heaviest = dict(counts.orderBy(F.desc("sightings")).limit(pieces + 1).collect())
-    probed = heaviest.pop(None, 0)
-
-    tiers = defaultdict(list)
-    for value, sightings in heaviest.items():
-        if sightings >= MIN_SIGHTINGS and sightings * pieces > probed:
-            tiers[2 ** math.ceil(math.log2(sightings * pieces / probed))].append(value)
-    if not tiers:
-        return None
-    return F.coalesce(*(F.when(key_hash.isin(hot), n) for n, hot in tiers.items()), F.lit(1))
+    hashes = [F.xxhash64(*keys) for keys in joins]
+    heaviest = (
+        facts.select(F.array(*hashes).alias("hashes"))
+        .sample(PROBE_SHARE, seed=0)
+        .select(F.posexplode("hashes").alias("join", "key_hash"))
+        .groupingSets([["join", "key_hash"], []], "join", "key_hash")
+        .agg(F.count("*").alias("sightings"))
+        .orderBy(F.desc("sightings"), "join")
+        .take(pieces * len(joins) + 1)
+    )
+    tiers = defaultdict(lambda: defaultdict(list))
+    for join, key_hash, sightings in heaviest[1:]:
+        needed = sightings * pieces * len(joins) / heaviest[0].sightings
+        if sightings >= MIN_SIGHTINGS and needed > 1:
+            tiers[join][2 ** math.ceil(math.log2(needed))].append(key_hash)
+    return {
+        joins[join]: F.coalesce(
+            *(F.when(hashes[join].isin(hot), ways) for ways, hot in hot_keys.items()), F.lit(1)
+        )
+        for join, hot_keys in tiers.items()
+    }
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, ways: Column, spread_by: str
+    facts: DataFrame, dimension: DataFrame, keys: Keys, how: str, ways: Column, spread_by: str
 ) -> DataFrame:
     if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
         raise TypeError(f"Both sides of a lookup must have the same types in {keys}.")

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.operators.lookup import fits_broadcast
 from tillwork.operators.ordering import number_rows
+from tillwork.sources.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *extras: Column) -> DataFrame:
@@ -56,6 +58,9 @@ def assign_keys(
     latest = latest_per_key(incoming, source_id, arrival, first_arrival)
     known = stored.select(source_id, F.struct(key, *remember).alias("before"))
     matched = latest.join(known, source_id, "left").withColumn("is_new", F.col("before").isNull())
+    if not fits_broadcast(known):
+        # Cutting rows into ranges evaluates them twice, which would repeat the join with the store.
+        matched = materialize(matched)
     order = [F.col("first_arrival")[name] for name in arrival]
     numbered, last = number_rows(matched, order, key, after=last_key, only=F.col("is_new"))
     return Keyed(numbered.withColumn(key, F.coalesce(F.col("before")[key], key)), last)

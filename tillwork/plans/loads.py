@@ -15,7 +15,7 @@ from tillwork.loading import admission
 from tillwork.loading.admission import Verdict
 from tillwork.loading.batches import load_screened, prepare_load
 from tillwork.loading.stores import DatabaseStore, ParquetStore, Store, StoreState
-from tillwork.loading.totals import TOTALS_COLUMNS, totals_after_each_batch
+from tillwork.loading.totals import totals_after_each_batch
 from tillwork.operators.frames import in_parallel, no_rows, union_all
 from tillwork.operators.lookup import lookup
 from tillwork.quality import checks
@@ -57,8 +57,7 @@ def incremental_run(
 
     load = prepare_load(store, raw, screened, reset=reset)
     if load.verdicts:
-        totals = totals_after_each_batch(load)
-        store.commit(load.changes, load.log, reset=load.resets, load_totals=totals)
+        store.commit(load.changes, totals_after_each_batch(load), reset=load.resets)
 
     if not local_only:
         if url := database_url or spark.conf.get(URL_SETTING, None):
@@ -67,7 +66,7 @@ def incremental_run(
                 database.create(load.before)
             load_screened(database, raw, screened, reset=reset)
         publish(tables, **run_reports(store.state().tables))
-    return tables.read("load_totals") if "load_totals" in tables else no_rows(spark, TOTALS_COLUMNS)
+    return store.history().orderBy("batch_id")
 
 
 def local_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- Raw rows with a bad price or quantity.
 SELECT 'products' AS table_name, row_seq, batch_id, source_product_id AS source_id,
-       CASE WHEN price IS NULL THEN 'null' WHEN isnan(price) THEN 'nan' ELSE 'negative' END AS reason
+       CASE WHEN price IS NULL THEN 'null' WHEN isnan(price) THEN 'nan'
+            ELSE 'negative' END AS reason
 FROM raw_products
 WHERE price IS NULL OR isnan(price) OR price < 0
 UNION ALL

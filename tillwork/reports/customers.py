@@ -108,7 +108,8 @@ def rfm_scores(profiles: DataFrame) -> DataFrame:
     )
 
     def score(name: str) -> Column:
-        earned = (F.when(merits[name] >= t.lowest, t.score) for t in thresholds if t.measure == name)
+        own = (row for row in thresholds if row.measure == name)
+        earned = (F.when(merits[name] >= row.lowest, row.score) for row in own)
         return F.array_max(F.array(F.lit(1), *earned))
 
     return profiles.withColumns({name: score(name) for name in merits})
@@ -121,11 +122,12 @@ def purchase_gaps(orders: DataFrame, users: DataFrame) -> DataFrame:
     zero, and need only be counted.
     """
     buyers = orders.groupBy("user_id").agg(
-        F.count("*").alias("orders"), F.array_sort(F.collect_set(day_of("order_date"))).alias("days")
+        F.count("*").alias("orders"),
+        F.sort_array(F.collect_set(day_of("order_date"))).alias("days"),
     )
     days = F.col("days")
     later_days = F.slice(days, 2, F.size(days))
-    long_gaps = F.array_sort(F.transform(later_days, lambda day, i: F.datediff(day, days[i])))
+    long_gaps = F.sort_array(F.transform(later_days, lambda day, i: F.datediff(day, days[i])))
     gap_count = F.col("orders") - 1
     zero_gaps = F.col("orders") - F.size(days)
 

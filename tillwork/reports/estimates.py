@@ -11,6 +11,7 @@ from tillwork.functions.money import or_zero
 from tillwork.operators.lookup import lookup
 from tillwork.reports import cohorts, sales
 from tillwork.reports.lines import SalesFilter
+from tillwork.schemas import MONEY
 
 # Sketches of 2 ** 14 entries have a standard error of about 0.8%, and count small sets exactly.
 SKETCH_BITS = 14
@@ -18,6 +19,8 @@ SKETCH_BITS = 14
 # Percentiles are right to one part in this many in rank.
 PERCENTILE_ACCURACY = 2000
 
+EXACT_AS_DOUBLE_BELOW = 10**13
+
 
 def daily_summaries(lines: DataFrame) -> DataFrame:
     """Summarise each day and category as an order count and a buyer sketch of at most 16 KB."""
@@ -52,7 +55,8 @@ def retention(orders: DataFrame, users: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of users, not on how often or in what order they come.
     """
     members = lookup(orders, {"user_id": cohorts.user_cohorts(users)}, spread_by="order_id")
-    cells = members.groupBy("cohort", months_since("cohort", "order_date").alias("month_number")).agg(
+    month_number = months_since("cohort", "order_date").alias("month_number")
+    cells = members.groupBy("cohort", month_number).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).alias("estimate")
     )
     sized = cells.join(cohorts.cohort_sizes(users), "cohort")
@@ -62,16 +66,27 @@ def retention(orders: DataFrame, users: DataFrame) -> DataFrame:
 def ltv_percentiles(buyers: DataFrame, users: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Estimate percentiles of buyers' lifetime value per signup month, and over ``all``."""
     shares = [percentile / 100 for percentile in percentiles]
-    spreads = (
-        buyers.join(cohorts.user_cohorts(users), "user_id")
-        .rollup("cohort")
-        .agg(
-            F.count("*").alias("buyers"),
-            F.percentile_approx("ltv", shares, PERCENTILE_ACCURACY).alias("ltv"),
-        )
+    label = F.coalesce(month_label("cohort"), F.lit("all"))
+    values = buyers.join(cohorts.user_cohorts(users), "user_id").withColumn(
+        "nearest", F.col("ltv").cast("double")
+    )
+    spreads = values.rollup("cohort").agg(
+        F.count("*").alias("buyers"),
+        F.percentile_approx("nearest", shares, PERCENTILE_ACCURACY).alias("nearest"),
     )
-    return spreads.select(
-        F.coalesce(month_label("cohort"), F.lit("all")).alias("cohort"),
+    pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "nearest")
+    picks = spreads.select(label.alias("cohort"), "buyers", F.inline(pairs))
+
+    # The sketch holds doubles, so a value too large for one to keep its cents is looked up again.
+    originals = (
+        values.where(F.abs("ltv") >= EXACT_AS_DOUBLE_BELOW)
+        .groupingSets([["cohort", "nearest"], ["nearest"]], "cohort", "nearest")
+        .agg(F.min("ltv").alias("ltv"))
+        .withColumn("cohort", label)
+    )
+    return picks.join(originals, ["cohort", "nearest"], "left").select(
+        "cohort",
+        "percentile",
         "buyers",
-        F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "ltv")),
-    ).select("cohort", "percentile", "buyers", "ltv")
+        F.coalesce("ltv", F.col("nearest").cast(MONEY)).alias("ltv"),
+    )

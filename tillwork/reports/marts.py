@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import month_of, months_since
 from tillwork.functions.faults import row_fault
 from tillwork.functions.money import total
-from tillwork.operators.lookup import lookup
+from tillwork.loading.stores import as_upsert
+from tillwork.operators.lookup import lookup, prefilter
 from tillwork.operators.upsert import latest_per_key
 from tillwork.schemas import MONEY, ORDERS, PRICE, Tables
-from tillwork.sources.commits import Replace, ReplacePartitions, TableSet, Upsert, Write
+from tillwork.sources.commits import Replace, ReplacePartitions, TableSet, Write
 from tillwork.sources.scratch import materialize
 
 SALES_TABLE = "monthly_sales"
@@ -88,12 +89,13 @@ class MonthlySales:
         """
         sound = raw_orders.where(row_fault(ORDERS).isNull())
         priced = _priced(sound, products, on="source_product_id", spread_by="row_seq")
-        counted = self._tables.read_or_empty(COUNTED_TABLE, _COUNTED_COLUMNS).select(
+        counted = self._tables.read_or_empty(COUNTED_TABLE, _COUNTED_COLUMNS)
+        earlier = prefilter(counted, raw_orders, "source_order_id").select(
             "source_order_id", F.col("row_seq").alias("seen"), F.struct(*_COUNTED).alias("before")
         )
         newer = materialize(
             latest_per_key(priced, "source_order_id", ["row_seq"])
-            .join(counted, "source_order_id", "left")
+            .join(earlier, "source_order_id", "left")
             .where(F.col("seen").isNull() | (F.col("row_seq") > F.col("seen")))
         )
         added = newer.select(*_COUNTED, F.lit(1).alias("sign"))
@@ -103,7 +105,8 @@ class MonthlySales:
                 "orders != 0 OR units_sold != 0 OR revenue != 0"
             )
         )
-        writes = {COUNTED_TABLE: Upsert(newer.select(*priced.columns), "source_order_id")}
+        keyed = newer.withColumn("is_new", F.col("before").isNull())
+        writes = {COUNTED_TABLE: as_upsert(keyed, "source_order_id", _COUNTED_COLUMNS)}
         if months := _months(differences):
             cells = (
                 differences.unionByName(self.read().where(F.col("month").isin(months)))

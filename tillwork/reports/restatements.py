@@ -63,4 +63,5 @@ def _count_on_both_sides(rows: DataFrame, measure: str, *by: str) -> DataFrame:
         or_zero(F.sum(F.when(F.col("side") == side, F.col("users")))).alias(f"{measure}_{side}")
         for side in _SIDES
     )
-    return counts.unpivot([*by, "users"], _SIDES, "side", "cohort").groupBy("cohort", *by).agg(*sums)
+    sides = counts.unpivot([*by, "users"], _SIDES, "side", "cohort")
+    return sides.groupBy("cohort", *by).agg(*sums)

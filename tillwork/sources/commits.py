@@ -44,10 +44,15 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Let ``rows``, one per ``key``, replace or join the table's rows. Only they are written."""
+    """Let ``rows``, one per ``key``, replace or join the table's rows. Only they are written.
+
+    Readers lay them over the older rows with a join. Rows whose keys are known to be new belong
+    in ``new_rows``, which spares them that join and keeps its other side small.
+    """
 
     rows: DataFrame
     key: str
+    new_rows: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -64,10 +69,11 @@ Write = Replace | Append | Upsert | ReplacePartitions
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are, oldest folder first."""
+    """Where a table's rows are. Those in ``changes``, oldest first, replace others by ``key``."""
 
     columns: Columns
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
     key: str | None = None
     partition_by: str | None = None
     folder_of_partition: dict[str, str] = field(default_factory=dict)
@@ -79,7 +85,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        names = Location(spark, f"{self.root}/_commits").names()
+        names = self._location("_commits").names()
         self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
         saved = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self._tables = {name: _Table(**table) for name, table in saved.get("tables", {}).items()}
@@ -90,15 +96,16 @@ class TableSet:
 
     def folders(self, name: str) -> list[str]:
         """List the Parquet folders that hold a table now."""
-        return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
+        table = self._tables[name]
+        return [f"{self.root}/{folder}" for folder in (*table.folders, *table.changes)]
 
     def unused_folders(self) -> list[str]:
         """List folders of older versions and stopped runs, which an operator may clear away."""
         return [
             f"{self.root}/{name}/{entry}"
             for name, table in self._tables.items()
-            for entry in Location(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{entry}" not in table.folders
+            for entry in self._location(name).names()
+            if f"{name}/{entry}" not in (*table.folders, *table.changes)
         ]
 
     def read(self, name: str) -> DataFrame:
@@ -122,25 +129,29 @@ class TableSet:
         self.version, self._tables, self.notes = self.version + 1, tables, all_notes
 
     def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
+        return self._location(f"_commits/{version:08d}.json")
+
+    def _location(self, folder: str) -> Location:
+        return Location(self.spark, f"{self.root}/{folder}")
 
     def _scan(self, table: _Table, *folders: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, table.columns)
         paths = (f"{self.root}/{folder}" for folder in folders)
         return self.spark.read.schema(ddl(table.columns)).parquet(*paths).select(*table.columns)
 
     def _rows(self, table: _Table) -> DataFrame:
         if table.folder_of_partition:
             return union_all(self._live_partitions(table, folder) for folder in table.folders)
-        if table.key and len(table.folders) > 1:
-            return overlay(self._scan(table, table.folders[0]), self._changes(table), table.key)
-        return self._scan(table, *table.folders)
+        base = self._scan(table, *table.folders)
+        return overlay(base, self._changes(table), table.key) if table.changes else base
 
     def _live_partitions(self, table: _Table, folder: str) -> DataFrame:
         values = [value for value, home in table.folder_of_partition.items() if home == folder]
         return self._scan(table, folder).where(F.col(table.partition_by).isin(values))
 
     def _changes(self, table: _Table) -> DataFrame:
-        scans = [self._scan(table, folder) for folder in table.folders[1:]]
+        scans = [self._scan(table, folder) for folder in table.changes]
         if len(scans) == 1:
             return scans[0]
         dated = union_all(scan.withColumn("_commit", F.lit(n)) for n, scan in enumerate(scans))
@@ -152,7 +163,7 @@ class TableSet:
         return folder
 
     def _apply(self, name: str, write: Write) -> _Table:
-        empty = _Table(dict(write.rows.dtypes), [])
+        empty = _Table(dict(write.rows.dtypes))
         table = self._tables.get(name, empty)
         if not isinstance(write, Replace) and table.columns != empty.columns:
             raise ValueError(f"Table {name!r} has columns {table.columns}, not {empty.columns}.")
@@ -161,22 +172,32 @@ class TableSet:
                 return replace(empty, folders=[self._save(name, rows, partition_by)])
             case Append(rows):
                 return replace(table, folders=[*table.folders, self._save(name, rows)])
-            case Upsert(rows, key):
-                folders = [*table.folders, self._save(name, rows)]
-                return self._compact(name, replace(table, folders=folders, key=key))
+            case Upsert():
+                return self._compact(name, self._upsert(name, table, write))
             case ReplacePartitions(rows, partition_by, values):
                 folder = self._save(name, rows, partition_by)
                 homes = {**table.folder_of_partition, **dict.fromkeys(values, folder)}
-                folders = sorted({folder, *homes.values()})
-                return _Table(table.columns, folders, None, partition_by, homes)
+                table = replace(table, partition_by=partition_by, folder_of_partition=homes)
+                return replace(table, folders=sorted(set(homes.values())))
+
+    def _upsert(self, name: str, table: _Table, write: Upsert) -> _Table:
+        frames = [rows for rows in (write.rows, write.new_rows) if rows is not None]
+        changed, *added = in_parallel(*(partial(self._save, name, rows) for rows in frames))
+        if not table.folders:
+            return replace(table, folders=[changed, *added])
+        folders, changes = [*table.folders, *added], [*table.changes, changed]
+        return replace(table, folders=folders, changes=changes, key=write.key)
 
     def _compact(self, name: str, table: _Table) -> _Table:
-        if len(table.folders) <= MAX_CHANGE_FOLDERS:
+        if len(table.changes) < MAX_CHANGE_FOLDERS:
             return table
-        base, *changes = (Location(self.spark, f"{self.root}/{f}").size() for f in table.folders)
-        if sum(changes) > MAX_CHANGE_SHARE * base:
-            return replace(table, folders=[self._save(name, self._rows(table))])
-        return replace(table, folders=[table.folders[0], self._save(name, self._changes(table))])
+        base, changes = (
+            sum(self._location(folder).size() for folder in folders)
+            for folders in (table.folders, table.changes)
+        )
+        if changes > MAX_CHANGE_SHARE * base:
+            return replace(table, folders=[self._save(name, self._rows(table))], changes=[])
+        return replace(table, changes=[self._save(name, self._changes(table))])
 
 
 def open_output(spark: SparkSession, output: str | None, label: str) -> TableSet:

@@ -94,7 +94,7 @@ class Database:
 
     @classmethod
     def connect(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """Use ``url``, else the configured address, else in a local session an embedded database."""
+        """Use ``url``, else the configured address, else, locally only, an embedded database."""
         url = url if url is not None else spark.conf.get(URL_SETTING, None)
         return cls.embedded(spark) if url is None and is_single_process(spark) else cls(spark, url)
 

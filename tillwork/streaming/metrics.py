@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import month_of
 from tillwork.functions.faults import has_null, range_fault
 from tillwork.functions.money import or_zero
+from tillwork.operators.lookup import prefilter
 from tillwork.operators.upsert import overlay
 from tillwork.reports import cohorts
 from tillwork.reports.customers import buyer_totals
@@ -80,7 +81,7 @@ def stream_quality_monitor(
     def update(rows: DataFrame) -> Update:
         published = tables.read_or_empty("batch_quality", _QUALITY_COLUMNS)
         ids_before = published.select("batch_id", F.expr("row_count - repeated_rows").alias("ids"))
-        ids_added = rows.where("is_new AND NOT whole_batch").select("batch_id", F.lit(1).alias("ids"))
+        ids_added = rows.where("NOT whole_batch").select("batch_id", F.lit(1).alias("ids"))
         ids = ids_before.unionByName(ids_added).groupBy("batch_id").agg(F.sum("ids").alias("ids"))
         touched = (
             rows.where("whole_batch")
@@ -90,7 +91,8 @@ def stream_quality_monitor(
         )
         return Update({"batch_quality": Replace(overlay(published, touched, "batch_id"))})
 
-    run_stream(state, tables, update, interval)
+    news = state.where("whole_batch OR is_new").drop(ORDERS.source_id)
+    run_stream(news, tables, update, interval)
     return tables.read_or_empty("batch_quality", _QUALITY_COLUMNS)
 
 
@@ -131,8 +133,9 @@ def stream_customer_ltv(
         current = data.refreshed()
         added = buyer_totals(priced_orders(rows, current.products))
         published = tables.read_or_empty("customer_ltv", _CUSTOMER_COLUMNS)
-        buyers = added.join(current.users, "user_id").join(
-            published.select("user_id", F.struct("*").alias("before")), "user_id", "left"
+        users, earlier = (prefilter(table, rows, "user_id") for table in (current.users, published))
+        buyers = added.join(users, "user_id").join(
+            earlier.select("user_id", F.struct("*").alias("before")), "user_id", "left"
         )
         totals = buyers.select(
             "user_id",
@@ -145,7 +148,9 @@ def stream_customer_ltv(
         )
         return Update({"customer_ltv": Upsert(totals, "user_id")})
 
-    run_stream(data.stream(ORDERS.store_table, files_per_trigger), tables, update, interval)
+    orders = data.stream(ORDERS.store_table, files_per_trigger)
+    needed = orders.select("order_id", "user_id", "product_id", "order_date", "quantity")
+    run_stream(needed, tables, update, interval)
     return tables.read_or_empty("customer_ltv", _CUSTOMER_COLUMNS)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.faults import row_fault
-from tillwork.loading.stores import key_notes
+from tillwork.loading.stores import as_upsert, key_notes
 from tillwork.loading.upserts import key_rows, lacks_parent, with_parent_keys
 from tillwork.operators.frames import union_all
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, prefilter
 from tillwork.schemas import ARRIVAL_COLUMNS, ORDERS, PARENTS, USERS
-from tillwork.sources.commits import Append, Replace, Upsert, open_output
+from tillwork.sources.commits import Append, Replace, open_output
 from tillwork.sources.folder import DataFolder, last_key_note
 from tillwork.sources.order_feed import parse_order_lines
 from tillwork.sources.scratch import materialize
@@ -85,13 +85,12 @@ def stream_order_upsert(
         judged = materialize(resolved.withColumn("reason", reason))
         sound = F.col("reason").isNull()
         last_key = tables.notes[last_key_note(ORDERS)]
-        keyed = key_rows(
-            judged.where(sound), tables.read(table), ORDERS, last_key, remember=["row_seq"]
-        )
+        stored = prefilter(tables.read(table), rows, ORDERS.source_id)
+        keyed = key_rows(judged.where(sound), stored, ORDERS, last_key, remember=["row_seq"])
         applied = F.col("before.row_seq")
         newer = keyed.rows.where(applied.isNull() | (F.col("row_seq") > applied))
         writes = {
-            table: Upsert(newer.select(*ORDERS.stored_columns, "row_seq"), ORDERS.key),
+            table: as_upsert(newer, ORDERS.key, [*ORDERS.stored_columns, "row_seq"]),
             "quarantined_orders": Append(judged.where(~sound).select(*rows.columns, "reason")),
         }
         return Update(writes, key_notes({ORDERS: keyed.last_key}))
@@ -152,12 +151,13 @@ def stream_order_user_match(
     released = tables.read_or_empty("released_orders", {**_RAW_ORDER, "user_stored": "boolean"})
     first_batches = _first_batches(tables.read_or_empty("arrived_users", _ARRIVED_USER))
     awaited = lookup(released.where("NOT user_stored"), {user: first_batches}, spread_by="row_seq")
+    unmatched = tables.read_or_empty("waiting_orders", _RAW_ORDER)
     timing = F.when(F.col("user_batch_id") <= F.col("batch_id"), "on_time").otherwise("late")
     return union_all(
         [
             awaited.withColumn("status", timing),
             released.where("user_stored").withColumn("status", F.lit("stored")),
-            tables.read_or_empty("waiting_orders", _RAW_ORDER).withColumn("status", F.lit("waiting")),
+            unmatched.withColumn("status", F.lit("waiting")),
         ]
     ).select("row_seq", "source_order_id", user, "status", "user_batch_id")
 
