@@ -59,6 +59,15 @@ def test_upserts_are_compacted_without_rewriting_a_large_base(
     assert (base in tables.folders("items")) == keeps_base
 
 
+def test_many_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_FOLDERS", 4)
+    tables = TableSet(spark, tmp_path)
+    for number in range(6):
+        tables.commit({"items": Append(numbers(spark, number, number + 1, "added"))})
+    assert bag(tables.read("items")) == bag((number, "added") for number in range(6))
+    assert len(tables.folders("items")) == 3
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
     tables.commit({"items": ReplacePartitions(numbers(spark, 0, 3, "old"), "id", ["0", "1", "2"])})

@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from tests.brute_force import NAMES, SlowStore
 from tests.shops import bag
-from tests.statements import run_sql
+from tests.statements import expected_rows, run_sql
 from tillwork.loading import stores
 from tillwork.loading.batches import load_batch
 from tillwork.loading.stores import DatabaseStore
 from tillwork.plans.loads import database_read, database_upsert, incremental_run
+from tillwork.plans.publications import report_suite
 from tillwork.schemas import ddl
 from tillwork.sources.database import Database, sql_literal
 from tillwork.sources.generator import generate_batch
@@ -115,3 +116,14 @@ def test_the_whole_run_loads_a_configured_database_once(spark, small_shop, addre
     expected = SlowStore(small_shop)
     for name, rows in zip(NAMES, DatabaseStore(Database(spark, address)).tables(), strict=True):
         assert bag(rows) == bag(expected.rows(name))
+
+
+def test_periods_and_reports_are_read_from_the_database_alone(
+    spark, small_shop, empty_shop, address
+):
+    start, end = datetime(2025, 3, 1), datetime(2025, 6, 1)
+    everything = database_read(spark, small_shop, database_url=address).collect()
+    spring = database_read(spark, empty_shop, database_url=address, start=start, end=end)
+    assert bag(spring) == bag(order for order in everything if start <= order.order_date <= end)
+    figures = report_suite(spark, empty_shop, database_url=address)
+    assert bag(figures) == bag(expected_rows(small_shop, "report_suite"))

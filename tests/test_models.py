@@ -11,7 +11,7 @@ import pytest
 
 from tests.shops import bag, read_table, write_shop
 from tests.statements import expected_rows, run_sql
-from tillwork.models import jobs
+from tillwork.models import jobs, recommendations
 from tillwork.models.linear import LinearModel
 from tillwork.models.segments import Segmentation
 from tillwork.sources.commits import TableSet
@@ -154,6 +154,18 @@ def test_recommendations_equal_scoring_every_product(any_shop, tmp_path):
     assert hits > baseline_hits or baseline_hits < 200
 
 
+def test_an_account_that_bought_everything_does_not_hide_the_others_tastes(spark):
+    guest = [(0, product) for product in range(3000)]
+    loyal = [(user, user + 5 * n) for user in range(1, 60) for n in range(4)]
+    rows = [(user, product, f"c{product % 5}") for user, product in guest[:-3] + loyal]
+    purchases = spark.createDataFrame(
+        [*rows, (99, 2999, "c4")], "user_id long, product_id long, category string"
+    )
+    advice = recommendations.recommend(recommendations.fit(purchases), purchases, 10).collect()
+    assert [row.product_id for row in advice if row.user_id == 0] == [2999]
+    assert all(row.product_id % 5 == row.user_id % 5 for row in advice if row.user_id)
+
+
 @pytest.fixture(scope="module")
 def other_future(small_shop, tmp_path_factory):
     """The small shop with all orders from the cutoff on replaced by a single huge one."""

@@ -11,9 +11,12 @@ from tests.statements import expected_rows
 from tillwork import USERS, DataFolder
 from tillwork.loading import jobs as loading
 from tillwork.plans.publications import report_suite
+from tillwork.loading.batches import load_batch
+from tillwork.loading.stores import ParquetStore
 from tillwork.quality.jobs import store_constraints
 from tillwork.reports import jobs as reports
 from tillwork.sources.commits import TableSet
+from tillwork.sources.generator import generate_batch
 
 SIGNUP = date(2025, 1, 1)
 
@@ -42,6 +45,13 @@ def test_merging_again_changes_no_key_or_value(spark, own_shop):
     assert bag(TableSet(spark, own_shop).read("dropped_orders")) == bag(dropped)
 
 
+def test_a_merged_table_takes_further_batches(spark, tmp_path):
+    folder = write_shop(tmp_path, raw_users=[(1, 1, "c", "N", "z", SIGNUP)])
+    loading.upsert_users(spark, folder, output=folder)
+    load_batch(ParquetStore(TableSet(spark, folder)), generate_batch(spark, users=2, orders=1))
+    assert bag(DataFolder(spark, folder).users.select("user_id")) == bag([(1,), (2,), (3,)])
+
+
 def test_the_key_of_a_deleted_user_is_never_given_out_again(spark, tmp_path):
     folder = write_shop(
         tmp_path,

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, rows = options.pop("job"), options.pop("show")
     options = {key: None if value == [None] else value for key, value in options.items()}
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillwork").setLevel(logging.INFO)
     JOBS[name](build_session(f"tillwork {name}"), **options).show(rows, truncate=False)
 
 

@@ -7,13 +7,14 @@ four in one atomic step.
 from collections.abc import Collection
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.loading.upserts import Changes, LastKeys
-from tillwork.operators.frames import no_rows, union_all
+from tillwork.operators.frames import no_rows, union_all, with_columns_of
 from tillwork.schemas import ENTITIES, MONEY, ORDERS, Columns, Entity, Tables
 from tillwork.sources.commits import Replace, TableSet, Upsert
 from tillwork.sources.database import Database, merge_statement
@@ -122,19 +123,25 @@ class ParquetStore:
         )
 
     def commit(self, changes: Changes, log: DataFrame, *, reset: bool = False) -> None:
-        entries = self._with_totals(log)
-        writes = {LOG_TABLE: Replace(entries) if reset else Upsert(entries, "batch_id")}
-        for entity, keyed in changes.items():
-            upsert = as_upsert(keyed.rows, entity.key, entity.stored_columns)
-            writes[entity.store_table] = Replace(stored_rows(changes, entity)) if reset else upsert
+        if reset:
+            writes = {e.store_table: Replace(stored_rows(changes, e)) for e in changes}
+            writes[LOG_TABLE] = Replace(self._with_totals(log))
+        else:
+            writes = {e.store_table: self._upsert(e, keyed.rows) for e, keyed in changes.items()}
+            writes[LOG_TABLE] = Upsert(self._with_totals(log), "batch_id")
         self.published.commit(writes, key_notes(keys_after(changes)))
 
     def history(self) -> DataFrame:
         """Give each batch's status, and the totals after it if its load worked them out."""
         return self.published.read(LOG_TABLE).drop("fingerprint")
 
+    def _upsert(self, entity: Entity, keyed_rows: DataFrame) -> Upsert:
+        """Other jobs keep a column of their own beside the stored ones, which is filled up too."""
+        columns = self.published.columns(entity.store_table)
+        return as_upsert(with_columns_of(keyed_rows, columns), entity.key, columns)
+
     def _with_totals(self, log: DataFrame) -> DataFrame:
-        return union_all([no_rows(log.sparkSession, {**LOG_COLUMNS, **TOTALS_COLUMNS}), log])
+        return with_columns_of(log, TOTALS_COLUMNS)
 
 
 class DatabaseStore:
@@ -160,6 +167,12 @@ class DatabaseStore:
         read = self._database.read_table
         return Tables.build(lambda entity: read(entity.name, entity.stored_columns, entity.key))
 
+    def orders_between(self, start: date, end: date) -> DataFrame:
+        """Read the orders of a period, both ends included, letting the database pick them."""
+        sql = f"SELECT * FROM {ORDERS.name} WHERE order_date BETWEEN {{start}} AND {{end}}"
+        period = {"start": start, "end": end}
+        return self._database.query(sql, period, ORDERS.stored_columns, ORDERS.key)
+
     def state(self) -> StoreState:
         last_keys = {
             entity: max(

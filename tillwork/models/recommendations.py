@@ -12,12 +12,13 @@ whole. Scoring only those gives the exact top ``k`` without pairing buyers with
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.models.evaluation import side_by_side
-from tillwork.operators.frames import literal_rows, union_all
+from tillwork.operators.frames import in_parallel, literal_rows, union_all
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ordering import number_rows
 from tillwork.sources.scratch import materialize
@@ -61,28 +62,33 @@ def fit(purchases: DataFrame) -> TasteModel:
     """Count popularity and tastes, and learn from them how strong tastes are."""
     popularity = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
     on_shelves = popularity.withColumn("category", F.explode(F.array("category", F.lit(None))))
-    shelves, _ = number_rows(on_shelves, ["category", F.desc("buyers"), "product_id"], "slot")
-    tastes = materialize(
-        purchases.groupingSets([["user_id", "category"], ["user_id"]], "user_id", "category").agg(
-            F.count("*").alias("owned")
-        )
+    owned = purchases.groupingSets([["user_id", "category"], ["user_id"]], "user_id", "category")
+    (shelves, _), tastes = in_parallel(
+        partial(number_rows, on_shelves, ["category", F.desc("buyers"), "product_id"], "slot"),
+        partial(materialize, owned.agg(F.count("*").alias("owned"))),
     )
-    return TasteModel(shelves, _shelf_extents(shelves), tastes, _estimate_prior(tastes))
+    return TasteModel(shelves, _shelf_extents(shelves), tastes, _estimate_prior(shelves, tastes))
+
 
+def _estimate_prior(shelves: DataFrame, tastes: DataFrame) -> float:
+    """Fit the prior to how much more often than by chance a buyer returns to a category.
+
+    Both figures are the share of pairs of different products that lie in one category. Each buyer
+    has one vote, or a shared account, which has no taste and most of the pairs, would decide.
+    """
 
-def _estimate_prior(tastes: DataFrame) -> float:
-    """Fit the prior to how much more often than by chance a buyer returns to a category."""
-    owned = F.col("owned").cast("decimal(18,0)")
-    per_shelf = tastes.groupBy("category").agg(
-        F.sum(owned * (owned - 1)).alias("pairs"), F.sum(owned).alias("purchases")
+    def share_in_category(pairs: Column) -> Column:
+        whole_shop = F.col("category").isNull()
+        return F.try_divide(F.sum(F.when(~whole_shop, pairs)), F.sum(F.when(whole_shop, pairs)))
+
+    owned, buyers = (F.col(name).cast("decimal(14,0)") for name in ("owned", "buyers"))
+    per_buyer = tastes.groupBy("user_id").agg(share_in_category(owned * (owned - 1)).alias("share"))
+    per_shelf = shelves.groupBy("category").agg(
+        (F.sum(buyers) * F.sum(buyers) - F.sum(buyers * buyers)).alias("pairs")
+    )
+    (same,), (chance,) = in_parallel(
+        per_buyer.agg(F.avg("share")).first, per_shelf.agg(share_in_category(F.col("pairs"))).first
     )
-    whole_shop = F.col("category").isNull()
-    same, chance = per_shelf.agg(
-        *(
-            F.try_divide(F.sum(F.when(~whole_shop, pairs)), F.sum(F.when(whole_shop, pairs)))
-            for pairs in (F.col("pairs"), F.col("purchases") * F.col("purchases"))
-        )
-    ).first()
     if same is None or same <= chance:
         return MAX_PRIOR
     return min(max(float((1 - same) / (same - chance)), MIN_PRIOR), MAX_PRIOR)

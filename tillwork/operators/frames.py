@@ -25,6 +25,12 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def with_columns_of(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Add those of the given columns that the rows lack, as nulls."""
+    missing = (name for name in columns if name not in rows.columns)
+    return rows.select("*", *(F.lit(None).cast(columns[name]).alias(name) for name in missing))
+
+
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: Columns
 ) -> DataFrame:

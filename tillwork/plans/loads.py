@@ -5,6 +5,7 @@ data folder's ``store_*`` tables. It remembers the batches it has seen, so a sto
 started again, and a later run loads only what is new.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tillwork.loading.stores import DatabaseStore, ParquetStore, Store, StoreSta
 from tillwork.loading.totals import totals_after_each_batch
 from tillwork.operators.frames import in_parallel, no_rows, union_all
 from tillwork.operators.lookup import lookup
+from tillwork.operators.upsert import overlay
 from tillwork.quality import checks
 from tillwork.reports.customers import buyer_totals
 from tillwork.reports.named import run_reports
@@ -130,9 +132,14 @@ def database_upsert(
 
 
 def database_read(
-    spark: SparkSession, data_dir: str, *, database_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database_url: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Read every order, with its user and product, from a relational database.
+    """Read all orders, or those of a period, with their users and products from a database.
 
     Missing tables are first filled from the data folder's store. Without an address a local
     session uses a throwaway embedded database, and a cluster raises ``ValueError``.
@@ -141,6 +148,8 @@ def database_read(
     _create_if_missing(store, DataFolder(spark, data_dir))
 
     products, users, orders = store.tables()
+    if start and end:
+        orders = store.orders_between(start, end)
     # Extracts have a known size, so the joins can be planned for it.
     people, catalogue = in_parallel(
         partial(materialize, users.select("user_id", "name", "registration_date")),
@@ -153,8 +162,11 @@ def database_read(
 
 
 def _check_batches(raw: Tables, tables: TableSet) -> list[Verdict]:
-    """Publish the quality report, and judge the batches by what was published."""
-    publish(tables, quality_report=checks.report(raw))
+    """Add the batches to the published quality report, and judge them by what it says."""
+    report = checks.report(raw)
+    if "quality_report" in tables:
+        report = overlay(tables.read("quality_report"), materialize(report), "batch_id")
+    publish(tables, quality_report=report)
     return admission.screen(raw, tables.read("quality_report"))
 
 

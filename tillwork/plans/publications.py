@@ -1,19 +1,26 @@
-"""Runs that publish a set of tables from one state of the store, and list all of their figures."""
+"""Runs that publish a set of tables from one state of the store, and list all of their figures.
+
+The store is that of the data folder, or with ``database_url`` that in a relational database.
+"""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_label
-from tillwork.operators.frames import union_all
+from tillwork.loading.stores import DatabaseStore
+from tillwork.operators.frames import in_parallel, union_all
 from tillwork.reports import dashboard
 from tillwork.reports.lines import SalesFilter
 from tillwork.reports.named import REPORT_NAMES, run_reports
-from tillwork.schemas import MONEY
+from tillwork.schemas import MONEY, Tables
 from tillwork.sources.commits import open_output, publish
+from tillwork.sources.database import Database
 from tillwork.sources.folder import DataFolder
+from tillwork.sources.scratch import materialize
 
 
 def report_suite(
@@ -22,12 +29,13 @@ def report_suite(
     *,
     reports: Sequence[str] = REPORT_NAMES,
     output: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Publish the sales, ltv, category and cohort reports, or the named ones among them.
 
     Each report is a table with its own columns. The result lists one figure per row.
     """
-    store = DataFolder(spark, data_dir).store
+    store = _read_store(spark, data_dir, database_url)
     written = publish(open_output(spark, output, "reports"), **run_reports(store, reports))
     tables = {name: written.read(name) for name in reports}
     if "ltv" in tables:
@@ -50,13 +58,14 @@ def dashboard_refresh(
     end: date | None = None,
     categories: Sequence[str] | None = None,
     output: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Publish the dashboard's panels and filter choices. The result lists one figure per row.
 
     Without dates this is the view that the dashboard opens with; one date alone means all dates.
     """
-    store = DataFolder(spark, data_dir).store
     view = SalesFilter(start, end, categories)
+    store = _read_store(spark, data_dir, database_url)
     if start is None and end is None:
         view = dashboard.default_view(store.orders, categories)
     written = publish(open_output(spark, output, "dashboard"), **dashboard.panels(store, view))
@@ -70,6 +79,14 @@ def dashboard_refresh(
     return union_all(_figures(written.read(name), "panel", name, *labels[name]) for name in labels)
 
 
+def _read_store(spark: SparkSession, data_dir: str, database_url: str | None) -> Tables:
+    if database_url is None:
+        return DataFolder(spark, data_dir).store
+    # Each table is extracted once, instead of being queried again for every report.
+    tables = DatabaseStore(Database(spark, database_url)).tables()
+    return Tables(*in_parallel(*(partial(materialize, rows) for rows in tables)))
+
+
 def _cell_label() -> Column:
     return F.concat_ws("/", month_label("cohort"), "month_number")
 

@@ -49,10 +49,10 @@ def top_buyers_by_category(lines: DataFrame, users: DataFrame, limit: int) -> Da
     Spark applies the limit inside each task before the window's shuffle, so a large category
     reaches its task as a few rows per partition.
     """
-    buyers = buyer_totals(lines, "category").join(users, "user_id", "left_semi")
+    buyers = buyer_totals(lines, "category").join(users, "user_id")
     position = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("ltv"), "user_id"))
     best = buyers.withColumn("rank", position).where(F.col("rank") <= limit)
-    return best.join(users, "user_id").select(
+    return best.select(
         "category", "rank", "user_id", F.col("name").alias("customer"), "orders", "items", "ltv"
     )
 

@@ -6,6 +6,7 @@ way has changed nothing, and nothing is ever overwritten. A root has one writer
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -26,6 +27,11 @@ from tillwork.sources.scratch import new_folder
 MAX_CHANGE_FOLDERS = 8
 MAX_CHANGE_SHARE = 0.25
 
+# A table that has grown to this many folders has the smaller half of them combined.
+MAX_FOLDERS = 64
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -94,6 +100,10 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def columns(self, name: str) -> Columns:
+        """Give a table's column names and types."""
+        return self._tables[name].columns
+
     def folders(self, name: str) -> list[str]:
         """List the Parquet folders that hold a table now."""
         table = self._tables[name]
@@ -127,6 +137,7 @@ class TableSet:
         text = json.dumps({"tables": listing, "notes": all_notes}, indent=1)
         self._commit_file(self.version + 1).create_text(text, f".{uuid4().hex}.draft")
         self.version, self._tables, self.notes = self.version + 1, tables, all_notes
+        _log.info("Published %s as version %d of %s", ", ".join(writes), self.version, self.root)
 
     def _commit_file(self, version: int) -> Location:
         return self._location(f"_commits/{version:08d}.json")
@@ -171,9 +182,11 @@ class TableSet:
             case Replace(rows, partition_by):
                 return replace(empty, folders=[self._save(name, rows, partition_by)])
             case Append(rows):
-                return replace(table, folders=[*table.folders, self._save(name, rows)])
+                folders = [*table.folders, self._save(name, rows)]
+                return self._combine_small_folders(name, replace(table, folders=folders))
             case Upsert():
-                return self._compact(name, self._upsert(name, table, write))
+                table = self._fold_changes(name, self._upsert(name, table, write))
+                return self._combine_small_folders(name, table)
             case ReplacePartitions(rows, partition_by, values):
                 folder = self._save(name, rows, partition_by)
                 homes = {**table.folder_of_partition, **dict.fromkeys(values, folder)}
@@ -188,7 +201,15 @@ class TableSet:
         folders, changes = [*table.folders, *added], [*table.changes, changed]
         return replace(table, folders=folders, changes=changes, key=write.key)
 
-    def _compact(self, name: str, table: _Table) -> _Table:
+    def _combine_small_folders(self, name: str, table: _Table) -> _Table:
+        if len(table.folders) < MAX_FOLDERS:
+            return table
+        by_size = sorted(table.folders, key=lambda folder: self._location(folder).size())
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        combined = self._save(name, self._scan(table, *small).hint("rebalance"))
+        return replace(table, folders=[*large, combined])
+
+    def _fold_changes(self, name: str, table: _Table) -> _Table:
         if len(table.changes) < MAX_CHANGE_FOLDERS:
             return table
         base, changes = (

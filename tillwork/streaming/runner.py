@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.session import is_single_process
 from tillwork.sources.commits import TableSet, Write
 from tillwork.sources.scratch import materialize, scratch_step
 
@@ -53,7 +54,11 @@ def run_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _default_settings(spark, _STATE_SETTINGS):
+    settings = dict(_STATE_SETTINGS)
+    if is_single_process(spark):
+        # Spark's default would open 200 state stores on one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _default_settings(spark, settings):
         query = writer.start(checkpointLocation=f"{tables.root}/_stream")
     try:
         query.awaitTermination()
