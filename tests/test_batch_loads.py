@@ -90,6 +90,27 @@ def test_database_upsert_returns_each_users_totals(any_shop):
     assert bag(database_upsert(session, folder)) == bag(expected)
 
 
+def test_a_small_batch_goes_into_a_store_too_large_to_broadcast(spark, sample_shop, tmp_path):
+    stored = {f"store_{name}": read_table(sample_shop, f"store_{name}") for name in NAMES}
+    product, user, order = (rows[0] for rows in stored.values())
+    sale = (user[1], product[1], datetime(2026, 1, 1), 9)
+    folder = write_shop(
+        tmp_path,
+        **stored,
+        raw_products=[(1, 1, *product[1:4], 0.5)],
+        raw_users=[(1, 1, *user[1:])],
+        raw_orders=[(1, 1, order[1], *sale), (2, 1, "new", *sale)],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    expected = SlowStore(folder)
+    log = incremental_run(session, folder, output=folder, local_only=True)
+    assert bag(log) == bag(expected.log)
+    assert_same_store(DataFolder(session, folder).store, expected)
+    _, *written = TableSet(session, folder).folders("store_orders")
+    assert session.read.parquet(*written).count() == 2
+
+
 def test_emails_may_move_but_not_be_shared(spark, tmp_path):
     folder = email_shop(
         tmp_path,

@@ -38,6 +38,16 @@ def test_a_hot_key_is_shared_evenly_among_tasks(strained):
     assert max(sizes) < 0.28 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_few_facts_narrow_a_large_dimension_before_its_shuffle(spark, capsys, how):
+    facts = skewed_facts(spark, 3000)
+    dimension = spark.range(5, 3_000_000).withColumnRenamed("id", "key")
+    result = lookup(facts, {"key": dimension}, spread_by="id", how=how)
+    result.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert bag(result) == bag(facts.join(dimension.where("key < 1000"), "key", how))
+
+
 def test_a_lookup_refuses_what_it_cannot_do_right(strained):
     facts = skewed_facts(strained)
     narrow = strained.range(9).select(F.col("id").cast("int").alias("key"))

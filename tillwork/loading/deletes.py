@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import or_zero
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, measured
 from tillwork.schemas import PRODUCTS, USERS, Entity
-from tillwork.sources.scratch import materialize
 
 
 def requested_ids(requests: DataFrame, entity: Entity) -> DataFrame:
@@ -28,7 +27,7 @@ def cascade(
 ) -> tuple[DataFrame, DataFrame]:
     """Give the users and orders that remain. An order whose user was already missing stays."""
     gone = users.join(requested_ids(requests, USERS), USERS.source_id, "left_semi")
-    keys = {"user_id": materialize(gone.select("user_id"))}
+    keys = {"user_id": measured(gone.select("user_id"))}
     kept = lookup(orders, keys, spread_by="order_id", how="left_anti")
     return not_requested(users, requests, USERS), kept.select(*orders.columns)
 

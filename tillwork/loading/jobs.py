@@ -14,7 +14,7 @@ from tillwork.loading import audits, deletes, upserts
 from tillwork.loading.quarantine import prepare_row_load
 from tillwork.loading.stores import StoreState, key_notes, keys_after
 from tillwork.operators.frames import in_parallel, union_all
-from tillwork.operators.upsert import latest_per_key, overlay
+from tillwork.operators.upsert import latest_per_key
 from tillwork.operators.versions import number_versions
 from tillwork.schemas import ENTITIES, ORDERS, PRODUCTS, USERS, Entity, Tables
 from tillwork.sources.commits import Replace, Upsert, open_output, publish
@@ -246,6 +246,6 @@ def _last_keys(data: DataFolder, entities: tuple[Entity, ...] = ENTITIES) -> ups
 
 def _merged_tables(store: Tables, changes: upserts.Changes) -> dict[str, Replace]:
     return {
-        entity.store_table: Replace(overlay(rows, changes[entity].rows, entity.key))
+        entity.store_table: Replace(changes[entity].applied_to(rows, entity.key))
         for entity, rows in store.items()
     }

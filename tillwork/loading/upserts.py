@@ -1,6 +1,7 @@
 """Work out what raw rows change in the store. Nothing here checks quality or writes a table."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from tillwork.functions.faults import any_of
 from tillwork.functions.money import to_price
 from tillwork.operators.frames import in_parallel
 from tillwork.operators.lookup import lookup, prefilter
-from tillwork.operators.upsert import Keyed, assign_keys, overlay
+from tillwork.operators.upsert import Keyed, assign_keys
 from tillwork.schemas import ORDERS, PARENTS, PRODUCTS, Entity, Tables
 
 Changes = Mapping[Entity, Keyed]
@@ -98,4 +99,4 @@ def merged_with_actions(stored: DataFrame, keyed: Keyed, entity: Entity) -> Data
     """Give the whole merged table, with ``action`` set to inserted, updated or kept."""
     action = F.when(F.col("is_new"), "inserted").otherwise("updated")
     kept = stored.select(*entity.stored_columns, F.lit("kept").alias("action"))
-    return overlay(kept, keyed.rows.withColumn("action", action), entity.key)
+    return replace(keyed, rows=keyed.rows.withColumn("action", action)).applied_to(kept, entity.key)

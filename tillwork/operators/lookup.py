@@ -7,21 +7,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.sources.scratch import materialize
+
 # Key frequencies are measured on this share of the facts. The measurement only decides where
 # rows are joined, never which rows.
 PROBE_SHARE = 0.02
 MIN_SIGHTINGS = 8
 MIN_PIECES = 128
 
+# Filtering a table by broadcast keys pays only if it has this many times more of them.
+PREFILTER_RATIO = 8
+
 _SALT = "_salt"
 
 Keys = tuple[str, ...]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Give the size by which Spark itself would plan a join with these rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Check Spark's size estimate of a frame against the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Check a frame's estimated size against the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Write a frame down unless it is known to be small, so that a join sees its true size.
+
+    Estimates ignore filters and multiply across joins, which can cost a large table a shuffle.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def lookup(
@@ -45,25 +62,29 @@ def lookup(
     ways = _ways_per_key(facts, shuffled) if shuffled else {}
     joined = facts
     for keys, dimension in by_keys.items():
+        if keys not in shuffled:
+            joined = joined.join(F.broadcast(dimension), list(keys), how)
+            continue
+        needed = prefilter(dimension, facts, *keys)
         if keys in ways:
-            joined = _salted_join(joined, dimension, keys, how, ways[keys], spread_by)
-        elif keys in shuffled:
-            joined = joined.join(dimension, list(keys), how)
+            joined = _salted_join(joined, needed, keys, how, ways[keys], spread_by)
         else:
-            joined = joined.join(F.broadcast(dimension), list(keys), how)
+            joined = joined.join(needed, list(keys), how)
     return joined
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def prefilter(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Drop rows whose key is not in ``wanted`` if that takes no shuffle; otherwise keep them all.
 
     Spark cannot broadcast the preserved side of an outer join. Without this, finding a few
     incoming rows in a large table would shuffle the whole table.
     """
-    keys = wanted.select(key)
-    if fits_broadcast(keys) and not fits_broadcast(table):
-        return table.join(F.broadcast(keys), key, "left_semi")
-    return table
+    few, many = wanted.select(*keys), table.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(few):
+        return table
+    if estimated_bytes(many) < PREFILTER_RATIO * estimated_bytes(few):
+        return table
+    return table.join(F.broadcast(few), list(keys), "left_semi")
 
 
 def _ways_per_key(facts: DataFrame, joins: Sequence[Keys]) -> dict[Keys, Column]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.lookup import fits_broadcast
+from tillwork.operators.lookup import fits_broadcast, measured
 from tillwork.operators.ordering import number_rows
 from tillwork.sources.scratch import materialize
 
@@ -38,6 +38,12 @@ class Keyed:
     rows: DataFrame
     last_key: int
 
+    def applied_to(self, stored: DataFrame, key: str) -> DataFrame:
+        """Give the merged table. Only the keys of replaced rows are joined with the stored ones."""
+        replaced = measured(self.rows.where(~F.col("is_new")).select(key))
+        kept = stored.join(replaced, key, "left_anti").select(*stored.columns)
+        return kept.unionByName(self.rows.select(*stored.columns))
+
 
 def assign_keys(
     incoming: DataFrame,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.components import component_roots
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, measured
+from tillwork.sources.scratch import materialize
 
 
 def link_accounts(sightings: DataFrame) -> DataFrame:
@@ -17,24 +18,24 @@ def link_accounts(sightings: DataFrame) -> DataFrame:
     ``group_id`` is the smallest account of the group; an unlinked account is a group of one.
     """
     account = "source_user_id"
-    accounts = sightings.dropna(subset=[account])
-    address = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    holdings = accounts.select(account, address.alias("address")).where(F.col("address") != "")
+    address = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("address")
+    seen = materialize(sightings.dropna(subset=[account]).select(account, address).distinct())
+    holdings = seen.where(F.col("address") != "")
     shared = (
         holdings.groupBy("address")
-        .agg(F.min(account).alias("first_holder"), F.max(account).alias("last_holder"))
-        .where(F.col("first_holder") != F.col("last_holder"))
+        .agg(F.min(account).alias("first_holder"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    links = lookup(holdings.distinct(), {"address": shared}, spread_by=account)
+    links = lookup(holdings, {"address": measured(shared)}, spread_by=account)
 
-    members = component_roots(links, account, "first_holder")
-    sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    grouped = (
-        accounts.select(account)
+    members = component_roots(links, account, "first_holder").toDF(account, "group_id")
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    roots = sizes.withColumn(account, F.col("group_id"))
+    linked = lookup(members, {"group_id": sizes}, spread_by=account).unionByName(roots)
+    return (
+        seen.select(account)
         .distinct()
-        .join(members.withColumnRenamed("node", account), account, "left")
-        .withColumn("root", F.coalesce("root", account))
-    )
-    return lookup(grouped, {"root": sizes}, spread_by=account, how="left").select(
-        account, F.col("root").alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
+        .join(linked, account, "left")
+        .withColumn("group_id", F.coalesce("group_id", account))
+        .fillna({"group_size": 1})
     )
