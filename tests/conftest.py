@@ -14,11 +14,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillwork tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # The queries are many and tiny, so the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -67,8 +68,16 @@ def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def shops(spark, strained, sample_shop, odd_shop, empty_shop):
+    """Sessions with data folders: typical data, odd data on the strained session, and no data."""
+    return {
+        "sample": (spark, sample_shop),
+        "odd": (strained, odd_shop),
+        "empty": (spark, empty_shop),
+    }
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
-def any_shop(request):
-    """A session and a data folder: typical data, odd data on the strained session, or no data."""
-    session = request.getfixturevalue("strained" if request.param == "odd" else "spark")
-    return session, request.getfixturevalue(f"{request.param}_shop")
+def any_shop(request, shops):
+    return shops[request.param]

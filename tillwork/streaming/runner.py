@@ -1,5 +1,6 @@
 """Run a stream into published tables, applying every micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
 
 _PROGRESS_NOTE = "last_micro_batch"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Update:
@@ -58,7 +61,7 @@ def run_stream(
     if is_single_process(spark):
         # Spark's default would open 200 state stores on one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _default_settings(spark, settings):
+    with _starting, _default_settings(spark, settings):
         query = writer.start(checkpointLocation=f"{tables.root}/_stream")
     try:
         query.awaitTermination()
