@@ -3,10 +3,12 @@
 import json
 import math
 import re
+from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.shops import read_table
+from tillwork.models.recommendations import PEER_SMOOTHING, STAPLE_SHARE
 
 NAMES = ("products", "users", "orders")
 
@@ -90,6 +92,36 @@ class SlowStore:
         self.last_batches[name, source_id] = batch_id
 
 
+def all_scores(purchases, prior):
+    """Give each buyer with the score of every product that they lack."""
+    popularity = Counter(product for _, product, _ in purchases)
+    sizes = Counter(category for _, _, category in purchases)
+    category_of = {product: category for _, product, category in purchases}
+    owned, tastes, peers = defaultdict(set), defaultdict(Counter), defaultdict(Counter)
+    for user, product, category in purchases:
+        owned[user].add(product)
+        tastes[user][category] += 1
+
+    def signature(user):
+        limit = STAPLE_SHARE * len(purchases)
+        return max(
+            (popularity[p] <= limit, tastes[user][category_of[p]], popularity[p], p)
+            for p in owned[user]
+        )[-1]
+
+    for user, products in owned.items():
+        peers[signature(user)].update(products)
+    for user, products in owned.items():
+        alike, scores = peers[signature(user)], {}
+        peer_weight = 1 / (alike.total() + PEER_SMOOTHING)
+        for product in popularity.keys() - products:
+            category = category_of[product]
+            taste = tastes[user][category] / sizes[category] + prior / len(purchases)
+            by_taste = popularity[product] * taste / (len(products) + prior)
+            scores[product] = max(by_taste, alike[product] * peer_weight)
+        yield user, scores
+
+
 def parse_line(payload):
     """Give a feed line's status and its five order fields."""
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.brute_force import all_scores
 from tests.shops import bag, read_table, write_shop
 from tests.statements import expected_rows, run_sql
 from tillwork.models import jobs, recommendations
@@ -126,26 +127,17 @@ def test_recommendations_equal_scoring_every_product(any_shop, tmp_path):
     prior = TableSet(session, tmp_path).read("taste_prior").first().prior
     sql = f"SELECT DISTINCT user_id, product_id, category FROM {LINES} WHERE {BEFORE}"
     purchases = run_sql(folder, sql)[1]
-    popularity, sizes = Counter(p[1:] for p in purchases), Counter(p[2] for p in purchases)
-    owned = defaultdict(dict)
-    for user, product, category in purchases:
-        owned[user][product] = category
+    popularity = Counter(purchase[1] for purchase in purchases)
 
     later = {order[4:6] for order in read_table(folder, "store_orders") if order[6] >= CUTOFF}
-    best_sellers = [item[0] for item in sorted(popularity, key=lambda p: (-popularity[p], p))]
+    best_sellers = sorted(popularity, key=lambda product: (-popularity[product], product))
     hits = baseline_hits = 0
-    for user, products in owned.items():
-        taste = Counter(products.values())
-        scores = {
-            product: buyers * (taste[category] / sizes[category] + prior / len(purchases))
-            for (product, category), buyers in popularity.items()
-            if product not in products
-        }
+    for user, scores in all_scores(purchases, prior):
         rows = advice.pop(user, [])
         assert [row.rank for row in rows] == list(range(1, len({r.product_id for r in rows}) + 1))
         best = pytest.approx(sorted(scores.values(), reverse=True)[:10])
         assert [scores[row.product_id] for row in rows] == best
-        assert [row.score * (len(products) + prior) for row in rows] == best
+        assert [row.score for row in rows] == best
         hits += sum((user, row.product_id) in later for row in rows)
         baseline = [product for product in best_sellers if product in scores][:10]
         baseline_hits += sum((user, product) in later for product in baseline)
@@ -166,6 +158,19 @@ def test_an_account_that_bought_everything_does_not_hide_the_others_tastes(spark
     assert all(row.product_id % 5 == row.user_id % 5 for row in advice if row.user_id)
 
 
+def test_peers_reveal_what_categories_cannot(spark):
+    """Forty regions buy from their own twelve products, which all lie in one category."""
+    rows = [
+        (user, 100 * (user % 40) + product, "Garden")
+        for user in range(4400)
+        for product in (0, 1 + user // 40 % 11)
+    ]
+    purchases = spark.createDataFrame(rows, "user_id long, product_id long, category string")
+    advice = recommendations.recommend(recommendations.fit(purchases), purchases, 10).collect()
+    assert len(advice) == 44_000
+    assert all(row.product_id // 100 == row.user_id % 40 for row in advice)
+
+
 @pytest.fixture(scope="module")
 def other_future(small_shop, tmp_path_factory):
     """The small shop with all orders from the cutoff on replaced by a single huge one."""

@@ -1,14 +1,16 @@
 """Products that a buyer is likely to buy next for the first time.
 
-A buyer picks a category by their own taste, and a product in it by its popularity. Taste is the
-buyer's own mix of categories, blended with the shop's mix as if they had made ``prior`` more
-purchases. With ``n`` for purchases (distinct buyer and product pairs), the score is
+A purchase is a distinct buyer and product. Each is counted on three shelves, and a buyer values
+a product on a shelf of theirs at its purchases there times a weight. With ``n`` for purchases:
 
-    n(product) * (n(buyer, category) / n(category) + prior / n) / (n(buyer) + prior)
+- the whole shop: ``prior / n(shop) / (n(buyer) + prior)``;
+- a category: the shop's weight plus ``n(buyer, category) / n(category) / (n(buyer) + prior)``,
+  which blends the buyer's own taste with the shop's as if they had made ``prior`` more purchases;
+- the buyer's peers, who have the same signature product: ``1 / (n(peers) + PEER_SMOOTHING)``.
 
-Within a category the score follows popularity. So a buyer's best ``k`` products are among the
-``k`` most popular ones that they lack in each category they bought from, and in the shop as a
-whole. Scoring only those gives the exact top ``k`` without pairing buyers with all products.
+A product's score is its highest value. As values follow the order of each shelf, a buyer's best
+``k`` products are among the first ``k`` that they lack on their shelves. Scoring only those gives
+the exact top ``k`` without pairing buyers with all products, or products with each other.
 """
 
 from dataclasses import dataclass, replace
@@ -23,13 +25,21 @@ from tillwork.operators.lookup import lookup
 from tillwork.operators.ordering import number_rows
 from tillwork.sources.scratch import materialize
 
+SHOP, CATEGORY, PEERS = "shop", "category:", "peers:"
+
 # The range in which the prior is kept, in purchases.
 MIN_PRIOR, MAX_PRIOR = 0.5, 1000.0
 
+# Peers with far fewer purchases than this have little say.
+PEER_SMOOTHING = 200
+
+# A product with more than this share of all purchases says nothing about who buys it.
+STAPLE_SHARE = 0.02
+
 # A buyer who owns much of the catalogue has many candidates; they are listed in runs this long.
 SLOTS_PER_RUN = 1024
 
-# The popularity of this many products per shelf is kept at hand to rule candidates out early.
+# The purchases of this many products per shelf are kept at hand to rule candidates out early.
 LEADERS = 32
 
 
@@ -37,9 +47,8 @@ LEADERS = 32
 class TasteModel:
     """The fitted model.
 
-    A shelf is a category, or the whole shop where its ``category`` is null. ``shelves`` lists each
-    shelf's products by popularity in consecutive ``slot`` numbers, ``extents`` sums each shelf up,
-    and ``tastes`` counts each buyer's purchases per shelf.
+    ``shelves`` lists each shelf's products, most bought first, in consecutive ``slot`` numbers.
+    ``extents`` sums each shelf up, and ``tastes`` counts each buyer's purchases per shelf.
     """
 
     shelves: DataFrame
@@ -59,39 +68,21 @@ def distinct_purchases(lines: DataFrame) -> DataFrame:
 
 
 def fit(purchases: DataFrame) -> TasteModel:
-    """Count popularity and tastes, and learn from them how strong tastes are."""
-    popularity = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    on_shelves = popularity.withColumn("category", F.explode(F.array("category", F.lit(None))))
-    owned = purchases.groupingSets([["user_id", "category"], ["user_id"]], "user_id", "category")
-    (shelves, _), tastes = in_parallel(
-        partial(number_rows, on_shelves, ["category", F.desc("buyers"), "product_id"], "slot"),
-        partial(materialize, owned.agg(F.count("*").alias("owned"))),
+    """Count the purchases on their shelves, and learn from them how strong tastes are."""
+    signed = lookup(purchases, {"user_id": _signatures(purchases)}, spread_by="product_id")
+    names = F.array(
+        F.lit(SHOP), F.concat(F.lit(CATEGORY), "category"), F.concat(F.lit(PEERS), "signature")
     )
-    return TasteModel(shelves, _shelf_extents(shelves), tastes, _estimate_prior(shelves, tastes))
-
-
-def _estimate_prior(shelves: DataFrame, tastes: DataFrame) -> float:
-    """Fit the prior to how much more often than by chance a buyer returns to a category.
-
-    Both figures are the share of pairs of different products that lie in one category. Each buyer
-    has one vote, or a shared account, which has no taste and most of the pairs, would decide.
-    """
-
-    def share_in_category(pairs: Column) -> Column:
-        whole_shop = F.col("category").isNull()
-        return F.try_divide(F.sum(F.when(~whole_shop, pairs)), F.sum(F.when(whole_shop, pairs)))
-
-    owned, buyers = (F.col(name).cast("decimal(14,0)") for name in ("owned", "buyers"))
-    per_buyer = tastes.groupBy("user_id").agg(share_in_category(owned * (owned - 1)).alias("share"))
-    per_shelf = shelves.groupBy("category").agg(
-        (F.sum(buyers) * F.sum(buyers) - F.sum(buyers * buyers)).alias("pairs")
+    placed = signed.select("user_id", "product_id", F.explode(names).alias("shelf"))
+    stock = placed.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    (shelves, _), tastes = in_parallel(
+        partial(number_rows, stock, ["shelf", F.desc("buyers"), "product_id"], "slot"),
+        partial(materialize, placed.groupBy("user_id", "shelf").agg(F.count("*").alias("owned"))),
     )
-    (same,), (chance,) = in_parallel(
-        per_buyer.agg(F.avg("share")).first, per_shelf.agg(share_in_category(F.col("pairs"))).first
+    extents, prior = in_parallel(
+        partial(_shelf_extents, shelves), partial(_estimate_prior, shelves, tastes)
     )
-    if same is None or same <= chance:
-        return MAX_PRIOR
-    return min(max(float((1 - same) / (same - chance)), MIN_PRIOR), MAX_PRIOR)
+    return TasteModel(shelves, extents, tastes, prior)
 
 
 def recommend(model: TasteModel, purchases: DataFrame, count: int) -> DataFrame:
@@ -117,26 +108,71 @@ def evaluate(
     followed = later_orders.select("user_id", "product_id").distinct()
     # Only buyers who came back can make a hit, so only their baseline lists are needed.
     returned = later_orders.select("user_id").distinct()
-    no_tastes = model.tastes.where("category IS NULL").join(returned, "user_id", "left_semi")
-    best_sellers = recommend(replace(model, tastes=materialize(no_tastes)), purchases, count)
+    shop_only = replace(
+        model,
+        shelves=model.shelves.where(_on(SHOP)),
+        tastes=model.tastes.where(_on(SHOP)).join(returned, "user_id", "left_semi"),
+    )
     offers = union_all(
         rows.select("user_id", "product_id", F.lit(1).alias(name))
-        for name, rows in (("model", advice), ("baseline", best_sellers))
+        for name, rows in (("model", advice), ("baseline", recommend(shop_only, purchases, count)))
     )
     hits = offers.join(followed, ["user_id", "product_id"])
     return side_by_side(hits, "hits", F.count("model"), F.count("baseline"))
 
 
+def _on(kind: str) -> Column:
+    return F.col("shelf").startswith(kind)
+
+
+def _signatures(purchases: DataFrame) -> DataFrame:
+    """Pick each buyer's best-selling product in the category they buy most, avoiding staples."""
+    popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    telling = F.col("buyers") <= STAPLE_SHARE * purchases.count()
+    merit = F.struct(telling.alias("telling"), "buyers", "product_id")
+    favourite = F.max_by("best.product_id", F.struct("best.telling", "owned", "best"))
+    return materialize(
+        lookup(purchases, {"product_id": popularity}, spread_by="user_id")
+        .groupBy("user_id", "category")
+        .agg(F.count("*").alias("owned"), F.max(merit).alias("best"))
+        .groupBy("user_id")
+        .agg(favourite.cast("string").alias("signature"))
+    )
+
+
+def _estimate_prior(shelves: DataFrame, tastes: DataFrame) -> float:
+    """Fit the prior to how much more often than by chance a buyer returns to a category.
+
+    Both figures are the share of pairs of different products that lie in one category. Each buyer
+    has one vote, or a shared account, which has no taste and most of the pairs, would decide.
+    """
+
+    def share_in_category(pairs: Column) -> Column:
+        return F.try_divide(F.sum(F.when(_on(CATEGORY), pairs)), F.sum(F.when(_on(SHOP), pairs)))
+
+    owned, buyers = (F.col(name).cast("decimal(14,0)") for name in ("owned", "buyers"))
+    per_buyer = tastes.groupBy("user_id").agg(share_in_category(owned * (owned - 1)).alias("share"))
+    per_shelf = shelves.groupBy("shelf").agg(
+        (F.sum(buyers) * F.sum(buyers) - F.sum(buyers * buyers)).alias("pairs")
+    )
+    (same,), (chance,) = in_parallel(
+        per_buyer.agg(F.avg("share")).first, per_shelf.agg(share_in_category(F.col("pairs"))).first
+    )
+    if same is None or same <= chance:
+        return MAX_PRIOR
+    return min(max(float((1 - same) / (same - chance)), MIN_PRIOR), MAX_PRIOR)
+
+
 def _shelf_extents(shelves: DataFrame) -> DataFrame:
-    along_shelf = Window.partitionBy("category").orderBy("slot")
+    along_shelf = Window.partitionBy("shelf").orderBy("slot")
     leaders = (
         shelves.withColumn("place", F.row_number().over(along_shelf))
         .where(F.col("place") <= LEADERS)
-        .select("category", F.col("buyers").alias("leader"))
+        .select("shelf", F.col("buyers").alias("leader"))
     )
     return materialize(
         union_all([shelves, leaders])
-        .groupBy("category")
+        .groupBy("shelf")
         .agg(
             F.min("slot").alias("first_slot"),
             F.count("slot").alias("slots"),
@@ -147,27 +183,28 @@ def _shelf_extents(shelves: DataFrame) -> DataFrame:
 
 
 def _candidate_slots(model: TasteModel, count: int) -> DataFrame:
-    """List the slots that each buyer must consider, with the score per buyer of their product.
+    """List the slots that each buyer must consider, with the buyer's weight for their shelf.
 
     The first ``count`` plus ``owned`` slots of a shelf hold ``count`` products that the buyer
-    lacks. So the score of the last of them is a bar, and slots below the highest bar are left out.
+    lacks. So the value of the last of them is a bar, and slots below the highest bar are left out.
     """
-    # Inside a struct, the null category of the whole shop equals itself.
-    shelf = F.struct("category").alias("shelf")
-    extents = model.extents.select("*", shelf).drop("category")
-    tastes = lookup(model.tastes.select("*", shelf), {"shelf": extents}, spread_by="user_id")
+    tastes = lookup(model.tastes, {"shelf": model.extents}, spread_by="user_id")
 
+    # A buyer has one row per shelf, and the shop's row holds the greatest counts.
     buyer = Window.partitionBy("user_id")
-    own_share = F.when(F.col("category").isNull(), 0.0).otherwise(F.expr("owned / purchases"))
+    own_share = F.when(_on(CATEGORY), F.col("owned") / F.col("purchases")).otherwise(0.0)
     shop_share = model.prior / F.max("purchases").over(buyer)
+    weight = F.when(_on(PEERS), 1 / (F.col("purchases") + PEER_SMOOTHING)).otherwise(
+        (own_share + shop_share) / (F.max("owned").over(buyer) + model.prior)
+    )
+
     depth = (F.col("owned") + count).cast("int")
     bar = F.coalesce(F.get("leaders", depth - 1), F.lit(0)) * F.col("weight")
     above_bar = F.size(F.filter("leaders", lambda n: n * F.col("weight") >= F.col("bar")))
     reach = F.least(depth, "slots", F.when(above_bar < F.size("leaders"), above_bar))
     starts = F.sequence("first_slot", "last_slot", F.lit(SLOTS_PER_RUN))
-    runs = (
-        tastes.withColumn("leaders", F.slice("leaders", 1, depth))
-        .withColumn("weight", (own_share + shop_share) / (F.max("owned").over(buyer) + model.prior))
+    runs = materialize(
+        tastes.withColumns({"leaders": F.slice("leaders", 1, depth), "weight": weight})
         .withColumn("bar", F.max(bar).over(buyer))
         .withColumn("last_slot", F.col("first_slot") + reach - 1)
         .where(F.col("last_slot") >= F.col("first_slot"))

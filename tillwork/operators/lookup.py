@@ -84,7 +84,7 @@ def prefilter(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
         return table
     if estimated_bytes(many) < PREFILTER_RATIO * estimated_bytes(few):
         return table
-    return table.join(F.broadcast(few), list(keys), "left_semi")
+    return table.join(F.broadcast(few.distinct()), list(keys), "left_semi")
 
 
 def _ways_per_key(facts: DataFrame, joins: Sequence[Keys]) -> dict[Keys, Column]:
