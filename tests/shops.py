@@ -85,7 +85,10 @@ def add_file(folder, name, rows):
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), table_folder / f"{uuid4().hex}.parquet")
+    # Spark ignores the file until it is complete and has lost its underscore.
+    draft = table_folder / "_draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(table_folder / f"{uuid4().hex}.parquet")
 
 
 def write_shop(folder, **tables):

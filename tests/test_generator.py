@@ -5,9 +5,10 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import bag
+from tests.shops import bag, write_shop
 from tillwork.loading.batches import ConstraintError, load_batch
 from tillwork.loading.stores import DatabaseStore, ParquetStore
+from tillwork.plans.synthetic import generate
 from tillwork.quality import checks
 from tillwork.sources.commits import TableSet
 from tillwork.sources.database import Database
@@ -56,6 +57,11 @@ def test_orders_need_users(spark):
         generate_batch(spark, users=0, orders=1)
 
 
+def test_delivered_batches_are_never_hidden_by_generated_ones(spark, tmp_path):
+    with pytest.raises(ValueError, match="delivered"):
+        generate(spark, write_shop(tmp_path))
+
+
 def test_a_seed_loads_idempotently_and_another_appends(spark, store):
     first = generate_batch(spark, 10, 25, seed=11)
     load_batch(store, first)

@@ -1,6 +1,8 @@
 """Streams reach the same tables however their rows are ordered, cut, stopped and replayed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -101,6 +103,28 @@ def test_an_order_waits_across_restarts_and_is_released_once(spark, tmp_path):
     assert run() == ("on_time", 4, 1)
 
 
+def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    folder, output = write_shop(tmp_path / "in"), tmp_path / "out"
+
+    def wait_for(micro_batch):
+        deadline = time.monotonic() + 300
+        while TableSet(spark, output).notes.get("last_micro_batch") != micro_batch:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = JOBS["stream_quality_monitor"]
+        running = pool.submit(job, spark, folder, output=output, interval="1 second")
+        try:
+            wait_for(0)
+            add_file(folder, "raw_orders", [(n, 5, "o", "u", "p", None, 1) for n in range(3)])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert bag(running.result()) == bag([(5, 3, 3, 0, 2, None, None, False)])
+
+
 def test_a_stream_leaves_no_settings_or_scratch_behind(spark, small_shop, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = spark.conf.getAll, set(shared.glob("scratch-*/*"))

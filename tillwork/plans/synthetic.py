@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.quality import checks
+from tillwork.schemas import ENTITIES
 from tillwork.sources.commits import TableSet, publish
 from tillwork.sources.folder import DataFolder
 from tillwork.sources.generator import generate_batch
@@ -12,6 +13,9 @@ def generate(
     spark: SparkSession, data_dir: str, *, users: int = 100, orders: int = 800, seed: int = 42
 ) -> DataFrame:
     """Publish a synthetic batch as the folder's raw tables, ready to load, and give its verdict."""
+    data, tables = DataFolder(spark, data_dir), TableSet(spark, data_dir)
+    if any(entity.raw_table in data and entity.raw_table not in tables for entity in ENTITIES):
+        raise ValueError(f"{data_dir} holds delivered batches, which a generated one would hide.")
     batch = generate_batch(spark, users, orders, seed)
-    publish(TableSet(spark, data_dir), **{entity.raw_table: rows for entity, rows in batch.items()})
-    return checks.verdicts(DataFolder(spark, data_dir).raw)
+    publish(tables, **{entity.raw_table: rows for entity, rows in batch.items()})
+    return checks.verdicts(data.refreshed().raw)

@@ -54,8 +54,9 @@ def retention(orders: DataFrame, users: DataFrame) -> DataFrame:
 
     A theta sketch depends only on the set of users, not on how often or in what order they come.
     """
-    members = lookup(orders, {"user_id": cohorts.user_cohorts(users)}, spread_by="order_id")
-    month_number = months_since("cohort", "order_date").alias("month_number")
+    visits = orders.select("order_id", "user_id", month_of("order_date").alias("month"))
+    members = lookup(visits, {"user_id": cohorts.user_cohorts(users)}, spread_by="order_id")
+    month_number = months_since("cohort", "month").alias("month_number")
     cells = members.groupBy("cohort", month_number).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).alias("estimate")
     )
