@@ -135,7 +135,7 @@ class TableSet:
         all_notes = {**self.notes, **(notes or {})}
         listing = {name: asdict(table) for name, table in tables.items()}
         text = json.dumps({"tables": listing, "notes": all_notes}, indent=1)
-        self._commit_file(self.version + 1).create_text(text, f".{uuid4().hex}.draft")
+        self._commit_file(self.version + 1).create(text.encode())
         self.version, self._tables, self.notes = self.version + 1, tables, all_notes
         _log.info("Published %s as version %d of %s", ", ".join(writes), self.version, self.root)
 

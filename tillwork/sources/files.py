@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is set up to use."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """Give the full address, which means the same place on every machine."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def names(self) -> list[str]:
         """List the entries of this folder; a missing folder has none."""
         if not self.exists():
@@ -30,12 +36,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str, draft_suffix: str) -> None:
-        """Create this file with all of its text at once. An existing file is never replaced."""
-        draft = self._path.suffix(draft_suffix)
+    def create(self, content: bytes) -> None:
+        """Create this file with all of its content at once. An existing file is never replaced."""
+        draft = self._path.suffix(f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

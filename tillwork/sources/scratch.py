@@ -52,17 +52,20 @@ class _OwnFolder:
         self._system.deleteOnExit(self._handle)
 
 
+def application_path(spark: SparkSession) -> str:
+    """Name an unused path that lasts until the application ends."""
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = _OwnFolder(spark)
+            _application_folders[owner].remove_at_exit()
+        return f"{_application_folders[owner].path}/{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """Name an unused path that lasts until the current step, or else the application, ends."""
     folder = _step_folder.get()
-    if folder is None:
-        owner = (spark.sparkContext.applicationId, shared_folder(spark))
-        with _lock:
-            if owner not in _application_folders:
-                _application_folders[owner] = _OwnFolder(spark)
-                _application_folders[owner].remove_at_exit()
-            folder = _application_folders[owner]
-    return f"{folder.path}/{uuid4().hex}"
+    return application_path(spark) if folder is None else f"{folder.path}/{uuid4().hex}"
 
 
 @contextmanager
