@@ -1,4 +1,4 @@
-"""Build, write and read data folders without Spark. All people and addresses are made up."""
+"""Build, write and read data folders. All people and addresses are made up."""
 
 import json
 import math
@@ -12,7 +12,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillwork.schemas import PRICE, TABLE_COLUMNS
+from tillwork.schemas import PRICE, TABLE_COLUMNS, Tables
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -78,16 +78,19 @@ ODD_DATES = [
 ]
 
 
-def add_file(folder, name, rows):
-    """Land one more Parquet file of tuples in a table's folder."""
+def arrow_table(name, rows):
     columns = TABLE_COLUMNS[name]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns.items()])
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
+
+
+def add_file(folder, name, rows):
+    """Land one more Parquet file of tuples in a table's folder."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     # Spark ignores the file until it is complete and has lost its underscore.
     draft = table_folder / "_draft"
-    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    pq.write_table(arrow_table(name, rows), draft)
     draft.rename(table_folder / f"{uuid4().hex}.parquet")
 
 
@@ -115,6 +118,28 @@ def bag(rows):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
+def plain_batch(batch_id, users, orders):
+    """Make a sound batch of three products that all batches share, and its own users and orders."""
+    signup, people = date(2025, 1, 1), [f"b{batch_id}-u{n}" for n in range(users)]
+    fields = {
+        "raw_products": [(f"p{n}", f"Product {n}", "Garden", 1.5 + n) for n in range(3)],
+        "raw_users": [(user, "N", f"{user}@shop.example", signup) for user in people],
+        "raw_orders": [
+            (f"b{batch_id}-o{n}", people[n % users], f"p{n % 3}", datetime(2025, 1 + n % 4, 9), 1)
+            for n in range(orders)
+        ],
+    }
+    return {
+        name: [(1000 * batch_id + n, batch_id, *row) for n, row in enumerate(rows)]
+        for name, rows in fields.items()
+    }
+
+
+def batch_frames(spark, batch_id, users, orders):
+    rows = plain_batch(batch_id, users, orders)
+    return Tables(*(spark.createDataFrame(arrow_table(*table)) for table in rows.items()))
+
+
 def awkward_shop(seed):
     """Make a shop with hot keys, ties, dangling keys, extreme values and every kind of dirt."""
     chance = random.Random(seed)

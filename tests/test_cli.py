@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.shops import add_file, plain_batch
 from tillwork.catalog import JOBS
 from tillwork.cli import build_parser, main
 
@@ -25,10 +26,11 @@ def test_every_job_explains_itself(capsys):
 
 
 @pytest.mark.usefixtures("spark")
-def test_generate_load_and_report_from_nothing(tmp_path, capsys):
+def test_load_and_report_from_nothing(tmp_path, capsys):
     shop = str(tmp_path)
-    for seed in ("1", "2"):
-        main(["generate", shop, "--users", "20", "--orders", "61", "--seed", seed])
+    for batch_id in (1, 2):
+        for name, rows in plain_batch(batch_id, users=20, orders=61).items():
+            add_file(shop, name, rows)
         main(["incremental_run", shop, "--output", shop, "--local-only"])
     capsys.readouterr()
     main(["filtered_kpis", shop, "--end", "all", "--categories", "all"])

@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.brute_force import NAMES, SlowStore
-from tests.shops import bag
+from tests.shops import bag, batch_frames
 from tests.statements import expected_rows, run_sql
 from tillwork.loading import stores
 from tillwork.loading.batches import load_batch
@@ -16,7 +16,6 @@ from tillwork.plans.loads import database_read, database_upsert, incremental_run
 from tillwork.plans.publications import report_suite
 from tillwork.schemas import ddl
 from tillwork.sources.database import Database, sql_literal
-from tillwork.sources.generator import generate_batch
 
 COLUMNS = {"id": "bigint", "label": "string", "price": "decimal(12,2)", "sold": "timestamp_ntz"}
 
@@ -106,7 +105,7 @@ def test_a_failing_merge_takes_the_other_tables_back(spark, monkeypatch):
         stores, "merge_statement", lambda name, *rest: merge(name.replace("orders", "gone"), *rest)
     )
     with pytest.raises(Py4JJavaError):
-        load_batch(store, generate_batch(spark, 3, 3))
+        load_batch(store, batch_frames(spark, 1, users=3, orders=3))
     assert [rows.count() for rows in store.tables()] == [0, 0, 0]
 
 

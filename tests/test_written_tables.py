@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import add_file, awkward_shop, bag, read_table, write_shop
+from tests.shops import add_file, awkward_shop, bag, batch_frames, read_table, write_shop
 from tests.statements import expected_rows
 from tillwork import USERS, DataFolder
 from tillwork.loading import jobs as loading
@@ -16,7 +16,6 @@ from tillwork.loading.stores import ParquetStore
 from tillwork.quality.jobs import store_constraints
 from tillwork.reports import jobs as reports
 from tillwork.sources.commits import TableSet
-from tillwork.sources.generator import generate_batch
 
 SIGNUP = date(2025, 1, 1)
 
@@ -48,7 +47,7 @@ def test_merging_again_changes_no_key_or_value(spark, own_shop):
 def test_a_merged_table_takes_further_batches(spark, tmp_path):
     folder = write_shop(tmp_path, raw_users=[(1, 1, "c", "N", "z", SIGNUP)])
     loading.upsert_users(spark, folder, output=folder)
-    load_batch(ParquetStore(TableSet(spark, folder)), generate_batch(spark, users=2, orders=1))
+    load_batch(ParquetStore(TableSet(spark, folder)), batch_frames(spark, 1, users=2, orders=1))
     assert bag(DataFolder(spark, folder).users.select("user_id")) == bag([(1,), (2,), (3,)])
 
 

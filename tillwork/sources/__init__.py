@@ -1 +1 @@
-"""Where rows come from and go to: Parquet folders, order files, databases and the generator."""
+"""Where rows come from and go to: Parquet folders, order files and databases."""
