@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -171,6 +171,32 @@ def test_peers_reveal_what_categories_cannot(spark):
     assert all(row.product_id // 100 == row.user_id % 40 for row in advice)
 
 
+def test_points_that_lie_close_together_still_fill_all_segments(spark, tmp_path):
+    prices = [Decimal(0), *(1000 + Decimal(n) / 100 for n in range(1, 1201))]
+    day = datetime(2025, 5, 1)
+    folder = write_shop(
+        tmp_path,
+        store_products=[(n, f"p{n}", "Pen", "Office", price) for n, price in enumerate(prices)],
+        store_orders=[(n, f"o{n}", "u", "p", n, max(n - 299, 0), day, 1) for n in range(1500)],
+    )
+    assert {row.segment for row in jobs.customer_segments(spark, folder).collect()} == set(range(5))
+
+
+def test_a_shop_that_is_closed_on_sundays_keeps_its_weekday_pattern(spark, tmp_path):
+    orders_from_monday = [10, 10, 10, 10, 10, 30, 0]
+    days = [CUTOFF - timedelta(days=back) for back in range(1, 141)]
+    sales = [day for day in days for _ in range(orders_from_monday[day.weekday()])]
+    folder = write_shop(
+        tmp_path,
+        store_products=[(1, "p", "Pen", "Office", Decimal(1))],
+        store_orders=[(n, f"o{n}", "u", "p", 1, 1, day, 1) for n, day in enumerate(sales)],
+    )
+    forecasts = jobs.category_revenue_forecast(spark, folder).collect()
+    expected = [orders_from_monday[row.day.weekday()] for row in forecasts]
+    assert len(forecasts) == 28
+    assert [row.forecast_revenue for row in forecasts] == pytest.approx(expected, abs=0.2)
+
+
 @pytest.fixture(scope="module")
 def other_future(small_shop, tmp_path_factory):
     """The small shop with all orders from the cutoff on replaced by a single huge one."""

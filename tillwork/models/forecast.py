@@ -21,6 +21,9 @@ TREND_DAMPING = 0.98
 # Pulls the slope towards zero while the training days span no more than a few weeks.
 SLOPE_PRIOR_DAYS = 14
 
+# Pulls a weekday's factor towards 1 while few orders are known, and keeps it above zero.
+PRIOR_ORDERS = 2
+
 
 def daily_revenue(lines: DataFrame, before: date) -> DataFrame:
     """Sum priced orders by category and day, once for both fitting and testing."""
@@ -44,8 +47,10 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
 
     time = F.datediff("day", F.lit(cutoff)).cast("double")
     revenue = or_zero("revenue")
-    adjusted = revenue / F.lit(factors)[F.weekday("day")]
-    weight = F.pow(2.0, time / HALF_LIFE_DAYS)
+    factor = F.lit(factors)[F.weekday("day")]
+    adjusted = revenue / factor
+    # A quiet weekday says little about the level, and a closed one nothing.
+    weight = factor * F.pow(2.0, time / HALF_LIFE_DAYS)
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
@@ -84,11 +89,11 @@ def _weekday_pattern(training: DataFrame, cutoff: date) -> tuple[date, list[floa
     )
     first_day = min((row.first_day for row in weekdays), default=cutoff)
     span = (cutoff - first_day).days
-    rates = {
-        row.weekday: row.orders / len(range((row.weekday - first_day.weekday()) % 7, span, 7))
-        for row in weekdays
-    }
-    if len(rates) < 7:
-        return first_day, [1.0] * 7
-    average = sum(rates[weekday] for weekday in range(7)) / 7
-    return first_day, [rates[weekday] / average for weekday in range(7)]
+    orders = {row.weekday: row.orders for row in weekdays}
+    per_day = sum(orders.values()) / max(span, 1)
+
+    def factor(weekday: int) -> float:
+        expected = per_day * len(range((weekday - first_day.weekday()) % 7, span, 7))
+        return (orders.get(weekday, 0) + PRIOR_ORDERS) / (expected + PRIOR_ORDERS)
+
+    return first_day, [factor(weekday) for weekday in range(7)]

@@ -27,7 +27,7 @@ def fit(training: DataFrame) -> LinearModel:
     if not (stayed and left):
         return LinearModel({}, math.log((stayed + 1) / (left + 1)))
     examples = training.withColumn("label", returned.cast("double"))
-    return LinearModel.fit(examples, _features(), family="binomial", maxIter=8, tol=1e-2)
+    return LinearModel.fit(examples, _features(), family="binomial")
 
 
 def predict(model: LinearModel, buyers: DataFrame) -> DataFrame:

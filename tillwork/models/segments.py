@@ -14,12 +14,11 @@ from tillwork.sources.scratch import materialize
 
 MEASURES = ("recency_days", "total_orders", "ltv")
 
-# Buyers are counted into cells this many standard deviations wide, and k-means runs on the
-# weighted cells. Every buyer counts, yet the iterations cost the same for any number of them.
-CELL_WIDTH = 1 / 16
+# The points' number alone decides their partitions, so that the seeded start is always the same.
+POINTS_PER_TASK = 100_000
 
-# The cells are always laid out the same way, so that the seeded start is the same.
-CELL_PARTITIONS = 4
+# Far more than k-means needs to reach Spark's tolerance; the default of 20 would stop it early.
+MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -31,23 +30,28 @@ class Segmentation:
 
     @classmethod
     def fit(cls, profiles: DataFrame, segments: int) -> "Segmentation":
+        """Run k-means on all distinct points, each weighted by its number of buyers."""
         moments = profiles.agg(
             *(F.array(F.avg(_logged(m)), F.stddev_pop(_logged(m))).alias(m) for m in MEASURES)
         ).first()
         scaling = {name: tuple(steady(x or 0.0) for x in moments[name]) for name in MEASURES}
 
-        cell = F.array(*(F.rint(x / CELL_WIDTH) * CELL_WIDTH for x in _point(scaling)))
-        counts = materialize(profiles.groupBy(cell.alias("cell")).agg(F.count("*").alias("buyers")))
-        some_cells = [row.cell for row in counts.take(segments + 1)]
-        if len(some_cells) <= segments:
-            return cls(scaling, sorted(some_cells) or [[0.0] * len(MEASURES)])
-
-        cells = (
-            counts.repartition(CELL_PARTITIONS, "cell")
-            .sortWithinPartitions("cell")
-            .withColumn("features", array_to_vector("cell"))
+        point = F.array(*_point(scaling)).alias("point")
+        counts = materialize(profiles.groupBy(point).agg(F.count("*").alias("buyers")))
+        distinct = counts.count()
+        if distinct <= segments:
+            # Each point is then its own centre, which is the exact solution.
+            centres = sorted(row.point for row in counts.take(segments))
+            return cls(scaling, centres or [[0.0] * len(MEASURES)])
+
+        points = (
+            counts.repartition(distinct // POINTS_PER_TASK + 1, "point")
+            .sortWithinPartitions("point")
+            .withColumn("features", array_to_vector("point"))
         )
-        fitted = KMeans(k=segments, seed=1, weightCol="buyers", maxIter=40, tol=5e-3).fit(cells)
+        # A far outlier takes a whole step of the start for itself, so each centre is given one.
+        means = KMeans(k=segments, initSteps=segments, maxIter=MAX_ITERATIONS, seed=1)
+        fitted = means.setWeightCol("buyers").fit(points)
         return cls(scaling, sorted([*map(steady, centre)] for centre in fitted.clusterCenters()))
 
     @classmethod
