@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.shops import bag
 from tillwork.operators.components import component_roots
 from tillwork.operators.heavy_hitters import heavy_hitters
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, prefilter, without_keys
 from tillwork.operators.ordering import number_rows, standings
 from tillwork.operators.versions import number_versions
+from tillwork.sources.scratch import materialize
 
 
 def skewed_facts(session, count=30_000):
@@ -112,3 +113,13 @@ def test_heavy_hitters_are_found_down_to_the_threshold(spark):
     value = F.when(row % 100 == 0, -1).when((row % 100 == 1) & (row > 1), -2).otherwise(row)
     rows = spark.range(50_000, numPartitions=7).select(F.when(row % 10 < 9, value).alias("value"))
     assert bag(heavy_hitters(rows, {"only": "value"}, percent=1)) == bag([("only", -1, 500)])
+
+
+def test_a_bloom_filter_narrows_a_large_table_and_loses_no_wanted_row(strained):
+    table = materialize(strained.range(200_000).selectExpr("concat('id', id) AS name", "id"))
+    wanted = materialize(table.where("id % 100 = 0").select("name").coalesce(1))
+    narrowed = prefilter(table, wanted, "name")
+    assert narrowed.where("id % 100 = 0").count() == 2000 and narrowed.count() < 2010
+    rest = without_keys(table, wanted, "name")
+    assert rest.columns == table.columns
+    assert rest.count() == rest.where("id % 100 != 0").distinct().count() == 198_000

@@ -16,7 +16,10 @@ MIN_SIGHTINGS = 8
 MIN_PIECES = 128
 
 # Filtering a table by broadcast keys pays only if it has this many times more of them.
-PREFILTER_RATIO = 8
+PREFILTER_RATIO = 4
+
+# The 64-bit words of a Bloom filter, and so the most rows that are broadcast for one.
+BLOOM_WORDS = 1 << 21
 
 _SALT = "_salt"
 
@@ -74,17 +77,51 @@ def lookup(
 
 
 def prefilter(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Drop rows whose key is not in ``wanted`` if that takes no shuffle; otherwise keep them all.
+    """Drop, without shuffling the table, most of its rows whose key is not in ``wanted``.
 
     Spark cannot broadcast the preserved side of an outer join. Without this, finding a few
-    incoming rows in a large table would shuffle the whole table.
+    incoming rows in a large table would shuffle the whole table. Keys that are too many to
+    broadcast go into a Bloom filter. A table that is not much larger than they are stays whole.
     """
-    few, many = wanted.select(*keys), table.select(*keys)
-    if fits_broadcast(table) or not fits_broadcast(few):
-        return table
-    if estimated_bytes(many) < PREFILTER_RATIO * estimated_bytes(few):
+    few = wanted.select(*keys)
+    if not _worth_filtering(table, few):
         return table
-    return table.join(F.broadcast(few.distinct()), list(keys), "left_semi")
+    if fits_broadcast(few):
+        return table.join(F.broadcast(few.distinct()), list(keys), "left_semi")
+    return _bloom_join(table, few, "left_semi")
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Drop exactly the rows whose key is in ``unwanted``.
+
+    If those keys are too many to broadcast, the rows that a Bloom filter clears skip the shuffle.
+    """
+    keys = measured(unwanted.select(key))
+    columns = [f"`{name}`" for name in table.columns]
+    if fits_broadcast(keys) or not _worth_filtering(table, keys):
+        return table.join(keys, key, "left_anti").select(*columns)
+    checked = _bloom_join(table, keys, "left_semi").join(keys, key, "left_anti")
+    return _bloom_join(table, keys, "left_anti").union(checked.select(*columns))
+
+
+def _worth_filtering(table: DataFrame, few: DataFrame) -> bool:
+    many = table.select(*few.columns)
+    if fits_broadcast(table) or many.dtypes != few.dtypes:
+        return False
+    return estimated_bytes(many) >= PREFILTER_RATIO * estimated_bytes(few)
+
+
+def _bloom_join(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep or drop the rows that may have one of the keys. Each key sets three bits of one word."""
+    digest = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(digest, 18) % BLOOM_WORDS
+    bits = F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == words["_word"]) & (bits.bitwiseAND(F.bitwise_not(words["_bits"])) == 0)
+    return table.join(F.broadcast(words), may_match, how)
 
 
 def _ways_per_key(facts: DataFrame, joins: Sequence[Keys]) -> dict[Keys, Column]:
