@@ -43,19 +43,33 @@ def strained(spark):
     return session
 
 
+def sample_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_data("sf0.1")
+
+
+@pytest.fixture
+def address(spark, tmp_path_factory):
+    """The address of a new database that is embedded in the test's own process."""
+    folder = tmp_path_factory.mktemp("derby")
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    return f"jdbc:derby:{folder / 'database'};create=true"
 
 
 @pytest.fixture(scope="session")

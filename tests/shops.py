@@ -12,7 +12,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillwork.schemas import PRICE, TABLE_COLUMNS, Tables
+from tillwork.schemas import PRICE, TABLE_COLUMNS, Tables, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -136,8 +136,10 @@ def plain_batch(batch_id, users, orders):
 
 
 def batch_frames(spark, batch_id, users, orders):
-    rows = plain_batch(batch_id, users, orders)
-    return Tables(*(spark.createDataFrame(arrow_table(*table)) for table in rows.items()))
+    return Tables._make(
+        spark.createDataFrame(arrow_table(name, rows), ddl(TABLE_COLUMNS[name]))
+        for name, rows in plain_batch(batch_id, users, orders).items()
+    )
 
 
 def awkward_shop(seed):

@@ -5,11 +5,13 @@ from pathlib import Path
 import duckdb
 
 import tillwork
+from tillwork.catalog import JOBS
 from tillwork.schemas import TABLE_COLUMNS
 
 STATEMENTS = {
     path.stem: path.read_text()
     for path in sorted(Path(tillwork.__file__).parent.glob("*/sql/*.sql"))
+    if path.stem in JOBS
 }
 
 

@@ -7,10 +7,14 @@ from decimal import Decimal
 import pytest
 
 from tests.brute_force import NAMES, SlowStore
-from tests.shops import add_file, awkward_shop, bag, read_table, write_shop
+from tests.shops import add_file, awkward_shop, bag, plain_batch, read_table, write_shop
 from tillwork import DataFolder
+from tillwork.loading import admission
+from tillwork.loading import jobs as loading
+from tillwork.loading.batches import LateBatchError
 from tillwork.loading.stores import ParquetStore
-from tillwork.plans.loads import database_upsert, incremental_run, local_load, reset_reload
+from tillwork.plans.databases import database_upsert
+from tillwork.plans.loads import incremental_run, local_load, reset_reload
 from tillwork.reports import jobs as reports
 from tillwork.sources.commits import TableSet
 
@@ -77,7 +81,7 @@ def test_reset_reload_numbers_rows_from_one(any_shop):
     assert bag(reset_reload(session, folder)) == bag(expected)
 
 
-def test_database_upsert_returns_each_users_totals(any_shop):
+def test_database_upsert_returns_each_users_totals(any_shop, address):
     session, folder = any_shop
     store = SlowStore(folder)
     orders = defaultdict(list)
@@ -87,7 +91,7 @@ def test_database_upsert_returns_each_users_totals(any_shop):
         (*user[1:], len(orders[user[0]]), store.revenue(orders[user[0]]) or Decimal(0))
         for user in store.rows("users")
     ]
-    assert bag(database_upsert(session, folder)) == bag(expected)
+    assert bag(database_upsert(session, folder, database_url=address)) == bag(expected)
 
 
 def test_a_small_batch_goes_into_a_store_too_large_to_broadcast(spark, sample_shop, tmp_path):
@@ -107,8 +111,10 @@ def test_a_small_batch_goes_into_a_store_too_large_to_broadcast(spark, sample_sh
     log = incremental_run(session, folder, output=folder, local_only=True)
     assert bag(log) == bag(expected.log)
     assert_same_store(DataFolder(session, folder).store, expected)
-    _, *written = TableSet(session, folder).folders("store_orders")
-    assert session.read.parquet(*written).count() == 2
+    loaded = TableSet(session, folder)
+    created = TableSet(session, folder, loaded.version - 1)
+    written = set(loaded.folders("store_orders")) - set(created.folders("store_orders"))
+    assert {name[-10:-3] for name in written} == {f"{order[6]:%Y-%m}", "2026-01"}
 
 
 def test_emails_may_move_but_not_be_shared(spark, tmp_path):
@@ -173,6 +179,78 @@ def test_a_mended_batch_is_judged_again(spark, tmp_path):
     assert incremental_run(spark, folder, output=output, local_only=True).first().orders == 2
 
 
+def without_keys(tables):
+    products, users, orders = tables
+    rest = (row[1:] for row in products), (row[1:] for row in users)
+    return [*map(bag, rest), bag(row[1:4] + row[6:] for row in orders)]
+
+
+def assert_as_if_loaded_in_order(spark, folder, output):
+    """Run a load, and compare it with a fresh one. Only the keys may differ: they must stay."""
+    before = [rows.collect() for rows in DataFolder(spark, output).store]
+    expected = SlowStore(folder)
+    log = incremental_run(spark, folder, output=output, local_only=True)
+    products, users, orders = after = [rows.collect() for rows in DataFolder(spark, output).store]
+    assert bag(log) == bag(expected.log)
+    assert without_keys(after) == without_keys(map(expected.rows, NAMES))
+    for earlier, later in zip(before, after, strict=True):
+        pairs = {row[:2] for row in earlier + later}
+        assert len(pairs) == len(dict(pairs)) == len({source_id for _, source_id in pairs})
+    ids = [dict(row[:2] for row in rows) for rows in (users, products)]
+    assert all((ids[0].get(o[4], o[2]), ids[1].get(o[5], o[3])) == o[2:4] for o in orders)
+
+
+def test_a_mended_batch_never_overwrites_a_higher_one(spark, tmp_path):
+    folder = email_shop(tmp_path / "in", {}, {"a": "x"}, {"b": "y"}, {"c": "x"})
+    add_file(folder, "raw_orders", [(9, 0, "o9", "late", "p", datetime(2025, 3, 1), 1)])
+    log = incremental_run(spark, folder, output=tmp_path / "store", local_only=True).collect()
+    assert [row.status for row in log] == ["gate_failed", "loaded", "loaded"]
+    # Once batch 0 holds the email, batch 2 is refused, and its rows and price must go again.
+    add_file(folder, "raw_users", [(9, 0, "late", "N", "z", SIGNUP)])
+    assert_as_if_loaded_in_order(spark, folder, tmp_path / "store")
+    assert DataFolder(spark, tmp_path / "store").products.first().price == 2
+
+
+def test_batches_that_come_late_take_their_place(spark, tmp_path):
+    tables = awkward_shop(seed=1)
+    raw = {name: tables.pop(name) for name in ("raw_products", "raw_users", "raw_orders")}
+    folder, output = write_shop(tmp_path / "in", **tables), tmp_path / "store"
+    local_load(spark, folder, output=output)
+    for wanted in (range(-9, 10), range(40, 99), range(25, 40), range(10, 25)):
+        for name, rows in raw.items():
+            add_file(folder, name, [row for row in rows if row[1] in wanted])
+        assert_as_if_loaded_in_order(spark, folder, output)
+
+
+def test_a_local_load_logs_its_totals_and_a_rerun_checks_nothing(spark, tmp_path, monkeypatch):
+    folder = email_shop(tmp_path, {}, {"a": "x"}, {"b": "y"})
+    local_load(spark, folder, output=folder)
+    version = TableSet(spark, folder).version
+    monkeypatch.delattr(admission, "screen")
+    assert_as_if_loaded_in_order(spark, folder, folder)
+    assert TableSet(spark, folder).version == version
+
+
+def test_a_late_batch_does_not_undo_a_deletion(spark, tmp_path):
+    folder = email_shop(tmp_path, {"gone": "g"}, {"a": "x"}, {"b": "y"})
+    add_file(folder, "raw_orders", [(9, 0, "o9", "late", "p", datetime(2025, 3, 1), 1)])
+    add_file(folder, "user_deletions", [("gone", None)])
+    local_load(spark, folder, output=folder)
+    loading.delete_cascade(spark, folder, output=folder)
+    add_file(folder, "raw_users", [(9, 0, "late", "N", "z", SIGNUP)])
+    assert {row.price for row in local_load(spark, folder, output=folder).collect()} == {2}
+    assert {row[1] for row in DataFolder(spark, folder).users.collect()} == {"a", "b", "late"}
+
+
+def test_a_late_batch_is_not_loaded_without_the_higher_ones(spark, tmp_path):
+    output = tmp_path / "store"
+    local_load(spark, write_shop(tmp_path / "first", **plain_batch(5, 2, 2)), output=output)
+    with pytest.raises(LateBatchError, match=r"\[5\]"):
+        local_load(spark, write_shop(tmp_path / "late", **plain_batch(4, 2, 2)), output=output)
+    following = write_shop(tmp_path / "next", **plain_batch(6, 2, 2))
+    assert local_load(spark, following, output=output).count() == 4
+
+
 def test_reset_discards_the_store_only_once_a_batch_has_passed(spark, small_shop, tmp_path):
     output = tmp_path / "store"
     local_load(spark, small_shop, output=output)

@@ -35,3 +35,10 @@ def test_load_and_report_from_nothing(tmp_path, capsys):
     capsys.readouterr()
     main(["filtered_kpis", shop, "--end", "all", "--categories", "all"])
     assert "|122 " in capsys.readouterr().out
+
+
+def test_connection_properties_are_pairs():
+    words = "database_read shop --connections 32 --database-properties user=ana sslmode=a=b"
+    options = build_parser().parse_args(words.split())
+    assert options.connections == 32
+    assert options.database_properties == {"user": "ana", "sslmode": "a=b"}

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.shops import bag
-from tillwork.sources import commits, scratch
-from tillwork.sources.commits import Append, Replace, ReplacePartitions, TableSet, Upsert, publish
+from tillwork.sources import scratch
+from tillwork.sources.commits import Append, Replace, ReplacePartitions, TableSet, publish
+from tillwork.sources.partitions import by_hash
 
 
 def numbers(spark, start, end, label):
@@ -45,36 +46,48 @@ def test_other_columns_cannot_be_added_to_a_table(spark, tmp_path):
         tables.read("second")
 
 
-@pytest.mark.parametrize(("base_rows", "keeps_base"), [(5, False), (40_000, True)])
-def test_upserts_are_compacted_without_rewriting_a_large_base(
-    spark, tmp_path, base_rows, keeps_base
-):
-    tables = publish(TableSet(spark, tmp_path), items=numbers(spark, 0, base_rows, "base"))
-    base, expected = tables.folders("items")[0], dict.fromkeys(range(base_rows), "base")
-    for load in range(commits.MAX_CHANGE_FOLDERS + 2):
-        tables.commit({"items": Upsert(numbers(spark, load, load + 3, str(load)), "id")})
-        expected |= dict.fromkeys(range(load, load + 3), str(load))
-    assert bag(TableSet(spark, tmp_path).read("items")) == bag(expected.items())
-    assert len(tables.folders("items")) <= 4
-    assert (base in tables.folders("items")) == keeps_base
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_one_plain_scan(spark, tmp_path):
+    tables, layout = TableSet(spark, tmp_path), by_hash("id", 8)
+    tables.commit({"items": layout.whole(numbers(spark, 0, 100, "base"))})
+    expected = dict.fromkeys(range(100), "base")
+    for load in range(98, 101):
+        before = set(tables.folders("items"))
+        rows = numbers(spark, load, load + 2, str(load))
+        tables.commit({"items": layout.upsert(tables, "items", rows, "id")})
+        expected |= dict.fromkeys(range(load, load + 2), str(load))
+        assert len(before & set(tables.folders("items"))) >= 6
+    items = TableSet(spark, tmp_path).read("items").select("id", "label")
+    assert bag(items) == bag(expected.items())
+    assert items._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
 
 
-def test_many_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_FOLDERS", 4)
-    tables = TableSet(spark, tmp_path)
-    for number in range(6):
-        tables.commit({"items": Append(numbers(spark, number, number + 1, "added"))})
-    assert bag(tables.read("items")) == bag((number, "added") for number in range(6))
-    assert len(tables.folders("items")) == 3
+def test_a_table_of_another_layout_is_converted_by_its_first_upsert(spark, tmp_path):
+    tables = publish(TableSet(spark, tmp_path), items=spark.range(3))
+    for buckets in (2, 3):
+        write = by_hash("id", buckets).upsert(tables, "items", numbers(spark, 2, 4, "new"), "id")
+        tables.commit({"items": write})
+        items = tables.read("items").select("id", "label")
+        assert bag(items) == bag([(0, None), (1, None), (2, "new"), (3, "new")])
 
 
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     tables = TableSet(spark, tmp_path)
-    tables.commit({"items": ReplacePartitions(numbers(spark, 0, 3, "old"), "id", ["0", "1", "2"])})
-    tables.commit({"items": ReplacePartitions(numbers(spark, 2, 3, "new"), "id", ["1", "2"])})
+    tables.commit({"items": Replace(numbers(spark, 0, 3, "old"), "id")})
+    write = ReplacePartitions(numbers(spark, 2, 3, "new"), ["1", "2"], tables.files("items"))
+    tables.commit({"items": write})
     assert bag(TableSet(spark, tmp_path).read("items")) == bag([(0, "old"), (2, "new")])
+    assert sorted(Path(folder).name for folder in tables.unused_folders()) == ["id=1", "id=2"]
     tables.commit({"items": Replace(numbers(spark, 7, 8, "whole"))})
     assert bag(tables.read("items")) == bag([(7, "whole")])
+    assert TableSet(spark, tmp_path, version=1).read("items").count() == 3
+
+
+def test_a_table_can_be_referred_to_without_a_copy(spark, tmp_path):
+    first, second = TableSet(spark, tmp_path / "first shop"), TableSet(spark, tmp_path / "second")
+    first.commit({"items": Replace(numbers(spark, 0, 2, "old"), "id")})
+    second.commit({"items": first.reference("items")})
+    assert bag(TableSet(spark, second.root).read("items")) == bag([(0, "old"), (1, "old")])
+    assert not second.unused_folders() and not (tmp_path / "second" / "items").exists()
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_step_frees_its_own(spark, tmp_path):

@@ -7,15 +7,24 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.brute_force import NAMES, SlowStore
-from tests.shops import bag, batch_frames
+from tests.shops import add_file, bag, batch_frames, plain_batch, rows_of, write_shop
 from tests.statements import expected_rows, run_sql
-from tillwork.loading import stores
 from tillwork.loading.batches import load_batch
-from tillwork.loading.stores import DatabaseStore
-from tillwork.plans.loads import database_read, database_upsert, incremental_run
-from tillwork.plans.publications import report_suite
+from tillwork.loading.database_store import DatabaseStore
+from tillwork.plans.databases import (
+    database_dashboard,
+    database_migration,
+    database_read,
+    database_upsert,
+)
+from tillwork.plans.loads import incremental_run
+from tillwork.plans.publications import dashboard_refresh, report_suite
+from tillwork.reports import extracts
+from tillwork.reports.lines import SalesFilter
 from tillwork.schemas import ddl
-from tillwork.sources.database import Database, sql_literal
+from tillwork.sources.commits import TableSet
+from tillwork.sources.database import PROPERTY_SETTINGS, Database
+from tillwork.sources.dialects import Dialect, sql_literal
 
 COLUMNS = {"id": "bigint", "label": "string", "price": "decimal(12,2)", "sold": "timestamp_ntz"}
 
@@ -29,8 +38,8 @@ ROWS = [
 
 
 @pytest.fixture
-def database(spark):
-    embedded = Database.embedded(spark)
+def database(spark, address):
+    embedded = Database(spark, address)
     embedded.create_table("sales", spark.createDataFrame(ROWS, ddl(COLUMNS)), "id")
     return embedded
 
@@ -44,10 +53,23 @@ def new_york(spark):
     zones.setDefault(original)
 
 
-@pytest.fixture
-def address(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:{tmp_path / 'database'};create=true"
+@pytest.mark.parametrize(
+    "job", [database_dashboard, database_migration, database_read, database_upsert]
+)
+def test_a_job_without_an_address_fails_clearly(spark, empty_shop, job):
+    with pytest.raises(ValueError, match="No database address"):
+        job(spark, empty_shop)
+
+
+def test_properties_reach_the_connection_from_arguments_and_settings(spark, empty_shop, address):
+    bare = address.removesuffix(";create=true")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        database_read(spark, empty_shop, database_url=bare)
+    options = {"database_properties": {"create": "true"}, "connections": 2}
+    assert database_read(spark, empty_shop, database_url=bare, **options).isEmpty()
+    session = spark.newSession()
+    session.conf.set(f"{PROPERTY_SETTINGS}create", "true")
+    assert not Database(session, f"{bare}-other").has_table("users")
 
 
 @pytest.mark.parametrize("url", [None, "", "postgres://shop", "jdbc:other:shop"])
@@ -56,7 +78,7 @@ def test_a_missing_or_unknown_address_is_refused(spark, url):
         Database(spark, url)
 
 
-def test_every_order_is_read_back_unchanged(any_shop):
+def test_every_order_is_read_back_unchanged(any_shop, address):
     session, folder = any_shop
     columns, rows = run_sql(
         folder,
@@ -65,7 +87,7 @@ def test_every_order_is_read_back_unchanged(any_shop):
            FROM store_orders
            LEFT JOIN store_users USING (user_id) LEFT JOIN store_products USING (product_id)""",
     )
-    result = database_read(session, folder)
+    result = database_read(session, folder, database_url=address)
     assert (result.columns, bag(result)) == (columns, bag(rows))
 
 
@@ -91,19 +113,21 @@ def test_parameters_are_values_and_never_sql(database):
             sql_literal(unusable)
 
 
-def test_rows_of_a_repeated_task_are_staged_once(spark, monkeypatch):
+def test_rows_of_a_repeated_task_are_staged_once(spark, address, monkeypatch):
     insert = Database._insert
     monkeypatch.setattr(Database, "_insert", lambda *call: [insert(*call), insert(*call)])
-    database = Database.embedded(spark)
+    database = Database(spark, address)
     database.create_table("sales", spark.createDataFrame(ROWS, ddl(COLUMNS)), "id")
     assert bag(database.read_table("sales", COLUMNS)) == bag(ROWS)
 
 
-def test_a_failing_merge_takes_the_other_tables_back(spark, monkeypatch):
-    store, merge = DatabaseStore(Database.embedded(spark)), stores.merge_statement
-    monkeypatch.setattr(
-        stores, "merge_statement", lambda name, *rest: merge(name.replace("orders", "gone"), *rest)
-    )
+def test_a_failing_merge_takes_the_other_tables_back(spark, address, monkeypatch):
+    store, upsert = DatabaseStore(Database(spark, address)), Dialect.upsert
+
+    def into_a_missing_table(dialect, name, *rest):
+        return upsert(dialect, name.replace("orders", "gone"), *rest)
+
+    monkeypatch.setattr(Dialect, "upsert", into_a_missing_table)
     with pytest.raises(Py4JJavaError):
         load_batch(store, batch_frames(spark, 1, users=3, orders=3))
     assert [rows.count() for rows in store.tables()] == [0, 0, 0]
@@ -126,3 +150,110 @@ def test_periods_and_reports_are_read_from_the_database_alone(
     assert bag(spring) == bag(order for order in everything if start <= order.order_date <= end)
     figures = report_suite(spark, empty_shop, database_url=address)
     assert bag(figures) == bag(expected_rows(small_shop, "report_suite"))
+
+
+@pytest.mark.parametrize(
+    "view",
+    [
+        {"start": date(2025, 3, 1), "end": date(2025, 9, 30), "categories": ["Toys", "🌿", "o'{x}"]},
+        {"start": date(2025, 3, 1), "end": None, "categories": ["Toys ", ""]},
+        {"start": date(2030, 1, 1), "end": date(2030, 2, 1), "categories": None},
+    ],
+)
+def test_the_database_filters_like_the_files(strained, odd_shop, address, tmp_path, view):
+    figures = database_dashboard(strained, odd_shop, database_url=address, output=tmp_path, **view)
+    expected = dashboard_refresh(strained, odd_shop, **view).where("panel != 'cohort'")
+    assert bag(figures) == bag(expected)
+    fetched = extracts.lines(Database(strained, address), SalesFilter(**view)).count()
+    assert fetched == figures.where("metric = 'total_orders'").first().value
+    written = TableSet(strained, tmp_path)
+    for table, job in (("date_bounds", "order_date_bounds"), ("category_choices", "category_list")):
+        assert bag(written.read(table)) == bag(expected_rows(odd_shop, job))
+
+
+def test_a_filled_database_serves_the_whole_dashboard(spark, odd_shop, empty_shop, address):
+    with pytest.raises(ValueError, match="category"):
+        database_dashboard(spark, odd_shop, database_url=address, categories=[])
+    first = database_dashboard(spark, odd_shop, database_url=address)
+    assert bag(database_dashboard(spark, empty_shop, database_url=address)) == bag(first)
+    figures = dashboard_refresh(spark, empty_shop, database_url=address)
+    assert bag(figures) == bag(expected_rows(odd_shop, "dashboard_refresh"))
+
+
+def run(database, *statements):
+    with database.transaction() as execute:
+        for statement in statements:
+            execute(statement)
+
+
+def test_a_migration_loads_what_a_reset_would(any_shop, address):
+    session, folder = any_shop
+    expected = SlowStore(folder, reset=True)
+    log = database_migration(session, folder, database_url=address).collect()
+    plain = {"loaded": "loaded", "gate_failed": "gate_failed"}
+    found = [(row[0], plain.get(row.status, "refused"), *row[2:]) for row in log]
+    assert found == [entry[:-1] for entry in expected.log]
+    if log:
+        for name, rows in zip(NAMES, DatabaseStore(Database(session, address)).tables()):
+            assert bag(rows) == bag(expected.rows(name))
+
+
+def test_old_tables_go_only_when_asked_and_each_refusal_names_its_rule(spark, address, tmp_path):
+    def deliver(batch_id, name="Pen", price=1.0, email=None, quantity=1):
+        day, user = date(2026, 1, 1), f"u{batch_id}"
+        add_file(folder, "raw_products", [(batch_id, batch_id, "p", name, "c", price)])
+        add_file(folder, "raw_users", [(batch_id, batch_id, user, "N", email or user, day)])
+        order = (f"o{batch_id}", user, "p", datetime(2026, 1, 2), quantity)
+        add_file(folder, "raw_orders", [(batch_id, batch_id, *order)])
+
+    def migrate(**options):
+        return rows_of(database_migration(spark, folder, database_url=address, **options))
+
+    folder, database = write_shop(tmp_path), Database(spark, address)
+    run(database, "CREATE TABLE users (user_id INT)", "INSERT INTO users VALUES 7")
+    deliver(1, quantity=0)
+    with pytest.raises(ValueError, match="drop_old_tables"):
+        migrate()
+    assert migrate(drop_old_tables=True) == [(1, "gate_failed", 0, 0, 0)]
+    assert database.numbers("SELECT * FROM users") == [7]
+
+    deliver(2, name=None, price=1e10, email="x" * 256)
+    deliver(3, name="🌿" * 255)
+    deliver(4, price=1e10, email="x" * 256)
+    deliver(5, price=9999999999.995, email="u3")
+    deliver(6, email="u3")
+    deliver(7, email="u3 ")
+    assert migrate(drop_old_tables=True) == [
+        (1, "gate_failed", 0, 0, 0),
+        (2, "null_field", 0, 0, 0),
+        (3, "loaded", 1, 1, 1),
+        (4, "too_long", 1, 1, 1),
+        (5, "overflow", 1, 1, 1),
+        (6, "email_taken", 1, 1, 1),
+        (7, "loaded", 2, 1, 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    "job, options", [(database_migration, {}), (database_upsert, {"constraints": True})]
+)
+def test_the_database_itself_enforces_every_rule(spark, address, tmp_path, job, options):
+    folder = write_shop(tmp_path, **plain_batch(1, users=2, orders=4))
+    job(spark, folder, database_url=address, **options)
+    database = Database(spark, address)
+    for statement in (
+        "UPDATE users SET name = NULL",
+        f"UPDATE users SET name = '{'🌿' * 255} '",
+        f"UPDATE products SET category = '{'c' * 101}'",
+        "UPDATE products SET price = -0.01",
+        "UPDATE orders SET quantity = 0",
+        "UPDATE orders SET order_id = 1",
+        "UPDATE orders SET source_order_id = 'same'",
+        "UPDATE users SET email = 'same'",
+        "UPDATE orders SET user_id = 99",
+        "DELETE FROM products",
+    ):
+        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+            run(database, statement)
+    run(database, "DELETE FROM users WHERE user_id = 1")
+    assert DatabaseStore(database).row_counts() == {"products": 3, "users": 1, "orders": 2}

@@ -4,17 +4,19 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import parse_line
-from tests.shops import add_file, awkward_shop, bag, read_table, write_shop
+from tests.shops import add_file, awkward_shop, bag, plain_batch, read_table, write_shop
 from tests.statements import expected_rows
 from tillwork.catalog import JOBS
 from tillwork.sources.commits import TableSet
 from tillwork.streaming.orders import stream_order_user_match
+from tillwork.streaming.runner import progress_note
 
 STREAMED_TABLES = {
     "stream_order_ingest": ["order_feed"],
@@ -27,6 +29,10 @@ STREAMED_TABLES = {
 }
 
 
+def micro_batches(tables):
+    return [number for note, number in tables.notes.items() if note.endswith(progress_note(""))]
+
+
 @pytest.fixture
 def run_roughly(spark, tmp_path, monkeypatch):
     """Run a job over shuffled thirds of its input, crashing before Spark can note the first."""
@@ -35,7 +41,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
 
     def commit_then_crash(tables, writes, notes=None):
         commit(tables, writes, notes)
-        if "last_micro_batch" in tables.notes:
+        if micro_batches(tables):
             raise OSError("power cut")
 
     def run(name):
@@ -53,7 +59,7 @@ def run_roughly(spark, tmp_path, monkeypatch):
             add_file(folder, table, rows[1::3])
             add_file(folder, table, rows[2::3])
         result = JOBS[name](spark, folder, output=output, files_per_trigger=1)
-        assert TableSet(spark, output).notes["last_micro_batch"] == 2
+        assert micro_batches(TableSet(spark, output)) == [2]
         return result, folder, TableSet(spark, output)
 
     return run
@@ -108,7 +114,7 @@ def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark,
 
     def wait_for(micro_batch):
         deadline = time.monotonic() + 300
-        while TableSet(spark, output).notes.get("last_micro_batch") != micro_batch:
+        while micro_batches(TableSet(spark, output)) != [micro_batch]:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
@@ -131,3 +137,59 @@ def test_a_stream_leaves_no_settings_or_scratch_behind(spark, small_shop, tmp_pa
     JOBS["stream_cohort_retention"](spark, small_shop, output=tmp_path)
     assert (spark.conf.getAll, set(shared.glob("scratch-*/*"))) == before
     assert not spark.streams.active
+
+
+def test_streams_that_share_an_output_follow_files_loads_prices_and_deletions(spark, tmp_path):
+    def order(number, user, month):
+        return (number, f"o{number}", f"u{user}", "p0", user, 1, datetime(2025, month, 9), number)
+
+    def assert_streams_equal_reports():
+        customers = JOBS["stream_customer_ltv"](spark, folder, output=tmp_path / "out")
+        report = JOBS["customer_ltv"](spark, folder).drop("email", "customer_rank")
+        assert bag(customers.select(*report.columns)) == bag(report) != {}
+        retention = JOBS["stream_cohort_retention"](spark, folder, output=tmp_path / "out")
+        assert bag(retention) == bag(JOBS["cohort_retention"](spark, folder))
+
+    folder = write_shop(
+        tmp_path / "shop",
+        store_products=[(1, "p0", "Pen", "Office", Decimal(10))],
+        store_users=[(n, f"u{n}", "N", f"e{n}", date(2025, n, 1)) for n in (1, 2)],
+        store_orders=[order(1, 1, 2), order(2, 2, 3)],
+        user_deletions=[("u2", None)],
+        **plain_batch(1, users=2, orders=3),
+    )
+    add_file(folder, "raw_users", [(7, 1, "u1", "Renamed", "e1", date(2024, 12, 1))])
+    add_file(folder, "raw_orders", [(7, 1, "o1", "u1", "p1", datetime(2025, 6, 1), 5)])
+    assert_streams_equal_reports()
+
+    JOBS["upsert_products"](spark, folder, output=folder)
+    JOBS["upsert_users"](spark, folder, output=folder)
+    for number in (3, 4):
+        add_file(folder, "store_orders", [order(number, 1, 4)])
+        assert_streams_equal_reports()
+    for job in ("local_load", "delete_cascade"):
+        JOBS[job](spark, folder, output=folder)
+        assert_streams_equal_reports()
+
+
+def test_a_new_price_restates_streamed_sales_even_if_no_order_arrives(spark, tmp_path):
+    folder = write_shop(
+        tmp_path,
+        store_products=[(1, "p", "Pen", "Office", Decimal(10))],
+        raw_products=[(1, 1, "p", "Pen", "School", 20.0)],
+        raw_orders=[(1, 1, "o", "u", "p", datetime(2026, 1, 9), 3)],
+    )
+    sales = JOBS["stream_monthly_sales"]
+    assert bag(sales(spark, folder, output=folder)) == {(date(2026, 1, 1), "Office", 1, 3, 30): 1}
+    JOBS["upsert_products"](spark, folder, output=folder)
+    assert bag(sales(spark, folder, output=folder)) == {(date(2026, 1, 1), "School", 1, 3, 60): 1}
+
+
+def test_orders_stream_into_a_loaded_store_and_stored_users_release_orders(spark, tmp_path):
+    early = (1, 9, "x", "b1-u0", "p0", datetime(2026, 1, 1), 1)
+    folder = write_shop(tmp_path / "shop", raw_orders=[early])
+    assert stream_order_user_match(spark, folder, output=folder).first().status == "waiting"
+    JOBS["local_load"](spark, write_shop(tmp_path / "in", **plain_batch(1, 1, 2)), output=folder)
+    assert stream_order_user_match(spark, folder, output=folder).first().status == "stored"
+    orders = JOBS["stream_order_upsert"](spark, folder, output=folder)
+    assert sorted(row[:2] for row in orders.collect()) == [(1, "b1-o0"), (2, "b1-o1"), (3, "x")]

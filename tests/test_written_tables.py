@@ -6,13 +6,22 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.shops import add_file, awkward_shop, bag, batch_frames, read_table, write_shop
+from tests.shops import (
+    add_file,
+    awkward_shop,
+    bag,
+    batch_frames,
+    plain_batch,
+    read_table,
+    write_shop,
+)
 from tests.statements import expected_rows
 from tillwork import USERS, DataFolder
 from tillwork.loading import jobs as loading
-from tillwork.plans.publications import report_suite
 from tillwork.loading.batches import load_batch
 from tillwork.loading.stores import ParquetStore
+from tillwork.plans.loads import local_load
+from tillwork.plans.publications import report_suite
 from tillwork.quality.jobs import store_constraints
 from tillwork.reports import jobs as reports
 from tillwork.sources.commits import TableSet
@@ -90,9 +99,10 @@ def test_a_rerun_replaces_the_order_facts_and_a_month_reads_alone(spark, small_s
     reports.order_facts_export(spark, small_shop, output=tmp_path)
     facts = reports.order_facts_export(spark, small_shop, output=tmp_path)
     assert bag(facts) == bag(expected_rows(small_shop, "order_facts_export"))
-    (folder,) = TableSet(spark, tmp_path).folders("order_facts")
+    folders = TableSet(spark, tmp_path).folders("order_facts")
+    (folder,) = (name for name in folders if name.endswith("order_month=2025-03-01"))
     march = facts.where(F.col("order_month") == date(2025, 3, 1)).drop("order_month")
-    assert bag(spark.read.parquet(f"{folder}/order_month=2025-03-01")) == bag(march)
+    assert bag(spark.read.parquet(folder)) == bag(march)
 
 
 def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
@@ -122,6 +132,41 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert set(refresh().inputFiles()) == set(sales.inputFiles())
 
 
+def test_a_refresh_equals_a_rebuild_after_prices_and_stored_orders_change(spark, tmp_path):
+    folder = write_shop(
+        tmp_path / "shop",
+        store_products=[(1, "p0", "Pen", "Office", Decimal(10))],
+        store_users=[(1, "u", "N", "x", SIGNUP)],
+        store_orders=[(1, "o", "u", "p0", 1, 1, datetime(2024, 1, 9), 1)],
+        user_deletions=[("u", None)],
+        **plain_batch(1, users=2, orders=6),
+    )
+
+    def cells(result, side):
+        figures = result.select("month", "category", f"orders_{side}", f"revenue_{side}")
+        return bag(figures.where(f"orders_{side} > 0"))
+
+    previous = reports.monthly_sales_refresh(spark, folder, output=tmp_path / "sales")
+    for job in (loading.upsert_products, local_load, loading.delete_cascade):
+        job(spark, folder, output=folder)
+        refreshed = reports.monthly_sales_refresh(spark, folder, output=tmp_path / "sales")
+        rebuilt = reports.monthly_sales_refresh(spark, folder)
+        assert cells(refreshed, "after") == cells(rebuilt, "after")
+        assert cells(refreshed, "before") == cells(previous, "after")
+        previous = refreshed
+
+
+@pytest.mark.parametrize(
+    "name", ["delete_cascade", "delete_restrict", "upsert_products", "upsert_users"]
+)
+def test_an_output_with_part_of_a_store_serves_all_reports(spark, own_shop, tmp_path, name):
+    job = getattr(loading, name)
+    job(spark, own_shop, output=tmp_path / "out")
+    job(spark, own_shop, output=own_shop)
+    apart, in_place = (reports.customer_ltv(spark, path) for path in (tmp_path / "out", own_shop))
+    assert bag(apart) == bag(in_place)
+
+
 def test_reports_are_run_by_name_and_written_with_their_own_columns(spark, small_shop, tmp_path):
     figures = report_suite(spark, small_shop, reports=["ltv"], output=tmp_path)
     assert bag(figures.select("report")) == {("ltv",): 40}

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from tillwork.loading import jobs as loading
 from tillwork.models import jobs as models
-from tillwork.plans import loads, publications
+from tillwork.plans import databases, loads, publications, upkeep
 from tillwork.quality import jobs as quality
 from tillwork.reports import jobs as reports
 from tillwork.streaming import metrics, orders
 
-_MODULES = (loads, publications, quality, loading, reports, orders, metrics, models)
+_PLANS = (loads, upkeep, databases, publications)
+_MODULES = (*_PLANS, quality, loading, reports, orders, metrics, models)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -38,6 +38,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     JOBS[name](build_session(f"tillwork {name}"), **options).show(rows, truncate=False)
 
 
+class _Pairs(argparse.Action):
+    def __call__(self, parser: Any, namespace: Any, words: Any, flag: str | None = None) -> None:
+        if not all("=" in word for word in words):
+            parser.error(f"{flag} takes NAME=VALUE pairs")
+        setattr(namespace, self.dest, dict(word.split("=", 1) for word in words))
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if kind is bool:
@@ -46,6 +53,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     clearable = get_origin(kind) is UnionType and parameter.default is not None
     if get_origin(kind) is UnionType:
         kind = next(choice for choice in get_args(kind) if choice is not NoneType)
+    if get_origin(kind) is Mapping:
+        return {"nargs": "+", "metavar": "NAME=VALUE", "action": _Pairs}
     if get_origin(kind) is Sequence:
         settings["nargs"], (kind,) = "+", get_args(kind)
     settings["type"] = _date_or_time if kind is date else kind

@@ -1,7 +1,8 @@
 """Loading jobs over a data folder.
 
 A job that writes publishes its tables under ``output`` in one commit and leaves its input files
-intact. Without ``output`` it takes a new folder below the cluster's checkpoint folder.
+intact; store tables that it does not change are referred to, not copied. Without ``output`` it
+takes a new folder below the cluster's checkpoint folder.
 """
 
 from functools import partial
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from tillwork.functions.faults import usable_price
 from tillwork.loading import audits, deletes, upserts
 from tillwork.loading.quarantine import prepare_row_load
-from tillwork.loading.stores import StoreState, key_notes, keys_after
+from tillwork.loading.state import StoreState
+from tillwork.loading.stores import key_notes, keys_after, publish_store, upsert_write
 from tillwork.operators.frames import in_parallel, union_all
 from tillwork.operators.upsert import latest_per_key
 from tillwork.operators.versions import number_versions
 from tillwork.schemas import ENTITIES, ORDERS, PRODUCTS, USERS, Entity, Tables
-from tillwork.sources.commits import Replace, Upsert, open_output, publish
+from tillwork.sources.commits import Replace, open_output, publish
 from tillwork.sources.folder import DataFolder
 from tillwork.sources.order_feed import parse_order_lines
 from tillwork.sources.scratch import materialize
@@ -60,13 +62,10 @@ def upsert_orders(spark: SparkSession, data_dir: str, *, output: str | None = No
     data = DataFolder(spark, data_dir)
     store = data.store
     changes, dropped = upserts.unchecked_changes(store, data.raw, _last_keys(data))
-    writes = {
-        entity.store_table: Replace(upserts.merged_with_actions(rows, changes[entity], entity))
-        for entity, rows in store.items()
-    }
+    tables = {e: upserts.merged_with_actions(rows, changes[e], e) for e, rows in store.items()}
     merged = open_output(spark, output, "store")
-    merged.commit(writes | {"dropped_orders": Replace(dropped)}, key_notes(keys_after(changes)))
-    return merged.read(ORDERS.store_table)
+    publish_store(data, merged, tables, keys_after(changes), dropped_orders=Replace(dropped))
+    return merged.read(ORDERS.store_table).select(*tables[ORDERS].columns)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -112,14 +111,15 @@ def idempotent_reload(
     target = open_output(spark, output, "store")
 
     first, _ = upserts.unchecked_changes(store, raw, last_keys, compare=True)
-    target.commit(_merged_tables(store, first), key_notes(keys_after(first)))
+    publish_store(data, target, _merged_tables(store, first), keys_after(first))
 
     written = Tables.build(lambda entity: target.read(entity.store_table))
     second, _ = upserts.unchecked_changes(written, raw, keys_after(first), compare=True)
     writes = {}
     for entity, keyed in second.items():
         effective = keyed.rows.where(F.col("is_new") | upserts.differs_from_stored(entity))
-        writes[entity.store_table] = Upsert(effective.select(*entity.stored_columns), entity.key)
+        if not effective.isEmpty():
+            writes[entity.store_table] = upsert_write(target, entity, effective)
     target.commit(writes, key_notes(keys_after(second)))
 
     return union_all(
@@ -143,9 +143,8 @@ def load_with_quarantine(
     store = data.store
     load = prepare_row_load(store, data.raw, StoreState.found_in(data).last_keys)
     rejected = {f"quarantined_{entity.name}": Replace(load.rejected(entity)) for entity in ENTITIES}
-    open_output(spark, output, "store").commit(
-        _merged_tables(store, load.changes) | rejected, key_notes(keys_after(load.changes))
-    )
+    target, merged = open_output(spark, output, "store"), _merged_tables(store, load.changes)
+    publish_store(data, target, merged, keys_after(load.changes), **rejected)
     return load.outcomes()
 
 
@@ -154,10 +153,7 @@ def delete_cascade(spark: SparkSession, data_dir: str, *, output: str | None = N
     data = DataFolder(spark, data_dir)
     users, orders = deletes.cascade(data.users, data.orders, data.table(USERS.deletions_table))
     store = open_output(spark, output, "store")
-    store.commit(
-        {USERS.store_table: Replace(users), ORDERS.store_table: Replace(orders)},
-        key_notes(_last_keys(data, (USERS, ORDERS))),
-    )
+    publish_store(data, store, {USERS: users, ORDERS: orders}, _last_keys(data, (USERS, ORDERS)))
     return union_all(
         store.read(entity.store_table).select(
             F.lit(entity.name).alias("table_name"),
@@ -175,10 +171,8 @@ def delete_restrict(spark: SparkSession, data_dir: str, *, output: str | None =
     products, requests = data.products, data.table(PRODUCTS.deletions_table)
     outcomes = materialize(deletes.restrict(products, data.orders, requests))
     deleted = outcomes.where(F.col("outcome") == "deleted")
-    open_output(spark, output, "store").commit(
-        {PRODUCTS.store_table: Replace(products.join(deleted, "product_id", "left_anti"))},
-        key_notes(_last_keys(data, (PRODUCTS,))),
-    )
+    kept = {PRODUCTS: products.join(deleted, "product_id", "left_anti")}
+    publish_store(data, open_output(spark, output, "store"), kept, _last_keys(data, (PRODUCTS,)))
     return outcomes
 
 
@@ -231,12 +225,9 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upsert_parent(data: DataFolder, entity: Entity, output: str | None) -> DataFrame:
     stored = data.table(entity.store_table)
     keyed = upserts.key_rows(data.table(entity.raw_table), stored, entity, data.last_key(entity))
-    merged = open_output(data.spark, output, "store")
-    merged.commit(
-        {entity.store_table: Replace(upserts.merged_with_actions(stored, keyed, entity))},
-        key_notes({entity: keyed.last_key}),
-    )
-    return merged.read(entity.store_table)
+    merged = {entity: upserts.merged_with_actions(stored, keyed, entity)}
+    target = open_output(data.spark, output, "store")
+    return publish_store(data, target, merged, {entity: keyed.last_key}).read(entity.store_table)
 
 
 def _last_keys(data: DataFolder, entities: tuple[Entity, ...] = ENTITIES) -> upserts.LastKeys:
@@ -244,8 +235,5 @@ def _last_keys(data: DataFolder, entities: tuple[Entity, ...] = ENTITIES) -> ups
     return dict(zip(entities, keys, strict=True))
 
 
-def _merged_tables(store: Tables, changes: upserts.Changes) -> dict[str, Replace]:
-    return {
-        entity.store_table: Replace(changes[entity].applied_to(rows, entity.key))
-        for entity, rows in store.items()
-    }
+def _merged_tables(store: Tables, changes: upserts.Changes) -> dict[Entity, DataFrame]:
+    return {entity: changes[entity].applied_to(rows, entity.key) for entity, rows in store.items()}

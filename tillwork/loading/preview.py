@@ -1,10 +1,10 @@
 """What the store would hold if all raw rows were merged unchecked. No keys are handed out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.frames import union_all
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, without_keys
 from tillwork.operators.upsert import latest_per_key
 from tillwork.schemas import PARENTS, Entity, Tables
 from tillwork.sources.scratch import materialize
@@ -21,7 +21,8 @@ def merged_tables(store: Tables, raw: Tables) -> Tables:
         ).distinct()
         for parent in PARENTS
     }
-    loadable = raw._replace(orders=lookup(raw.orders, known, spread_by="row_seq", how="left_semi"))
+    resolvable = lookup(raw.orders, known, spread_by="row_seq", how="left_semi")
+    loadable = raw._replace(orders=materialize(resolvable))
     return Tables.build(lambda entity: _merge(store.of(entity), loadable.of(entity), entity))
 
 
@@ -45,12 +46,7 @@ def merged_emails(stored_users: DataFrame, raw_users: DataFrame) -> DataFrame:
 def _merge(stored: DataFrame, raw_rows: DataFrame, entity: Entity) -> DataFrame:
     columns = [entity.stored_name(name) for name in entity.raw_fields]
     rows = raw_rows.withColumnsRenamed(dict(entity.renamed))
-
-    def identity(position: Column) -> Column:
-        apart = F.when(F.col(entity.source_id).isNull(), position).alias("apart")
-        return F.struct(entity.source_id, apart).alias("identity")
-
-    sent = rows.select(identity(F.col("row_seq")), "row_seq", F.struct(*columns).alias("sent"))
-    kept = stored.select(identity(F.col(entity.key)), F.struct(*columns).alias("kept"))
-    both = latest_per_key(sent, "identity", ["row_seq"]).join(kept, "identity", "full")
-    return both.select(F.coalesce("sent", "kept").alias("row")).select("row.*")
+    unnamed = F.col(entity.source_id).isNull()
+    latest = latest_per_key(rows.where(~unnamed), entity.source_id, ["row_seq"])
+    kept = without_keys(stored, latest, entity.source_id)
+    return union_all(part.select(*columns) for part in (kept, latest, rows.where(unnamed)))

@@ -1,91 +1,31 @@
-"""The two places that batches are loaded into: Parquet tables and a relational database.
+"""The store as Parquet tables.
 
-Both hold the three store tables and a log of the batches they have seen, and both change all
-four in one atomic step.
+Changes are merged when they are written, so every report reads plain files. Orders are kept by
+month: a date range reads, and a load rewrites, only the months that it touches.
 """
 
-from collections.abc import Collection
-from contextlib import ExitStack
-from dataclasses import dataclass
-from datetime import date
-from typing import Protocol
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.loading.state import LOG_COLUMNS, LOG_TABLE, Load, StoreState
+from tillwork.loading.totals import TOTALS_COLUMNS, sold_after, totals_after_each_batch
 from tillwork.loading.upserts import Changes, LastKeys
-from tillwork.operators.frames import no_rows, union_all, with_columns_of
-from tillwork.schemas import ENTITIES, MONEY, ORDERS, Columns, Entity, Tables
-from tillwork.sources.commits import Replace, TableSet, Upsert
-from tillwork.sources.database import Database, merge_statement
+from tillwork.operators.frames import with_columns_of
+from tillwork.operators.upsert import overlay
+from tillwork.schemas import ENTITIES, ORDERS, Columns, Entity, Tables
+from tillwork.sources.commits import Files, Replace, TableSet, Write
+from tillwork.sources.files import Location
 from tillwork.sources.folder import DataFolder, last_key_note
+from tillwork.sources.partitions import BY_ORDER_MONTH
 
-LOG_TABLE = "load_log"
-LOG_COLUMNS: Columns = {"batch_id": "bigint", "fingerprint": "bigint", "status": "string"}
-
-# The Parquet store's log can also say what the store held after each batch.
-TOTALS_COLUMNS: Columns = {
-    "users": "bigint",
-    "products": "bigint",
-    "orders": "bigint",
-    "total_revenue": MONEY,
-}
-
-
-@dataclass(frozen=True)
-class StoreState:
-    """The rows of a store, the highest keys it has ever given out, and its log of batches."""
-
-    tables: Tables
-    last_keys: LastKeys
-    log: DataFrame
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> "StoreState":
-        tables = Tables.build(lambda entity: no_rows(spark, entity.stored_columns))
-        return cls(tables, dict.fromkeys(ENTITIES, 0), no_rows(spark, LOG_COLUMNS))
-
-    @classmethod
-    def found_in(cls, data: DataFolder) -> "StoreState":
-        """Start from the store tables of a data folder; those that it lacks are empty.
-
-        A key that only an order still holds counts as used, so that no new user or product
-        inherits the orders of a missing one.
-        """
-        blank = cls.empty(data.spark)
-        tables = Tables.build(
-            lambda e: data.table(e.store_table) if e.store_table in data else blank.tables.of(e)
-        )
-        held = union_all(tables).agg(*(F.max(e.key).alias(e.key) for e in ENTITIES)).first()
-        last_keys = {e: max(held[e.key] or 0, data.recorded_key(e) or 0) for e in ENTITIES}
-        return cls(tables, last_keys, blank.log)
-
-
-class Store(Protocol):
-    """A target of batch loads."""
-
-    def exists(self) -> bool:
-        """Tell whether all of the store's tables are there."""
-
-    def create(self, initial: StoreState) -> None:
-        """Create the missing tables from ``initial``. Existing tables keep their rows."""
-
-    def state(self) -> StoreState:
-        """Read the store as it is now."""
-
-    def commit(self, changes: Changes, log: DataFrame, *, reset: bool = False) -> None:
-        """Upsert rows and log entries together. With ``reset`` they replace all earlier ones."""
-
-
-def stored_rows(changes: Changes, entity: Entity) -> DataFrame:
-    """Give an entity's changed rows in the stored layout."""
-    return changes[entity].rows.select(*entity.stored_columns)
+# Units and orders per product, from which a load gets its totals without reading stored orders.
+SOLD_TABLE = "units_sold"
 
-
-def as_upsert(keyed_rows: DataFrame, key: str, columns: Collection[str]) -> Upsert:
-    """Split keyed rows into those that replace stored ones and those that are new."""
-    known, new = (keyed_rows.where(test).select(*columns) for test in ("NOT is_new", "is_new"))
-    return Upsert(known, key, new)
+# A load notes the highest batch in the log, and the version that it started from.
+_HIGHEST_BATCH = "highest_batch_id"
+_LOADED_ONTO = "loaded_onto_version"
 
 
 def key_notes(last_keys: LastKeys) -> dict[str, int]:
@@ -98,8 +38,56 @@ def keys_after(changes: Changes) -> LastKeys:
     return {entity: keyed.last_key for entity, keyed in changes.items()}
 
 
+def publish_store(
+    data: DataFolder,
+    output: TableSet,
+    rewritten: Mapping[Entity, DataFrame],
+    last_keys: LastKeys,
+    **others: Write,
+) -> TableSet:
+    """Commit some store tables anew, with any other writes, and hand the output back for reading.
+
+    For each store table that the output has no files of, the commit refers to the data folder's.
+    So the output is always a data folder for the reports. Orders that came by month stay so.
+    """
+    writes: dict[str, Write] = {e.store_table: Replace(rows) for e, rows in rewritten.items()}
+    if ORDERS in rewritten and data.keeps_orders_by_month:
+        dated = BY_ORDER_MONTH.placed(rewritten[ORDERS])
+        writes[ORDERS.store_table] = Replace(dated, BY_ORDER_MONTH.column)
+    keys = dict(last_keys)
+    for entity in [] if data.is_root_of(output) else ENTITIES:
+        name = entity.store_table
+        if name not in writes and name in data and (name not in output or output.files(name).base):
+            writes[name] = data.reference(name)
+            if (recorded := data.recorded_key(entity)) is not None:
+                keys.setdefault(entity, recorded)
+    output.commit(writes | others, key_notes(keys))
+    return output
+
+
+def upsert_write(
+    tables: TableSet, entity: Entity, keyed_rows: DataFrame, extra: Columns | None = None
+) -> Write:
+    """Merge keyed rows, which remember their stored values, into a store table.
+
+    Some jobs keep a column of their own beside the stored ones; ``extra`` adds such columns.
+    """
+    name = entity.store_table
+    known = tables.files(name).columns if name in tables else entity.stored_columns
+    columns = {**known, **(extra or {})}
+    columns.pop(BY_ORDER_MONTH.column, None)
+    typed = (F.col(column).cast(kind) for column, kind in columns.items())
+    rows = with_columns_of(keyed_rows, columns).select(*typed)
+    if entity is not ORDERS:
+        if name in tables and rows.isEmpty():
+            return tables.files(name)
+        return Replace(overlay(tables.read_or_empty(name, columns), rows, entity.key))
+    replaced = keyed_rows.where(~F.col("is_new")).select("before.order_date")
+    return BY_ORDER_MONTH.upsert(tables, name, rows, entity.key, replaced)
+
+
 class ParquetStore:
-    """The local store. A load writes only the rows it changes, however large the store is."""
+    """The local store. Its log also says what the store held after each batch."""
 
     def __init__(self, published: TableSet):
         self.published = published
@@ -109,89 +97,65 @@ class ParquetStore:
         return all(name in self.published for name in names)
 
     def create(self, initial: StoreState) -> None:
-        tables = {entity.store_table: rows for entity, rows in initial.tables.items()}
-        tables[LOG_TABLE] = self._with_totals(initial.log)
-        missing = {name: Replace(tables[name]) for name in tables if name not in self.published}
+        writes: dict[str, Write] = {e.store_table: Replace(t) for e, t in initial.tables.items()}
+        writes[ORDERS.store_table] = BY_ORDER_MONTH.whole(initial.tables.orders)
+        writes[LOG_TABLE] = Files({**LOG_COLUMNS, **TOTALS_COLUMNS})
+        missing = {name: write for name, write in writes.items() if name not in self.published}
         self.published.commit(missing, key_notes(initial.last_keys) | self.published.notes)
 
     def state(self) -> StoreState:
-        read, notes = self.published.read, self.published.notes
+        published, read = self.published, self.published.read
+        has_current_units = SOLD_TABLE in published and self._last_changed_by_a_load()
         return StoreState(
             Tables.build(lambda entity: read(entity.store_table).select(*entity.stored_columns)),
-            {entity: notes[last_key_note(entity)] for entity in ENTITIES},
+            {entity: published.notes[last_key_note(entity)] for entity in ENTITIES},
             read(LOG_TABLE).select(*LOG_COLUMNS),
+            published.version,
+            read(SOLD_TABLE) if has_current_units else None,
         )
 
-    def commit(self, changes: Changes, log: DataFrame, *, reset: bool = False) -> None:
-        if reset:
-            writes = {e.store_table: Replace(stored_rows(changes, e)) for e in changes}
-            writes[LOG_TABLE] = Replace(self._with_totals(log))
-        else:
-            writes = {e.store_table: self._upsert(e, keyed.rows) for e, keyed in changes.items()}
-            writes[LOG_TABLE] = Upsert(self._with_totals(log), "batch_id")
-        self.published.commit(writes, key_notes(keys_after(changes)))
+    def state_before(self, batch_id: int) -> StoreState | None:
+        """Go back load by load, unless that would undo another job or needs files that are gone."""
+        store = self
+        while store.published.notes.get(_HIGHEST_BATCH, batch_id - 1) >= batch_id:
+            if not store._last_changed_by_a_load():
+                return None
+            store = ParquetStore(self._as_of(store.published.notes[_LOADED_ONTO]))
+        if not store.published.version:
+            return StoreState.empty(self.published.spark)
+        return store.state() if store._has_all_files() else None
+
+    def commit(self, load: Load) -> None:
+        base = self._as_of(load.before.version)
+        history = base.read_or_empty(LOG_TABLE, {**LOG_COLUMNS, **TOTALS_COLUMNS})
+        batch_ids = [verdict.batch_id for verdict in load.verdicts]
+        earlier = history.where(~F.col("batch_id").isin(batch_ids))
+        writes: dict[str, Write] = {
+            LOG_TABLE: Replace(earlier.unionByName(totals_after_each_batch(load)).coalesce(1)),
+            SOLD_TABLE: Replace(sold_after(load)),
+        }
+        for entity in ENTITIES:
+            name = entity.store_table
+            if entity in load.changes:
+                writes[name] = upsert_write(base, entity, load.changes[entity].effective_rows())
+            else:
+                writes[name] = base.files(name) if name in base else Files(entity.stored_columns)
+        highest = max(batch_ids[-1], base.notes.get(_HIGHEST_BATCH, batch_ids[-1]))
+        progress = {_HIGHEST_BATCH: highest, _LOADED_ONTO: base.version}
+        self.published.commit(writes, key_notes(keys_after(load.changes)) | progress)
 
     def history(self) -> DataFrame:
-        """Give each batch's status, and the totals after it if its load worked them out."""
+        """Give each batch's status, and the store's totals after it."""
         return self.published.read(LOG_TABLE).drop("fingerprint")
 
-    def _upsert(self, entity: Entity, keyed_rows: DataFrame) -> Upsert:
-        """Other jobs keep a column of their own beside the stored ones, which is filled up too."""
-        columns = self.published.columns(entity.store_table)
-        return as_upsert(with_columns_of(keyed_rows, columns), entity.key, columns)
-
-    def _with_totals(self, log: DataFrame) -> DataFrame:
-        return with_columns_of(log, TOTALS_COLUMNS)
-
-
-class DatabaseStore:
-    """The store in a relational database, as the tables ``products``, ``users`` and ``orders``.
-
-    Spark has checked the rules and resolved the keys beforehand. Executors stage the changed
-    rows, and one transaction merges them by surrogate key, whatever the database's collation.
-    """
-
-    def __init__(self, database: Database):
-        self._database = database
-
-    def exists(self) -> bool:
-        return all(map(self._database.has_table, [LOG_TABLE, *(e.name for e in ENTITIES)]))
-
-    def create(self, initial: StoreState) -> None:
-        tables = [(entity.name, rows, entity.key) for entity, rows in initial.tables.items()]
-        for name, rows, key in [*tables, (LOG_TABLE, initial.log, "batch_id")]:
-            if not self._database.has_table(name):
-                self._database.create_table(name, rows, key)
-
-    def tables(self) -> Tables:
-        read = self._database.read_table
-        return Tables.build(lambda entity: read(entity.name, entity.stored_columns, entity.key))
+    def _as_of(self, version: int) -> TableSet:
+        return TableSet(self.published.spark, self.published.root, version)
 
-    def orders_between(self, start: date, end: date) -> DataFrame:
-        """Read the orders of a period, both ends included, letting the database pick them."""
-        sql = f"SELECT * FROM {ORDERS.name} WHERE order_date BETWEEN {{start}} AND {{end}}"
-        period = {"start": start, "end": end}
-        return self._database.query(sql, period, ORDERS.stored_columns, ORDERS.key)
+    def _last_changed_by_a_load(self) -> bool:
+        files = self.published.files
+        return all(files(e.store_table).version <= files(LOG_TABLE).version for e in ENTITIES)
 
-    def state(self) -> StoreState:
-        last_keys = {
-            entity: max(
-                self._database.number(f"SELECT MAX({entity.key}) FROM {table}")
-                for table in {entity.name, ORDERS.name}
-            )
-            for entity in ENTITIES
-        }
-        log = self._database.read_table(LOG_TABLE, LOG_COLUMNS)
-        return StoreState(self.tables(), last_keys, log)
-
-    def commit(self, changes: Changes, log: DataFrame, *, reset: bool = False) -> None:
-        tables = [(e.name, stored_rows(changes, e), e.key) for e in ENTITIES if e in changes]
-        tables.append((LOG_TABLE, log, "batch_id"))
-        statements = [f"DELETE FROM {name}" for name, _, _ in reversed(tables)] if reset else []
-        with ExitStack() as stages:
-            for name, rows, key in tables:
-                stage = stages.enter_context(self._database.staged(rows))
-                statements.append(merge_statement(name, stage, dict(rows.dtypes), key))
-            with self._database.transaction() as execute:
-                for statement in statements:
-                    execute(statement)
+    def _has_all_files(self) -> bool:
+        names = [*(entity.store_table for entity in ENTITIES), LOG_TABLE, SOLD_TABLE]
+        folders = (self.published.folders(name) for name in names if name in self.published)
+        return all(Location(self.published.spark, one).exists() for some in folders for one in some)

@@ -4,15 +4,32 @@ A new price restates all past orders of its product. So revenue is followed per
 units times its price, and each batch contributes the changes that it makes to these.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import or_zero
-from tillwork.loading.batches import Load
-from tillwork.loading.stores import LOG_COLUMNS, TOTALS_COLUMNS
+from tillwork.loading.state import LOG_COLUMNS, Load
 from tillwork.loading.upserts import conform, with_parent_keys
 from tillwork.operators.frames import union_all
-from tillwork.schemas import ENTITIES, MONEY, ORDERS, PRODUCTS
+from tillwork.schemas import ENTITIES, MONEY, ORDERS, PARENTS, PRODUCTS, Columns
+
+TOTALS_COLUMNS: Columns = {
+    "users": "bigint",
+    "products": "bigint",
+    "orders": "bigint",
+    "total_revenue": MONEY,
+}
+
+
+def sold_after(load: Load) -> DataFrame:
+    """Give each product's ``units`` and ``orders`` once the load is in."""
+    counts = [_sold_before(load)]
+    if load.changes:
+        keyed = load.changes[ORDERS].rows
+        replaced = keyed.where(~F.col("is_new")).select("before.*")
+        counts += [_counted(keyed, 1), _counted(replaced, -1)]
+    sums = (F.sum(name).alias(name) for name in ("units", "orders"))
+    return union_all(counts).groupBy("product_id").agg(*sums)
 
 
 def totals_after_each_batch(load: Load) -> DataFrame:
@@ -20,12 +37,13 @@ def totals_after_each_batch(load: Load) -> DataFrame:
 
     In the steps that are added up, a null ``batch_id`` stands for the store before the load.
     """
-    steps = [load.log, _revenue_steps(load)]
-    for entity, rows in load.before.tables.items():
-        steps.append(rows.select(F.lit(1).alias(entity.name)))
-    for entity, keyed in load.changes.items():
-        added = keyed.rows.where("is_new")
-        steps.append(added.select("first_arrival.batch_id", F.lit(1).alias(entity.name)))
+    steps = [load.log, _product_steps(load)]
+    for parent in PARENTS:
+        one = F.lit(1).alias(parent.name)
+        steps.append(load.before.tables.of(parent).select(one))
+        if load.changes:
+            added = load.changes[parent].rows.where("is_new")
+            steps.append(added.select("first_arrival.batch_id", one))
 
     measures = ["revenue", "priced_orders", *(entity.name for entity in ENTITIES)]
     per_batch = (
@@ -43,12 +61,27 @@ def totals_after_each_batch(load: Load) -> DataFrame:
     )
 
 
-def _revenue_steps(load: Load) -> DataFrame:
-    """Per product and batch, the change in its revenue and in its number of priced orders."""
-    store = load.before.tables
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(_count(sign).alias("count")).select("count.*")
+
+
+def _count(sign: int) -> Column:
+    units = F.col("quantity").cast("bigint") * sign
+    return F.struct("product_id", units.alias("units"), F.lit(sign).alias("orders"))
+
+
+def _sold_before(load: Load) -> DataFrame:
+    """Take the store's own counts if it keeps them; only otherwise read all of its orders."""
+    before = load.before
+    return _counted(before.tables.orders, 1) if before.sold is None else before.sold
+
+
+def _product_steps(load: Load) -> DataFrame:
+    """Per product and batch, the change in its revenue, its orders and those that have a price."""
+    stored = load.before.tables.products
     events = [
-        store.products.select("product_id", F.lit(None).cast("bigint").alias("batch_id"), "price"),
-        store.orders.select("product_id", "quantity", F.lit(1).alias("sign")),
+        stored.select("product_id", F.lit(None).cast("bigint").alias("batch_id"), "price"),
+        _sold_before(load),
     ]
     if load.changes:
         products = {PRODUCTS: load.changes[PRODUCTS].rows}
@@ -59,11 +92,7 @@ def _revenue_steps(load: Load) -> DataFrame:
     net = (
         union_all(events)
         .groupBy("product_id", "batch_id")
-        .agg(
-            F.max("price").alias("price"),
-            F.sum(F.col("quantity").cast("bigint") * F.col("sign")).alias("units"),
-            F.sum("sign").alias("orders"),
-        )
+        .agg(F.max("price").alias("price"), *(F.sum(n).alias(n) for n in ("units", "orders")))
     )
     timeline = Window.partitionBy("product_id").orderBy("batch_id")
     price = F.last("price", ignorenulls=True).over(timeline)
@@ -72,7 +101,7 @@ def _revenue_steps(load: Load) -> DataFrame:
         "priced_orders": or_zero(F.when(price.isNotNull(), F.sum("orders").over(timeline))),
     }
     changes = ((F.col(name) - or_zero(F.lag(name).over(timeline))).alias(name) for name in levels)
-    return net.withColumns(levels).select("batch_id", *changes)
+    return net.withColumns(levels).select("batch_id", "orders", *changes)
 
 
 def _order_moves(versions: DataFrame, keyed_orders: DataFrame) -> DataFrame:
@@ -86,7 +115,6 @@ def _order_moves(versions: DataFrame, keyed_orders: DataFrame) -> DataFrame:
         ]
     )
     timeline = Window.partitionBy("source_order_id").orderBy("batch_id")
-    added = F.struct(*columns, F.lit(1).alias("sign"))
-    taken_back = F.lag(F.struct(*columns, F.lit(-1).alias("sign"))).over(timeline)
+    added, taken_back = _count(1), F.lag(_count(-1)).over(timeline)
     moves = history.select("batch_id", F.array_compact(F.array(added, taken_back)).alias("moves"))
     return moves.where(F.col("batch_id").isNotNull()).select("batch_id", F.inline("moves"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillwork.functions.faults import any_of
 from tillwork.functions.money import to_price
 from tillwork.operators.frames import in_parallel
-from tillwork.operators.lookup import lookup, prefilter
+from tillwork.operators.lookup import fits_broadcast, lookup, prefilter
 from tillwork.operators.upsert import Keyed, assign_keys
 from tillwork.schemas import ORDERS, PARENTS, PRODUCTS, Entity, Tables
+from tillwork.sources.scratch import materialize
 
 Changes = Mapping[Entity, Keyed]
 LastKeys = Mapping[Entity, int]
@@ -29,6 +30,11 @@ def sent_columns(entity: Entity) -> list[str]:
     return [entity.stored_name(name) for name in entity.raw_fields if name != entity.source_id]
 
 
+def stored_values(entity: Entity) -> list[str]:
+    """List the stored columns that an upsert may change: all but the two ids."""
+    return [name for name in entity.stored_columns if name not in (entity.key, entity.source_id)]
+
+
 def differs_from_stored(entity: Entity) -> Column:
     """True for a keyed row that is not equal to its remembered stored version."""
     return any_of(~F.col(name).eqNullSafe(F.col("before")[name]) for name in sent_columns(entity))
@@ -90,6 +96,9 @@ def unchecked_changes(
     changes = dict(zip(PARENTS, keyed_parents, strict=True))
     known = {parent: known_rows(store.of(parent), changes[parent], parent) for parent in PARENTS}
     orders = with_parent_keys(raw.orders, known)
+    if not all(map(fits_broadcast, known.values())):
+        # Both the kept and the dropped rows come from these joins, which would be shuffled twice.
+        orders = materialize(orders)
     dropped = lacks_parent() | F.col(ORDERS.source_id).isNull()
     changes[ORDERS] = keyed(ORDERS, orders.where(~dropped))
     return changes, orders.where(dropped).select(*raw.orders.columns)

@@ -1,12 +1,12 @@
 """The pieces of an upsert: pick each id's last row, give it a key, lay it over the stored rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.lookup import fits_broadcast, measured
+from tillwork.operators.lookup import fits_broadcast, prefilter, without_keys
 from tillwork.operators.ordering import number_rows
 from tillwork.sources.scratch import materialize
 
@@ -40,10 +40,24 @@ class Keyed:
 
     def applied_to(self, stored: DataFrame, key: str) -> DataFrame:
         """Give the merged table. Only the keys of replaced rows are joined with the stored ones."""
-        replaced = measured(self.rows.where(~F.col("is_new")).select(key))
-        kept = stored.join(replaced, key, "left_anti").select(*stored.columns)
+        kept = without_keys(stored, self.rows.where(~F.col("is_new")), key)
         return kept.unionByName(self.rows.select(*stored.columns))
 
+    def effective_rows(self) -> DataFrame:
+        """Leave out the rows that agree with all that is remembered of their stored version."""
+        return self.rows.where(F.col("is_new") | (F.struct(*self._remembered) != F.col("before")))
+
+    def against(self, stored: DataFrame, key: str) -> "Keyed":
+        """Keep the keys, but take ``is_new`` and ``before`` from another state of the table."""
+        before = F.struct(*self._remembered).alias("before")
+        known = prefilter(stored, self.rows, key).select(key, before)
+        rows = self.rows.drop("before").join(known, key, "left")
+        return replace(self, rows=materialize(rows.withColumn("is_new", F.col("before").isNull())))
+
+    @property
+    def _remembered(self) -> list[str]:
+        return self.rows.schema["before"].dataType.names
+
 
 def assign_keys(
     incoming: DataFrame,
@@ -74,5 +88,4 @@ def assign_keys(
 
 def overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Let ``changes`` replace whole stored rows, nulls included, and add the rest."""
-    kept = stored.join(changes.select(key), key, "left_anti")
-    return kept.select(*stored.columns).unionByName(changes.select(*stored.columns))
+    return without_keys(stored, changes, key).unionByName(changes.select(*stored.columns))

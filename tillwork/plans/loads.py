@@ -2,32 +2,26 @@
 
 ``output`` is the root of the Parquet store. If it holds no store yet, one is created from the
 data folder's ``store_*`` tables. It remembers the batches it has seen, so a stopped run is simply
-started again, and a later run loads only what is new.
+started again, and a later run checks and loads only what is new.
 """
 
-from datetime import date
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.money import or_zero
 from tillwork.loading import admission
-from tillwork.loading.admission import Verdict
-from tillwork.loading.batches import load_screened, prepare_load
-from tillwork.loading.stores import DatabaseStore, ParquetStore, Store, StoreState
-from tillwork.loading.totals import totals_after_each_batch
-from tillwork.operators.frames import in_parallel, no_rows, union_all
+from tillwork.loading.batches import load_screened
+from tillwork.loading.database_store import DatabaseStore
+from tillwork.loading.deliveries import screen_deliveries
+from tillwork.loading.state import create_if_missing
+from tillwork.loading.stores import ParquetStore
+from tillwork.operators.frames import no_rows, union_all
 from tillwork.operators.lookup import lookup
-from tillwork.operators.upsert import overlay
-from tillwork.quality import checks
-from tillwork.reports.customers import buyer_totals
 from tillwork.reports.named import run_reports
-from tillwork.schemas import Tables
-from tillwork.sources.commits import TableSet, open_output, publish
-from tillwork.sources.database import URL_SETTING, Database
+from tillwork.sources.commits import open_output, publish
+from tillwork.sources.database import CONNECTIONS, URL_SETTING, Database
 from tillwork.sources.folder import DataFolder
-from tillwork.sources.scratch import materialize
 
 _REBUILT_COLUMNS = {
     "table_name": "string",
@@ -45,6 +39,8 @@ def incremental_run(
     reset: bool = False,
     local_only: bool = False,
     database_url: str | None = None,
+    database_properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Check and load all raw batches, then publish the four reports of the final store.
 
@@ -54,16 +50,13 @@ def incremental_run(
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "store")
     raw, store = data.raw, ParquetStore(tables)
-    screened = _check_batches(raw, tables)
-    _create_if_missing(store, data, empty=reset)
-
-    load = prepare_load(store, raw, screened, reset=reset)
-    if load.verdicts:
-        store.commit(load.changes, totals_after_each_batch(load), reset=load.resets)
+    screened = screen_deliveries(raw, tables)
+    create_if_missing(store, data, empty=reset)
+    load = load_screened(store, raw, screened, reset=reset)
 
     if not local_only:
         if url := database_url or spark.conf.get(URL_SETTING, None):
-            database = DatabaseStore(Database(spark, url))
+            database = DatabaseStore(Database(spark, url, database_properties, connections))
             if not database.exists():
                 database.create(load.before)
             load_screened(database, raw, screened, reset=reset)
@@ -75,8 +68,8 @@ def local_load(spark: SparkSession, data_dir: str, *, output: str | None = None)
     """Check and load all raw batches into the Parquet store only, and read its orders back."""
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "store")
     raw, store = data.raw, ParquetStore(tables)
-    screened = _check_batches(raw, tables)
-    _create_if_missing(store, data)
+    screened = screen_deliveries(raw, tables)
+    create_if_missing(store, data)
     load_screened(store, raw, screened)
 
     products, users, orders = store.state().tables
@@ -94,7 +87,7 @@ def reset_reload(spark: SparkSession, data_dir: str, *, output: str | None = Non
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "store")
     raw = data.raw
-    screened = _check_batches(raw, tables)
+    screened = screen_deliveries(raw, tables)
     if not admission.any_passed_gate(screened):
         return no_rows(spark, _REBUILT_COLUMNS)
     load = load_screened(ParquetStore(tables), raw, screened, reset=True)
@@ -104,72 +97,3 @@ def reset_reload(spark: SparkSession, data_dir: str, *, output: str | None = Non
         )
         for entity, keyed in load.changes.items()
     )
-
-
-def database_upsert(
-    spark: SparkSession, data_dir: str, *, database_url: str | None = None
-) -> DataFrame:
-    """Load the checked batches into a relational database, and read each user's totals back.
-
-    Missing tables are first filled from the data folder's store. Without an address a local
-    session uses a throwaway embedded database, and a cluster raises ``ValueError``.
-    """
-    data, store = DataFolder(spark, data_dir), DatabaseStore(Database.connect(spark, database_url))
-    raw = data.raw
-    screened = admission.screen(raw, checks.report(raw))
-    _create_if_missing(store, data)
-    load_screened(store, raw, screened)
-
-    products, users, orders = store.tables()
-    prices = {"product_id": materialize(products.select("product_id", "price"))}
-    lines = lookup(orders, prices, spread_by="order_id", how="left")
-    buyers = buyer_totals(lines.withColumn("amount", F.col("quantity") * F.col("price")))
-    return users.join(buyers, "user_id", "left").select(
-        *users.drop("user_id").columns,
-        or_zero("orders").alias("orders"),
-        or_zero("ltv").alias("revenue"),
-    )
-
-
-def database_read(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    database_url: str | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> DataFrame:
-    """Read all orders, or those of a period, with their users and products from a database.
-
-    Missing tables are first filled from the data folder's store. Without an address a local
-    session uses a throwaway embedded database, and a cluster raises ``ValueError``.
-    """
-    store = DatabaseStore(Database.connect(spark, database_url))
-    _create_if_missing(store, DataFolder(spark, data_dir))
-
-    products, users, orders = store.tables()
-    if start and end:
-        orders = store.orders_between(start, end)
-    # Extracts have a known size, so the joins can be planned for it.
-    people, catalogue = in_parallel(
-        partial(materialize, users.select("user_id", "name", "registration_date")),
-        partial(materialize, products.select("product_id", "category", "price")),
-    )
-    details = {"user_id": people, "product_id": catalogue}
-    return lookup(orders, details, spread_by="order_id", how="left").drop(
-        "user_id", "product_id", "source_user_id", "source_product_id"
-    )
-
-
-def _check_batches(raw: Tables, tables: TableSet) -> list[Verdict]:
-    """Add the batches to the published quality report, and judge them by what it says."""
-    report = checks.report(raw)
-    if "quality_report" in tables:
-        report = overlay(tables.read("quality_report"), materialize(report), "batch_id")
-    publish(tables, quality_report=report)
-    return admission.screen(raw, tables.read("quality_report"))
-
-
-def _create_if_missing(store: Store, data: DataFolder, *, empty: bool = False) -> None:
-    if not store.exists():
-        store.create(StoreState.empty(data.spark) if empty else StoreState.found_in(data))

@@ -3,22 +3,18 @@
 The store is that of the data folder, or with ``database_url`` that in a relational database.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.functions.dates import month_label
-from tillwork.loading.stores import DatabaseStore
-from tillwork.operators.frames import in_parallel, union_all
-from tillwork.reports import dashboard
+from tillwork.loading.database_store import DatabaseStore
+from tillwork.plans.figures import panel_figures, report_figures
+from tillwork.reports import dashboard, extracts
 from tillwork.reports.lines import SalesFilter
 from tillwork.reports.named import REPORT_NAMES, run_reports
-from tillwork.schemas import MONEY, Tables
 from tillwork.sources.commits import open_output, publish
-from tillwork.sources.database import Database
+from tillwork.sources.database import CONNECTIONS, Database
 from tillwork.sources.folder import DataFolder
 from tillwork.sources.scratch import materialize
 
@@ -30,24 +26,24 @@ def report_suite(
     reports: Sequence[str] = REPORT_NAMES,
     output: str | None = None,
     database_url: str | None = None,
+    database_properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Publish the sales, ltv, category and cohort reports, or the named ones among them.
 
     Each report is a table with its own columns. The result lists one figure per row.
     """
-    store = _read_store(spark, data_dir, database_url)
+    if database_url is None:
+        store = DataFolder(spark, data_dir).store
+    else:
+        database = Database(spark, database_url, database_properties, connections)
+        store = extracts.extracted(DatabaseStore(database).tables())
     written = publish(open_output(spark, output, "reports"), **run_reports(store, reports))
     tables = {name: written.read(name) for name in reports}
     if "ltv" in tables:
         source_ids = store.users.select("user_id", "source_user_id")
         tables["ltv"] = tables["ltv"].join(source_ids, "user_id").drop("user_id", "name", "email")
-    labels = {
-        "sales": (F.lit("all"), []),
-        "ltv": (F.col("source_user_id"), ["source_user_id"]),
-        "category": (F.col("category"), ["category"]),
-        "cohort": (_cell_label(), ["cohort", "month_number"]),
-    }
-    return union_all(_figures(rows, "report", name, *labels[name]) for name, rows in tables.items())
+    return report_figures(tables)
 
 
 def dashboard_refresh(
@@ -59,46 +55,23 @@ def dashboard_refresh(
     categories: Sequence[str] | None = None,
     output: str | None = None,
     database_url: str | None = None,
+    database_properties: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Publish the dashboard's panels and filter choices. The result lists one figure per row.
 
     Without dates this is the view that the dashboard opens with; one date alone means all dates.
     """
     view = SalesFilter(start, end, categories)
-    store = _read_store(spark, data_dir, database_url)
-    if start is None and end is None:
-        view = dashboard.default_view(store.orders, categories)
-    written = publish(open_output(spark, output, "dashboard"), **dashboard.panels(store, view))
-    labels = {
-        "kpi": (F.lit("all"), []),
-        "trend": (month_label("month"), ["month"]),
-        "category": (F.col("category"), ["category"]),
-        "top_customers": (F.concat_ws(":", "rank", "customer"), ["rank", "customer"]),
-        "cohort": (_cell_label(), ["cohort", "month_number"]),
-    }
-    return union_all(_figures(written.read(name), "panel", name, *labels[name]) for name in labels)
-
-
-def _read_store(spark: SparkSession, data_dir: str, database_url: str | None) -> Tables:
     if database_url is None:
-        return DataFolder(spark, data_dir).store
-    # Each table is extracted once, instead of being queried again for every report.
-    tables = DatabaseStore(Database(spark, database_url)).tables()
-    return Tables(*in_parallel(*(partial(materialize, rows) for rows in tables)))
-
-
-def _cell_label() -> Column:
-    return F.concat_ws("/", month_label("cohort"), "month_number")
-
-
-def _figures(
-    table: DataFrame, heading: str, name: str, label: Column, label_columns: Sequence[str]
-) -> DataFrame:
-    """Turn each column that is not part of the label into ``metric`` and ``value`` rows."""
-    metrics = [column for column in table.columns if column not in label_columns]
-    wide = table.select(
-        F.lit(name).alias(heading),
-        label.alias("label"),
-        *(F.col(metric).cast(MONEY).alias(metric) for metric in metrics),
-    )
-    return wide.unpivot([heading, "label"], metrics, "metric", "value")
+        store = DataFolder(spark, data_dir).store
+        bounds = materialize(dashboard.date_bounds(store.orders))
+        panels = dashboard.panels(store, dashboard.with_default_dates(view, bounds), bounds)
+    else:
+        database = Database(spark, database_url, database_properties, connections)
+        bounds = extracts.date_bounds(database)
+        view = dashboard.with_default_dates(view, bounds)
+        cohort = dashboard.heatmap(extracts.active_months(database), extracts.signups(database))
+        panels = dashboard.database_panels(database, view, bounds) | {"cohort": cohort}
+    written = publish(open_output(spark, output, "dashboard"), **panels)
+    return panel_figures({name: written.read(name) for name in panels})

@@ -46,7 +46,12 @@ def with_rates(cells: DataFrame) -> DataFrame:
 
 def retention(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Give the share of each signup cohort that ordered in each month; empty cells are absent."""
-    cells = active_users_per_cell(active_months(orders), users)
+    return retention_of(active_months(orders), users)
+
+
+def retention_of(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """Give the retention table from one row per user and active month."""
+    cells = active_users_per_cell(activity, users)
     return with_rates(cells.join(cohort_sizes(users), "cohort"))
 
 

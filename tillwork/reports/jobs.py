@@ -14,6 +14,7 @@ from tillwork.reports import (
     estimates,
     marts,
     named,
+    price_history,
     restatements,
     sales,
 )
@@ -174,7 +175,8 @@ def filtered_category_revenue(
 ) -> DataFrame:
     """Give revenue per category for a date range and a set of categories."""
     data, view = DataFolder(spark, data_dir), SalesFilter(start, end, categories)
-    revenue = sales.by_category(view.orders(data.orders), view.products(data.products))
+    orders = view.orders(data.orders_of_months(start, end))
+    revenue = sales.by_category(orders, view.products(data.products))
     return revenue.select("category", "revenue")
 
 
@@ -199,6 +201,16 @@ def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.price_restatement(data.orders, data.products, incoming)
 
 
+def revenue_at_order_time(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Publish ``priced_orders``: each order at the price of its batch, and at today's."""
+    data = DataFolder(spark, data_dir)
+    raw = (data.table(entity.raw_table) for entity in (ORDERS, PRODUCTS))
+    priced = price_history.priced_then_and_now(data.orders, data.products, *raw)
+    return publish(open_output(spark, output, "prices"), priced_orders=priced).read("priced_orders")
+
+
 def cohort_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how corrected signup dates would move users between cohorts."""
     data = DataFolder(spark, data_dir)
@@ -221,14 +233,16 @@ def monthly_sales_refresh(
 ) -> DataFrame:
     """Apply the raw orders to the ``monthly_sales`` table, and show each cell before and after.
 
-    The table is built from the stored orders if ``output`` does not hold it yet.
+    The table is built from the stored orders if ``output`` does not hold it yet. Afterwards it
+    equals a full rebuild, even if prices, categories or the stored orders have changed since.
     """
     data = DataFolder(spark, data_dir)
     tables = open_output(spark, output, "sales")
-    table, products = marts.MonthlySales(tables), data.products
-    table.create(data.orders, products)
-    before = table.read()
-    tables.commit(table.changes(data.table(ORDERS.raw_table), products))
+    table = marts.MonthlySales(tables, "monthly_sales")
+    found = table.read() if "monthly_sales" in tables else None
+    table.follow_stored_orders(data)
+    before = table.read() if found is None else found
+    tables.commit(*table.changes(data.table(ORDERS.raw_table), data))
     both = before.alias("before").join(table.read().alias("after"), ["month", "category"], "full")
     figures = (
         or_zero(F.col(f"{side}.{measure}")).alias(f"{measure}_{side}")
@@ -248,7 +262,7 @@ def approx_active_customers(
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the retention table, with one shuffle of the orders fewer than the exact one."""
+    """Estimate the retention table, shuffling about one row per buyer."""
     data = DataFolder(spark, data_dir)
     return estimates.retention(data.orders, data.users)
 
@@ -262,7 +276,8 @@ def approx_ltv_percentiles(
 
 
 def _lines(data: DataFolder, view: SalesFilter | None = None) -> DataFrame:
-    return (view or SalesFilter()).lines(data.orders, data.products)
+    view = view or SalesFilter()
+    return view.lines(data.orders_of_months(view.start, view.end), data.products)
 
 
 def _buyers(data: DataFolder, view: SalesFilter | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import moment
@@ -37,10 +37,13 @@ class SalesFilter:
         if self.categories is not None and not self.categories:
             raise ValueError("Choose at least one category, or None for all of them.")
 
-    def orders(self, orders: DataFrame) -> DataFrame:
+    def covers_order(self) -> Column:
         if self.start is None or self.end is None:
-            return orders
-        return orders.where(F.col("order_date").between(moment(self.start), moment(self.end)))
+            return F.lit(True)
+        return F.col("order_date").between(moment(self.start), moment(self.end))
+
+    def orders(self, orders: DataFrame) -> DataFrame:
+        return orders.where(self.covers_order())
 
     def products(self, products: DataFrame) -> DataFrame:
         if self.categories is None:

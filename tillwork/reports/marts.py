@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of, months_since
 from tillwork.functions.faults import row_fault
-from tillwork.functions.money import total
-from tillwork.loading.stores import as_upsert
+from tillwork.operators.frames import union_all
 from tillwork.operators.lookup import lookup, prefilter
 from tillwork.operators.upsert import latest_per_key
-from tillwork.schemas import MONEY, ORDERS, PRICE, Tables
-from tillwork.sources.commits import Replace, ReplacePartitions, TableSet, Write
+from tillwork.reports import sales
+from tillwork.schemas import MONEY, ORDERS, PRODUCTS, Tables
+from tillwork.sources.commits import TableSet, Write
+from tillwork.sources.folder import DataFolder
+from tillwork.sources.partitions import BUCKETS, Partitioning, by_hash
 from tillwork.sources.scratch import materialize
 
-SALES_TABLE = "monthly_sales"
-COUNTED_TABLE = "counted_orders"
-
 _SALES_COLUMNS = {
     "month": "date",
     "category": "string",
@@ -23,16 +22,15 @@ _SALES_COLUMNS = {
     "units_sold": "bigint",
     "revenue": MONEY,
 }
+_UNITS_COLUMNS = {"month": "date", "product_id": "bigint", "orders": "bigint", "units": "bigint"}
 _COUNTED_COLUMNS = {
     "source_order_id": "string",
     "row_seq": "bigint",
     "month": "date",
-    "category": "string",
+    "product_id": "bigint",
     "quantity": "int",
-    "price": PRICE,
 }
-_CELL = ["month", "category"]
-_COUNTED = [*_CELL, "quantity", "price"]
+_BY_MONTH = Partitioning("month", "month", F.col)
 
 
 def order_facts(store: Tables) -> DataFrame:
@@ -61,79 +59,101 @@ def order_facts(store: Tables) -> DataFrame:
 class MonthlySales:
     """Sales per month and category, kept up to date by differences instead of being rebuilt.
 
-    Beside the sales table, ``counted_orders`` remembers what each order added to it. A correction
-    takes exactly that back, and a row that is not newer than the counted one does nothing.
+    Two tables lie beside the sales table ``name``. ``<name>_orders`` remembers what each order
+    added, so a correction takes exactly that back, and a row that is not newer does nothing.
+    ``<name>_units`` has the units per month and product. Neither holds a price or category, so
+    when those change, the sales are restated from the units without reading any order.
     """
 
-    def __init__(self, tables: TableSet):
+    def __init__(self, tables: TableSet, name: str, buckets: int = BUCKETS):
         self._tables = tables
+        self._sales, self._units, self._counted = name, f"{name}_units", f"{name}_orders"
+        self._by_id = by_hash("source_order_id", buckets)
 
     def read(self) -> DataFrame:
-        return self._tables.read_or_empty(SALES_TABLE, _SALES_COLUMNS)
+        return self._tables.read_or_empty(self._sales, _SALES_COLUMNS)
 
-    def create(self, stored_orders: DataFrame, products: DataFrame) -> None:
-        """Build the table from stored orders, unless it exists."""
-        if SALES_TABLE in self._tables:
-            return
-        unsequenced = stored_orders.withColumn("row_seq", F.lit(None).cast("bigint"))
-        counted = _priced(unsequenced, products, on="product_id", spread_by="order_id")
-        self._tables.commit({COUNTED_TABLE: Replace(counted)})
-        cells = materialize(_cells(self._tables.read(COUNTED_TABLE).withColumn("sign", F.lit(1))))
-        self._tables.commit({SALES_TABLE: _month_write(cells, _months(cells))})
+    def has_other_prices(self, data: DataFolder) -> bool:
+        """Tell whether the products have changed since the table was last written."""
+        is_current = self._priced_by(data).items() <= self._tables.notes.items()
+        return self._sales in self._tables and not is_current
 
-    def changes(self, raw_orders: DataFrame, products: DataFrame) -> dict[str, Write]:
-        """Work out the writes that apply new, late and corrected orders.
+    def follow_stored_orders(self, data: DataFolder) -> None:
+        """Start again from the stored orders, unless the tables were built from these very ones."""
+        built_from = {f"{self._sales}_stored_orders": data.revision(ORDERS.store_table)}
+        if built_from.items() <= self._tables.notes.items():
+            return
+        extras = {"row_seq": F.lit(None).cast("bigint"), "month": month_of("order_date")}
+        units = materialize(sales.product_months(data.orders))
+        writes = {
+            self._counted: self._by_id.whole(data.orders.withColumns(extras)[[*_COUNTED_COLUMNS]]),
+            self._units: _BY_MONTH.whole(units),
+            self._sales: self._restated(sales.category_months(units, data.products), self.read()),
+        }
+        self._tables.commit(writes, built_from | self._priced_by(data))
+
+    def changes(
+        self, raw_orders: DataFrame, data: DataFolder
+    ) -> tuple[dict[str, Write], dict[str, str]]:
+        """Work out the writes and notes that apply new, late and corrected orders.
 
         Rows with a null, a quantity below 1 or an unknown product are ignored. Only months whose
         figures change are rewritten, and cells that lose all their orders are dropped.
         """
+        tables, newer = self._tables, self._newer_orders(raw_orders, data.products)
+        taken_back = newer.where("before IS NOT NULL").select("before.*")
+        differences = union_all([_signed(newer, 1), _signed(taken_back, -1)])
+        months = _BY_MONTH.values(differences)
+        units = materialize(
+            differences.unionByName(_BY_MONTH.read(tables, self._units, _UNITS_COLUMNS, months))
+            .groupBy("month", "product_id")
+            .agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
+            .where(F.col("orders") > 0)
+        )
+        priced_by, in_months = self._priced_by(data), F.col("month").cast("string").isin(months)
+        if priced_by.items() <= tables.notes.items():
+            sold, published = units, self.read().where(in_months)
+        else:
+            others = tables.read_or_empty(self._units, _UNITS_COLUMNS).where(~in_months)
+            sold, published = units.unionByName(others), self.read()
+
+        counted = newer.select(*_COUNTED_COLUMNS)
+        writes = {
+            self._counted: self._by_id.upsert(tables, self._counted, counted, "source_order_id"),
+            self._units: _BY_MONTH.only(tables, self._units, units, months),
+            self._sales: self._restated(sales.category_months(sold, data.products), published),
+        }
+        return writes, priced_by
+
+    def _priced_by(self, data: DataFolder) -> dict[str, str]:
+        return {f"{self._sales}_products": data.revision(PRODUCTS.store_table)}
+
+    def _newer_orders(self, raw_orders: DataFrame, products: DataFrame) -> DataFrame:
+        """Give each id's last row if it is newer than the one counted ``before``."""
         sound = raw_orders.where(row_fault(ORDERS).isNull())
-        priced = _priced(sound, products, on="source_product_id", spread_by="row_seq")
-        counted = self._tables.read_or_empty(COUNTED_TABLE, _COUNTED_COLUMNS)
-        earlier = prefilter(counted, raw_orders, "source_order_id").select(
-            "source_order_id", F.col("row_seq").alias("seen"), F.struct(*_COUNTED).alias("before")
+        keys = {"source_product_id": products.select("source_product_id", "product_id")}
+        known = lookup(sound, keys, spread_by="row_seq").withColumn("month", month_of("order_date"))
+        buckets = self._by_id.values(sound)
+        counted = self._by_id.read(self._tables, self._counted, _COUNTED_COLUMNS, buckets)
+        earlier = prefilter(counted, sound, "source_order_id").select(
+            "source_order_id", F.struct("*").alias("before")
         )
-        newer = materialize(
-            latest_per_key(priced, "source_order_id", ["row_seq"])
+        seen = F.col("before.row_seq")
+        return materialize(
+            latest_per_key(known.select(*_COUNTED_COLUMNS), "source_order_id", ["row_seq"])
             .join(earlier, "source_order_id", "left")
-            .where(F.col("seen").isNull() | (F.col("row_seq") > F.col("seen")))
-        )
-        added = newer.select(*_COUNTED, F.lit(1).alias("sign"))
-        taken_back = newer.where("before IS NOT NULL").select("before.*", F.lit(-1).alias("sign"))
-        differences = materialize(
-            _cells(added.unionByName(taken_back)).where(
-                "orders != 0 OR units_sold != 0 OR revenue != 0"
-            )
+            .where(seen.isNull() | (F.col("row_seq") > seen))
         )
-        keyed = newer.withColumn("is_new", F.col("before").isNull())
-        writes = {COUNTED_TABLE: as_upsert(keyed, "source_order_id", _COUNTED_COLUMNS)}
-        if months := _months(differences):
-            cells = (
-                differences.unionByName(self.read().where(F.col("month").isin(months)))
-                .groupBy(*_CELL)
-                .agg(*(F.sum(name).alias(name) for name in ("orders", "units_sold", "revenue")))
-            )
-            writes[SALES_TABLE] = _month_write(cells.where(F.col("orders") > 0), months)
-        return writes
-
-
-def _priced(orders: DataFrame, products: DataFrame, *, on: str, spread_by: str) -> DataFrame:
-    lines = lookup(orders, {on: products.select(on, "category", "price")}, spread_by=spread_by)
-    return lines.withColumn("month", month_of("order_date")).select(*_COUNTED_COLUMNS)
-
-
-def _cells(signed_orders: DataFrame) -> DataFrame:
-    units = F.col("sign").cast("bigint") * F.col("quantity")
-    return signed_orders.groupBy(*_CELL).agg(
-        F.sum("sign").alias("orders"),
-        F.sum(units).alias("units_sold"),
-        total(units * F.col("price")).alias("revenue"),
-    )
-
 
-def _months(cells: DataFrame) -> list[str]:
-    return cells.agg(F.collect_set(F.col("month").cast("string"))).first()[0]
+    def _restated(self, cells: DataFrame, published: DataFrame) -> Write:
+        """Rewrite the months in which fresh cells differ from their published counterparts."""
+        cells = materialize(cells)
+        versions = cells.unionByName(published).groupBy(*_SALES_COLUMNS).count()
+        months = _BY_MONTH.values(versions.where(F.col("count") == 1))
+        changed = cells.where(F.col("month").cast("string").isin(months))
+        return _BY_MONTH.only(self._tables, self._sales, changed, months)
 
 
-def _month_write(cells: DataFrame, months: list[str]) -> Write:
-    return ReplacePartitions(cells.repartition(max(len(months), 1), "month"), "month", months)
+def _signed(orders: DataFrame, sign: int) -> DataFrame:
+    units = F.col("quantity").cast("bigint") * sign
+    return orders.select("month", "product_id", F.lit(sign).alias("orders"), units.alias("units"))

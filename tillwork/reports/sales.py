@@ -63,6 +63,26 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_months(orders: DataFrame) -> DataFrame:
+    """Count orders and units per product and month."""
+    return orders.groupBy(month_of("order_date").alias("month"), "product_id").agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("units")
+    )
+
+
+def category_months(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Price the result of :func:`product_months`, and sum it per month and category."""
+    return (
+        sold.join(products, "product_id")
+        .groupBy("month", "category")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("units").alias("units_sold"),
+            total(F.col("units") * F.col("price")).alias("revenue"),
+        )
+    )
+
+
 def by_product(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Give every product's sales, zeros included, with its rank and share in its category."""
     sold = orders.groupBy("product_id").agg(

@@ -1,8 +1,9 @@
 """Publish several Parquet tables together, or not at all.
 
-Spark writes each table to a new folder. One small JSON file under ``_commits`` then names the
-folders that make up every table. Readers follow the newest such file, so a job that stops half
-way has changed nothing, and nothing is ever overwritten. A root has one writer at a time.
+Spark writes each table, or some of its partitions, to new folders. One small JSON file under
+``_commits`` then names the folders that make up every table, so a read is always one plain scan.
+Readers follow the newest such file: a job that stops half way has changed nothing, and nothing is
+ever overwritten. A root has one writer at a time.
 """
 
 import json
@@ -14,23 +15,28 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwork.operators.frames import in_parallel, no_rows, union_all
-from tillwork.operators.upsert import latest_per_key, overlay
+from tillwork.operators.frames import in_parallel, no_rows
 from tillwork.schemas import Columns, ddl
 from tillwork.sources.files import Location
 from tillwork.sources.scratch import new_folder
 
-# An upserted table's change folders are combined once there are this many. They are folded into
-# the base only when they exceed this share of it, so small loads never rewrite a large table.
-MAX_CHANGE_FOLDERS = 8
-MAX_CHANGE_SHARE = 0.25
+_log = logging.getLogger(__name__)
 
-# A table that has grown to this many folders has the smaller half of them combined.
-MAX_FOLDERS = 64
 
-_log = logging.getLogger(__name__)
+@dataclass(frozen=True)
+class Files:
+    """Where a table's rows are. As a write, this makes a table of files that exist already.
+
+    ``folders`` lie in ``base``, which is ``<root>/<table name>`` unless it is given. Those of a
+    partitioned table hold one partition each. ``version`` is the last commit to change the table.
+    """
+
+    columns: Columns
+    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    base: str | None = None
+    version: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,81 +54,83 @@ class Append:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """Let ``rows``, one per ``key``, replace or join the table's rows. Only they are written.
-
-    Readers lay them over the older rows with a join. Rows whose keys are known to be new belong
-    in ``new_rows``, which spares them that join and keeps its other side small.
-    """
-
-    rows: DataFrame
-    key: str
-    new_rows: DataFrame | None = None
-
-
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """Make ``rows`` the whole content of the listed partitions and leave the others alone."""
+    """Make ``rows`` the whole content of the listed partitions of ``table``; its others stay."""
 
     rows: DataFrame
-    partition_by: str
     values: Sequence[str]
+    table: Files
 
 
-Write = Replace | Append | Upsert | ReplacePartitions
-
-
-@dataclass(frozen=True)
-class _Table:
-    """Where a table's rows are. Those in ``changes``, oldest first, replace others by ``key``."""
-
-    columns: Columns
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    key: str | None = None
-    partition_by: str | None = None
-    folder_of_partition: dict[str, str] = field(default_factory=dict)
+Write = Files | Replace | Append | ReplacePartitions
 
 
 class TableSet:
-    """The tables published under one root, as of the newest commit when it was opened."""
+    """The tables published under one root, as of ``version`` or else the newest commit."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._open(self._newest_version() if version is None else version)
+
+    def refresh(self) -> None:
+        """Move on to the newest commit, to write after what other jobs have published since."""
+        self._open(self._newest_version())
+
+    def _newest_version(self) -> int:
         names = self._location("_commits").names()
-        self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        saved = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
-        self._tables = {name: _Table(**table) for name, table in saved.get("tables", {}).items()}
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
+    def _open(self, version: int) -> None:
+        self.version = version
+        saved = json.loads(self._commit_file(version).read_text()) if version else {}
+        self._tables = {name: Files(**table) for name, table in saved.get("tables", {}).items()}
         self.notes: dict[str, Any] = saved.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def columns(self, name: str) -> Columns:
-        """Give a table's column names and types."""
-        return self._tables[name].columns
+    def files(self, name: str) -> Files:
+        if name not in self:
+            raise KeyError(f"No table {name!r} has been published under {self.root}.")
+        return self._tables[name]
 
     def folders(self, name: str) -> list[str]:
         """List the Parquet folders that hold a table now."""
-        table = self._tables[name]
-        return [f"{self.root}/{folder}" for folder in (*table.folders, *table.changes)]
+        return [f"{self._base(name)}/{folder}" for folder in self.files(name).folders]
+
+    def reference(self, name: str) -> Files:
+        """Describe a table so that a commit under another root can take it in without a copy."""
+        return replace(self.files(name), base=Location(self.spark, self._base(name)).full_path())
 
     def unused_folders(self) -> list[str]:
         """List folders of older versions and stopped runs, which an operator may clear away."""
+
+        def unused(folder: str, live: Sequence[str]) -> list[str]:
+            if folder in live:
+                return []
+            if not any(other.startswith(f"{folder}/") for other in live):
+                return [folder]
+            entries = [entry for entry in Location(self.spark, folder).names() if "=" in entry]
+            return [found for entry in entries for found in unused(f"{folder}/{entry}", live)]
+
         return [
-            f"{self.root}/{name}/{entry}"
-            for name, table in self._tables.items()
-            for entry in self._location(name).names()
-            if f"{name}/{entry}" not in (*table.folders, *table.changes)
+            folder
+            for name in self._tables
+            for write in self._location(name).names()
+            for folder in unused(f"{self.root}/{name}/{write}", self.folders(name))
         ]
 
     def read(self, name: str) -> DataFrame:
         """Read a table. Later commits do not change the DataFrame that is returned."""
-        if name not in self:
-            raise KeyError(f"No table {name!r} has been published under {self.root}.")
-        return self._rows(self._tables[name])
+        table = self.files(name)
+        if not table.folders:
+            return no_rows(self.spark, table.columns)
+        reader = self.spark.read.schema(ddl(table.columns))
+        if table.partition_by:
+            reader = reader.option("basePath", self._base(name))
+        return reader.parquet(*self.folders(name)).select(*table.columns)
 
     def read_or_empty(self, name: str, columns: Columns) -> DataFrame:
         """Read a table that counts as empty, with these columns, until its first commit."""
@@ -130,14 +138,15 @@ class TableSet:
 
     def commit(self, writes: Mapping[str, Write], notes: Mapping[str, Any] | None = None) -> None:
         """Apply all ``writes`` and record ``notes`` in one step. Other tables and notes stay."""
+        version = self.version + 1
         written = in_parallel(*(partial(self._apply, *item) for item in writes.items()))
-        tables = {**self._tables, **dict(zip(writes, written, strict=True))}
-        all_notes = {**self.notes, **(notes or {})}
+        changed = {name: replace(table, version=version) for name, table in zip(writes, written)}
+        tables, all_notes = self._tables | changed, {**self.notes, **(notes or {})}
         listing = {name: asdict(table) for name, table in tables.items()}
         text = json.dumps({"tables": listing, "notes": all_notes}, indent=1)
-        self._commit_file(self.version + 1).create(text.encode())
-        self.version, self._tables, self.notes = self.version + 1, tables, all_notes
-        _log.info("Published %s as version %d of %s", ", ".join(writes), self.version, self.root)
+        self._commit_file(version).create(text.encode())
+        self.version, self._tables, self.notes = version, tables, all_notes
+        _log.info("Published %s as version %d of %s", ", ".join(writes), version, self.root)
 
     def _commit_file(self, version: int) -> Location:
         return self._location(f"_commits/{version:08d}.json")
@@ -145,80 +154,32 @@ class TableSet:
     def _location(self, folder: str) -> Location:
         return Location(self.spark, f"{self.root}/{folder}")
 
-    def _scan(self, table: _Table, *folders: str) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, table.columns)
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(ddl(table.columns)).parquet(*paths).select(*table.columns)
-
-    def _rows(self, table: _Table) -> DataFrame:
-        if table.folder_of_partition:
-            return union_all(self._live_partitions(table, folder) for folder in table.folders)
-        base = self._scan(table, *table.folders)
-        return overlay(base, self._changes(table), table.key) if table.changes else base
-
-    def _live_partitions(self, table: _Table, folder: str) -> DataFrame:
-        values = [value for value, home in table.folder_of_partition.items() if home == folder]
-        return self._scan(table, folder).where(F.col(table.partition_by).isin(values))
-
-    def _changes(self, table: _Table) -> DataFrame:
-        scans = [self._scan(table, folder) for folder in table.changes]
-        if len(scans) == 1:
-            return scans[0]
-        dated = union_all(scan.withColumn("_commit", F.lit(n)) for n, scan in enumerate(scans))
-        return latest_per_key(dated, table.key, ["_commit"]).select(*table.columns)
-
-    def _save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
-        return folder
-
-    def _apply(self, name: str, write: Write) -> _Table:
-        empty = _Table(dict(write.rows.dtypes))
-        table = self._tables.get(name, empty)
-        if not isinstance(write, Replace) and table.columns != empty.columns:
-            raise ValueError(f"Table {name!r} has columns {table.columns}, not {empty.columns}.")
+    def _base(self, name: str) -> str:
+        return self.files(name).base or f"{self.root}/{name}"
+
+    def _apply(self, name: str, write: Write) -> Files:
         match write:
+            case Files():
+                return write
             case Replace(rows, partition_by):
-                return replace(empty, folders=[self._save(name, rows, partition_by)])
+                return self._extend(name, Files(dict(rows.dtypes), [], partition_by), rows)
             case Append(rows):
-                folders = [*table.folders, self._save(name, rows)]
-                return self._combine_small_folders(name, replace(table, folders=folders))
-            case Upsert():
-                table = self._fold_changes(name, self._upsert(name, table, write))
-                return self._combine_small_folders(name, table)
-            case ReplacePartitions(rows, partition_by, values):
-                folder = self._save(name, rows, partition_by)
-                homes = {**table.folder_of_partition, **dict.fromkeys(values, folder)}
-                table = replace(table, partition_by=partition_by, folder_of_partition=homes)
-                return replace(table, folders=sorted(set(homes.values())))
-
-    def _upsert(self, name: str, table: _Table, write: Upsert) -> _Table:
-        frames = [rows for rows in (write.rows, write.new_rows) if rows is not None]
-        changed, *added = in_parallel(*(partial(self._save, name, rows) for rows in frames))
-        if not table.folders:
-            return replace(table, folders=[changed, *added])
-        folders, changes = [*table.folders, *added], [*table.changes, changed]
-        return replace(table, folders=folders, changes=changes, key=write.key)
-
-    def _combine_small_folders(self, name: str, table: _Table) -> _Table:
-        if len(table.folders) < MAX_FOLDERS:
-            return table
-        by_size = sorted(table.folders, key=lambda folder: self._location(folder).size())
-        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        combined = self._save(name, self._scan(table, *small).hint("rebalance"))
-        return replace(table, folders=[*large, combined])
-
-    def _fold_changes(self, name: str, table: _Table) -> _Table:
-        if len(table.changes) < MAX_CHANGE_FOLDERS:
-            return table
-        base, changes = (
-            sum(self._location(folder).size() for folder in folders)
-            for folders in (table.folders, table.changes)
-        )
-        if changes > MAX_CHANGE_SHARE * base:
-            return replace(table, folders=[self._save(name, self._rows(table))], changes=[])
-        return replace(table, changes=[self._save(name, self._changes(table))])
+                return self._extend(name, self._tables.get(name, Files(dict(rows.dtypes))), rows)
+            case ReplacePartitions(rows, values, table):
+                kept = [path for path in table.folders if path.rpartition("=")[2] not in values]
+                return self._extend(name, replace(table, folders=kept), rows)
+
+    def _extend(self, name: str, table: Files, rows: DataFrame) -> Files:
+        """Write to a new folder, named like a partition so that one scan can span several."""
+        if table.base or table.columns != dict(rows.dtypes):
+            raise ValueError(f"Table {name!r} lies elsewhere, or lacks the columns {rows.dtypes}.")
+        folder = f"write=v{self.version + 1:08d}-{uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=table.partition_by)
+        added = [folder]
+        if table.partition_by:
+            entries = sorted(self._location(f"{name}/{folder}").names())
+            added = [f"{folder}/{entry}" for entry in entries if "=" in entry]
+        return replace(table, folders=[*table.folders, *added])
 
 
 def open_output(spark: SparkSession, output: str | None, label: str) -> TableSet:

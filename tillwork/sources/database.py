@@ -6,103 +6,61 @@ nothing but statements. PostgreSQL 15 or later and Apache Derby are supported.
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date, datetime
-from decimal import Decimal
 from typing import Any
-from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.schemas import Columns
-from tillwork.session import is_single_process
-from tillwork.sources.scratch import scratch_path
+from tillwork.sources.dialects import DIALECTS, sql_literal
 
 URL_SETTING = "spark.tillwork.database.url"
 
+# Settings that start like this are connection properties, so no password need be in a command.
+PROPERTY_SETTINGS = "spark.tillwork.database.property."
 
-@dataclass(frozen=True)
-class _Dialect:
-    text_type: str
-    times_as_text: bool
-    rename_table: str
-    push_down_filters: bool
-
-
-# Derby passes timestamps through the JVM's time zone, which changes those near a clock change,
-# so they are kept there as their shortest ISO text, which sorts like the times themselves. It
-# also ignores trailing spaces when comparing text, so Spark keeps its filters to itself.
-_DIALECTS = {
-    "postgresql": _Dialect("TEXT", False, "ALTER TABLE {} RENAME TO {}", True),
-    "derby": _Dialect("VARCHAR(32672)", True, "RENAME TABLE {} TO {}", False),
-}
-
-
-def sql_literal(value: Any) -> str:
-    """Spell a parameter as a standard SQL literal; a list or tuple becomes an ``IN`` list."""
-    match value:
-        case None:
-            return "NULL"
-        case bool():
-            return str(value).upper()
-        case int() | float() | Decimal() if Decimal(value).is_finite():
-            return f"({value})" if value < 0 else str(value)
-        case datetime() if value.tzinfo:
-            raise ValueError("Stored times have no zone, so a parameter cannot have one.")
-        case datetime():
-            text = value.isoformat(" ", "microseconds").rstrip("0").removesuffix(".")
-            return sql_literal(text.removesuffix(" 00:00:00"))
-        case date():
-            return sql_literal(value.isoformat())
-        case str():
-            return "'" + value.replace("'", "''") + "'"
-        case list() | tuple() if value:
-            return f"({', '.join(map(sql_literal, value))})"
-    raise ValueError(f"{value!r} cannot be used as a query parameter.")
+CONNECTIONS = 8
 
 
 class Database:
-    """One database, addressed by a JDBC URL. ``connections`` limits parallel readers or writers."""
+    """One database, addressed by a JDBC URL or else by the session's settings.
+
+    ``properties`` go to the JDBC connection, and ``connections`` tasks read or write at a time.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        url: str | None,
+        url: str | None = None,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
+        url = spark.conf.get(URL_SETTING, None) if url is None else url
         if not url:
             raise ValueError(f"No database address: pass a JDBC URL or set {URL_SETTING}.")
         product = url.removeprefix("jdbc:").partition(":")[0]
-        if not url.startswith("jdbc:") or product not in _DIALECTS:
-            raise ValueError(f"The address must be a JDBC URL for one of {sorted(_DIALECTS)}.")
+        if not url.startswith("jdbc:") or product not in DIALECTS:
+            raise ValueError(f"The address must be a JDBC URL for one of {sorted(DIALECTS)}.")
+        configured = {
+            name.removeprefix(PROPERTY_SETTINGS): spark.conf.get(name)
+            for name in spark.conf.getAll
+            if name.startswith(PROPERTY_SETTINGS)
+        }
         self.spark = spark
+        self.dialect = DIALECTS[product]
         self._url = url
-        self._dialect = _DIALECTS[product]
-        self._properties = dict(properties or {})
+        self._properties = {**configured, **(properties or {})}
         self._connections = connections
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """Make a throwaway Derby database inside this process, which only local tasks can see."""
-        folder = urlparse(scratch_path(spark)).path
-        system = spark._jvm.java.lang.System
-        system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true", connections=4)
-
-    @classmethod
-    def connect(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """Use ``url``, else the configured address, else, locally only, an embedded database."""
-        url = url if url is not None else spark.conf.get(URL_SETTING, None)
-        return cls.embedded(spark) if url is None and is_single_process(spark) else cls(spark, url)
-
     def has_table(self, name: str) -> bool:
         with self._connection() as connection:
-            catalog = connection.getMetaData()
-            spelled = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            return catalog.getTables(None, connection.getSchema(), spelled, None).next()
+            entry = _catalog_entry(connection, name)
+            return connection.getMetaData().getTables(*entry, None).next()
+
+    def has_function(self, name: str) -> bool:
+        with self._connection() as connection:
+            return connection.getMetaData().getFunctions(*_catalog_entry(connection, name)).next()
 
     def read_table(self, name: str, columns: Columns, split_on: str | None = None) -> DataFrame:
         """Read the given columns of a whole table."""
@@ -126,24 +84,26 @@ class Database:
             "dbtable": f"({sql}) source_rows",
             "fetchsize": 10_000,
             "preferTimestampNTZ": True,
-            "pushDownPredicate": self._dialect.push_down_filters,
+            "pushDownPredicate": not self.dialect.pads_text,
         }
         if split_on:
-            low, high = (
-                self.number(f"SELECT {bound}({split_on}) FROM ({sql}) source_rows")
-                for bound in ("MIN", "MAX")
-            )
+            bounds = f"SELECT MIN({split_on}), MAX({split_on}) FROM ({sql}) source_rows"
+            low, high = self.numbers(bounds)
             options |= {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
         rows = self.spark.read.format("jdbc").options(**self._options(), **options).load()
         rows = rows.toDF(*(name.lower() for name in rows.columns))
         return rows.withColumns({n: F.col(n).cast(kind) for n, kind in (types or {}).items()})
 
-    def number(self, sql: str) -> int:
-        """Run a query that gives one integer; null counts as 0."""
+    def numbers(self, sql: str) -> list[int]:
+        """Run a query that gives one row of integers; null counts as 0."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(sql)
             result.next()
-            return result.getLong(1)
+            return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
+
+    def row_count(self, table: str) -> int:
+        """Count in 64 bits, which Derby's ``COUNT`` does not."""
+        return self.numbers(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {table}")[0]
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], Any]]:
@@ -156,7 +116,7 @@ class Database:
         """Create a table that holds ``rows``. It appears only when all of them are in."""
         with self.staged(rows) as stage, self.transaction() as execute:
             execute(f"ALTER TABLE {stage} ADD PRIMARY KEY ({key})")
-            execute(self._dialect.rename_table.format(stage, name))
+            execute(self.dialect.rename_table.format(stage, name))
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[str]:
@@ -168,7 +128,7 @@ class Database:
         columns = dict(rows.dtypes)
         with self._temporary_table(columns) as stage:
             self._insert(stage, rows)
-            if self.number(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {stage}") == rows.count():
+            if self.row_count(stage) == rows.count():
                 yield stage
                 return
             with self._temporary_table(columns) as distinct:
@@ -177,7 +137,7 @@ class Database:
                 yield distinct
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        if self._dialect.times_as_text:
+        if self.dialect.times_as_text:
             times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
             rows = rows.withColumns(
                 {n: F.regexp_replace(F.col(n).cast("string"), " 00:00:00$", "") for n in times}
@@ -188,9 +148,8 @@ class Database:
     @contextmanager
     def _temporary_table(self, columns: Columns) -> Iterator[str]:
         name = f"stage_{uuid4().hex}"
-        layout = ", ".join(f"{n} {self._sql_type(kind)} NOT NULL" for n, kind in columns.items())
         with self.transaction() as execute:
-            execute(f"CREATE TABLE {name} ({layout})")
+            execute(self.dialect.create_table(name, columns))
         try:
             yield name
         finally:
@@ -198,11 +157,6 @@ class Database:
                 with self.transaction() as execute:
                     execute(f"DROP TABLE {name}")
 
-    def _sql_type(self, spark_type: str) -> str:
-        if spark_type == "timestamp_ntz":
-            return "VARCHAR(32)" if self._dialect.times_as_text else "TIMESTAMP"
-        return self._dialect.text_type if spark_type == "string" else spark_type.upper()
-
     def _options(self) -> dict[str, Any]:
         return {**self._properties, "url": self._url, "numPartitions": self._connections}
 
@@ -221,12 +175,6 @@ class Database:
             connection.close()
 
 
-def merge_statement(table: str, stage: str, columns: Columns, key: str) -> str:
-    """Spell the standard SQL that upserts a staged table's rows by ``key``."""
-    updates = ", ".join(f"{name} = s.{name}" for name in columns if name != key)
-    values = ", ".join(f"s.{name}" for name in columns)
-    return (
-        f"MERGE INTO {table} t USING {stage} s ON t.{key} = s.{key} "
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({values})"
-    )
+def _catalog_entry(connection: Any, name: str) -> tuple[None, str, str]:
+    upper = connection.getMetaData().storesUpperCaseIdentifiers()
+    return None, connection.getSchema(), name.upper() if upper else name

@@ -12,8 +12,12 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """Give the path with its file system, so that it means the same place everywhere."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """Give the full address, which means the same place on every machine."""
+        """Give the full path with its special characters escaped, for readers other than Spark."""
         return self._system.makeQualified(self._path).toUri().toString()
 
     def names(self) -> list[str]:
@@ -25,10 +29,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """Add up the bytes below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

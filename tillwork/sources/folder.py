@@ -1,11 +1,17 @@
 """The folder of input tables that a job reads."""
 
+import hashlib
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwork.operators.frames import no_rows
 from tillwork.operators.upsert import highest_key
 from tillwork.schemas import ORDERS, PRODUCTS, TABLE_COLUMNS, USERS, Entity, Tables, ddl
-from tillwork.sources.commits import TableSet
+from tillwork.sources.commits import Files, TableSet
 from tillwork.sources.files import Location
+from tillwork.sources.partitions import BY_ORDER_MONTH
 
 
 def last_key_note(entity: Entity) -> str:
@@ -33,11 +39,39 @@ class DataFolder:
     def __contains__(self, name: str) -> bool:
         return name in self._published or Location(self.spark, self._files(name)).exists()
 
+    def is_published(self, name: str) -> bool:
+        return name in self._published
+
+    def is_root_of(self, tables: TableSet) -> bool:
+        ours, theirs = (Location(self.spark, path) for path in (self.path, tables.root))
+        return ours.full_path() == theirs.full_path()
+
     def table(self, name: str) -> DataFrame:
         if name in self._published:
             return self._published.read(name).select(*TABLE_COLUMNS[name])
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(self._files(name))
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        return self.table(name) if name in self else no_rows(self.spark, TABLE_COLUMNS[name])
+
+    def reference(self, name: str) -> Files:
+        """Describe a table so that a commit elsewhere can take it in without a copy."""
+        if name in self._published:
+            return self._published.reference(name)
+        base = Location(self.spark, self.path).full_path()
+        return Files(TABLE_COLUMNS[name], [f"{name}.parquet"], base=base)
+
+    def revision(self, name: str) -> str:
+        """Give a text that changes whenever a table's files do. No row is read for it."""
+        table = self.reference(name)
+        if name in self._published and not self._published.files(name).base:
+            # A folder that a commit has written never changes.
+            return hashlib.sha256(" ".join(table.folders).encode()).hexdigest()
+        paths = [f"{table.base}/{folder}" for folder in table.folders]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(listing.agg(digest).first()[0])
+
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """Read the files of ``<name>.parquet`` as they land."""
         reader = self.spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
@@ -68,6 +102,21 @@ class DataFolder:
     def orders(self) -> DataFrame:
         return self.table(ORDERS.store_table)
 
+    @property
+    def keeps_orders_by_month(self) -> bool:
+        name = ORDERS.store_table
+        return name in self._published and self._published.files(name).partition_by is not None
+
+    def orders_of_months(self, start: date | None, end: date | None) -> DataFrame:
+        """Read the orders; if they are kept by month, only the months of a complete range."""
+        if start is None or end is None or not self.keeps_orders_by_month:
+            return self.orders
+        months = (date(day.year, day.month, 1) for day in (start, end))
+        rows = self._published.read(ORDERS.store_table)
+        return rows.where(F.col(BY_ORDER_MONTH.column).between(*months)).select(
+            *ORDERS.stored_columns
+        )
+
     @property
     def store(self) -> Tables:
         return Tables.build(lambda entity: self.table(entity.store_table))

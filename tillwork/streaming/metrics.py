@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
 from tillwork.functions.faults import has_null, range_fault
-from tillwork.functions.money import or_zero
+from tillwork.operators.frames import no_rows, union_all
 from tillwork.operators.lookup import prefilter
-from tillwork.operators.upsert import overlay
 from tillwork.reports import cohorts
 from tillwork.reports.customers import buyer_totals
 from tillwork.reports.lines import priced_orders
 from tillwork.reports.marts import MonthlySales
-from tillwork.schemas import MONEY, ORDERS, PERCENT
-from tillwork.sources.commits import Replace, Upsert, open_output
+from tillwork.schemas import MONEY, ORDERS, PARENTS, PERCENT, USERS
+from tillwork.sources.commits import Replace, Write, open_output
 from tillwork.sources.folder import DataFolder
-from tillwork.streaming.novelty import first_sightings, is_first_sighting, stamped
+from tillwork.sources.partitions import BUCKETS, by_hash
+from tillwork.sources.scratch import materialize
+from tillwork.streaming.follower import OrderFollower, order_stream
+from tillwork.streaming.novelty import first_sightings
 from tillwork.streaming.runner import Update, run_stream
 
 _QUALITY_COLUMNS = {
@@ -62,37 +64,39 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Keep running counts of each batch's null, out-of-range and repeated orders.
 
-    One aggregation holds both the totals per batch and the ids seen in it, so that repeats are
-    counted exactly. The counts are published as ``batch_quality``.
+    The stream's state holds the ids seen in each batch, so that repeats are counted exactly. The
+    counts are published as ``batch_quality``.
     """
     tables = open_output(spark, output, "quality")
     orders = DataFolder(spark, data_dir).stream(ORDERS.raw_table, files_per_trigger)
     per_id = ["batch_id", ORDERS.source_id]
-    state = stamped(orders).groupingSets([["batch_id"], per_id], *per_id).agg(
-        (F.grouping(ORDERS.source_id) == 1).alias("whole_batch"),
-        is_first_sighting().alias("is_new"),
-        F.count("*").alias("row_count"),
-        F.count_if(has_null(ORDERS)).alias("null_rows"),
-        F.count(range_fault(ORDERS)).alias("bad_quantities"),
-        F.min("order_date").alias("min_date"),
-        F.max("order_date").alias("max_date"),
+    # Every row counts as a repeat, and the first sighting of an id takes one of these back.
+    firsts = first_sightings(orders.select(*per_id), per_id).withColumn("repeated_rows", F.lit(-1))
+    counts = orders.select(
+        "batch_id",
+        F.lit(1).alias("row_count"),
+        has_null(ORDERS).cast("int").alias("null_rows"),
+        range_fault(ORDERS).isNotNull().cast("int").alias("bad_quantities"),
+        F.lit(1).alias("repeated_rows"),
+        *(F.col("order_date").alias(name) for name in ("min_date", "max_date")),
     )
 
     def update(rows: DataFrame) -> Update:
-        published = tables.read_or_empty("batch_quality", _QUALITY_COLUMNS)
-        ids_before = published.select("batch_id", F.expr("row_count - repeated_rows").alias("ids"))
-        ids_added = rows.where("NOT whole_batch").select("batch_id", F.lit(1).alias("ids"))
-        ids = ids_before.unionByName(ids_added).groupBy("batch_id").agg(F.sum("ids").alias("ids"))
-        touched = (
-            rows.where("whole_batch")
-            .join(ids, "batch_id")
-            .withColumn("repeated_rows", F.col("row_count") - F.col("ids"))
-            .withColumn("clean", F.greatest("null_rows", "bad_quantities", "repeated_rows") == 0)
+        faults = ("null_rows", "bad_quantities", "repeated_rows")
+        quality = (
+            union_all([tables.read_or_empty("batch_quality", _QUALITY_COLUMNS), rows])
+            .groupBy("batch_id")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("row_count", *faults)),
+                F.min("min_date").alias("min_date"),
+                F.max("max_date").alias("max_date"),
+            )
+            .withColumn("clean", F.greatest(*faults) == 0)
         )
-        return Update({"batch_quality": Replace(overlay(published, touched, "batch_id"))})
+        return Update({"batch_quality": Replace(quality)})
 
-    news = state.where("whole_batch OR is_new").drop(ORDERS.source_id)
-    run_stream(news, tables, update, interval)
+    stream = union_all([counts, firsts.drop(ORDERS.source_id)])
+    run_stream("batch_quality", stream, tables, update, interval)
     return tables.read_or_empty("batch_quality", _QUALITY_COLUMNS)
 
 
@@ -103,15 +107,25 @@ def stream_monthly_sales(
     output: str | None = None,
     files_per_trigger: int | None = None,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep ``monthly_sales`` current from the raw orders, taking back those that are corrected."""
+    """Keep ``incoming_sales`` current from the raw orders, taking back those that are corrected.
+
+    A micro-batch reads and rewrites only those of the ``buckets`` of counted orders that its ids
+    fall in. New prices and categories restate the table.
+    """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "sales")
-    sales = MonthlySales(tables)
+    sales = MonthlySales(tables, "incoming_sales", buckets)
+    orders = data.stream(ORDERS.raw_table, files_per_trigger)
 
     def update(rows: DataFrame) -> Update:
-        return Update(sales.changes(rows, data.refreshed().products))
+        return Update(*sales.changes(rows, data.refreshed()))
+
+    def reprice() -> Update | None:
+        is_stale = sales.has_other_prices(data.refreshed())
+        return update(no_rows(spark, dict(orders.dtypes))) if is_stale else None
 
-    run_stream(data.stream(ORDERS.raw_table, files_per_trigger), tables, update, interval)
+    run_stream("incoming_sales", orders, tables, update, interval, reprice)
     return sales.read()
 
 
@@ -122,36 +136,42 @@ def stream_customer_ltv(
     output: str | None = None,
     files_per_trigger: int | None = None,
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep every buyer's lifetime value current in ``customer_ltv`` as loaded orders arrive.
 
-    The table is its own state: a micro-batch adds to the rows of its buyers and writes only those.
+    The table is its own state: a micro-batch adds to the rows of its buyers, and rewrites only
+    those of the ``buckets`` that they fall in. Loads and new prices restate it.
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "customers")
-
-    def update(rows: DataFrame) -> Update:
-        current = data.refreshed()
-        added = buyer_totals(priced_orders(rows, current.products))
-        published = tables.read_or_empty("customer_ltv", _CUSTOMER_COLUMNS)
-        users, earlier = (prefilter(table, rows, "user_id") for table in (current.users, published))
-        buyers = added.join(users, "user_id").join(
-            earlier.select("user_id", F.struct("*").alias("before")), "user_id", "left"
-        )
-        totals = buyers.select(
-            "user_id",
-            "name",
-            (F.col("orders") + or_zero("before.total_orders")).alias("total_orders"),
-            (F.col("items") + or_zero("before.total_items_bought")).alias("total_items_bought"),
-            (F.col("ltv") + or_zero("before.lifetime_value_ltv")).alias("lifetime_value_ltv"),
-            F.least("first_order_date", "before.first_order_date").alias("first_order_date"),
-            F.greatest("last_order_date", "before.last_order_date").alias("last_order_date"),
+    name, layout = "customer_ltv", by_hash("user_id", buckets)
+
+    def totals(orders: DataFrame, current: DataFolder) -> DataFrame:
+        buyers = buyer_totals(priced_orders(orders, current.products))
+        named = buyers.join(prefilter(current.users, orders, "user_id"), "user_id")
+        return named.select("user_id", "name", *buyers.columns[1:]).toDF(*_CUSTOMER_COLUMNS)
+
+    def add(orders: DataFrame, current: DataFolder) -> Write:
+        added = materialize(totals(orders, current))
+        published = layout.read(tables, name, _CUSTOMER_COLUMNS, layout.values(added))
+        sums = ("total_orders", "total_items_bought", "lifetime_value_ltv")
+        customers = (
+            added.unionByName(published.join(added, "user_id", "left_semi"))
+            .groupBy("user_id", "name")
+            .agg(
+                *(F.sum(column).alias(column) for column in sums),
+                F.min("first_order_date").alias("first_order_date"),
+                F.max("last_order_date").alias("last_order_date"),
+            )
         )
-        return Update({"customer_ltv": Upsert(totals, "user_id")})
+        return layout.upsert(tables, name, materialize(customers), "user_id")
 
-    orders = data.stream(ORDERS.store_table, files_per_trigger)
-    needed = orders.select("order_id", "user_id", "product_id", "order_date", "quantity")
-    run_stream(needed, tables, update, interval)
-    return tables.read_or_empty("customer_ltv", _CUSTOMER_COLUMNS)
+    def rebuild(orders: DataFrame, current: DataFolder) -> Write:
+        return layout.whole(totals(orders, current))
+
+    orders = order_stream(data, files_per_trigger).drop(*(e.source_id for e in (ORDERS, *PARENTS)))
+    OrderFollower(name, PARENTS, add, rebuild).run(orders, data, tables, interval)
+    return tables.read_or_empty(name, _CUSTOMER_COLUMNS).select(*_CUSTOMER_COLUMNS)
 
 
 def stream_cohort_retention(
@@ -162,22 +182,29 @@ def stream_cohort_retention(
     files_per_trigger: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``cohort_retention`` current as loaded orders arrive, counting a user once a month."""
+    """Keep ``cohort_retention`` current as loaded orders arrive, counting a user once a month.
+
+    Loads, new users and corrected signup dates restate it.
+    """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "retention")
-    orders = data.stream(ORDERS.store_table, files_per_trigger)
-    activity = first_sightings(orders.select("user_id", month_of("order_date").alias("month")))
+    name = "cohort_retention"
 
-    def update(rows: DataFrame) -> Update:
-        users = data.refreshed().users
-        added = cohorts.active_users_per_cell(rows, users)
-        published = tables.read_or_empty("cohort_retention", _RETENTION_COLUMNS)
+    def add(activity: DataFrame, current: DataFolder) -> Write:
+        added = cohorts.active_users_per_cell(activity, current.users)
+        published = tables.read_or_empty(name, _RETENTION_COLUMNS)
         cells = (
             added.unionByName(published.select(*added.columns))
             .groupBy("cohort", "month_number")
             .agg(F.sum("active_users").alias("active_users"))
         )
-        table = cohorts.with_rates(cells.join(cohorts.cohort_sizes(users), "cohort"))
-        return Update({"cohort_retention": Replace(table)})
+        sizes = cohorts.cohort_sizes(current.users)
+        return Replace(cohorts.with_rates(cells.join(sizes, "cohort")))
+
+    def rebuild(orders: DataFrame, current: DataFolder) -> Write:
+        return Replace(cohorts.retention(orders, current.users))
 
-    run_stream(activity, tables, update, interval)
-    return tables.read_or_empty("cohort_retention", _RETENTION_COLUMNS)
+    month = month_of("order_date").alias("month")
+    visits = order_stream(data, files_per_trigger).select("user_id", month, "order_file")
+    activity = first_sightings(visits, ["user_id", "month"])
+    OrderFollower(name, [USERS], add, rebuild).run(activity, data, tables, interval)
+    return tables.read_or_empty(name, _RETENTION_COLUMNS)

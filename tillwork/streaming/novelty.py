@@ -1,25 +1,17 @@
-"""Recognise the keys that a stream sees for the first time.
+"""Recognise the keys that a stream sees for the first time."""
 
-``dropDuplicates`` sends every copy of a key to one task. An aggregation combines copies before
-the shuffle, and can tell a new key by its stamps: all rows of a micro-batch carry that batch's
-own timestamp, which Spark also restores on a replay.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The copies of one key go to at most this many tasks, and leave at most this many state entries.
+WAYS = 64
 
-def stamped(stream: DataFrame) -> DataFrame:
-    """Mark each row with the timestamp of its micro-batch."""
-    return stream.withColumn("_stamp", F.current_timestamp())
-
-
-def is_first_sighting() -> Column:
-    """Aggregate of stamped rows, in update mode: true if all of them are in this micro-batch."""
-    return F.min("_stamp") == F.max("_stamp")
 
+def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Pass on one row per key, however much later its copies come.
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once, however much later its copies come."""
-    seen = stamped(stream).groupBy(*stream.columns).agg(is_first_sighting().alias("_first"))
-    return seen.where("_first").drop("_first")
+    ``dropDuplicates`` alone would send all copies of a hot key to one task. So they are first
+    thinned out apart, by the task that read them, and only the few that remain meet.
+    """
+    spread = stream.withColumn("_way", F.spark_partition_id() % WAYS)
+    return spread.dropDuplicates([*keys, "_way"]).drop("_way").dropDuplicates(keys)

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.faults import row_fault
-from tillwork.loading.stores import as_upsert, key_notes
-from tillwork.loading.upserts import key_rows, lacks_parent, with_parent_keys
-from tillwork.operators.frames import union_all
+from tillwork.loading.order_loads import prepare_order_load
+from tillwork.loading.stores import key_notes, publish_store, upsert_write
+from tillwork.operators.frames import no_rows, union_all, with_columns_of
 from tillwork.operators.lookup import lookup, prefilter
-from tillwork.schemas import ARRIVAL_COLUMNS, ORDERS, PARENTS, USERS
-from tillwork.sources.commits import Append, Replace, open_output
+from tillwork.operators.upsert import highest_key
+from tillwork.schemas import ARRIVAL_COLUMNS, ORDERS, USERS
+from tillwork.sources.commits import Append, open_output
 from tillwork.sources.folder import DataFolder, last_key_note
 from tillwork.sources.order_feed import parse_order_lines
+from tillwork.sources.partitions import BUCKETS, BY_ORDER_MONTH, by_hash
 from tillwork.sources.scratch import materialize
 from tillwork.streaming.novelty import first_sightings
 from tillwork.streaming.runner import Update, run_stream
 
+_SEQUENCE = {"row_seq": "bigint"}
 _RAW_ORDER = {**ARRIVAL_COLUMNS, **ORDERS.raw_fields}
 _ARRIVED_USER = {"source_user_id": "string", "user_batch_id": "bigint"}
 
@@ -41,8 +44,13 @@ def stream_order_ingest(
     lines = parse_order_lines(DataFolder(spark, data_dir).stream("order_feed", files_per_trigger))
     reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(row_fault(ORDERS))
     rejection = F.struct("line_id", "file_name", "payload", reason.alias("reason"))
-    records = lines.select(
-        *ORDERS.raw_fields, F.when(reason.isNotNull(), rejection).alias("rejection")
+    # A line comes only once, so those that are rejected need no place in the stream's state.
+    fields = list(ORDERS.raw_fields)
+    records = union_all(
+        [
+            first_sightings(lines.where(reason.isNull()).select(*fields), fields),
+            lines.where(reason.isNotNull()).select(rejection.alias("rejection")),
+        ]
     )
 
     def update(rows: DataFrame) -> Update:
@@ -54,7 +62,7 @@ def stream_order_ingest(
             }
         )
 
-    run_stream(first_sightings(records), tables, update, interval)
+    run_stream("feed_orders", records, tables, update, interval)
     return tables.read_or_empty("feed_orders", ORDERS.raw_fields)
 
 
@@ -70,32 +78,29 @@ def stream_order_upsert(
 
     The table starts as the stored orders. It keeps each row's ``row_seq``, so a version that
     turns up after a newer one is not applied. Rows with a null, a quantity below 1 or a user or
-    product that is not stored go to ``quarantined_orders``.
+    product that is not stored go to ``quarantined_orders``. A micro-batch rewrites only the months
+    that it touches.
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "store")
     table = ORDERS.store_table
     if table not in tables:
-        initial = data.orders.withColumn("row_seq", F.lit(None).cast("bigint"))
-        tables.commit({table: Replace(initial)}, key_notes({ORDERS: data.last_key(ORDERS)}))
+        initial = {table: BY_ORDER_MONTH.whole(with_columns_of(data.orders, _SEQUENCE))}
+        publish_store(data, tables, {}, {ORDERS: data.last_key(ORDERS)}, **initial)
 
     def update(rows: DataFrame) -> Update:
-        current = data.refreshed()
-        resolved = with_parent_keys(rows, {p: current.table(p.store_table) for p in PARENTS})
-        reason = F.coalesce(row_fault(ORDERS), F.when(lacks_parent(), "orphan"))
-        judged = materialize(resolved.withColumn("reason", reason))
-        sound = F.col("reason").isNull()
-        last_key = tables.notes[last_key_note(ORDERS)]
-        stored = prefilter(tables.read(table), rows, ORDERS.source_id)
-        keyed = key_rows(judged.where(sound), stored, ORDERS, last_key, remember=["row_seq"])
+        stored = with_columns_of(tables.read(table), _SEQUENCE)
+        needed = stored.select(ORDERS.key, ORDERS.source_id, "order_date", "row_seq")
+        last_key = tables.notes.get(last_key_note(ORDERS)) or highest_key(stored, ORDERS.key)
+        load = prepare_order_load(rows, data.refreshed().store._replace(orders=needed), last_key)
         applied = F.col("before.row_seq")
-        newer = keyed.rows.where(applied.isNull() | (F.col("row_seq") > applied))
+        newer = load.keyed.rows.where(applied.isNull() | (F.col("row_seq") > applied))
         writes = {
-            table: as_upsert(newer, ORDERS.key, [*ORDERS.stored_columns, "row_seq"]),
-            "quarantined_orders": Append(judged.where(~sound).select(*rows.columns, "reason")),
+            table: upsert_write(tables, ORDERS, newer, _SEQUENCE),
+            "quarantined_orders": Append(load.rejected.select(*rows.columns, "reason")),
         }
-        return Update(writes, key_notes({ORDERS: keyed.last_key}))
+        return Update(writes, key_notes({ORDERS: load.keyed.last_key}))
 
-    run_stream(data.stream(ORDERS.raw_table, files_per_trigger), tables, update, interval)
+    run_stream(table, data.stream(ORDERS.raw_table, files_per_trigger), tables, update, interval)
     return tables.read(table).select(*ORDERS.stored_columns)
 
 
@@ -111,7 +116,9 @@ def stream_order_user_match(
 
     Orders move from ``waiting_orders`` to ``released_orders`` in the commit that first sees their
     user. They wait in a table rather than in join state, where all orders of one unknown account
-    would share a task. The result says of each order whether its user was ``stored``, came
+    would share a task, and a micro-batch touches only the buckets of the users that it names.
+
+    The result says of each order whether its user was ``stored``, came
     ``on_time`` or ``late`` by batch, or whether it is still ``waiting``.
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "matches")
@@ -124,28 +131,40 @@ def stream_order_user_match(
         ]
     )
 
+    layout, note = by_hash(user, BUCKETS), "waiting_orders_users"
+
     def update(rows: DataFrame) -> Update:
-        is_order = F.col("user_batch_id").isNull()
+        current, is_order = data.refreshed(), F.col("user_batch_id").isNull()
+        revision = current.revision(USERS.store_table)
+        same_users = tables.notes.get(note) == revision
+        touched = layout.values(rows) if same_users else [str(n) for n in range(BUCKETS)]
+        waiting = layout.read(tables, "waiting_orders", _RAW_ORDER, touched)
+        pending = waiting.unionByName(rows.where(is_order).select(*_RAW_ORDER))
+
         arrivals = _first_batches(rows.where(~is_order))
-        stored = data.refreshed().users.select(user, F.lit(True).alias("stored"))
+        stored = current.users.select(user, F.lit(True).alias("stored"))
+        earlier = (stored, tables.read_or_empty("arrived_users", _ARRIVED_USER))
         known = (
-            union_all([stored, arrivals, tables.read_or_empty("arrived_users", _ARRIVED_USER)])
+            union_all([arrivals, *(prefilter(table, pending, user) for table in earlier)])
             .groupBy(user)
             .agg((F.count("stored") > 0).alias("user_stored"))
         )
-        waiting = tables.read_or_empty("waiting_orders", _RAW_ORDER)
-        pending = waiting.unionByName(rows.where(is_order).select(*_RAW_ORDER))
         matched = materialize(lookup(pending, {user: known}, spread_by="row_seq", how="left"))
         found = F.col("user_stored").isNotNull()
-        return Update(
-            {
-                "arrived_users": Append(arrivals),
-                "released_orders": Append(matched.where(found).select(*_RAW_ORDER, "user_stored")),
-                "waiting_orders": Replace(matched.where(~found).select(*_RAW_ORDER)),
-            }
-        )
+        unmatched = matched.where(~found).select(*_RAW_ORDER)
+        writes = {
+            "arrived_users": Append(arrivals),
+            "released_orders": Append(matched.where(found).select(*_RAW_ORDER, "user_stored")),
+            "waiting_orders": layout.only(tables, "waiting_orders", unmatched, touched),
+        }
+        return Update(writes, {note: revision})
+
+    def match_new_stored_users() -> Update | None:
+        revision = data.refreshed().revision(USERS.store_table)
+        is_stale = tables.notes.get(note, revision) != revision
+        return update(no_rows(spark, dict(events.dtypes))) if is_stale else None
 
-    run_stream(events, tables, update, interval)
+    run_stream("released_orders", events, tables, update, interval, match_new_stored_users)
 
     # A user's first batch is looked up last, as batches need not arrive in the order of their ids.
     released = tables.read_or_empty("released_orders", {**_RAW_ORDER, "user_stored": "boolean"})

@@ -20,7 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PROGRESS_NOTE = "last_micro_batch"
+# How often a running stream looks for changes that reach it by no file of its own.
+CATCH_UP_SECONDS = 10
 
 _starting = threading.Lock()
 
@@ -33,38 +34,52 @@ class Update:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+def progress_note(name: str) -> str:
+    """Name the commit note that holds the last micro-batch that a stream has applied."""
+    return f"{name}_micro_batch"
+
+
 def run_stream(
+    name: str,
     stream: DataFrame,
     tables: TableSet,
-    update: Callable[[DataFrame], Update],
+    update: Callable[[DataFrame], Update | None],
     interval: str | None = None,
+    catch_up: Callable[[], Update | None] = lambda: None,
 ) -> None:
     """Commit what ``update`` makes of each micro-batch to ``tables``.
 
     The stream takes what has landed and then stops, or with an ``interval`` such as "5 minutes"
-    runs until it is stopped. Its checkpoint lies under the same root as the tables. Each commit
-    notes its micro-batch, so one that Spark replays after a stop is not applied again.
+    runs until it is stopped. Its checkpoint lies under the same root as the tables, and under its
+    own ``name``. Each commit notes its micro-batch, so one that Spark replays after a stop is not
+    applied again. ``catch_up`` is asked for further changes now and then, and at the end.
     """
-    spark = tables.spark
+    spark, note, committing = tables.spark, progress_note(name), threading.Lock()
 
     def apply(micro_batch: DataFrame, number: int) -> None:
-        with scratch_step(spark):
+        with committing, scratch_step(spark):
             # A replay is computed as well, because that is what saves the stream's state.
             rows = materialize(micro_batch, reader=spark)
-            if number > tables.notes.get(_PROGRESS_NOTE, -1):
-                result = update(rows)
-                tables.commit(result.writes, {**result.notes, _PROGRESS_NOTE: number})
+            tables.refresh()
+            if number > tables.notes.get(note, -1) and (result := update(rows)):
+                tables.commit(result.writes, {**result.notes, note: number})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.outputMode("append").foreachBatch(apply).trigger(**trigger)
     settings = dict(_STATE_SETTINGS)
     if is_single_process(spark):
         # Spark's default would open 200 state stores on one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting, _default_settings(spark, settings):
-        query = writer.start(checkpointLocation=f"{tables.root}/_stream")
+        query = writer.start(checkpointLocation=f"{tables.root}/_streams/{name}")
     try:
-        query.awaitTermination()
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(CATCH_UP_SECONDS)
+            with committing, scratch_step(spark):
+                tables.refresh()
+                if result := catch_up():
+                    tables.commit(result.writes, result.notes)
     finally:
         query.stop()
 
