@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwork.llm.arrays import offsets_of, ranges
-from tillwork.llm.optimizer import Adam, named_views, sum_rows_by, zero_weights
+from tillwork.llm.optimizer import Adam, named_views, zero_weights
 
 EMBEDDING, FILTER_BYTES, FILTERS, TRAITS = 8, 6, 48, 16
 

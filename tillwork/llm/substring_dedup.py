@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import eight_bytes_at, flat_bytes, offsets_of, scramble, true_runs
+from tillwork.llm.arrays import eight_bytes_at, flat_bytes, scramble, true_runs
 from tillwork.llm.corpus import distinct_documents, distinct_texts, text_bytes
 from tillwork.llm.steps import one_step
 from tillwork.llm.suffix_array import permuted_prefixes, suffix_array
