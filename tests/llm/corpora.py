@@ -33,7 +33,7 @@ CLASHING_COLUMNS = (
 
 def prose(seed, words, language="aa"):
     """Make text whose words follow a long-tailed distribution."""
-    draw, parts = random.Random(seed), SYLLABLES[language]
+    draw, parts = random.Random(str(seed)), SYLLABLES[language]
     numbers = (int(10 ** (4 * draw.random())) for _ in range(words))
     return " ".join("".join(parts[int(digit)] for digit in str(number)) for number in numbers)
 
