@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.shops import bag
 from tillwork.operators.components import component_roots
 from tillwork.operators.heavy_hitters import heavy_hitters
-from tillwork.operators.lookup import lookup, prefilter, without_keys
+from tillwork.operators.lookup import lookup, prefilter, sparse_left_join, without_keys
 from tillwork.operators.ordering import number_rows, standings
 from tillwork.operators.versions import number_versions
 from tillwork.sources.scratch import materialize
@@ -123,3 +123,7 @@ def test_a_bloom_filter_narrows_a_large_table_and_loses_no_wanted_row(strained):
     rest = without_keys(table, wanted, "name")
     assert rest.columns == table.columns
     assert rest.count() == rest.where("id % 100 != 0").distinct().count() == 198_000
+    marked = sparse_left_join(table, wanted.withColumn("mark", F.lit(1)), "name")
+    assert bag(marked.groupBy("mark", F.expr("id % 100 = 0")).count()) == bag(
+        [(1, True, 2000), (None, False, 198_000)]
+    )

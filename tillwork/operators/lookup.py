@@ -104,6 +104,15 @@ def without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return _bloom_join(table, keys, "left_anti").union(checked.select(*columns))
 
 
+def sparse_left_join(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left-join a table in which few rows match. Those a Bloom filter clears skip the shuffle."""
+    keys = other.select(key)
+    if fits_broadcast(other) or not _worth_filtering(table, keys):
+        return table.join(other, key, "left")
+    matched = _bloom_join(table, keys, "left_semi").join(other, key, "left")
+    return matched.unionByName(_bloom_join(table, keys, "left_anti"), allowMissingColumns=True)
+
+
 def _worth_filtering(table: DataFrame, few: DataFrame) -> bool:
     many = table.select(*few.columns)
     if fits_broadcast(table) or many.dtypes != few.dtypes:
