@@ -25,16 +25,16 @@ def test_every_job_explains_itself(capsys):
     assert "incremental_run" in parser.format_help()
 
 
-@pytest.mark.usefixtures("spark")
-def test_load_and_report_from_nothing(tmp_path, capsys):
+def test_load_and_report_from_nothing(spark, tmp_path, capsys):
     shop = str(tmp_path)
     for batch_id in (1, 2):
         for name, rows in plain_batch(batch_id, users=20, orders=61).items():
             add_file(shop, name, rows)
         main(["incremental_run", shop, "--output", shop, "--local-only"])
     capsys.readouterr()
-    main(["filtered_kpis", shop, "--end", "all", "--categories", "all"])
+    main(["filtered_kpis", shop, "--end", "all", "--categories", "all", "--save", f"{shop}/kpis"])
     assert "|122 " in capsys.readouterr().out
+    assert spark.read.parquet(f"{shop}/kpis").first().total_orders == 122
 
 
 def test_connection_properties_are_pairs():

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +13,20 @@ from tillwork.quality import jobs as quality
 from tillwork.reports import jobs as reports
 from tillwork.streaming import metrics, orders
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Find the public functions of some modules that return a DataFrame."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if name[0] != "_" and inspect.signature(member).return_annotation is DataFrame
+    }
+
+
 _PLANS = (loads, upkeep, databases, publications)
-_MODULES = (*_PLANS, quality, loading, reports, orders, metrics, models)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+JOBS = jobs_of(*_PLANS, quality, loading, reports, orders, metrics, models)

@@ -8,19 +8,20 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
-from tillwork.catalog import JOBS
+from tillwork.catalog import JOBS, Jobs
 from tillwork.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """Make one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tillwork", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         manual = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=manual.partition("\n")[0], description=manual)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save", help="a new folder that gets the whole result, as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = f"--{parameter.name.replace('_', '-')}"
@@ -28,14 +29,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    name, rows = options.pop("job"), options.pop("show")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    name, rows, target = (options.pop(option) for option in ("job", "show", "save"))
     options = {key: None if value == [None] else value for key, value in options.items()}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwork").setLevel(logging.INFO)
-    JOBS[name](build_session(f"tillwork {name}"), **options).show(rows, truncate=False)
+    spark = build_session(f"tillwork {name}")
+    result = jobs[name](spark, **options)
+    if target:
+        result.write.parquet(target)
+        result = spark.read.parquet(target)
+    result.show(rows, truncate=False)
 
 
 class _Pairs(argparse.Action):
