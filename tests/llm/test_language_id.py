@@ -30,6 +30,13 @@ def test_the_end_of_a_text_counts_as_much_as_its_start(spark, dictionaries):
     assert identify_languages(docs, dictionaries).first().closest == "cc"
 
 
+def test_capitals_and_symbols_do_not_hide_a_language(spark, dictionaries):
+    text = prose(-3, 30, "bb")
+    docs = frame(spark, [text, text.upper().replace(" ", "!! 42\n")])
+    plain, shouted = sorted(identify_languages(docs, dictionaries).collect())
+    assert shouted[1:] == plain[1:] and plain.language == "bb"
+
+
 def test_narrow_margins_are_rejected_and_ties_go_to_the_first_name(spark, dictionaries):
     row = identify_languages(frame(spark, ["Ωμέγα"]), dictionaries).first()
     assert row[1:] == ("und", "aa", 0, 0.25)

@@ -2,6 +2,7 @@
 
 Each language is represented by nothing but passages of its own text, which Zstandard takes as a
 raw-content dictionary. A text compresses best with the dictionary that shares most strings with it.
+Both are reduced to their words in lower case, since capitals, digits and symbols hide matches.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.llm.corpus import doc_id, text_bytes, whole_text
+from tillwork.llm.corpus import doc_id, whole_text
 from tillwork.llm.tasks import Batches, Columns, bounded, map_batches
 
 UNDETERMINED = "und"
@@ -23,6 +24,10 @@ MAX_LANGUAGES = 512
 # A long text is compressed in frames of this size, or it would soon be its own dictionary.
 FRAME_BYTES = 2048
 
+# Zstandard stores a frame as it is if compressing saves little, which would make short texts tie.
+# This ending costs every language the same, and always makes compressing worthwhile.
+_FRAME_END = bytes(32)
+
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "window_log": 20,
@@ -47,7 +52,7 @@ def learn_dictionaries(
     passage = F.substring(whole_text(), F.pmod(F.hash(whole_text()), room) + 1, passage_chars)
     offered = (
         docs.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", passage.cast("binary").alias("data"))
+        .select("lang", _plain_words(passage).alias("data"))
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("data"), "data"))
@@ -85,7 +90,7 @@ def identify_languages(
     every text if there is no dictionary. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
-    rows = docs.select(doc_id(), F.when(_has_letter(), text_bytes()).alias("data"))
+    rows = docs.select(doc_id(), F.when(_has_letter(), _plain_words(whole_text())).alias("data"))
     schema = "doc_id bigint, closest string, lead double, margin double, confidence double"
     clear = (F.col("margin") >= min_margin) & (F.col("lead") >= min_lead_bytes)
     language = F.when(clear, F.col("closest")).otherwise(UNDETERMINED).alias("language")
@@ -97,6 +102,10 @@ def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
+def _plain_words(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M} ][^\p{L}\p{M}]*", " ").cast("binary")
+
+
 def _identify(batches: Batches, dictionaries: Broadcast) -> Iterator[Columns]:
     languages = list(dictionaries.value)
     compressors = [_compressor(content) for content in dictionaries.value.values()]
@@ -104,7 +113,8 @@ def _identify(batches: Batches, dictionaries: Broadcast) -> Iterator[Columns]:
     def judge(data: bytes | None) -> tuple[str, float, float, float]:
         if data is None or not languages:
             return UNDETERMINED, 0.0, 0.0, 0.0
-        frames = [data[start : start + FRAME_BYTES] for start in range(0, len(data), FRAME_BYTES)]
+        starts = range(0, len(data), FRAME_BYTES)
+        frames = [data[start : start + FRAME_BYTES] + _FRAME_END for start in starts]
         sizes = [sum(len(coder.compress(frame)) for frame in frames) for coder in compressors]
         least, runner_up = sorted([*sizes, np.inf])[:2]
         confidence = 1 / sum(0.5 ** (size - least) for size in sizes)
