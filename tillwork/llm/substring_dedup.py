@@ -28,7 +28,7 @@ from tillwork.llm.steps import one_step
 from tillwork.llm.suffix_array import permuted_prefixes, suffix_array
 from tillwork.llm.tasks import Batches, Columns, Record, bounded, map_batches, sorted_groups
 from tillwork.operators.frames import union_all
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, prefilter, sparse_left_join
 from tillwork.sources.scratch import materialize
 
 WINDOW_BYTES = 100
@@ -80,7 +80,7 @@ def cut_repeats(docs: DataFrame, **options: int) -> DataFrame:
     """
     texts = distinct_texts(docs)
     spans = repeated_spans(texts, **options)
-    marked = texts.select("doc_id", text_bytes()).join(spans, "doc_id", "left")
+    marked = sparse_left_join(texts.select("doc_id", text_bytes()), spans, "doc_id")
     cut = _without_spans(marked.withColumn("n_bytes", F.length("data").cast("bigint")))
     all_spans = F.coalesce("spans", F.array()).alias("spans")
     return cut.select("doc_id", "n_bytes", all_spans, F.col("data").alias("kept"))
@@ -96,7 +96,7 @@ def without_repeats(docs: DataFrame, **options: int) -> DataFrame:
     spans = repeated_spans(rows, **options)
     others = F.struct(*(f"`{name}`" for name in rows.columns if name != "text")).alias("others")
     packed = rows.select("doc_id", others, F.col("text").cast("binary").alias("data"))
-    cut = _without_spans(packed.join(spans, "doc_id", "left"), whole_characters=True)
+    cut = _without_spans(sparse_left_join(packed, spans, "doc_id"), whole_characters=True)
     return (
         cut.where(F.col("spans").isNull() | (F.length("data") > 0))
         .select("others.*", F.col("data").cast("string").alias("text"))
@@ -221,7 +221,7 @@ def _search_shards(
     part = F.pmod(F.xxhash64("doc_id", "offset", "start"), F.coalesce("parts", F.lit(1)))
     filled = (
         lookup(stretches, {"home": oversized}, spread_by="doc_id", how="left")
-        .join(passages, ["doc_id", "offset"])
+        .join(prefilter(passages, stretches, "doc_id", "offset"), ["doc_id", "offset"])
         .select(
             F.xxhash64("home", part).alias("group"),
             F.col("parts").isNotNull().alias("split"),
