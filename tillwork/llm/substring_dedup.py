@@ -8,12 +8,13 @@ so windows are first routed in such a way that equal ones meet in one small shar
 2. A key with a single window is done with. The others are sent *home*, to one of the passages that
    hold them. The runs of a copied passage all have the same home, so they join up again.
 3. Shards are filled with whole homes. A suffix array and its common prefixes find the repeats.
-4. A home too large for a shard is split. What is first in each part goes through these steps
-   again, now keyed by whole windows, until no home is split.
+4. A home too large for a shard is split, and what is first in each part goes through these steps
+   again. Should that not halve what is left, windows are from then on keyed by all their bytes.
 
 Hashes only route. Whether a window repeats is always decided on its bytes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 
@@ -59,15 +60,15 @@ def repeated_spans(
         raise ValueError("A window has at least one byte, and a shard at least eight windows.")
     passages = _passages(distinct_texts(docs), window)
     key_bytes, home = max(window // 3, 1), F.xxhash64("doc_id", "offset")
-    repeats = []
-    while True:
+    repeats, undecided = [], math.inf
+    while undecided:
         stretches = _stretches(passages, window, key_bytes, home)
         findings = materialize(_search_shards(passages, stretches, window, shard_bytes))
         repeats.append(findings.where("data is null").select("doc_id", "offset", "length"))
-        passages = findings.where("data is not null").select("doc_id", "offset", "data")
-        if passages.isEmpty():
-            break
-        key_bytes, home = window, F.col("key")
+        passages = findings.where("data is not null").select(*passages.columns)
+        before, undecided = undecided, passages.agg(F.sum(F.length("data"))).first()[0] or 0
+        if 2 * undecided > before:
+            key_bytes, home = window, F.col("key")
     ordered = union_all(repeats).repartition("doc_id").sortWithinPartitions("doc_id", "offset")
     schema = "doc_id bigint, spans array<struct<start:int,end:int>>"
     return map_batches(ordered, _merge_spans, schema)
