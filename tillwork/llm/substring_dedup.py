@@ -56,8 +56,8 @@ def repeated_spans(
     ``spans`` holds the maximal runs of such bytes, as ascending ``start`` and exclusive ``end``.
     Null texts and those shorter than a window have none. Texts may have any length.
     """
-    if not 0 < 8 * window <= shard_bytes:
-        raise ValueError("A window has at least one byte, and a shard at least eight windows.")
+    if not 2 <= window <= shard_bytes // 8:
+        raise ValueError("A window has at least two bytes, and a shard at least eight windows.")
     passages = _passages(distinct_texts(docs), window)
     key_bytes, home = max(window // 3, 1), F.xxhash64("doc_id", "offset")
     repeats, undecided = [], math.inf
