@@ -16,10 +16,13 @@ MIN_SIGHTINGS = 8
 MIN_PIECES = 128
 
 # Filtering a table by broadcast keys pays only if it has this many times more of them.
-PREFILTER_RATIO = 4
+PREFILTER_RATIO = 2
 
-# The 64-bit words of a Bloom filter, and so the most rows that are broadcast for one.
-BLOOM_WORDS = 1 << 21
+# A Bloom filter has at most this many 64-bit words, which bounds the rows that are broadcast.
+BLOOM_WORDS = 1 << 20
+
+# Keys beyond this size would set nearly all of its bits, and are simply joined.
+BLOOM_KEY_BYTES = 256 << 20
 
 _SALT = "_salt"
 
@@ -117,13 +120,13 @@ def _worth_filtering(table: DataFrame, few: DataFrame) -> bool:
     many = table.select(*few.columns)
     if fits_broadcast(table) or many.dtypes != few.dtypes:
         return False
-    return estimated_bytes(many) >= PREFILTER_RATIO * estimated_bytes(few)
+    return estimated_bytes(few) <= min(estimated_bytes(many) // PREFILTER_RATIO, BLOOM_KEY_BYTES)
 
 
 def _bloom_join(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Keep or drop the rows that may have one of the keys. Each key sets three bits of one word."""
     digest = F.xxhash64(*keys.columns)
-    word = F.shiftrightunsigned(digest, 18) % BLOOM_WORDS
+    word = F.shiftrightunsigned(digest, 18) % min(estimated_bytes(keys) // 8 + 2**14, BLOOM_WORDS)
     bits = F.lit(0)
     for shift in (0, 6, 12):
         place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
