@@ -20,6 +20,7 @@ from tillwork.llm.packing import pack_documents
 from tillwork.llm.quality import keep_good_documents
 from tillwork.llm.substring_dedup import without_repeats
 from tillwork.llm.tokenizer import ByteBpe
+from tillwork.operators.lookup import without_keys
 from tillwork.session import build_session
 from tillwork.sources.commits import Replace, open_output
 
@@ -79,9 +80,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    dropped = verdicts.where("not kept").select("doc_id")
-    rows = distinct_documents(docs)
-    return rows.join(dropped, rows["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_keys(distinct_documents(docs), verdicts.where("not kept"), "doc_id")
 
 
 if __name__ == "__main__":
