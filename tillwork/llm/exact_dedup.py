@@ -103,7 +103,7 @@ def _name_values(values: DataFrame) -> DataFrame:
     and extra slice, so no task ever sees all copies of a hot value.
     """
     tasks = shuffle_partitions(values)
-    slices, extra_slices = SLICES_PER_TASK * tasks, 4 * tasks
+    slices, extra_slices = SLICES_PER_TASK * tasks, 2 * tasks
     home = F.pmod(F.xxhash64("value"), F.lit(slices))
     crowded = _crowded_slices(values.select(home.alias("slice")), tasks)
     elsewhere = slices + F.pmod(F.xxhash64("doc_id", "position"), F.lit(extra_slices))
@@ -116,8 +116,11 @@ def _name_values(values: DataFrame) -> DataFrame:
     is_first_copy = F.rank().over(order) == F.row_number().over(order)
     witness = F.when((F.col("slice") >= slices) & is_first_copy, F.col("value"))
     named = materialize(dealt.withColumns({"name": name, "value": witness}))
-    agreed = named.where(F.col("value").isNotNull()).select(
-        "name", F.min("name").over(Window.partitionBy("value")).alias("agreed")
+    agreed = (
+        named.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.min("name").alias("agreed"), F.collect_list("name").alias("names"))
+        .select("agreed", F.explode("names").alias("name"))
     )
     places = ("doc_id", "width", "position")
     at_home = named.where(F.col("slice") < slices).select(*places, "name")
