@@ -51,15 +51,13 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     if not repeated.count():
         return named
     repeated_ids = {"doc_id": materialize(repeated)}
-    others = F.struct(*(f"`{name}`" for name in docs.columns if name != "doc_id"))
-    chosen = (
-        lookup(named, repeated_ids, spread_by="text", how="left_semi")
-        .groupBy("doc_id")
-        .agg(F.max_by(others, F.struct("text", F.to_json(others))).alias("row"))
-        .select("doc_id", "row.*")
+    packed = named.select("doc_id", F.struct("*").alias("row"))
+    several, single = (
+        lookup(packed, repeated_ids, spread_by="row.text", how=how)
+        for how in ("left_semi", "left_anti")
     )
-    single = lookup(named, repeated_ids, spread_by="text", how="left_anti")
-    return single.unionByName(chosen).select(*(f"`{name}`" for name in docs.columns))
+    last = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
+    return single.unionByName(several.groupBy("doc_id").agg(last)).select("row.*")
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
