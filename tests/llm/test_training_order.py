@@ -17,7 +17,8 @@ SIZES = {"sequence_length": 64, "sequences_per_shard": 100}
 
 
 def shard_bytes(folder):
-    return {path.name: path.read_bytes() for path in folder.glob("shard-*")}
+    files = (folder / read_layout(str(folder)).subfolder).glob("shard-*")
+    return {path.name: path.read_bytes() for path in files}
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,8 @@ def test_reading_resumes_at_any_slot(written, start):
 
 
 def test_partitions_repeats_and_leftovers_change_no_byte(written, strained, tokenizer, tmp_path):
-    (tmp_path / "shard-00000001.bin").write_bytes(b"left by a run that was stopped")
+    (tmp_path / "shards-stopped").mkdir()
+    (tmp_path / "shards-stopped" / "shard-00000001.bin").write_bytes(b"made-up leftover")
     docs = frame(strained, [*TEXTS, TEXTS[20], "no id"], [*range(len(TEXTS)), 20, None])
     write_training_order(docs.repartition(7), str(tmp_path), tokenizer, waves=1, **SIZES)
     assert shard_bytes(tmp_path) == shard_bytes(written[0])

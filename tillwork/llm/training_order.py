@@ -40,7 +40,10 @@ INDEX_COLUMNS = (
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """What a reader must know. It is written last, so a folder that has it is complete."""
+    """What a reader must know. It is written last, so a folder that has it is complete.
+
+    Each run writes its shards and index to a new ``subfolder``, clear of those of stopped runs.
+    """
 
     n_tokens: int
     sequence_length: int
@@ -48,7 +51,7 @@ class ShardLayout:
     dtype: str
     end_id: int
     key: int
-    index_folder: str
+    subfolder: str
 
     @property
     def n_sequences(self) -> int:
@@ -98,16 +101,16 @@ def write_training_order(
         stream, n_tokens = _token_stream(distinct_texts(docs), tokenizer)
         sizes = (n_tokens, sequence_length, sequences_per_shard)
         ids = (tokenizer.dtype.str, tokenizer.end_id)
-        layout = ShardLayout(*sizes, *ids, key, index_folder=f"index-{uuid4().hex[:12]}")
+        layout = ShardLayout(*sizes, *ids, key, subfolder=f"shards-{uuid4().hex[:12]}")
         all_shards = range(max(layout.n_shards, 1))
         per_wave = -(-len(all_shards) // waves)
         index = union_all(
             materialize(_write_shards(stream, folder, layout, all_shards[first : first + per_wave]))
             for first in all_shards[::per_wave]
         )
-        index.write.parquet(f"{output}/{layout.index_folder}")
+        index.write.parquet(f"{output}/{layout.subfolder}/index")
     manifest.create(json.dumps(asdict(layout), indent=1).encode())
-    return spark.read.schema(INDEX_COLUMNS).parquet(f"{output}/{layout.index_folder}")
+    return spark.read.schema(INDEX_COLUMNS).parquet(f"{output}/{layout.subfolder}/index")
 
 
 def read_layout(folder: str) -> ShardLayout:
@@ -119,7 +122,7 @@ def read_layout(folder: str) -> ShardLayout:
 def iter_sequences(folder: str, start: int = 0, stop: int | None = None) -> Iterator[np.ndarray]:
     """Read the ids of slot after slot, as a training process does. To resume, give ``start``."""
     layout = read_layout(folder)
-    system, path = _file_system(folder)
+    system, path = _file_system(f"{folder}/{layout.subfolder}")
     slots = range(layout.n_sequences)[start:stop]
     for shard, own in groupby(slots, lambda slot: slot // layout.sequences_per_shard):
         with system.open_input_file(_shard_path(path, shard)) as file:
@@ -187,7 +190,7 @@ def _fragments(batches: Batches, layout: ShardLayout, shards: range) -> Iterator
 
 def _write_files(batches: Batches, folder: str, layout: ShardLayout) -> Iterator[Columns]:
     """Write each shard under a draft name and rename it, so a retry replaces it with its equal."""
-    system, path = _file_system(folder)
+    system, path = _file_system(f"{folder}/{layout.subfolder}")
     for shard, fragments in sorted_groups(batches, "shard"):
         system.create_dir(path)
         draft = f"{_shard_path(path, shard)}.draft-{uuid4().hex}"
