@@ -38,6 +38,7 @@ def test_load_and_report_from_nothing(spark, tmp_path, capsys):
 
 
 def test_connection_properties_are_pairs():
+    # The user is made up for the test.
     words = "database_read shop --connections 32 --database-properties user=ana sslmode=a=b"
     options = build_parser().parse_args(words.split())
     assert options.connections == 32

@@ -85,7 +85,7 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path):
 def test_a_table_can_be_referred_to_without_a_copy(spark, tmp_path):
     first, second = TableSet(spark, tmp_path / "first shop"), TableSet(spark, tmp_path / "second")
     first.commit({"items": Replace(numbers(spark, 0, 2, "old"), "id")})
-    second.commit({"items": first.reference("items")})
+    second.commit({"items": first.link_to("items")})
     assert bag(TableSet(spark, second.root).read("items")) == bag([(0, "old"), (1, "old")])
     assert not second.unused_folders() and not (tmp_path / "second" / "items").exists()
 

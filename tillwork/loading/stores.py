@@ -5,6 +5,7 @@ month: a date range reads, and a load rewrites, only the months that it touches.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwork.loading.state import LOG_COLUMNS, LOG_TABLE, Load, StoreState
 from tillwork.loading.totals import TOTALS_COLUMNS, sold_after, totals_after_each_batch
 from tillwork.loading.upserts import Changes, LastKeys
-from tillwork.operators.frames import with_columns_of
+from tillwork.operators.frames import in_parallel, with_columns_of
 from tillwork.operators.upsert import overlay
 from tillwork.schemas import ENTITIES, ORDERS, Columns, Entity, Tables
 from tillwork.sources.commits import Files, Replace, TableSet, Write
@@ -58,7 +59,7 @@ def publish_store(
     for entity in [] if data.is_root_of(output) else ENTITIES:
         name = entity.store_table
         if name not in writes and name in data and (name not in output or output.files(name).base):
-            writes[name] = data.reference(name)
+            writes[name] = data.link_to(name)
             if (recorded := data.recorded_key(entity)) is not None:
                 keys.setdefault(entity, recorded)
     output.commit(writes | others, key_notes(keys))
@@ -130,16 +131,16 @@ class ParquetStore:
         history = base.read_or_empty(LOG_TABLE, {**LOG_COLUMNS, **TOTALS_COLUMNS})
         batch_ids = [verdict.batch_id for verdict in load.verdicts]
         earlier = history.where(~F.col("batch_id").isin(batch_ids))
-        writes: dict[str, Write] = {
-            LOG_TABLE: Replace(earlier.unionByName(totals_after_each_batch(load)).coalesce(1)),
-            SOLD_TABLE: Replace(sold_after(load)),
-        }
-        for entity in ENTITIES:
+
+        def merged(entity: Entity) -> tuple[str, Write]:
             name = entity.store_table
             if entity in load.changes:
-                writes[name] = upsert_write(base, entity, load.changes[entity].effective_rows())
-            else:
-                writes[name] = base.files(name) if name in base else Files(entity.stored_columns)
+                return name, upsert_write(base, entity, load.changes[entity].effective_rows())
+            return name, base.files(name) if name in base else Files(entity.stored_columns)
+
+        writes = dict(in_parallel(*(partial(merged, entity) for entity in ENTITIES)))
+        writes[LOG_TABLE] = Replace(earlier.unionByName(totals_after_each_batch(load)).coalesce(1))
+        writes[SOLD_TABLE] = Replace(sold_after(load))
         highest = max(batch_ids[-1], base.notes.get(_HIGHEST_BATCH, batch_ids[-1]))
         progress = {_HIGHEST_BATCH: highest, _LOADED_ONTO: base.version}
         self.published.commit(writes, key_notes(keys_after(load.changes)) | progress)

@@ -12,7 +12,7 @@ from tillwork.loading.order_loads import OrderLoad, prepare_order_load
 from tillwork.loading.state import StoreState, create_if_missing
 from tillwork.loading.stores import ParquetStore, key_notes, publish_store, upsert_write
 from tillwork.operators.frames import union_all
-from tillwork.operators.lookup import without_keys
+from tillwork.operators.lookup import prefilter, without_keys
 from tillwork.operators.upsert import overlay
 from tillwork.quality.accounts import link_accounts
 from tillwork.reports import cohorts
@@ -50,15 +50,17 @@ def marketplace_load(spark: SparkSession, data_dir: str, *, output: str | None =
     store = ParquetStore(tables)
     create_if_missing(store, data)
     before = store.state()
-    lines = materialize(parse_order_lines(data.table("order_feed")))
-    unreadable = F.nullif("status", F.lit("ok"))
+    feed = data.table("order_feed")
+    lines = materialize(parse_order_lines(feed).drop("payload"))
     load = prepare_order_load(
-        lines.withColumn("row_seq", F.col("line_id")),
+        lines.withColumnRenamed("line_id", "row_seq"),
         before.tables,
         before.last_keys[ORDERS],
-        unreadable,
+        fault=F.nullif("status", F.lit("ok")),
     )
-    rejected = load.rejected.select("line_id", "file_name", "payload", "reason")
+    # The lines' text is fetched again for the few that are rejected, so it is never shuffled whole.
+    reasons = materialize(load.rejected.select(F.col("row_seq").alias("line_id"), "reason"))
+    rejected = prefilter(feed, reasons, "line_id").join(reasons, "line_id")
     if "quarantined_lines" in tables:
         earlier = without_keys(tables.read("quarantined_lines"), lines, "line_id")
         rejected = earlier.unionByName(rejected)

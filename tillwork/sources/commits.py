@@ -100,7 +100,7 @@ class TableSet:
         """List the Parquet folders that hold a table now."""
         return [f"{self._base(name)}/{folder}" for folder in self.files(name).folders]
 
-    def reference(self, name: str) -> Files:
+    def link_to(self, name: str) -> Files:
         """Describe a table so that a commit under another root can take it in without a copy."""
         return replace(self.files(name), base=Location(self.spark, self._base(name)).full_path())
 

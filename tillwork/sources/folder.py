@@ -54,16 +54,16 @@ class DataFolder:
     def table_or_empty(self, name: str) -> DataFrame:
         return self.table(name) if name in self else no_rows(self.spark, TABLE_COLUMNS[name])
 
-    def reference(self, name: str) -> Files:
+    def link_to(self, name: str) -> Files:
         """Describe a table so that a commit elsewhere can take it in without a copy."""
         if name in self._published:
-            return self._published.reference(name)
+            return self._published.link_to(name)
         base = Location(self.spark, self.path).full_path()
         return Files(TABLE_COLUMNS[name], [f"{name}.parquet"], base=base)
 
     def revision(self, name: str) -> str:
         """Give a text that changes whenever a table's files do. No row is read for it."""
-        table = self.reference(name)
+        table = self.link_to(name)
         if name in self._published and not self._published.files(name).base:
             # A folder that a commit has written never changes.
             return hashlib.sha256(" ".join(table.folders).encode()).hexdigest()
@@ -112,10 +112,8 @@ class DataFolder:
         if start is None or end is None or not self.keeps_orders_by_month:
             return self.orders
         months = (date(day.year, day.month, 1) for day in (start, end))
-        rows = self._published.read(ORDERS.store_table)
-        return rows.where(F.col(BY_ORDER_MONTH.column).between(*months)).select(
-            *ORDERS.stored_columns
-        )
+        wanted = F.col(BY_ORDER_MONTH.column).between(*months)
+        return self._published.read(ORDERS.store_table).where(wanted).select(*ORDERS.stored_columns)
 
     @property
     def store(self) -> Tables:

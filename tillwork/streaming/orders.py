@@ -118,8 +118,8 @@ def stream_order_user_match(
     user. They wait in a table rather than in join state, where all orders of one unknown account
     would share a task, and a micro-batch touches only the buckets of the users that it names.
 
-    The result says of each order whether its user was ``stored``, came
-    ``on_time`` or ``late`` by batch, or whether it is still ``waiting``.
+    The result says of each order whether its user was ``stored``, came ``on_time`` or ``late`` by
+    batch, or whether it is still ``waiting``.
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "matches")
     user = USERS.source_id
@@ -130,7 +130,6 @@ def stream_order_user_match(
             users.select(user, F.col("batch_id").alias("user_batch_id")),
         ]
     )
-
     layout, note = by_hash(user, BUCKETS), "waiting_orders_users"
 
     def update(rows: DataFrame) -> Update:
