@@ -4,11 +4,11 @@ Documents with the same words are collapsed first. The rest meet in the buckets
 bucket is cut into blocks, and a task compares one *tile*, a block with itself or with another, so
 no task sees more than two blocks and no candidate pair ever leaves a task:
 
-1. Blocks are compared with themselves. That settles each bucket that fits in one block, and ties
-   most of a large group together, since every band cuts it differently.
-2. Larger buckets that still hold several components are cut anew, and step 1 is repeated.
-3. In those that are mixed even then, all tiles are compared, except that the members of the
-   bucket's largest component are not compared with each other. No candidate is left out.
+1. A large group of near copies fills a bucket in every band. So each member of a bucket larger
+   than a block is first compared within just two random blocks, which ties such a group together.
+2. Buckets that now hold a single component are done with. From the others, a component larger than
+   a block is taken out, and compared once with all outsiders that it meets in any band.
+3. In what is left of each bucket, all tiles are compared. No candidate is left out.
 
 Each comparison has two stages. Sketches alone tell which documents have a likely partner in their
 tile. Only those are joined to their texts, and a tile gives at most one link per document.
@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.corpus import distinct_texts, text_bytes
@@ -26,9 +26,11 @@ from tillwork.llm.shingles import BAND_BITS, Sketcher, shingle_set, words_of
 from tillwork.llm.steps import one_step
 from tillwork.llm.tasks import Batches, Columns, Record, bounded, map_batches, sorted_groups
 from tillwork.operators.components import component_roots
+from tillwork.operators.frames import union_all
 from tillwork.operators.lookup import lookup, prefilter
 from tillwork.sources.scratch import materialize
 
+_BAND_MASK = (1 << BAND_BITS) - 1
 _TILE = ("bucket", "low_block", "high_block")
 _SEAT_COLUMNS = (
     "bucket bigint, low_block bigint, high_block bigint, block bigint, doc_id bigint, "
@@ -94,21 +96,19 @@ def _linked_roots(
         .join(prefilter(texts, involved, "doc_id"), "doc_id")
     )
 
-    def connect(seats: DataFrame, roots: DataFrame | None) -> DataFrame:
-        links = materialize(_tile_links(seats, details, sketcher))
-        if roots is not None and links.isEmpty():
-            return roots
-        edges = links if roots is None else links.unionByName(roots)
-        return component_roots(edges, "doc_id", "component").toDF("doc_id", "component")
+    def connect(seats: DataFrame, *known: DataFrame) -> DataFrame:
+        links = union_all([_tile_links(seats, details, sketcher), *known])
+        return component_roots(links, "doc_id", "component").toDF("doc_id", "component")
 
-    roots = connect(_own_blocks(members.withColumn("component", F.col("doc_id")), block, 0), None)
-    crowded = _still_mixed(members.where(F.col("size") > block), roots)
-    if not crowded.isEmpty():
-        roots = connect(_own_blocks(crowded, block, 1), roots)
-        crowded = _still_mixed(crowded, roots)
-    if not crowded.isEmpty():
-        roots = connect(_all_tiles(crowded, block), roots)
-    return roots
+    alone = members.withColumn("component", F.col("doc_id"))
+    crowded = alone.where(F.col("size") > block)
+    if crowded.isEmpty():
+        return connect(_tiles_within(alone, block))
+    roots = connect(_two_blocks_each(crowded, block))
+    mixed = _still_mixed(members, roots, block)
+    rest = mixed.where(~F.col("component").eqNullSafe(F.col("major")))
+    across = _tiles_across(mixed.where(F.col("major").isNotNull()), block)
+    return connect(_tiles_within(rest, block).unionByName(across), roots)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     one of the lowest band.
     """
     entries = sketches.select(F.explode("bands").alias("bucket"), "doc_id")
-    band = F.col("bucket").bitwiseAND((1 << BAND_BITS) - 1)
+    band = F.col("bucket").bitwiseAND(_BAND_MASK)
     buckets = (
         entries.groupBy("bucket")
         .agg(
@@ -134,41 +134,85 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return materialize(lookup(entries, {"bucket": materialize(buckets)}, spread_by="doc_id"))
 
 
-def _still_mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Keep the buckets that hold several components. Add the ``major`` one and its size."""
-    placed = members.select("bucket", "size", "doc_id").join(roots, "doc_id", "left")
+def _still_mixed(members: DataFrame, roots: DataFrame, block: int) -> DataFrame:
+    """Keep the buckets that hold several components.
+
+    ``major`` is a bucket's largest component if that exceeds a block, and ``size`` leaves it out.
+    """
+    placed = members.drop("size").join(roots, "doc_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
-    if placed.isEmpty():
-        return placed
+    major = F.max(F.when(F.col("count") > block, F.struct("count", "component")))
     mixed = (
-        placed.groupBy("bucket", "size", F.col("component").alias("major"))
-        .agg(F.count("*").alias("major_size"))
-        .groupBy("bucket", "size")
-        .agg(F.max(F.struct("major_size", "major")).alias("largest"))
-        .where("largest.major_size < size")
-        .select("bucket", "largest.*")
+        placed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            (F.count("*") > 1).alias("is_mixed"),
+            major["component"].alias("major"),
+            (F.sum("count") - F.coalesce(major["count"], F.lit(0))).alias("size"),
+        )
+        .where("is_mixed")
     )
     return materialize(lookup(placed, {"bucket": materialize(mixed)}, spread_by="doc_id"))
 
 
-def _own_blocks(members: DataFrame, block: int, seed: int) -> DataFrame:
-    """Seat each member in the one tile that compares its block with itself."""
-    number = F.pmod(F.xxhash64("bucket", "doc_id", F.lit(seed)), F.ceil(F.col("size") / block))
-    return members.withColumns(dict.fromkeys(("block", "low_block", "high_block"), number))
-
-
-def _all_tiles(members: DataFrame, block: int) -> DataFrame:
-    """Seat each member in every tile of its block. The major component has the last blocks."""
-    minor_blocks = F.ceil((F.col("size") - F.col("major_size")) / block)
-    major_blocks = F.ceil(F.col("major_size") / block)
-    in_major, draw = F.col("component") == F.col("major"), F.xxhash64("bucket", "doc_id")
-    major_block = F.when(in_major, minor_blocks + F.pmod(draw, major_blocks))
-    partners = minor_blocks + F.when(in_major, 0).otherwise(major_blocks)
-    return (
-        members.withColumn("block", major_block.otherwise(F.pmod(draw, minor_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
+def _two_blocks_each(members: DataFrame, block: int) -> DataFrame:
+    """Seat each document with one block of its first bucket and one of its last."""
+    place = F.struct(F.col("bucket").bitwiseAND(_BAND_MASK).alias("band"), "bucket", "size")
+    chosen = (
+        members.groupBy("doc_id", "component")
+        .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
+        .select("doc_id", "component", F.inline("places"))
+        .withColumn("bucket", _bucket_of_no_band("bucket"))
+    )
+    own = _random_block("size", block)
+    return _seats(chosen, own, F.array(own))
+
+
+def _tiles_within(members: DataFrame, block: int) -> DataFrame:
+    """Seat each member with every block of its bucket."""
+    return _seats(members, _random_block("size", block), _all_blocks("size", block))
+
+
+def _tiles_across(members: DataFrame, block: int) -> DataFrame:
+    """Seat a major component with all its outsiders, whose blocks are numbered below zero."""
+    inside = F.col("component") == F.col("major")
+    met = materialize(members.select("major", "doc_id", "component").distinct())
+    sizes = met.groupBy("major").agg(
+        F.count_if(inside).alias("insiders"), F.count_if(~inside).alias("outsiders")
+    )
+    sized = lookup(met, {"major": materialize(sizes)}, spread_by="doc_id")
+    outer_block = F.bitwise_not(_random_block("outsiders", block))
+    outer_blocks = F.transform(_all_blocks("outsiders", block), F.bitwise_not)
+    return _seats(
+        sized.withColumn("bucket", _bucket_of_no_band("major")),
+        F.when(inside, _random_block("insiders", block)).otherwise(outer_block),
+        F.when(inside, outer_blocks).otherwise(_all_blocks("insiders", block)),
+    )
+
+
+def _bucket_of_no_band(column: str) -> Column:
+    """Make a bucket that counts as the lowest band, and so leaves no pair to another."""
+    return F.shiftleft(F.xxhash64(column), BAND_BITS)
+
+
+def _random_block(size: str, block: int) -> Column:
+    return F.pmod(F.xxhash64("bucket", "doc_id"), F.ceil(F.col(size) / block))
+
+
+def _all_blocks(size: str, block: int) -> Column:
+    return F.sequence(F.lit(0), F.ceil(F.col(size) / block) - 1)
+
+
+def _seats(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    blocks = (own.alias("block"), F.explode(partners).alias("partner"))
+    return members.select("bucket", "doc_id", "component", *blocks).select(
+        "bucket",
+        F.least("block", "partner").alias("low_block"),
+        F.greatest("block", "partner").alias("high_block"),
+        "block",
+        "doc_id",
+        "component",
     )
 
 
@@ -176,7 +220,6 @@ def _tile_links(seats: DataFrame, details: DataFrame, sketcher: Sketcher) -> Dat
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
 
-    seats = seats.select(*_TILE, "block", "doc_id", "component")
     sketched = seats.join(details, "doc_id").select(*seats.columns, "bands", "sketch")
     likely = map_batches(by_tile(sketched), _screen, _SEAT_COLUMNS, sketcher)
     worded = by_tile(likely.join(details.select("doc_id", "data"), "doc_id"))
@@ -188,7 +231,7 @@ def _likely_pairs(tile: list[Record], sketcher: Sketcher) -> Iterator[tuple[int,
 
     A pair that also meets in a lower band is left to that band, so it is confirmed only once.
     """
-    band, floor = tile[0]["bucket"] & ((1 << BAND_BITS) - 1), sketcher.least_estimate
+    band, floor = tile[0]["bucket"] & _BAND_MASK, sketcher.least_estimate
     lower_bands = np.array([seat["bands"][:band] for seat in tile], np.int64)
     components = np.array([seat["component"] for seat in tile])
     sketches = np.array([np.frombuffer(seat["sketch"], np.uint64) for seat in tile])
