@@ -3,6 +3,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, frame, prose
+from tillwork.llm import near_dedup
 from tillwork.llm.near_dedup import near_duplicates
 from tillwork.llm.shingles import Sketcher
 
@@ -40,6 +41,17 @@ def test_buckets_far_larger_than_a_block_lose_no_link(strained):
     assert found == brute_force.near_groups(dict(enumerate(texts)))
 
 
+def test_a_passage_in_every_document_costs_no_comparison_of_all_pairs(spark, monkeypatch):
+    seats, compare = [], near_dedup._tile_links
+    monkeypatch.setattr(
+        near_dedup, "_tile_links", lambda *call: seats.append(call[0].count()) or compare(*call)
+    )
+    texts = [f"{numbered(0, 100)} {numbered(0, 40, f'own{n}-')}" for n in range(2000)]
+    found = groups(frame(spark, [*texts, f"{texts[7]} more"]), block_documents=8)
+    assert {doc: row[1] for doc, row in found.items() if not row[2]} == {2000: 7}
+    assert sum(seats) < 10 * len(texts)
+
+
 def test_repeated_rows_count_once(spark):
     docs = frame(spark, [prose(1, 20)] * 4, [7, 7, 3, None])
     assert groups(docs) == {3: (16, 3, True), 7: (16, 3, False)}

@@ -8,7 +8,9 @@ no task sees more than two blocks and no candidate pair ever leaves a task:
    than a block is first compared within just two random blocks, which ties such a group together.
 2. Buckets that now hold a single component are done with. From the others, a component larger than
    a block is taken out, and compared once with all outsiders that it meets in any band.
-3. In what is left of each bucket, all tiles are compared. No candidate is left out.
+3. A bucket that is still huge comes from a passage that many unlike documents share. It sheds
+   those that have so many shingles of their own that they provably link with no other member.
+4. In what is left of each bucket, all tiles are compared. No candidate is left out.
 
 Each comparison has two stages. Sketches alone tell which documents have a likely partner in their
 tile. Only those are joined to their texts, and a tile gives at most one link per document.
@@ -30,6 +32,9 @@ from tillwork.operators.frames import union_all
 from tillwork.operators.lookup import lookup, prefilter
 from tillwork.sources.scratch import materialize
 
+# From this many blocks on, counting a bucket's shingles costs less than comparing all its tiles.
+HUGE_BLOCKS = 8
+
 _BAND_MASK = (1 << BAND_BITS) - 1
 _TILE = ("bucket", "low_block", "high_block")
 _SEAT_COLUMNS = (
@@ -107,6 +112,10 @@ def _linked_roots(
     roots = connect(_two_blocks_each(crowded, block))
     mixed = _still_mixed(members, roots, block)
     rest = mixed.where(~F.col("component").eqNullSafe(F.col("major")))
+    is_huge = F.col("size") > HUGE_BLOCKS * block
+    if not rest.where(is_huge).isEmpty():
+        thinned = _able_to_link(rest.where(is_huge), details, sketcher)
+        rest = union_all([rest.where(~is_huge), thinned])
     across = _tiles_across(mixed.where(F.col("major").isNotNull()), block)
     return connect(_tiles_within(rest, block).unionByName(across), roots)
 
@@ -156,6 +165,38 @@ def _still_mixed(members: DataFrame, roots: DataFrame, block: int) -> DataFrame:
     return materialize(lookup(placed, {"bucket": materialize(mixed)}, spread_by="doc_id"))
 
 
+def _able_to_link(members: DataFrame, details: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Keep the members for which an exact upper bound on any similarity reaches the threshold.
+
+    A shingle that no other member has is in no intersection, but in every union.
+    """
+    texts = details.select("doc_id", "data").join(members, "doc_id", "left_semi")
+    private = (
+        map_batches(texts, _shingles, "doc_id bigint, n_shingles bigint, shingle bigint", sketcher)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(n).alias(n) for n in ("doc_id", "n_shingles")))
+        .where("holders = 1")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.count("*").alias("private"))
+    )
+    rated = materialize(members.drop("size").join(private, "doc_id", "left").fillna({"private": 0}))
+    fewest = rated.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    bound = (F.col("n_shingles") - F.col("private")) / (F.col("n_shingles") + F.col("fewest"))
+    may_link = (F.col("private") == 0) | (bound >= sketcher.threshold)
+    able = materialize(lookup(rated, {"bucket": fewest}, spread_by="doc_id").where(may_link))
+    sizes = able.groupBy("bucket").agg(F.count("*").alias("size"))
+    return lookup(able, {"bucket": sizes}, spread_by="doc_id")
+
+
+def _shingles(batches: Batches, sketcher: Sketcher) -> Iterator[Columns]:
+    for batch in bounded(batches, 1 << 20):
+        width = sketcher.shingle_words
+        sets = [shingle_set(words_of(data), width) for data in batch["data"].to_pylist()]
+        sizes = [len(shingles) for shingles in sets]
+        ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+        yield ids, np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)
+
+
 def _two_blocks_each(members: DataFrame, block: int) -> DataFrame:
     """Seat each document with one block of its first bucket and one of its last."""
     place = F.struct(F.col("bucket").bitwiseAND(_BAND_MASK).alias("band"), "bucket", "size")
