@@ -29,7 +29,7 @@ from tillwork.llm.steps import one_step
 from tillwork.llm.tasks import Batches, Columns, Record, bounded, map_batches, sorted_groups
 from tillwork.operators.components import component_roots
 from tillwork.operators.frames import union_all
-from tillwork.operators.lookup import lookup, prefilter
+from tillwork.operators.lookup import lookup, prefilter, without_keys
 from tillwork.sources.scratch import materialize
 
 # From this many blocks on, counting a bucket's shingles costs less than comparing all its tiles.
@@ -60,8 +60,7 @@ def near_duplicates(
     sizes = sketches.select("doc_id", "n_shingles", "wording")
     copies = materialize(lookup(sizes, {"wording": originals}, spread_by="doc_id").drop("wording"))
 
-    later_copies = materialize(copies.where("doc_id != original").select("doc_id"))
-    distinct = sketches.join(later_copies, "doc_id", "left_anti")
+    distinct = without_keys(sketches, copies.where("doc_id != original"), "doc_id")
     roots = _linked_roots(distinct, texts, sketcher, block_documents)
     known = {"original": roots.withColumnRenamed("doc_id", "original")}
     component = F.coalesce("component", "original")
@@ -96,7 +95,7 @@ def _linked_roots(
     members = _shared_buckets(sketches)
     involved = materialize(members.select("doc_id").distinct())
     details = materialize(
-        sketches.select("doc_id", "bands", "sketch")
+        prefilter(sketches.select("doc_id", "bands", "sketch"), involved, "doc_id")
         .join(involved, "doc_id", "left_semi")
         .join(prefilter(texts, involved, "doc_id"), "doc_id")
     )
@@ -128,7 +127,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """
     entries = sketches.select(F.explode("bands").alias("bucket"), "doc_id")
     band = F.col("bucket").bitwiseAND(_BAND_MASK)
-    buckets = (
+    buckets = materialize(
         entries.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
@@ -140,7 +139,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .agg(F.min_by("bucket", band).alias("bucket"))
         .select("bucket", "size")
     )
-    return materialize(lookup(entries, {"bucket": materialize(buckets)}, spread_by="doc_id"))
+    likely = prefilter(entries, buckets, "bucket")
+    return materialize(lookup(likely, {"bucket": buckets}, spread_by="doc_id"))
 
 
 def _still_mixed(members: DataFrame, roots: DataFrame, block: int) -> DataFrame:
