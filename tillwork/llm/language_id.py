@@ -5,12 +5,15 @@ raw-content dictionary. A text compresses best with the dictionary that shares m
 Both are reduced to their words in lower case, since capitals, digits and symbols hide matches.
 """
 
+import json
+import math
 from collections.abc import Iterator, Mapping
+from itertools import groupby, islice
 
 import numpy as np
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.corpus import doc_id, whole_text
@@ -50,23 +53,24 @@ def learn_dictionaries(
     """
     room = F.greatest(F.length(whole_text()) - passage_chars, F.lit(0)) + 1
     passage = F.substring(whole_text(), F.pmod(F.hash(whole_text()), room) + 1, passage_chars)
-    offered = (
-        docs.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", _plain_words(passage).alias("data"))
-        .distinct()
+    draw = F.shiftrightunsigned(F.xxhash64(whole_text()), 1) / 2.0**63
+    offered = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
+        "lang", draw.alias("draw"), _plain_words(passage).alias("data")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("data"), "data"))
-    samples = (
-        offered.withColumn("place", place)
-        .where(F.col("place") <= passages)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "data")))["data"])
-        .limit(MAX_LANGUAGES + 1)
-        .collect()
-    )
-    if len(samples) > MAX_LANGUAGES:
+    sizes = offered.groupBy("lang").agg(F.count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages.")
-    return {language: b"\n".join(sample) for language, sample in sorted(samples)}
+
+    # The lowest draws are wanted. A few more than those are kept where they lie, so that no task
+    # has to sort a whole language.
+    enough = passages + 6 * math.sqrt(passages) + 10
+    shares = {language: enough / size for language, size in sizes}
+    limits = F.from_json(F.lit(json.dumps(shares)), "map<string,double>")
+    lowest = sorted(offered.where(F.col("draw") <= limits[F.col("lang")]).distinct().collect())
+    return {
+        language: b"\n".join(row.data for row in islice(rows, passages))
+        for language, rows in groupby(lowest, lambda row: row.lang)
+    }
 
 
 def identify_languages(
