@@ -1,6 +1,6 @@
 """Near-duplicate groups from MinHash bands, screened by odd sketches and confirmed on full sets.
 
-Documents with the same words are collapsed first. The rest meet in the buckets of their bands. A
+Documents with equal sets are collapsed first. The rest meet in the buckets of their bands. A
 bucket is cut into blocks, and a task compares one *tile*, a block with itself or with another, so
 no task sees more than two blocks and no candidate pair ever leaves a task:
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.corpus import distinct_texts, text_bytes
-from tillwork.llm.shingles import BAND_BITS, Sketcher, shingle_set, words_of
+from tillwork.llm.shingles import BAND_BITS, Sketcher
 from tillwork.llm.steps import one_step
 from tillwork.llm.tasks import Batches, Columns, Record, bounded, map_batches, sorted_groups
 from tillwork.operators.components import component_roots
@@ -74,11 +74,12 @@ def near_duplicates(
 
 def _sketch(batches: Batches, sketcher: Sketcher) -> Iterator[Columns]:
     for batch in bounded(batches, 1 << 20):
-        sets, wordings = [], []
-        for doc, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist()):
-            words = words_of(data)
-            sets.append(shingle_set(words, sketcher.shingle_words))
-            wordings.append(hashlib.sha256(b" ".join(words)).digest() if words else b"%d" % doc)
+        sets = [sketcher.shingles(data) for data in batch["data"].to_pylist()]
+        # An empty set is like no other, so its document's id stands in for its digest.
+        wordings = [
+            hashlib.sha256(shingles).digest() if len(shingles) else b"%d" % doc
+            for doc, shingles in zip(batch["doc_id"].to_pylist(), sets)
+        ]
         bands, sketches = [None] * len(sets), [None] * len(sets)
         if worded := [row for row, shingles in enumerate(sets) if len(shingles)]:
             samples = sketcher.min_hashes([sets[row] for row in worded])
@@ -190,8 +191,7 @@ def _able_to_link(members: DataFrame, details: DataFrame, sketcher: Sketcher) ->
 
 def _shingles(batches: Batches, sketcher: Sketcher) -> Iterator[Columns]:
     for batch in bounded(batches, 1 << 20):
-        width = sketcher.shingle_words
-        sets = [shingle_set(words_of(data), width) for data in batch["data"].to_pylist()]
+        sets = [sketcher.shingles(data) for data in batch["data"].to_pylist()]
         sizes = [len(shingles) for shingles in sets]
         ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
         yield ids, np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)
@@ -202,11 +202,11 @@ def _two_blocks_each(members: DataFrame, block: int) -> DataFrame:
     place = F.struct(F.col("bucket").bitwiseAND(_BAND_MASK).alias("band"), "bucket", "size")
     chosen = (
         members.groupBy("doc_id", "component")
-        .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
-        .select("doc_id", "component", F.inline("places"))
-        .withColumn("bucket", _bucket_of_no_band("bucket"))
+        .agg(F.array(F.min(place), F.max(place)).alias("places"))
+        .select("doc_id", "component", F.posexplode("places").alias("turn", "place"))
+        .withColumn("bucket", _bucket_of_no_band("place.bucket", "turn"))
     )
-    own = _random_block("size", block)
+    own = _random_block("place.size", block)
     return _seats(chosen, own, F.array(own))
 
 
@@ -232,9 +232,9 @@ def _tiles_across(members: DataFrame, block: int) -> DataFrame:
     )
 
 
-def _bucket_of_no_band(column: str) -> Column:
+def _bucket_of_no_band(*columns: str) -> Column:
     """Make a bucket that counts as the lowest band, and so leaves no pair to another."""
-    return F.shiftleft(F.xxhash64(column), BAND_BITS)
+    return F.shiftleft(F.xxhash64(*columns), BAND_BITS)
 
 
 def _random_block(size: str, block: int) -> Column:
@@ -309,7 +309,7 @@ def _confirm(batches: Batches, sketcher: Sketcher) -> Iterator[Columns]:
     for _, seats in sorted_groups(batches, *_TILE):
         tile, sets = [], []
         for seat in seats:
-            sets.append(shingle_set(words_of(seat.pop("data")), sketcher.shingle_words))
+            sets.append(sketcher.shingles(seat.pop("data")))
             tile.append(seat)
         before = np.array([seat["component"] for seat in tile])
         after = before.copy()

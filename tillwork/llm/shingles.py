@@ -21,26 +21,6 @@ BAND_BITS = 10
 _SKEW = 1.1
 
 
-def words_of(data: bytes) -> list[bytes]:
-    """Lower A to Z, and split at ASCII white space."""
-    return data.lower().split()
-
-
-def shingle_set(words: list[bytes], width: int) -> np.ndarray:
-    """Give the sorted, distinct 64-bit hashes of all shingles. Fewer words make one shingle."""
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    shingles = hashes[:count].copy()
-    for step in range(1, width):
-        shingles ^= shingles >> 29
-        shingles *= 0x9E3779B97F4A7C15
-        shingles += hashes[step : step + count]
-    shingles.sort()
-    repeats = shingles[1:] == shingles[:-1]
-    return np.delete(shingles, repeats.nonzero()[0]) if repeats.any() else shingles
-
-
 @dataclass(frozen=True)
 class Sketcher:
     """Bands and sketches, sized so that a pair at ``threshold`` is lost with odds of ``miss``.
@@ -81,6 +61,24 @@ class Sketcher:
         folding = self.bits * (math.expm1(load) - load) / (4 * self.samples) ** 2
         return NormalDist(self.threshold, _SKEW * math.sqrt(sampling + folding)).inv_cdf(self.miss)
 
+    def shingles(self, data: bytes) -> np.ndarray:
+        """Give a text's set, as sorted 64-bit hashes. Too few words for a shingle make one.
+
+        Letters A to Z are lowered, and words end at ASCII white space.
+        """
+        words = data.lower().split()
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        width = min(self.shingle_words, len(words))
+        count = len(words) - width + 1
+        found = hashes[:count].copy()
+        for step in range(1, width):
+            found ^= found >> 29
+            found *= 0x9E3779B97F4A7C15
+            found += hashes[step : step + count]
+        found.sort()
+        repeats = found[1:] == found[:-1]
+        return np.delete(found, repeats.nonzero()[0]) if repeats.any() else found
+
     def min_hashes(self, sets: list[np.ndarray]) -> np.ndarray:
         """Give one row of samples for each of some non-empty sets."""
         values = (scramble(np.concatenate(sets)) >> 32).astype(np.uint32) | 1
