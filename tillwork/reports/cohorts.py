@@ -5,7 +5,7 @@ A user's cohort is their signup month, and its size includes those who never bou
 Orders become one row per user and month before any join or window, which bounds every user.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of, months_since
@@ -28,15 +28,38 @@ def active_months(orders: DataFrame) -> DataFrame:
     return orders.select("user_id", month_of("order_date").alias("month")).distinct()
 
 
-def active_users_per_cell(activity: DataFrame, users: DataFrame) -> DataFrame:
-    """Count distinct ``(user_id, month)`` rows by cohort and month number."""
+def visits(orders: DataFrame, *measures: Column) -> DataFrame:
+    """Give one row per user and span of 64 months, with the active ``months`` as bits.
+
+    This shuffles about one row per user, however many months they order in.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month.bitwiseAND(63))
+    spans = orders.groupBy("user_id", month.bitwiseAND(~63).alias("first_month"))
+    return spans.agg(F.bit_or(bit).alias("months"), *measures)
+
+
+def cohort_months(user_visits: DataFrame, users: DataFrame) -> DataFrame:
+    """Join :func:`visits` to their users' cohorts, and then spell out each active ``month``."""
+    year_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
     return (
-        activity.join(user_cohorts(users), "user_id")
-        .groupBy("cohort", months_since("cohort", "month").alias("month_number"))
-        .agg(F.count("*").alias("active_users"))
+        user_visits.join(user_cohorts(users), "user_id")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("months", "place") == 1)
+        .withColumn("month", F.add_months(year_zero, F.col("first_month") + F.col("place")))
     )
 
 
+def active_users_per_cell(activity: DataFrame, users: DataFrame) -> DataFrame:
+    """Count distinct ``(user_id, month)`` rows by cohort and month number."""
+    return _cells(activity.join(user_cohorts(users), "user_id"))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    month_number = months_since("cohort", "month").alias("month_number")
+    return members.groupBy("cohort", month_number).agg(F.count("*").alias("active_users"))
+
+
 def with_rates(cells: DataFrame) -> DataFrame:
     """Lay cells that have ``active_users`` and ``cohort_size`` out as a retention table."""
     rate = percentage(F.col("active_users"), F.col("cohort_size")).alias("retention_rate_pct")
@@ -55,6 +78,11 @@ def retention_of(activity: DataFrame, users: DataFrame) -> DataFrame:
     return with_rates(cells.join(cohort_sizes(users), "cohort"))
 
 
+def retention_of_visits(user_visits: DataFrame, users: DataFrame) -> DataFrame:
+    """Give the retention table from the result of :func:`visits`."""
+    return with_rates(_cells(cohort_months(user_visits, users)).join(cohort_sizes(users), "cohort"))
+
+
 def first_order_retention(orders: DataFrame) -> DataFrame:
     """Give the retention table with each buyer's first order month as their cohort."""
     cells = (

@@ -7,10 +7,11 @@ with a large part of all orders is one row like any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.dates import day_of, month_of
+from tillwork.functions.dates import day_of
 from tillwork.functions.money import or_zero, percentage, total
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ordering import running_totals, standings
+from tillwork.reports import cohorts
 from tillwork.reports.lines import SalesFilter
 from tillwork.schemas import MONEY
 from tillwork.sources.scratch import materialize
@@ -29,29 +30,26 @@ def buyer_totals(lines: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def user_months(orders: DataFrame, products: DataFrame, view: SalesFilter) -> DataFrame:
-    """Give every month in which a user ordered, with the totals of their priced orders in view.
+def priced_visits(orders: DataFrame, products: DataFrame, view: SalesFilter) -> DataFrame:
+    """Give the months in which each user ordered, with the totals of their priced orders in view.
 
     One pass over the orders thus serves both retention, which counts them all, and buyer totals.
     """
     prices = {"product_id": view.products(products).select("product_id", "price")}
     counts = view.covers_order() & F.col("price").isNotNull()
     quantity = F.when(counts, F.col("quantity"))
-    return (
-        lookup(orders, prices, spread_by="order_id", how="left")
-        .groupBy("user_id", month_of("order_date").alias("month"))
-        .agg(
-            F.count_if(counts).alias("orders"),
-            F.sum(quantity).alias("items"),
-            total(quantity * F.col("price")).alias("ltv"),
-        )
+    return cohorts.visits(
+        lookup(orders, prices, spread_by="order_id", how="left"),
+        F.count_if(counts).alias("orders"),
+        F.sum(quantity).alias("items"),
+        total(quantity * F.col("price")).alias("ltv"),
     )
 
 
-def buyers_of(months: DataFrame) -> DataFrame:
-    """Sum the result of :func:`user_months` per buyer."""
+def buyers_of(visits: DataFrame) -> DataFrame:
+    """Sum the result of :func:`priced_visits` per buyer."""
     return (
-        months.where(F.col("orders") > 0)
+        visits.where(F.col("orders") > 0)
         .groupBy("user_id")
         .agg(*(F.sum(name).alias(name) for name in ("orders", "items", "ltv")))
     )

@@ -51,21 +51,9 @@ def _combined() -> list[Column]:
 def retention(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Estimate the retention table from about one row per buyer, instead of one per active month.
 
-    A buyer's months are the bits of an integer, so orders combine before they are shuffled or
-    joined. A theta sketch depends only on the set of users, not on the order in which they come.
+    A theta sketch depends only on the set of users, not on the order in which they come.
     """
-    month = F.year("order_date") * 12 + F.month("order_date") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month.bitwiseAND(63))
-    visits = orders.groupBy("user_id", month.bitwiseAND(~63).alias("first_month")).agg(
-        F.bit_or(bit).alias("months")
-    )
-    visited = F.col("first_month") + F.col("place")
-    members = (
-        visits.join(cohorts.user_cohorts(users), "user_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where(F.getbit("months", "place") == 1)
-        .withColumn("month", F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), visited))
-    )
+    members = cohorts.cohort_months(cohorts.visits(orders), users)
     month_number = months_since("cohort", "month").alias("month_number")
     cells = members.groupBy("cohort", month_number).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS)).alias("estimate")

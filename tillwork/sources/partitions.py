@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.dates import month_of
 from tillwork.operators.frames import union_all, with_columns_of
+from tillwork.operators.lookup import without_keys
 from tillwork.operators.upsert import overlay
 from tillwork.schemas import Columns
 from tillwork.sources.commits import Replace, ReplacePartitions, TableSet, Write
@@ -43,9 +44,8 @@ class Partitioning:
         return rows.where(_as_text(own).isin(list(values))).select(*columns)
 
     def whole(self, rows: DataFrame) -> Replace:
-        """Write all partitions. A rebalance gathers each in few files, yet splits a large one."""
-        gathered = self.placed(rows).hint("rebalance", self.column)
-        return Replace(gathered.sortWithinPartitions(self.column, self.source), self.column)
+        """Write all partitions."""
+        return Replace(self._sorted(self._gathered(rows)), self.column)
 
     def only(self, tables: TableSet, name: str, rows: DataFrame, values: Sequence[str]) -> Write:
         """Make ``rows`` the whole content of the listed partitions."""
@@ -70,11 +70,20 @@ class Partitioning:
             if fits and files.partition_by == self.column and not files.base:
                 places = (some.select(self.source) for some in (rows, moved) if some is not None)
                 touched = self.values(union_all(places))
-                merged = overlay(self.read(tables, name, columns, touched), rows, key)
-                return self.only(tables, name, merged, touched)
+                # The rows that stay are read partition by partition, so they need no shuffle.
+                kept = without_keys(self.read(tables, name, columns, touched), rows, key)
+                merged = self._sorted(self.placed(kept).unionByName(self._gathered(rows)))
+                return ReplacePartitions(merged, touched, files) if touched else files
         stored = with_columns_of(tables.read_or_empty(name, columns), columns)
         return self.whole(overlay(stored.select(*columns), rows, key))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for few files, yet split a large one."""
+        return self.placed(rows).hint("rebalance", self.column)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.column, self.source)
+
 
 BY_ORDER_MONTH = Partitioning("order_month", "order_date", month_of)
 
