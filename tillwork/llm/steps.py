@@ -13,7 +13,6 @@ from tillwork.sources.scratch import scratch_path, scratch_step
 # files are of no use once it has ended, not even after the loss of an executor.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

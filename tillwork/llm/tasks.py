@@ -24,6 +24,9 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Any]
 Record = dict[str, Any]
 
+# Spark's default of 64 MB is held several times over per task, all of it outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _equipped_applications: set[str] = set()
 _lock = threading.Lock()
 
@@ -31,8 +34,14 @@ _lock = threading.Lock()
 def map_batches(
     rows: DataFrame, work: Callable[..., Iterable[Columns]], schema: str, *arguments: Any
 ) -> DataFrame:
-    """Call ``work(batches, *arguments)`` on each partition. It yields the columns of ``schema``."""
-    _ship_library(rows.sparkSession)
+    """Call ``work(batches, *arguments)`` on each partition. It yields the columns of ``schema``.
+
+    A session that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
