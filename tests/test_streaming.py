@@ -172,17 +172,17 @@ def test_streams_that_share_an_output_follow_files_loads_prices_and_deletions(sp
         assert_streams_equal_reports()
 
 
-def test_a_new_price_restates_streamed_sales_even_if_no_order_arrives(spark, tmp_path):
+def test_new_prices_and_products_restate_streamed_sales_without_new_orders(spark, tmp_path):
     folder = write_shop(
         tmp_path,
         store_products=[(1, "p", "Pen", "Office", Decimal(10))],
-        raw_products=[(1, 1, "p", "Pen", "School", 20.0)],
-        raw_orders=[(1, 1, "o", "u", "p", datetime(2026, 1, 9), 3)],
+        raw_products=[(1, 1, "p", "Pen", "School", 20.0), (2, 1, "q", "Ink", "School", 1.0)],
+        raw_orders=[(n, 1, f"o{n}", "u", p, datetime(2026, 1, 9), 3) for n, p in enumerate("pq")],
     )
     sales = JOBS["stream_monthly_sales"]
     assert bag(sales(spark, folder, output=folder)) == {(date(2026, 1, 1), "Office", 1, 3, 30): 1}
     JOBS["upsert_products"](spark, folder, output=folder)
-    assert bag(sales(spark, folder, output=folder)) == {(date(2026, 1, 1), "School", 1, 3, 60): 1}
+    assert bag(sales(spark, folder, output=folder)) == {(date(2026, 1, 1), "School", 2, 6, 63): 1}
 
 
 def test_orders_stream_into_a_loaded_store_and_stored_users_release_orders(spark, tmp_path):

@@ -156,6 +156,21 @@ def test_a_refresh_equals_a_rebuild_after_prices_and_stored_orders_change(spark,
         previous = refreshed
 
 
+def test_a_correction_is_void_once_its_product_is_deleted(spark, tmp_path):
+    day = datetime(2025, 1, 9)
+    folder = write_shop(
+        tmp_path,
+        store_products=[(1, "p", "Pen", "Office", Decimal(10)), (2, "q", "Ink", "Art", Decimal(3))],
+        store_orders=[(1, "o", "u", "p", 1, 1, day, 1)],
+        raw_orders=[(1, 1, "o", "u", "q", day, 1)],
+        product_deletions=[("q", None)],
+    )
+    reports.monthly_sales_refresh(spark, folder, output=folder)
+    loading.delete_restrict(spark, folder, output=folder)
+    refreshed = reports.monthly_sales_refresh(spark, folder, output=folder).drop("month")
+    assert bag(refreshed) == bag([("Art", 1, 3, 0, 0), ("Office", 0, 0, 1, 10)])
+
+
 @pytest.mark.parametrize(
     "name", ["delete_cascade", "delete_restrict", "upsert_products", "upsert_users"]
 )

@@ -79,9 +79,12 @@ class MonthlySales:
         return self._sales in self._tables and not is_current
 
     def follow_stored_orders(self, data: DataFolder) -> None:
-        """Start again from the stored orders, unless the tables were built from these very ones."""
+        """Start again from the stored orders, unless the tables were built from these very ones.
+
+        A product that has gone also calls for that, since it voids the corrections that named it.
+        """
         built_from = {f"{self._sales}_stored_orders": data.revision(ORDERS.store_table)}
-        if built_from.items() <= self._tables.notes.items():
+        if built_from.items() <= self._tables.notes.items() and not self._lost_a_product(data):
             return
         extras = {"row_seq": F.lit(None).cast("bigint"), "month": month_of("order_date")}
         units = materialize(sales.product_months(data.orders))
@@ -125,6 +128,10 @@ class MonthlySales:
         }
         return writes, priced_by
 
+    def _lost_a_product(self, data: DataFolder) -> bool:
+        unknown = self._tables.read(self._units).join(data.products, "product_id", "left_anti")
+        return self.has_other_prices(data) and not unknown.isEmpty()
+
     def _priced_by(self, data: DataFolder) -> dict[str, str]:
         return {f"{self._sales}_products": data.revision(PRODUCTS.store_table)}
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillwork.functions.dates import month_of
 from tillwork.functions.faults import has_null, range_fault
 from tillwork.operators.frames import no_rows, union_all
-from tillwork.operators.lookup import prefilter
+from tillwork.operators.lookup import lookup, prefilter
 from tillwork.reports import cohorts
 from tillwork.reports.customers import buyer_totals
 from tillwork.reports.lines import priced_orders
 from tillwork.reports.marts import MonthlySales
-from tillwork.schemas import MONEY, ORDERS, PARENTS, PERCENT, USERS
-from tillwork.sources.commits import Replace, Write, open_output
+from tillwork.schemas import MONEY, ORDERS, PARENTS, PERCENT, PRODUCTS, USERS
+from tillwork.sources.commits import Append, Replace, Write, open_output
 from tillwork.sources.folder import DataFolder
 from tillwork.sources.partitions import BUCKETS, by_hash
 from tillwork.sources.scratch import materialize
@@ -112,14 +112,22 @@ def stream_monthly_sales(
     """Keep ``incoming_sales`` current from the raw orders, taking back those that are corrected.
 
     A micro-batch reads and rewrites only those of the ``buckets`` of counted orders that its ids
-    fall in. New prices and categories restate the table.
+    fall in. New prices and categories restate the table, and orders of products that are not stored
+    yet wait for them in ``unpriced_orders``.
     """
     data, tables = DataFolder(spark, data_dir), open_output(spark, output, "sales")
     sales = MonthlySales(tables, "incoming_sales", buckets)
     orders = data.stream(ORDERS.raw_table, files_per_trigger)
 
     def update(rows: DataFrame) -> Update:
-        return Update(*sales.changes(rows, data.refreshed()))
+        current = data.refreshed()
+        if retries := sales.has_other_prices(current):
+            rows = rows.unionByName(tables.read("unpriced_orders"))
+        writes, notes = sales.changes(rows, current)
+        catalogue = {PRODUCTS.source_id: current.products.select(PRODUCTS.source_id)}
+        unpriced = lookup(rows.dropna(), catalogue, spread_by="row_seq", how="left_anti")
+        writes["unpriced_orders"] = Replace(unpriced) if retries else Append(unpriced)
+        return Update(writes, notes)
 
     def reprice() -> Update | None:
         is_stale = sales.has_other_prices(data.refreshed())
