@@ -71,6 +71,11 @@ def test_the_baseline_is_exact_and_the_model_never_sees_its_fold(spark, small_sh
             assert again[doc].score < 1.2 * row.score < 0
 
 
+def test_the_model_predicts_held_out_text_better_than_word_counts(spark, sample_shop):
+    rows = jobs.attention_scores(spark, sample_shop).where("held_out").toPandas()
+    assert rows.base_score.sum() < rows.score.sum() < 0
+
+
 def test_held_out_languages_are_recognised(spark, sample_shop):
     found = jobs.compression_languages(spark, sample_shop).toPandas()
     rows = found.merge(pd.read_parquet(f"{sample_shop}/documents.parquet"), validate="1:1")
