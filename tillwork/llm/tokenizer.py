@@ -8,16 +8,21 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tillwork.llm.arrays import binary_array, offsets_of
+from tillwork.llm.arrays import binary_array, flat_bytes, offsets_of
 from tillwork.llm.corpus import text_bytes
 from tillwork.llm.tasks import Batches, Columns, bounded, map_batches
 
 # How byte-level BPE vocabularies of the GPT-2 family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for words that each follow one space. Other white space counts as a symbol here, so no
+# token reaches from one word into the next.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"""
+
 
 def vocabulary_bytes(path: str | None, default_name: str) -> bytes:
     """Read a vocabulary file; without a path, the one of that name in ``TOKENIZER_DIR``."""
@@ -62,6 +67,16 @@ class ByteBpe:
         text = data.decode(errors="replace")
         return _encoding(self.ranks).encode_to_numpy(text, disallowed_special=())
 
+    def spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Give the ids of binary words, each after one space, and the offsets between words.
+
+        A word must not be empty or hold a space.
+        """
+        data, offsets = flat_bytes(words)
+        text = np.insert(data, offsets[:-1], ord(" ")).tobytes().decode(errors="replace")
+        ids = _encoding(self.ranks, WORD_PATTERN).encode_to_numpy(text, disallowed_special=())
+        return ids.astype(self.dtype), np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
+
     def decode(self, ids: list[int]) -> str:
         return _encoding(self.ranks).decode(ids)
 
@@ -82,13 +97,11 @@ def _tokenize(batches: Batches, tokenizer: ByteBpe) -> Iterator[Columns]:
         yield batch["doc_id"], lengths, binary_array(stream, offsets_of(lengths))
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = map(bytes.split, ranks.splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
-    )
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
 @lru_cache(maxsize=2)
