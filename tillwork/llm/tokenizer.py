@@ -45,7 +45,7 @@ class ByteBpe:
 
     @property
     def end_id(self) -> int:
-        return _encoding(self.ranks).n_vocab
+        return len(self.token_bytes)
 
     @property
     def dtype(self) -> np.dtype:
@@ -97,15 +97,20 @@ def _tokenize(batches: Batches, tokenizer: ByteBpe) -> Iterator[Columns]:
         yield batch["doc_id"], lengths, binary_array(stream, offsets_of(lengths))
 
 
+def _merges(ranks: bytes) -> dict[bytes, int]:
+    pairs = map(bytes.split, ranks.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 @lru_cache(maxsize=4)
 def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-    pairs = map(bytes.split, ranks.splitlines())
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    merges = _merges(ranks)
     return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
 @lru_cache(maxsize=2)
 def _token_shapes(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    tokens = _encoding(ranks).decode_tokens_bytes(range(_encoding(ranks).n_vocab))
+    by_rank = {rank: token for token, rank in _merges(ranks).items()}
+    tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
     spaced = [token.startswith(b" ") for token in tokens]
     return np.array([len(token) for token in tokens]), np.array(spaced)
