@@ -3,11 +3,14 @@
 Requests name source ids exactly. Null, unknown and repeated requests have no further effect.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import or_zero
-from tillwork.operators.lookup import lookup, measured
+from tillwork.operators.frames import union_all
+from tillwork.operators.lookup import lookup, measured, prefilter
 from tillwork.schemas import PRODUCTS, USERS, Entity
 
 
@@ -48,3 +51,19 @@ def restrict(products: DataFrame, orders: DataFrame, requests: DataFrame) -> Dat
     return judged.select(
         PRODUCTS.source_id, "product_id", "blocking_orders", outcome.alias("outcome")
     )
+
+
+def traces(requests: DataFrame, places: Mapping[str, DataFrame], entity: Entity) -> DataFrame:
+    """Give each requested id its first ``requested_at``, and per place the rows that hold it.
+
+    Large places are narrowed to the requested ids, and all are counted before they are shuffled.
+    """
+    key = entity.source_id
+    first_request = F.min("requested_at").alias("requested_at")
+    asked = measured(requests.dropna(subset=key).groupBy(key).agg(first_request))
+    found = union_all(
+        prefilter(rows.select(key), asked, key).withColumn("place", F.lit(name))
+        for name, rows in places.items()
+    )
+    counts = found.groupBy(key).agg(*(F.count_if(F.col("place") == n).alias(n) for n in places))
+    return asked.join(counts, key, "left").fillna(0, list(places))

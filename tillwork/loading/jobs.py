@@ -21,7 +21,7 @@ from tillwork.operators.versions import number_versions
 from tillwork.schemas import ENTITIES, ORDERS, PRODUCTS, USERS, Entity, Tables
 from tillwork.sources.commits import Replace, open_output, publish
 from tillwork.sources.folder import DataFolder
-from tillwork.sources.order_feed import parse_order_lines
+from tillwork.sources.order_feed import named_users, parse_order_lines
 from tillwork.sources.scratch import materialize
 
 
@@ -165,6 +165,20 @@ def delete_cascade(spark: SparkSession, data_dir: str, *, output: str | None = N
     )
 
 
+def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each user who asked to be deleted, the rows of each table that hold their id.
+
+    A deletion clears only the store. Raw batches and order files keep the user, and loading such a
+    batch brings them back. A table that the folder lacks counts as empty.
+    """
+    data = DataFolder(spark, data_dir)
+    names = (USERS.store_table, ORDERS.store_table, USERS.raw_table, ORDERS.raw_table)
+    places = {name: data.table_or_empty(name) for name in names}
+    # Written down first, or a filter on the id would parse every line again.
+    places["order_feed"] = materialize(named_users(data.table_or_empty("order_feed")))
+    return deletes.traces(data.table(USERS.deletions_table), places, USERS)
+
+
 def delete_restrict(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Delete the requested products that have no orders, and return each request's outcome."""
     data = DataFolder(spark, data_dir)

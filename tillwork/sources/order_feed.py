@@ -40,6 +40,13 @@ def parse_order_lines(feed: DataFrame) -> DataFrame:
     return typed.select(*feed.columns, status.alias("status"), *fields)
 
 
+def named_users(feed: DataFrame) -> DataFrame:
+    """Give each line's ``source_user_id``, even that of a malformed line which shows it whole."""
+    visible = F.regexp_extract_all("payload", F.lit(r'"source_user_id"\s*:\s*"([^"\\]*)"'))
+    user = F.when(F.col("status") == "malformed", F.get(visible, 0))
+    return parse_order_lines(feed).select(F.coalesce(user, "source_user_id")).toDF("source_user_id")
+
+
 def _with_object(feed: DataFrame) -> DataFrame:
     """Add ``_object``: the line's fields, or null unless it is a single JSON object.
 
