@@ -16,8 +16,11 @@ from tillwork.llm.arrays import binary_array, flat_bytes, offsets_of
 from tillwork.llm.corpus import text_bytes
 from tillwork.llm.tasks import Batches, Columns, bounded, map_batches
 
-# How byte-level BPE vocabularies of the GPT-2 family split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split text before merging. The brackets change
+# no match, but let the alternatives without a lookahead be tried in one pass.
+SPLIT_PATTERN = (
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+)
 
 # The same for words that each follow one space. Other white space counts as a symbol here, so no
 # token reaches from one word into the next.
