@@ -1,11 +1,13 @@
+import random
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose
 from tillwork.llm.syncmers import (
     INNER_BYTES,
     KMER_BYTES,
-    SLOTS,
     aligned_spans,
     anchors,
     document_fingerprints,
@@ -23,7 +25,19 @@ def likenesses(spark, pairs):
     return [row[0] for row in rows.select(likeness(F.col("one"), F.col("other"))).collect()]
 
 
-def test_anchors_are_the_closed_syncmers_and_the_least_make_the_fingerprint(spark):
+def slow_likeness(one, other):
+    def read(fingerprint):
+        entries = [entry.split(":") for entry in fingerprint.split(",")]
+        names = [name for name, _ in entries]
+        return entries, set(names), set(zip(names, names[3:] + names[-1:] * 3))
+
+    (ours, our_names, our_links), (theirs, their_names, their_links) = read(one), read(other)
+    moved = {name for link in our_links & their_links for name in link}
+    stayed = {a for a, at in ours for b, to in theirs if a == b and abs(int(at) - int(to)) <= 64}
+    return len(moved | stayed) / len(our_names | their_names)
+
+
+def test_anchors_are_the_closed_syncmers_and_all_make_the_fingerprint(spark):
     text = prose(1, 1500, "bb")
     data, inner = text.encode(), KMER_BYTES - INNER_BYTES + 1
     pieces = [(data[at : at + INNER_BYTES],) for at in range(len(data) - INNER_BYTES + 1)]
@@ -37,9 +51,8 @@ def test_anchors_are_the_closed_syncmers_and_the_least_make_the_fingerprint(spar
     assert sorted(row.position for row in found) == expected
     assert np.diff(expected).max() <= KMER_BYTES - INNER_BYTES
 
-    entries = [""] * SLOTS
-    for row in sorted(found, key=lambda row: (row.anchor % 2**64 >> 32, row.position))[::-1]:
-        entries[row.anchor % SLOTS] = f"{row.anchor % 2**64 >> 32:X}:{row.position}"
+    found.sort(key=lambda row: row.position)
+    entries = [f"{row.anchor % 2**64 >> 32:X}:{row.position}" for row in found]
     assert prints(spark, [text]) == {0: ",".join(entries)}
 
 
@@ -59,6 +72,35 @@ def test_likeness_follows_the_shared_share_wherever_it_lies(spark):
     assert moved > 0.75 > 0.55 > half > 0.15 > unrelated == 0
 
 
+@pytest.mark.parametrize("length", [900, 170_000])
+def test_a_near_copy_scores_high_at_any_length(spark, length):
+    # The deletions are made up for the test.
+    text, draw = prose(5, length), random.Random(0)
+    thinned = " ".join(word for word in text.split() if draw.random() >= 0.02)
+    found = prints(spark, [text, thinned, prose(6, length)])
+    near, unrelated = likenesses(spark, [(found[0], found[1]), (found[0], found[2])])
+    assert near > 0.85 and unrelated < 0.002
+
+
+def test_a_short_passage_counts_anywhere_in_long_texts(spark):
+    passage, one, other = prose(7, 50), prose(8, 20_000), prose(9, 20_000)
+    hosts = [one[:1000] + passage + one[1000:], other[:90_000] + passage + other[90_000:]]
+    found = prints(spark, [*hosts, one, other, passage])
+    names = {doc: {entry.split(":")[0] for entry in found[doc].split(",")} for doc in found}
+    sharing, unrelated = likenesses(spark, [(found[0], found[1]), (found[2], found[3])])
+    assert names[4] <= names[0] & names[1]
+    assert sharing >= len(names[4]) / len(names[0] | names[1]) > 3 * unrelated
+
+
+def test_likeness_matches_a_plain_comparison_of_all_anchors(spark):
+    text = prose(10, 120)
+    shuffled = " ".join(sorted(text.split()))
+    texts = [*ODD_TEXTS, text, text * 2, text[300:] + text[:300], text[:25], shuffled]
+    found = list(prints(spark, [*texts, *("-" * n + text[:25] + "!" for n in (64, 65))]).values())
+    pairs = [(one, other) for one in found for other in found]
+    assert likenesses(spark, pairs) == [slow_likeness(*pair) for pair in pairs]
+
+
 def test_a_lone_match_far_from_its_place_counts_for_nothing(spark):
     pairs = [("A:0,B:10,", "A:900,C:10,D:5"), ("A:0,B:10,", "A:900,B:915,D:5")]
     assert likenesses(spark, pairs) == [0, 2 / 3]

@@ -6,6 +6,7 @@ anchors in every text that holds it, and one starts in any ``k - s`` consecutive
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from tillwork.llm.corpus import distinct_texts, whole_text
 KMER_BYTES = 12
 INNER_BYTES = 4
 
-# A fingerprint keeps the least anchor of each of this many hash classes.
-SLOTS = 64
-
-# Matches whose shifts differ by at most this many bytes belong to one alignment.
+# Equal anchors at most this many bytes apart lie at the same place in their texts.
 DRIFT_BYTES = 64
 
-# Texts are scanned in stretches of this many positions, which bounds every array in a row.
+# An anchor is linked to the one this many further on, about a k-mer away. Nearer ones overlap it
+# so much that they often match by the same chance.
+LINK_ANCHORS = 3
+
+# Texts are scanned in stretches of this many positions, which bounds the scan's working arrays.
 STRETCH = 4096
 
 _POSITION_BITS = 31
+_POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def anchors(
@@ -35,52 +38,49 @@ def anchors(
     A null text is empty. In a text too short to be sure of a syncmer, the first k-mer counts as
     one, or the whole text if it is shorter than that.
     """
-    if not 0 < s < k - 1:
-        raise ValueError("A k-mer must hold at least three inner substrings.")
-    at = F.col("_at")
-    last_start = F.greatest(F.length("_data") - k, F.lit(0))
-    stretches = (
-        rows.select(*keys, whole_text().cast("binary").alias("_data"))
-        .withColumn("_origin", F.explode(F.sequence(F.lit(0), last_start, F.lit(STRETCH))))
-        .withColumn("_data", F.substring("_data", F.col("_origin") + 1, STRETCH + k - 1))
-    )
-    inner = [F.hash(F.substring("_data", at + (1 + step), s)) for step in range(k - s + 1)]
-    middle = F.least(*inner[1:-1]) if len(inner) > 3 else inner[1]
-    position = F.col("_origin") + at
-    opens_short_text = (position == 0) & (F.length("_data") < 2 * k - s)
+    data, origin, at = F.col("_data"), F.col("_origin"), F.col("_at")
     return (
-        stretches.withColumn("_at", F.explode(F.sequence(F.lit(0), last_start)))
-        .where((F.least(inner[0], inner[-1]) <= middle) | opens_short_text)
-        .select(
-            *keys,
-            position.alias("position"),
-            F.xxhash64(F.substring("_data", at + 1, k)).alias("anchor"),
-        )
+        rows.select(*keys, whole_text().cast("binary").alias("_data"))
+        .withColumn("_origin", F.explode(_origins(data, k)))
+        .withColumn("_data", _stretch(data, origin, k))
+        .withColumn("_at", F.explode(_syncmer_starts(data, origin, k, s)))
+        .select(*keys, (origin + at).alias("position"), _anchor(data, at, k).alias("anchor"))
     )
 
 
+def anchor_entries(text: Column, *, k: int = KMER_BYTES, s: int = INNER_BYTES) -> Column:
+    """List all ``anchors`` of a non-null text in order, each as 32 hash bits above its position."""
+
+    def of_text(data: Column) -> Column:
+        def entry(position: Column) -> Column:
+            short_hash = F.shiftrightunsigned(_anchor(data, position, k), 32)
+            return F.shiftleft(short_hash, _POSITION_BITS).bitwiseOR(position)
+
+        def of_stretch(origin: Column) -> Column:
+            stretch = _stretch(data, origin, k)
+            starts = _evaluated_once(stretch, lambda part: _syncmer_starts(part, origin, k, s))
+            return F.transform(starts, lambda at: entry(origin + at))
+
+        return F.flatten(F.transform(_origins(data, k), of_stretch))
+
+    return _evaluated_once(text.cast("binary"), of_text)
+
+
+def fingerprint_text(entries: Column) -> Column:
+    """Write ``anchor_entries`` as ``hash:position``, with commas between them."""
+    return F.array_join(F.transform(entries, _entry_text), ",")
+
+
 def fingerprints(
     rows: DataFrame, keys: Sequence[str], *, k: int = KMER_BYTES, s: int = INNER_BYTES
 ) -> DataFrame:
-    """Give ``keys``, which must tell the rows apart, and the ``fingerprint`` of ``text``.
+    """Give ``keys`` and the ``fingerprint`` of ``text`` for each row.
 
-    All anchors of the whole text compete for ``SLOTS`` places. A fingerprint lists each winner as
-    ``hash:first position``, and leaves a place without anchors empty. Anchors are combined where
-    they arise, so they are never shuffled.
+    A fingerprint lists every anchor at every position, so it grows with the text and holds a
+    passage's anchors whatever surrounds them. It is made within its row, and nothing is shuffled.
     """
-    hash_then_position = F.shiftleft(F.shiftrightunsigned("anchor", 32), _POSITION_BITS)
-    entries = anchors(rows, keys, k=k, s=s).select(
-        *keys,
-        F.col("anchor").bitwiseAND(SLOTS - 1).alias("_slot"),
-        hash_then_position.bitwiseOR(F.col("position")).alias("_entry"),
-    )
-    winners = (F.min(F.when(F.col("_slot") == slot, F.col("_entry"))) for slot in range(SLOTS))
-    listed = F.array_join(F.transform("_winners", _entry_text), ",", null_replacement="")
-    return (
-        entries.groupBy(*keys)
-        .agg(F.array(*winners).alias("_winners"))
-        .select(*keys, listed.alias("fingerprint"))
-    )
+    entries = anchor_entries(whole_text(), k=k, s=s)
+    return rows.select(*keys, fingerprint_text(entries).alias("fingerprint"))
 
 
 def document_fingerprints(
@@ -94,27 +94,57 @@ def document_fingerprints(
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimate from two fingerprints, from 0 to 1, the share of anchors that their texts align on.
+    """Give from two fingerprints, from 0 to 1, the share of distinct anchors their texts align on.
 
-    An equal anchor counts if it lies at about the same position in both texts, or is shifted
-    about as far as another equal anchor. Lone chance matches therefore count for nothing.
+    An equal anchor counts if it lies at about the same position in both texts, or has moved
+    together with the anchor ``LINK_ANCHORS`` before or after it, however far. Any of its
+    occurrences will do. So all anchors count in a shared passage that holds twice that many, as
+    any 59 bytes do with the default k and s, and lone chance matches count for nothing.
     """
+    return profile_likeness(*(_evaluated_once(_parsed(side), profile) for side in (left, right)))
+
+
+def profile(entries: Column) -> Column:
+    """Arrange a column of ``anchor_entries`` once for any number of comparisons."""
+
+    def links(hashes: Column) -> Column:
+        further = F.slice(hashes, LINK_ANCHORS + 1, F.size(hashes))
+
+        def link(own: Column, other: Column) -> Column:
+            return F.shiftleft(own, 32).bitwiseOR(F.coalesce(other, F.element_at(hashes, -1)))
+
+        distinct = F.array_distinct(hashes).alias("hashes")
+        return F.struct(distinct, F.zip_with(hashes, further, link).alias("links"))
+
+    linked = _evaluated_once(F.transform(entries, _entry_hash), links)
+    return F.struct(linked.alias("linked"), F.sort_array(entries).alias("by_hash"))
+
+
+def profile_likeness(left: Column, right: Column) -> Column:
+    """Give the ``likeness`` of two texts from the ``profile`` of each."""
+
+    def ends(links: Column) -> Column:
+        firsts = F.transform(links, lambda link: F.shiftrightunsigned(link, 32))
+        lasts = F.transform(links, lambda link: link.bitwiseAND((1 << 32) - 1))
+        return F.array_union(firsts, lasts)
+
+    def share(pair: Column) -> Column:
+        ours, theirs = pair[0].linked, pair[1].linked
 
-    def shift(ours: Column, theirs: Column) -> Column:
-        same = (ours != "") & (F.substring_index(ours, ":", 1) == F.substring_index(theirs, ":", 1))
-        return F.when(same, _entry_position(ours) - _entry_position(theirs))
+        def of_equal(n_equal: Column) -> Column:
+            def n_aligned(moved: Column) -> Column:
+                stayed = _hashes_in_place(pair[0].by_hash, pair[1].by_hash)
+                n_either = F.size(F.array_union(moved, stayed))
+                # If the links account for every equal anchor, the positions cannot add any.
+                return F.when(F.size(moved) == n_equal, n_equal).otherwise(n_either)
 
-    def aligned(shifts: Column) -> Column:
-        def supported(own: Column, index: Column) -> Column:
-            others = (F.lit(0), F.get(shifts, index - 1), F.get(shifts, index + 1))
-            return F.least(*(F.abs(own - other) for other in others)) <= DRIFT_BYTES
+            moved = _evaluated_once(F.array_intersect(ours.links, theirs.links), ends)
+            n_distinct = F.size(ours.hashes) + F.size(theirs.hashes) - n_equal
+            return _evaluated_once(moved, n_aligned) / n_distinct
 
-        return F.size(F.filter(shifts, supported))
+        return _evaluated_once(F.size(F.array_intersect(ours.hashes, theirs.hashes)), of_equal)
 
-    ours, theirs = F.split(left, ","), F.split(right, ",")
-    shifts = F.sort_array(F.array_compact(F.zip_with(ours, theirs, shift)))
-    taken = F.zip_with(ours, theirs, lambda one, other: (one != "") | (other != ""))
-    return _evaluated_once(shifts, aligned) / F.size(F.array_remove(taken, False))
+    return _evaluated_once(F.array(left, right), share)
 
 
 def aligned_spans(
@@ -152,13 +182,91 @@ def aligned_spans(
     )
 
 
+def _last_start(data: Column, k: int) -> Column:
+    return F.greatest(F.length(data) - k, F.lit(0))
+
+
+def _origins(data: Column, k: int) -> Column:
+    return F.sequence(F.lit(0), _last_start(data, k), F.lit(STRETCH))
+
+
+def _stretch(data: Column, origin: Column, k: int) -> Column:
+    return F.substring(data, origin + 1, STRETCH + k - 1)
+
+
+def _anchor(data: Column, at: Column, k: int) -> Column:
+    return F.xxhash64(F.substring(data, at + 1, k))
+
+
+def _syncmer_starts(stretch: Column, origin: Column, k: int, s: int) -> Column:
+    """List where syncmers start in a stretch, from 0. Each inner substring is hashed once."""
+    if not 0 < s < k - 1:
+        raise ValueError("A k-mer must hold at least three inner substrings.")
+    count = _last_start(stretch, k) + 1
+
+    def starts(inner: Column) -> Column:
+        def if_closed(end: Column, at: Column) -> Column:
+            lowest = [end <= F.get(inner, at + step) for step in range(1, k - s)]
+            closed = reduce(lambda rest, test: test & rest, lowest)
+            return F.call_function("if", closed, at, F.lit(-1))
+
+        firsts, lasts = F.slice(inner, 1, count), F.slice(inner, k - s + 1, count)
+        ends = F.zip_with(firsts, lasts, lambda first, last: F.least(first, last))
+        return F.array_remove(F.transform(ends, if_closed), -1)
+
+    def with_opening(found: Column) -> Column:
+        is_short_text = (origin == 0) & (F.length(stretch) < 2 * k - s)
+        return F.when(is_short_text, F.array_union(F.lit([0]), found)).otherwise(found)
+
+    places = F.sequence(F.lit(1), count + (k - s))
+    hashes = F.transform(places, lambda place: F.hash(F.substring(stretch, place, s)))
+    return _evaluated_once(_evaluated_once(hashes, starts), with_opening)
+
+
+def _hashes_in_place(left: Column, right: Column) -> Column:
+    """List the hashes that two lists of entries hold at most ``DRIFT_BYTES`` apart.
+
+    Entries get their side as a last bit and are merged, so the closest of two sides are adjacent.
+    """
+
+    def marked(entries: Column, side: int) -> Column:
+        return F.transform(entries, lambda entry: F.shiftleft(entry, 1).bitwiseOR(side))
+
+    def met(merged: Column) -> Column:
+        def meets_next(own: Column, index: Column) -> Column:
+            other = F.get(merged, index + 1)
+            only_side_differs = own.bitwiseXOR(other).bitwiseAND(~(_POSITION_MASK << 1)) == 1
+            distance = F.shiftright(other, 1) - F.shiftright(own, 1)
+            return only_side_differs & (distance <= DRIFT_BYTES)
+
+        return F.filter(merged, meets_next)
+
+    found = _evaluated_once(F.sort_array(F.concat(marked(left, 0), marked(right, 1))), met)
+    return F.transform(found, lambda own: F.shiftrightunsigned(own, _POSITION_BITS + 1))
+
+
+def _entry_hash(entry: Column) -> Column:
+    return F.shiftright(entry, _POSITION_BITS)
+
+
 def _entry_text(entry: Column) -> Column:
-    position = entry.bitwiseAND((1 << _POSITION_BITS) - 1).cast("string")
-    return F.concat(F.hex(F.shiftright(entry, _POSITION_BITS)), F.lit(":"), position)
+    position = entry.bitwiseAND(_POSITION_MASK).cast("string")
+    return F.concat(F.hex(_entry_hash(entry)), F.lit(":"), position)
+
+
+def _parsed(fingerprint: Column) -> Column:
+    """Read a fingerprint's entries, in the order of their positions."""
+
+    def fields(text: Column) -> Column:
+        position = F.substring_index(text, ":", -1).cast("bigint")
+        short_hash = F.conv(F.substring_index(text, ":", 1), 16, 10).cast("bigint")
+        return F.struct(position.alias("position"), short_hash.alias("hash"))
 
+    def entry(read: Column) -> Column:
+        return F.shiftleft(read["hash"], _POSITION_BITS).bitwiseOR(read["position"])
 
-def _entry_position(entry: Column) -> Column:
-    return F.substring_index(entry, ":", -1).cast("bigint")
+    texts = F.array_remove(F.split(fingerprint, ","), "")
+    return F.transform(F.sort_array(F.transform(texts, fields)), entry)
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
