@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. Each stage takes a session, the
 documents that the stage before it kept, and the data folder. All but the last return documents
@@ -16,13 +16,13 @@ from tillwork.llm.corpus import distinct_documents, read_documents
 from tillwork.llm.exact_dedup import exact_duplicates
 from tillwork.llm.jobs import QUALITY_THRESHOLD, quality_model
 from tillwork.llm.near_dedup import near_duplicates
-from tillwork.llm.packing import pack_documents
+from tillwork.llm.packing import write_sequences
 from tillwork.llm.quality import keep_good_documents
 from tillwork.llm.substring_dedup import without_repeats
 from tillwork.llm.tokenizer import ByteBpe
 from tillwork.operators.lookup import without_keys
 from tillwork.session import build_session
-from tillwork.sources.commits import Replace, open_output
+from tillwork.sources.commits import Replace, TableSet, open_output
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +48,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sequence and position of every piece of every document."""
-    return pack_documents(docs, ByteBpe.load())
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, tables: TableSet | None = None
+) -> DataFrame:
+    """Publish the training sequences, and give the place of every piece of every document."""
+    tables = tables or open_output(spark, None, "packed-sequences")
+    return write_sequences(docs, tables, ByteBpe.load())
 
 
 STAGES = [
@@ -67,6 +70,7 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
 
     Each result is published under its stage's name in ``output`` and read back from there. A run
     that was stopped goes on after its last finished stage when it is given the same folders.
+    The training sequences are published there too, as ``sequences``.
     """
     tables = open_output(spark, output, "corpus-pipeline")
     if tables.notes.get("documents_from", sf_dir) != sf_dir:
@@ -74,7 +78,9 @@ def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataF
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         if name not in tables:
-            tables.commit({name: Replace(stage(spark, docs, sf_dir))}, {"documents_from": sf_dir})
+            options = {"tables": tables} if stage is pack_sequences else {}
+            result = stage(spark, docs, sf_dir, **options)
+            tables.commit({name: Replace(result)}, {"documents_from": sf_dir})
         docs = tables.read(name)
     return docs
 

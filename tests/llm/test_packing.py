@@ -3,8 +3,17 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, frame, prose
-from tillwork.llm.packing import best_fit, pack, pack_documents, packed_sequences, training_costs
+from tests.llm.corpora import ODD_TEXTS, frame, prose, write_corpus
+from tillwork.llm.jobs import packing_plan
+from tillwork.llm.packing import (
+    best_fit,
+    pack,
+    pack_documents,
+    packed_sequences,
+    training_costs,
+    write_sequences,
+)
+from tillwork.sources.commits import TableSet
 
 COSTS = training_costs((32, 64, 128), overhead=8, model_width=32)
 
@@ -54,6 +63,24 @@ def test_sequences_hold_every_token_once_and_cut_only_what_is_too_long(strained,
     assert sum(filled for _, filled in used) > 0.98 * sum(len(s.ids) for s in sequences.values())
 
 
+def test_written_sequences_follow_the_plan(spark, tokenizer, tmp_path):
+    docs = frame(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(100))])
+    tables, options = TableSet(spark, tmp_path), {"costs": COSTS, "pool_pieces": 30}
+    plan = pack_documents(docs, tokenizer, **options)
+    held = write_sequences(docs, tables, tokenizer, **options)
+    assert held.dtypes == plan.dtypes and sorted(held.collect()) == sorted(plan.collect())
+    expected = packed_sequences(docs, plan, tokenizer)
+    written = tables.read("sequences").select(expected.columns)
+    assert sorted(written.collect()) == sorted(expected.collect())
+
+
+def test_the_job_publishes_the_ids(spark, tokenizer, tmp_path):
+    text, output = prose(1, 50), str(tmp_path / "packed")
+    (piece,) = packing_plan(spark, write_corpus(tmp_path, [text]), output=output).collect()
+    (row,) = TableSet(spark, output).read("sequences").collect()
+    assert len(row.ids) == piece.capacity and tokenizer.decode(row.ids[: piece.filled - 1]) == text
+
+
 def test_partitions_and_rows_without_tokens_change_nothing(spark):
     counts = spark.range(500).selectExpr("id as doc_id", "id % 7 * 20 as n_tokens")
     with_nulls = counts.selectExpr("doc_id", "nullif(n_tokens, 0) as n_tokens").repartition(9)

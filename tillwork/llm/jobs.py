@@ -12,7 +12,7 @@ from tillwork.llm.exact_dedup import exact_duplicates
 from tillwork.llm.language_id import identify_languages, learn_dictionaries
 from tillwork.llm.language_model import fit_language_model, score_texts
 from tillwork.llm.near_dedup import near_duplicates
-from tillwork.llm.packing import pack_documents
+from tillwork.llm.packing import write_sequences
 from tillwork.llm.quality import fit_quality_model, score_quality
 from tillwork.llm.segmentation import best_segmentations, load_piece_model
 from tillwork.llm.substring_dedup import cut_repeats
@@ -20,6 +20,7 @@ from tillwork.llm.syncmers import document_fingerprints
 from tillwork.llm.tokenizer import ByteBpe
 from tillwork.llm.training_order import write_training_order
 from tillwork.llm.words import count_words, unigram_scores
+from tillwork.sources.commits import open_output
 from tillwork.sources.scratch import new_folder
 
 # Losing a good document is worse than keeping a poor one, so the bar lies below one half.
@@ -90,9 +91,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir))
 
 
-def packing_plan(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
-    """Place every document's tokens in training sequences of 512 to 8,192 tokens."""
-    return pack_documents(read_documents(spark, data_dir), ByteBpe.load(vocabulary))
+def packing_plan(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
+    """Publish all tokens as training sequences of 512 to 8,192, and give each piece's place."""
+    tables = open_output(spark, output, "packed-sequences")
+    return write_sequences(read_documents(spark, data_dir), tables, ByteBpe.load(vocabulary))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,17 @@ holds it.
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
+from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.corpus import distinct_texts
-from tillwork.llm.steps import one_step
+from tillwork.llm.steps import one_step, working_space
 from tillwork.llm.tasks import Batches, Columns, map_batches, sorted_groups
 from tillwork.llm.tokenizer import ByteBpe, tokenize
+from tillwork.sources.commits import Files, TableSet
 from tillwork.sources.scratch import materialize
 
 Costs = Mapping[int, float]
@@ -28,6 +30,12 @@ PLACEMENT_COLUMNS = (
     "sequence_id bigint, position int, capacity int, filled int"
 )
 
+SEQUENCE_TABLE = "sequences"
+SEQUENCE_COLUMNS = (
+    "sequence_id bigint, ids array<int>, doc_ids array<bigint>, positions array<int>, "
+    "token_starts array<bigint>, lengths array<int>, capacity int, filled int"
+)
+
 
 def training_costs(lengths: Sequence[int], *, overhead: int = 64, model_width: int = 4096) -> Costs:
     """Price sequences in tokens: a fixed overhead, the tokens, and attention's quadratic share."""
@@ -56,30 +64,51 @@ def pack(counts: DataFrame, *, costs: Costs = DEFAULT_COSTS, pool_pieces: int =
     and the ``position`` in it, and that sequence's ``capacity`` and ``filled`` tokens. Equal
     pieces go by id, so partitions have no effect. Rows without tokens, and no rows, give no rows.
     """
-    if not costs or min(costs) < 1 or not 0 < pool_pieces <= 1 << 24:
-        raise ValueError("Packing needs positive lengths, and pools of 1 to 16 million pieces.")
-    longest = max(costs)
-    starts = F.sequence(F.lit(0), F.col("n_tokens").cast("bigint") - 1, F.lit(longest))
-    pieces = (
-        counts.where("n_tokens > 0")
-        .select("doc_id", "n_tokens", F.explode(starts).alias("token_start"))
-        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
-    )
-    pools = max(-(-pieces.count() // pool_pieces), 1)
-    pooled = (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "token_start"), F.lit(pools)))
-        .repartition("pool")
-        .sortWithinPartitions("pool", F.desc("n_tokens"), "doc_id", "token_start")
+    pieces, _ = _pieces(counts.select("doc_id", "n_tokens"), costs, pool_pieces)
+    return map_batches(_by_pool(pieces), _pack_pools, PLACEMENT_COLUMNS, dict(costs))
+
+
+def write_sequences(
+    docs: DataFrame,
+    output: TableSet,
+    tokenizer: ByteBpe,
+    *,
+    costs: Costs = DEFAULT_COSTS,
+    pool_pieces: int = 16384,
+    waves: int = 3,
+) -> DataFrame:
+    """Publish the padded training sequences as ``SEQUENCE_TABLE``, and give the pieces they hold.
+
+    The rows equal those of ``pack_documents``, and the ids those of ``packed_sequences``. Texts are
+    tokenized once and their tokens shuffled once, to the task that packs their pool. Pools are
+    written in ``waves``, so that only that share of the corpus is in shuffle files at a time.
+    """
+    if waves < 1:
+        raise ValueError("The number of waves must be positive.")
+    layout = (dict(costs), tokenizer.dtype, tokenizer.end_id)
+    with working_space(docs.sparkSession):
+        tokens = materialize(tokenize(distinct_texts(docs), tokenizer))
+        pieces, pools = _pieces(tokens, costs, pool_pieces)
+        pieces = pieces.withColumn("data", _piece_data(tokenizer))
+        folders = [f"write=wave{wave}-{uuid4().hex[:12]}" for wave in range(min(waves, pools))]
+        for wave, folder in enumerate(folders):
+            pooled = _by_pool(pieces.where(F.col("pool") % waves == wave))
+            sequences = map_batches(pooled, _build_pools, SEQUENCE_COLUMNS, *layout)
+            sequences.write.parquet(f"{output.root}/{SEQUENCE_TABLE}/{folder}")
+    output.commit({SEQUENCE_TABLE: Files(dict(sequences.dtypes), folders)})
+    held = F.inline(F.arrays_zip("doc_ids", "token_starts", "lengths", "positions"))
+    piece = ("doc_id", "token_start", "n_tokens")
+    return (
+        output.read(SEQUENCE_TABLE)
+        .select("sequence_id", "capacity", "filled", held.alias(*piece, "position"))
+        .select(*piece, "sequence_id", "position", "capacity", "filled")
     )
-    return map_batches(pooled, _pack_pools, PLACEMENT_COLUMNS, dict(costs))
 
 
 def packed_sequences(docs: DataFrame, placements: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Build ``sequence_id``, its ``ids`` padded with end marks, ``doc_ids`` and ``positions``."""
-    width = tokenizer.dtype.itemsize
     tokens = tokenize(distinct_texts(docs), tokenizer).drop("n_tokens")
-    first_byte = (F.col("token_start") * width + 1).cast("int")
-    piece = F.substring("data", first_byte, F.col("n_tokens") * width)
+    piece = _piece_data(tokenizer)
     ordered = (
         placements.join(tokens, "doc_id")
         .select("sequence_id", "capacity", "position", "doc_id", piece.alias("data"))
@@ -119,6 +148,33 @@ def best_fit(lengths: Sequence[int], costs: Costs) -> tuple[list[int], list[int]
     return bins, positions, final
 
 
+def _pieces(rows: DataFrame, costs: Costs, pool_pieces: int) -> tuple[DataFrame, int]:
+    """Give a row per piece, with its ``token_start`` and ``pool``, and the number of pools."""
+    if not costs or min(costs) < 1 or not 0 < pool_pieces <= 1 << 24:
+        raise ValueError("Packing needs positive lengths, and pools of 1 to 16 million pieces.")
+    longest = max(costs)
+    starts = F.sequence(F.lit(0), F.col("n_tokens").cast("bigint") - 1, F.lit(longest))
+    pieces = (
+        rows.where("n_tokens > 0")
+        .withColumn("token_start", F.explode(starts))
+        .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(longest)))
+    )
+    pools = max(-(-pieces.count() // pool_pieces), 1)
+    pool = F.pmod(F.xxhash64("doc_id", "token_start"), F.lit(pools))
+    return pieces.withColumn("pool", pool), pools
+
+
+def _by_pool(pieces: DataFrame) -> DataFrame:
+    order = ("pool", F.desc("n_tokens"), "doc_id", "token_start")
+    return pieces.repartition("pool").sortWithinPartitions(*order)
+
+
+def _piece_data(tokenizer: ByteBpe) -> Column:
+    width = tokenizer.dtype.itemsize
+    first_byte = (F.col("token_start") * width + 1).cast("int")
+    return F.substring("data", first_byte, (F.col("n_tokens") * width).cast("int"))
+
+
 def _pack_pools(batches: Batches, costs: Costs) -> Iterator[Columns]:
     for pool, pieces in sorted_groups(batches, "pool"):
         docs, starts, lengths = zip(*map(itemgetter("doc_id", "token_start", "n_tokens"), pieces))
@@ -127,14 +183,35 @@ def _pack_pools(batches: Batches, costs: Costs) -> Iterator[Columns]:
         yield docs, starts, lengths, (pool << 32) + bins, positions, capacities[bins], filled[bins]
 
 
+def _build_pools(batches: Batches, costs: Costs, dtype: np.dtype, end_id: int) -> Iterator[Columns]:
+    fields = itemgetter("doc_id", "token_start", "n_tokens", "data")
+    for pool, pieces in sorted_groups(batches, "pool"):
+        docs, starts, lengths, data = zip(*map(fields, pieces))
+        bins, positions, capacities = best_fit(lengths, costs)
+        held = [[] for _ in capacities]
+        for chosen, *piece in zip(bins, data, docs, positions, starts, lengths):
+            held[chosen].append(piece)
+        for first in range(0, len(held), 256):
+            rows = []
+            for chosen, capacity in enumerate(capacities[first : first + 256], first):
+                parts, *places, sizes = zip(*held[chosen])
+                ids = _padded(parts, capacity, dtype, end_id)
+                rows.append(((pool << 32) + chosen, ids, *places, sizes, capacity, sum(sizes)))
+            yield list(zip(*rows))
+
+
+def _padded(parts: Sequence[bytes], capacity: int, dtype: np.dtype, end_id: int) -> np.ndarray:
+    used = np.frombuffer(b"".join(parts), dtype)
+    ids = np.full(capacity, end_id, np.int32)
+    ids[: len(used)] = used
+    return ids
+
+
 def _assemble(batches: Batches, dtype: np.dtype, end_id: int) -> Iterator[Columns]:
     rows = []
     for (sequence, capacity), pieces in sorted_groups(batches, "sequence_id", "capacity"):
         docs, positions, parts = zip(*map(itemgetter("doc_id", "position", "data"), pieces))
-        used = np.frombuffer(b"".join(parts), dtype)
-        ids = np.full(capacity, end_id, np.int32)
-        ids[: len(used)] = used
-        rows.append((sequence, ids, docs, positions))
+        rows.append((sequence, _padded(parts, capacity, dtype, end_id), docs, positions))
         if len(rows) == 256:
             yield list(zip(*rows))
             rows = []
