@@ -88,7 +88,8 @@ def fit(purchases: DataFrame) -> TasteModel:
 def recommend(model: TasteModel, purchases: DataFrame, count: int) -> DataFrame:
     """Give each buyer the ``count`` best-scoring products that they have not bought."""
     products = model.shelves.select("slot", "product_id", "buyers")
-    candidates = lookup(_candidate_slots(model, count), {"slot": products}, spread_by="user_id")
+    slots = _candidate_slots(model, count)
+    candidates = lookup(slots, {"slot": products}, spread_by="user_id", exploded=True)
     scored = candidates.select("user_id", "product_id", F.expr("buyers * weight").alias("score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
