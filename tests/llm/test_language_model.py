@@ -1,4 +1,6 @@
 import random
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from tillwork.llm import words
 from tillwork.llm.attention import Architecture, AttentionNetwork
 from tillwork.llm.language_model import fit_language_model, score_texts
 from tillwork.llm.optimizer import zero_weights
+from tillwork.llm.subword_classes import CLASS_CONTEXTS, find_classes
 from tillwork.llm.words import count_words, unigram_scores
 
 TINY = Architecture(inputs=9, width=4, classes=5, window=6, stride=4)
@@ -74,6 +77,32 @@ def test_no_class_mixes_the_starts_of_words_with_their_insides(model, tokenizer)
     assert not set(classes[tokenizer.opens_word]) & set(classes[~tokenizer.opens_word])
 
 
+def test_classes_come_from_all_text_of_a_large_corpus(spark, tokenizer):
+    texts = [" ".join([sentences(0)] * 11_000), *(prose(n, 100) for n in range(100)), None]
+    docs = frame(spark, texts)
+    model = fit_language_model(docs, count_words(docs), tokenizer)
+
+    spell = cache(lambda word: tokenizer.spell(pa.array([word]))[0].tolist())
+    ids = [tokenizer.end_id]
+    for text in texts:
+        ids += [*chain.from_iterable(map(spell, brute_force.words(text))), tokenizer.end_id]
+    inputs, sizes = model.input_of[ids], model.network.architecture
+    follows = np.zeros((sizes.inputs, CLASS_CONTEXTS), np.int64)
+    np.add.at(follows, (inputs[1:], np.minimum(inputs[:-1], CLASS_CONTEXTS - 1)), 1)
+    opens = np.bincount(model.input_of, [*tokenizer.opens_word, True]) > 0
+    expected = find_classes(follows, opens, sizes.classes)
+    assert (model.class_of == expected[model.input_of]).all()
+
+
+def test_a_corpus_of_one_very_long_text_is_learned_like_any_other(spark, tokenizer):
+    docs = frame(spark, [" ".join(map(sentences, range(11_000)))])
+    model = fit_language_model(docs, count_words(docs), tokenizer)
+    found = by_id(score_texts(frame(spark, [sentences(-1), sentences(-1, matched=False)]), model))
+    assert found[0].score > found[1].score + 10
+    classes = model.class_of[: tokenizer.end_id]
+    assert not set(classes[tokenizer.opens_word]) & set(classes[~tokenizer.opens_word])
+
+
 def test_plain_words_are_spelled_as_in_running_text(tokenizer):
     text = f" it's 12,5% (or more)... {prose(1, 200, 'cc')} {prose(1, 50, 'dd')}".encode()
     assert tokenizer.spell(pa.array(text.split()))[0].tolist() == tokenizer.encode(text).tolist()

@@ -5,11 +5,13 @@ softmax is factored by class (Goodman, 2001): the network predicts the next subw
 subword's share of its class comes from how often the corpus has it, inside a word after the same
 subword. Every text thus has a probability, and these sum to at most one.
 
-Training covers every subword of every document. A short warm start in one task finds the classes
-and a common starting point. Then all tasks train on their own documents, and the mean of their
-weights becomes the next starting point (McDonald, Hall and Mann, 2010).
+All that is learned comes from every subword of every document. One pass counts which subwords
+follow which, and the classes are found from these counts. Then all tasks train on their own
+documents, and the mean of their weights becomes the next starting point (McDonald, Hall and Mann,
+2010).
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -25,17 +27,28 @@ from tillwork.llm.attention import Architecture, AttentionNetwork
 from tillwork.llm.corpus import doc_id, text_bytes
 from tillwork.llm.optimizer import Adam
 from tillwork.llm.steps import one_step, working_space
-from tillwork.llm.subword_classes import Continuations, find_classes, inputs_by_frequency, pair_keys
+from tillwork.llm.subword_classes import (
+    Continuations,
+    count_follows,
+    find_classes,
+    inputs_by_frequency,
+    pair_keys,
+)
 from tillwork.llm.tasks import Batches, Columns, bounded, map_batches
 from tillwork.llm.tokenizer import ByteBpe
 from tillwork.llm.words import BATCH_BYTES, SMOOTHING, WordCounts, split_words
 from tillwork.sources.scratch import materialize
 
 WINDOWS_PER_STEP = 192
-WARM_RATE, RATE = 0.04, 0.003
 
-# The warm start sees its sample at most this often, or it would learn a small one by heart.
-MAX_WARM_EPOCHS = 20
+# The learning rate falls by the same factor after each averaging.
+FIRST_RATE, LAST_RATE = 0.03, 0.003
+
+# A small corpus is trained on at most this often, or it would be learned by heart.
+MAX_EPOCHS = 20
+
+# Partitions are merged until a task has about this many steps; means of shorter runs learn little.
+STEPS_PER_TASK = 750
 
 # Weights are summed in this many tasks before their sums are collected.
 SUMMING_TASKS = 8
@@ -66,18 +79,18 @@ def fit_language_model(
     tokenizer: ByteBpe,
     architecture: Architecture = Architecture(),
     *,
-    warm_bytes: int = 4 << 20,
-    warm_steps: int = 1500,
-    averagings: int = 2,
+    min_steps: int = 1500,
+    averagings: int = 3,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on all rows of ``docs``, whose word ``counts`` are given.
 
-    The warm start takes ``warm_steps`` on about ``warm_bytes`` of them. After it every row is
-    trained on once, and weights are averaged ``averagings`` times on the way. The outcome is
-    repeatable, but varies a little with the rows' partitions. Without rows, all subwords are
-    equally likely.
+    Every row is trained on once, or as often as a small corpus needs for about ``min_steps``.
+    Weights are averaged ``averagings`` times on the way. The outcome is repeatable, but the weights
+    vary a little with the rows' partitions. Without rows, all subwords are equally likely.
     """
+    if averagings < 1:
+        raise ValueError("Weights must be averaged at least once.")
     texts = docs.select(text_bytes())
     with working_space(docs.sparkSession):
         pairs = _pair_table(counts, tokenizer)
@@ -89,19 +102,17 @@ def fit_language_model(
             tokenizer, architecture, input_of, frequency + SMOOTHING, _sums_by(inner, "pair"), seed
         )
 
-        share = warm_bytes / max(int(frequency[:-1] @ tokenizer.token_bytes), warm_bytes)
-        sample = texts.sample(share, seed).repartition(1).sortWithinPartitions(F.xxhash64("data"))
-        schema = "classes array<int>, weights binary"
-        warm = map_batches(sample, _warm_start, schema, untrained, warm_bytes, warm_steps).collect()
-        if warm:
-            model = untrained.model(np.array(warm[0].classes))
-            model = _with_weights(model, np.frombuffer(warm[0].weights, np.float32))
-        else:
-            model = untrained.model(np.arange(architecture.inputs) % architecture.classes)
-
-        for turn in range(averagings):
-            own = texts.where(F.pmod(F.hash("data"), F.lit(averagings)) == turn)
-            model = _train_and_average(own, model, RATE * (1 - turn / averagings), seed)
+        follows = _follow_counts(texts, untrained)
+        opens = np.bincount(input_of, _opens(tokenizer), architecture.inputs) > 0
+        model = untrained.model(find_classes(follows, opens, architecture.classes))
+
+        steps = max(int(frequency.sum()), 1) / (WINDOWS_PER_STEP * architecture.window)
+        epochs = min(max(round(min_steps / steps), 1), MAX_EPOCHS)
+        texts = texts.coalesce(max(int(steps / STEPS_PER_TASK), 1))
+        part = F.pmod(F.hash("data"), F.lit(averagings))
+        for turn, rate in enumerate(np.geomspace(FIRST_RATE, LAST_RATE, averagings).tolist()):
+            own = texts.where(part == turn) if epochs == 1 else texts
+            model = _train_and_average(own, model, rate, max(epochs // averagings, 1), seed + turn)
     return model
 
 
@@ -221,26 +232,36 @@ class _Start:
         return LanguageModel(self.tokenizer, self.input_of, class_of, log_share, pairs, network)
 
 
-def _warm_start(batches: Batches, start: _Start, warm_bytes: int, steps: int) -> Iterator[Columns]:
-    texts, room = [], 2 * warm_bytes
+def _follow_counts(texts: DataFrame, start: _Start) -> np.ndarray:
+    """Count which inputs follow which in all texts. At most one row per input is collected."""
+    schema = "input int, counts binary"
+    partial = map_batches(texts, _count_follows, schema, start)
+    sums = map_batches(partial.repartition("input"), _add_by_input, schema).toArrow()
+    follows = _no_follows(start)
+    for row in sums.to_pylist():
+        follows[row["input"]] = np.frombuffer(row["counts"], np.int64)
+    return follows
+
+
+def _no_follows(start: _Start) -> np.ndarray:
+    return count_follows(start.input_of[:0], start.architecture.inputs)
+
+
+def _count_follows(batches: Batches, start: _Start) -> Iterator[Columns]:
+    follows = _no_follows(start)
+    for batch in bounded(batches, BATCH_BYTES):
+        text = start.input_of.take(_stream(batch["data"], start.tokenizer).ids)
+        follows += count_follows(text, start.architecture.inputs)
+    seen = np.flatnonzero(follows.any(axis=1))
+    yield seen, [follows[row].tobytes() for row in seen]
+
+
+def _add_by_input(batches: Batches) -> Iterator[Columns]:
+    totals = defaultdict(int)
     for batch in batches:
-        for data in batch["data"].to_pylist():
-            if len(data) < room:
-                room -= len(data) + 1
-                texts.append(data)
-    if not texts:
-        return
-    stream = _stream(pa.array(texts, pa.binary()), start.tokenizer)
-    opens = np.bincount(start.input_of, _opens(start.tokenizer), start.architecture.inputs) > 0
-    classes = find_classes(start.input_of[stream.ids], opens, start.architecture.classes)
-    model = start.model(classes)
-    windows = _Windows(stream, model, start.architecture.window)
-    optimizer, random = Adam(model.network.weights), np.random.default_rng(start.seed)
-    steps = min(steps, -(-MAX_WARM_EPOCHS * len(windows) // WINDOWS_PER_STEP))
-    for step in range(steps):
-        batch = windows.batch(random.integers(len(windows), size=WINDOWS_PER_STEP))
-        optimizer.step(model.network.gradient(*batch), WARM_RATE * (1 - step / steps))
-    yield [classes], [model.network.weights.tobytes()]
+        for row in batch.to_pylist():
+            totals[row["input"]] += np.frombuffer(row["counts"], np.int64)
+    yield list(totals), [total.tobytes() for total in totals.values()]
 
 
 def _with_weights(model: LanguageModel, weights: np.ndarray) -> LanguageModel:
@@ -249,11 +270,11 @@ def _with_weights(model: LanguageModel, weights: np.ndarray) -> LanguageModel:
 
 
 def _train_and_average(
-    texts: DataFrame, model: LanguageModel, rate: float, seed: int
+    texts: DataFrame, model: LanguageModel, rate: float, epochs: int, seed: int
 ) -> LanguageModel:
     """Let each task train on its texts, and weigh the outcomes by their numbers of subwords."""
     schema = "subwords bigint, weighted binary"
-    outcomes = map_batches(texts, _train, schema, model, rate, seed)
+    outcomes = map_batches(texts, _train, schema, model, rate, epochs, seed)
     sums = map_batches(outcomes.repartition(SUMMING_TASKS), _add_up, schema).collect()
     if not sums:
         return model
@@ -261,7 +282,9 @@ def _train_and_average(
     return _with_weights(model, total / sum(row.subwords for row in sums))
 
 
-def _train(batches: Batches, shared: LanguageModel, rate: float, seed: int) -> Iterator[Columns]:
+def _train(
+    batches: Batches, shared: LanguageModel, rate: float, epochs: int, seed: int
+) -> Iterator[Columns]:
     model = _with_weights(shared, shared.network.weights)
     network = model.network
     optimizer, random = Adam(network.weights), np.random.default_rng(seed)
@@ -269,8 +292,10 @@ def _train(batches: Batches, shared: LanguageModel, rate: float, seed: int) -> I
     for batch in bounded(batches, BATCH_BYTES):
         stream = _stream(batch["data"], model.tokenizer)
         subwords += len(stream.ids) - 1
-        for windows in _Windows(stream, model, network.architecture.window).shuffled(random):
-            optimizer.step(network.gradient(*windows), rate)
+        windows = _Windows(stream, model, network.architecture.window)
+        for _ in range(epochs):
+            for chosen in windows.shuffled(random):
+                optimizer.step(network.gradient(*chosen), rate)
     if subwords:
         yield [subwords], [(network.weights.astype(np.float64) * subwords).tobytes()]
 

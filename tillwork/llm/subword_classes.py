@@ -20,15 +20,19 @@ def inputs_by_frequency(frequency: np.ndarray, opens: np.ndarray, inputs: int) -
     return np.where(ranks < inputs - 2, ranks, inputs - 2 + opens).astype(np.uint16)
 
 
-def find_classes(text: np.ndarray, opens: np.ndarray, classes: int) -> np.ndarray:
-    """Give each input a class of those that follow the same ones in ``text``.
+def count_follows(text: np.ndarray, inputs: int) -> np.ndarray:
+    """Count in a row for each input how often it follows each context in ``text``."""
+    contexts = min(inputs, CLASS_CONTEXTS)
+    cells = text[1:].astype(np.int64) * contexts + np.minimum(text[:-1], contexts - 1)
+    return np.bincount(cells, minlength=inputs * contexts).reshape(inputs, contexts)
+
+
+def find_classes(follows: np.ndarray, opens: np.ndarray, classes: int) -> np.ndarray:
+    """Give each input a class of those that follow the same ones, by their rows of ``follows``.
 
     Inputs that open a word never share a class with those that continue one. They get three
     quarters of the classes, since ``Continuations`` can tell only the others apart.
     """
-    contexts = min(len(opens), CLASS_CONTEXTS)
-    cells = text[1:].astype(np.int64) * contexts + np.minimum(text[:-1], contexts - 1)
-    follows = np.bincount(cells, minlength=len(opens) * contexts).reshape(len(opens), -1)
     inner = max(classes // 4, 1)
     class_of = np.empty(len(opens), np.int64)
     class_of[~opens] = _cluster(follows[~opens].astype(np.float32), inner)
