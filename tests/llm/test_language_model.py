@@ -8,11 +8,12 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, junk, prose
-from tillwork.llm import words
+from tillwork.llm import jobs, words
 from tillwork.llm.attention import Architecture, AttentionNetwork
-from tillwork.llm.language_model import fit_language_model, score_texts
+from tillwork.llm.language_model import fit_language_model, score_texts, spell_texts
 from tillwork.llm.optimizer import zero_weights
 from tillwork.llm.subword_classes import CLASS_CONTEXTS, find_classes
+from tillwork.llm.tokenizer import ByteBpe
 from tillwork.llm.words import count_words, unigram_scores
 
 TINY = Architecture(inputs=9, width=4, classes=5, window=6, stride=4)
@@ -63,6 +64,15 @@ def test_a_position_sees_only_the_past_and_its_probabilities_sum_to_one():
     assert np.isclose(scores[:, 0], scores[:, 1]).all(axis=0).tolist() == [True] * 3 + [False] * 3
 
 
+@pytest.mark.parametrize("context", range(TINY.window))
+def test_the_last_positions_score_alone_as_in_their_whole_window(context):
+    network, draw = random_network()
+    inputs, classes = draw.integers(9, size=(600, 6)), draw.integers(5, size=(600, 6))
+    whole = np.vstack([network.log_probabilities(inputs[[n]], classes[[n]]) for n in range(600)])
+    found = network.log_probabilities(inputs, classes[:, context:])
+    assert found == pytest.approx(whole[:, context:], rel=1e-12)
+
+
 def test_the_shares_of_every_class_sum_to_one_after_any_subword(model, tokenizer):
     every = np.arange(tokenizer.end_id + 1)
     for before in [tokenizer.end_id, *tokenizer.encode(f" {prose(1, 8)} zebra".encode())]:
@@ -136,6 +146,30 @@ def test_windows_score_each_subword_once(spark, model, tokenizer):
         assert found[doc][1:] == (len(ids) - 1, pytest.approx(total / np.log(10), rel=1e-5))
 
 
+def test_stored_subwords_give_the_model_and_the_scores_of_their_texts(spark, tokenizer):
+    docs = frame(spark, [*ODD_TEXTS, *(prose(n, 100) for n in range(20))])
+    counts, subwords = count_words(docs), spell_texts(docs, tokenizer)
+    plain = fit_language_model(docs, counts, tokenizer)
+    stored = fit_language_model(docs, counts, tokenizer, subwords=subwords)
+    assert (stored.network.weights == plain.network.weights).all()
+    assert by_id(score_texts(subwords, stored, spelled=True)) == by_id(score_texts(docs, plain))
+
+
+def test_counting_and_scoring_share_one_spelling(spark, tokenizer, monkeypatch, tmp_path):
+    spellings = spark.sparkContext.accumulator(0)
+
+    class Counting(ByteBpe):
+        def spell(self, words):
+            spellings.add(words.to_pylist().count(b"zebra"))
+            return ByteBpe.spell(self, words)
+
+    monkeypatch.setattr(ByteBpe, "load", lambda path: Counting(tokenizer.ranks))
+    frame(spark, ["the zebra"] * 10).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(jobs.attention_scores(spark, str(tmp_path)).collect()) == 10
+    # Once as a distinct word, once for each of three averagings, and once to count and score.
+    assert spellings.value == 5
+
+
 def test_held_out_text_is_likelier_than_mismatched_text_and_junk(spark, model):
     texts = [sentences(-1), sentences(-1, matched=False), prose(-1, 200), junk(1)]
     found = by_id(score_texts(frame(spark, texts), model))

@@ -47,6 +47,7 @@ class Architecture:
 
 class _Pass(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -88,17 +89,21 @@ class AttentionNetwork:
         return np.abs(places[:, None] - places)
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Give the natural log probability of each class, given its window up to that position."""
-        odds = self._forward(inputs).odds
+        """Give the natural log probability of each class, given its window up to that position.
+
+        If ``classes`` is narrower than ``inputs``, it belongs to the last positions of each window,
+        and the earlier ones serve only as context.
+        """
+        odds = self._forward(inputs, inputs.shape[1] - classes.shape[1]).odds
         chosen = odds.take(_cells(classes))
-        return np.log(chosen / odds.sum(axis=0)).reshape(inputs.shape)
+        return np.log(chosen / odds.sum(axis=0)).reshape(classes.shape)
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Differentiate the log loss of the ``counted`` positions, per position of the batch."""
         parts, windows = self._parts, (*inputs.shape, -1)
         gradient = np.empty_like(self.weights)
         slopes = named_views(gradient, self.architecture.shapes)
-        embedded, queries, attention, context, hidden, by_logit = self._forward(inputs)
+        embedded, keys, queries, attention, context, hidden, by_logit = self._forward(inputs)
         flat = embedded.reshape(inputs.size, -1)
 
         share = counted.ravel().astype(gradient.dtype) / inputs.size
@@ -111,7 +116,7 @@ class AttentionNetwork:
         np.matmul(by_hidden, context, out=slopes["value"])
 
         by_context = by_hidden.T @ parts["value"]
-        by_score = by_context.reshape(windows) @ _transposed(embedded)
+        by_score = by_context.reshape(windows) @ keys
         by_score -= _row_sums(by_context * context).reshape(windows)
         by_score *= attention
         slopes["distance"][:] = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
@@ -132,26 +137,30 @@ class AttentionNetwork:
         """
         return self._parts["query"] @ self._parts["key"].T / self.architecture.width
 
-    def _forward(self, inputs: np.ndarray) -> _Pass:
-        """Run a batch of windows. ``hidden`` and ``odds`` have one column per position."""
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> _Pass:
+        """Run a batch of windows, predicting from position ``first`` of each.
+
+        ``hidden`` and ``odds`` have one column per prediction.
+        """
         parts = self._parts
         embedded = parts["embedding"].take(inputs, axis=0)
-        flat = embedded.reshape(inputs.size, -1)
-        queries = (flat @ self._score_form()).reshape(embedded.shape)
+        keys, current = _transposed(embedded), embedded[:, first:]
+        flat = current.reshape(-1, self.architecture.width)
+        queries = (flat @ self._score_form()).reshape(current.shape)
 
-        attention = queries @ _transposed(embedded)
+        attention = queries @ keys
         np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= self._causal_mask * np.exp(parts["distance"])[self._distances]
-        attention /= _row_sums(attention.reshape(inputs.size, -1)).reshape(*inputs.shape, 1)
+        attention *= self._causal_mask[first:] * np.exp(parts["distance"])[self._distances[first:]]
+        attention /= _row_sums(attention.reshape(len(flat), -1)).reshape(len(inputs), -1, 1)
         context = (attention @ embedded).reshape(flat.shape)
 
-        hidden = np.empty((flat.shape[1] + 1, inputs.size), flat.dtype)
+        hidden = np.empty((flat.shape[1] + 1, len(flat)), flat.dtype)
         drive = np.matmul(parts["skip"], flat.T, out=hidden[:-1])
         drive += parts["value"] @ context.T
         drive /= np.abs(drive) + 1
         hidden[-1] = 1
         odds = parts["output"] @ hidden
-        return _Pass(embedded, queries, attention, context, hidden, np.exp(odds, out=odds))
+        return _Pass(embedded, keys, queries, attention, context, hidden, np.exp(odds, out=odds))
 
 
 def _cells(classes: np.ndarray) -> np.ndarray:

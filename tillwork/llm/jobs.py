@@ -10,7 +10,7 @@ from tillwork.llm.byte_cnn import ByteCnn
 from tillwork.llm.corpus import distinct_texts, in_fold, read_documents, read_labels
 from tillwork.llm.exact_dedup import exact_duplicates
 from tillwork.llm.language_id import identify_languages, learn_dictionaries
-from tillwork.llm.language_model import fit_language_model, score_texts
+from tillwork.llm.language_model import fit_language_model, score_texts, spell_texts
 from tillwork.llm.near_dedup import near_duplicates
 from tillwork.llm.packing import write_sequences
 from tillwork.llm.quality import fit_quality_model, score_quality
@@ -56,10 +56,12 @@ def attention_scores(
     texts, held_out = distinct_texts(read_documents(spark, data_dir)), in_fold(5, 1)
     training = texts.where(~held_out)
     counts = count_words(training)
-    model = fit_language_model(training, counts, ByteBpe.load(vocabulary))
+    tokenizer = ByteBpe.load(vocabulary)
+    subwords = spell_texts(texts, tokenizer)
+    model = fit_language_model(training, counts, tokenizer, subwords=subwords.where(~held_out))
     return (
         unigram_scores(texts, counts)
-        .join(score_texts(texts, model), "doc_id")
+        .join(score_texts(subwords, model, spelled=True), "doc_id")
         .select(
             "doc_id",
             held_out.alias("held_out"),

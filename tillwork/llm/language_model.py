@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import flat_bytes, offsets_of, ranges, take_runs
+from tillwork.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, take_runs
 from tillwork.llm.attention import Architecture, AttentionNetwork
 from tillwork.llm.corpus import doc_id, text_bytes
 from tillwork.llm.optimizer import Adam
@@ -73,6 +73,17 @@ class _Stream(NamedTuple):
     marks: np.ndarray
 
 
+@one_step
+def spell_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Store ``doc_id`` and ``data``, the subword ids packed as bytes, for each row.
+
+    A corpus that is both learned from and scored can be counted and scored from these rows, which
+    saves spelling it for each. The model must have the same tokenizer.
+    """
+    rows = docs.select(doc_id(), text_bytes())
+    return map_batches(rows, _spell, "doc_id bigint, data binary", tokenizer)
+
+
 def fit_language_model(
     docs: DataFrame,
     counts: WordCounts,
@@ -82,12 +93,14 @@ def fit_language_model(
     min_steps: int = 1500,
     averagings: int = 3,
     seed: int = 0,
+    subwords: DataFrame | None = None,
 ) -> LanguageModel:
     """Train on all rows of ``docs``, whose word ``counts`` are given.
 
     Every row is trained on once, or as often as a small corpus needs for about ``min_steps``.
     Weights are averaged ``averagings`` times on the way. The outcome is repeatable, but the weights
     vary a little with the rows' partitions. Without rows, all subwords are equally likely.
+    ``subwords`` may give the same rows as ``spell_texts`` stored them, to find the classes faster.
     """
     if averagings < 1:
         raise ValueError("Weights must be averaged at least once.")
@@ -102,7 +115,7 @@ def fit_language_model(
             tokenizer, architecture, input_of, frequency + SMOOTHING, _sums_by(inner, "pair"), seed
         )
 
-        follows = _follow_counts(texts, untrained)
+        follows = _follow_counts(texts, subwords, untrained)
         opens = np.bincount(input_of, _opens(tokenizer), architecture.inputs) > 0
         model = untrained.model(find_classes(follows, opens, architecture.classes))
 
@@ -117,14 +130,16 @@ def fit_language_model(
 
 
 @one_step
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, *, spelled: bool = False) -> DataFrame:
     """Give ``doc_id``, ``n_subwords`` and ``score``, the text's log10 probability, for each row.
 
     Overlapping windows cover a text of any length, and each subword is scored in exactly one. A
-    null, empty or blank text is its end mark alone. No rows give no rows.
+    null, empty or blank text is its end mark alone. No rows give no rows. With ``spelled``, the
+    rows come from ``spell_texts``.
     """
-    rows = docs.select(doc_id(), text_bytes())
-    return map_batches(rows, _score, "doc_id bigint, n_subwords bigint, score double", model)
+    rows = docs.select(doc_id(), "data" if spelled else text_bytes())
+    schema = "doc_id bigint, n_subwords bigint, score double"
+    return map_batches(rows, _score, schema, model, spelled)
 
 
 def _opens(tokenizer: ByteBpe) -> np.ndarray:
@@ -169,10 +184,20 @@ def _sums_by(rows: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
     return totals[0].to_numpy(), totals[1].to_numpy()
 
 
-def _stream(texts: pa.Array, tokenizer: ByteBpe) -> _Stream:
+def _spell(batches: Batches, tokenizer: ByteBpe) -> Iterator[Columns]:
+    for batch in bounded(batches, BATCH_BYTES):
+        yield batch["doc_id"], _packed_ids(batch["data"], tokenizer)
+
+
+def _packed_ids(texts: pa.Array, tokenizer: ByteBpe) -> pa.Array:
     words = split_words(texts)
     ids, offsets = take_runs(*tokenizer.spell(words.distinct), words.numbers)
-    bounds = offsets[words.offsets]
+    return binary_array(ids, offsets[words.offsets])
+
+
+def _stream(texts: pa.Array, tokenizer: ByteBpe, spelled: bool = False) -> _Stream:
+    data, offsets = flat_bytes(texts if spelled else _packed_ids(texts, tokenizer))
+    ids, bounds = data.view(tokenizer.dtype), offsets // tokenizer.dtype.itemsize
     return _Stream(np.insert(ids, bounds, tokenizer.end_id), bounds + np.arange(len(bounds)))
 
 
@@ -192,17 +217,25 @@ class _Windows:
         self._counted_from = np.where(skipped, width - stride, 0)
         self._counted_to = np.minimum(np.repeat(lengths, counts) - skipped, width)
         self._before = np.tri(width + 1, width, -1, dtype=bool)
-        self._ids = sliding_window_view(np.pad(stream.ids, (0, width)), width + 1)
-        self._model = model
+        ids = np.pad(stream.ids, (0, width))
+        self._inputs = sliding_window_view(model.input_of[ids[:-1]], width)
+        self._classes = sliding_window_view(model.class_of[ids[1:]], width)
 
     def __len__(self) -> int:
         return len(self._starts)
 
-    def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def batch(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give the inputs, the classes to predict, and which positions count."""
-        model, ids = self._model, self._ids[self._starts[chosen]]
+        starts = self._starts[chosen]
         counted = self._before[self._counted_to[chosen]] & ~self._before[self._counted_from[chosen]]
-        return model.input_of.take(ids[:, :-1]), model.class_of.take(ids[:, 1:]), counted
+        return self._inputs[starts], self._classes[starts], counted
+
+    def by_overlap(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Give groups of windows, each with how many positions an earlier window has counted."""
+        for overlap in np.unique(self._counted_from).tolist():
+            alike = np.flatnonzero(self._counted_from == overlap)
+            for start in range(0, len(alike), WINDOWS_PER_STEP):
+                yield overlap, alike[start : start + WINDOWS_PER_STEP]
 
     def shuffled(self, random: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
         order = random.permutation(len(self))
@@ -232,10 +265,12 @@ class _Start:
         return LanguageModel(self.tokenizer, self.input_of, class_of, log_share, pairs, network)
 
 
-def _follow_counts(texts: DataFrame, start: _Start) -> np.ndarray:
+def _follow_counts(texts: DataFrame, subwords: DataFrame | None, start: _Start) -> np.ndarray:
     """Count which inputs follow which in all texts. At most one row per input is collected."""
     schema = "input int, counts binary"
-    partial = map_batches(texts, _count_follows, schema, start)
+    spelled = subwords is not None
+    rows = subwords.select("data") if spelled else texts
+    partial = map_batches(rows, _count_follows, schema, start, spelled)
     sums = map_batches(partial.repartition("input"), _add_by_input, schema).toArrow()
     follows = _no_follows(start)
     for row in sums.to_pylist():
@@ -247,10 +282,10 @@ def _no_follows(start: _Start) -> np.ndarray:
     return count_follows(start.input_of[:0], start.architecture.inputs)
 
 
-def _count_follows(batches: Batches, start: _Start) -> Iterator[Columns]:
+def _count_follows(batches: Batches, start: _Start, spelled: bool) -> Iterator[Columns]:
     follows = _no_follows(start)
     for batch in bounded(batches, BATCH_BYTES):
-        text = start.input_of.take(_stream(batch["data"], start.tokenizer).ids)
+        text = start.input_of.take(_stream(batch["data"], start.tokenizer, spelled).ids)
         follows += count_follows(text, start.architecture.inputs)
     seen = np.flatnonzero(follows.any(axis=1))
     yield seen, [follows[row].tobytes() for row in seen]
@@ -309,15 +344,15 @@ def _add_up(batches: Batches) -> Iterator[Columns]:
         yield [subwords], [total.tobytes()]
 
 
-def _score(batches: Batches, model: LanguageModel) -> Iterator[Columns]:
+def _score(batches: Batches, model: LanguageModel, spelled: bool) -> Iterator[Columns]:
     for batch in bounded(batches, BATCH_BYTES):
-        stream = _stream(batch["data"], model.tokenizer)
+        stream = _stream(batch["data"], model.tokenizer, spelled)
         windows = _Windows(stream, model, model.network.architecture.stride)
         by_window = np.empty(len(windows))
-        for start in range(0, len(windows), WINDOWS_PER_STEP):
-            chosen = slice(start, start + WINDOWS_PER_STEP)
+        for overlap, chosen in windows.by_overlap():
             inputs, classes, counted = windows.batch(chosen)
-            scores = model.network.log_probabilities(inputs, classes)
+            scores = np.zeros(inputs.shape, np.float32)
+            scores[:, overlap:] = model.network.log_probabilities(inputs, classes[:, overlap:])
             by_window[chosen] = np.where(counted, scores, 0).sum(axis=1)
         of_classes = np.add.reduceat(by_window, windows.offsets[:-1])
         shares = model.log_share.take(stream.ids[1:])
